@@ -1,0 +1,194 @@
+"""Neighbour searches that compare only promising pairs. Every similarity returned is the true one."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.operators.blocks import SparseBlock, slices, to_matrix, unit_rows
+from tastegrid.operators.neighbors import (
+    MATCH_SCHEMA,
+    NEIGHBORS,
+    VECTORS_PER_BLOCK,
+    block_matches,
+    cosines_both_ways,
+    nearest_movies,
+    nearest_users,
+    rank_neighbors,
+    user_vectors,
+)
+from tastegrid.operators.relational import broadcast_if_small, hash_sample
+from tastegrid.operators.retrieval import Scoring, Shortlists, best_matches
+from tastegrid.operators.sequence import numbered
+from tastegrid.operators.split import SEED
+from tastegrid.session import materialize, materialize_counted, run_concurrently, shuffle_partitions
+
+AUDITED_USERS = 256
+RATERS_SAMPLED_PER_MOVIE = 2000
+
+_ORDERINGS_PER_PASS = 4
+_SIGNATURE_LENGTH = 3
+_CENTRE_SAMPLE = 8192
+_MAX_CENTRES = 128
+_CENTRE_ITERATIONS = 8
+
+
+def _uniform(*keys: str) -> str:
+    """SQL for a repeatable pseudo-random number in (0, 1]."""
+    return f"((shiftrightunsigned(xxhash64({', '.join(keys)}), 11) + 1) / {2**53}D)"
+
+
+def close_users(
+    profiles: DataFrame, k: int = NEIGHBORS, quality: float = 0.93, block_size: int = 1024, seed: int = SEED
+) -> DataFrame:
+    """About the ``k`` nearest users of everyone, at a cost linear in users per pass.
+
+    A pass sorts users by several min-hash signatures of their movies and compares only those who land
+    in the same block. Passes repeat until a sample of users, whose exact neighbours are known, has
+    reached ``quality`` times its best possible sum of similarities. Should the passes grow as costly
+    as the exact search, that takes over.
+    """
+    spark = profiles.sparkSession
+    vectors, users = materialize_counted(user_vectors(profiles).repartition(shuffle_partitions(spark), "id"))
+    if users <= block_size:
+        return nearest_users(profiles, k, block_size)
+    audited = materialize(hash_sample(vectors, ["id"], AUDITED_USERS, seed))
+
+    def search(first_ordering: int, earlier: DataFrame | None = None) -> DataFrame:
+        matches = _matches_within_blocks(vectors, users, first_ordering, k, block_size, seed)
+        if earlier is not None:
+            matches = matches.union(earlier.select("user_id", "neighbor_id", "similarity"))
+        distinct = matches.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
+        return materialize(rank_neighbors(distinct, "user_id", k))
+
+    attainable, found = run_concurrently(spark, lambda: _best_similarity_sum(audited, vectors, k), lambda: search(0))
+    for orderings in count(_ORDERINGS_PER_PASS, _ORDERINGS_PER_PASS):
+        if _similarity_sum(found.join(audited, F.expr("user_id = id"), "left_semi")) >= quality * attainable:
+            break
+        if orderings * block_size >= users:
+            return nearest_users(profiles, k)
+        found = search(orderings, found)
+    return found
+
+
+def close_movies(
+    cells: DataFrame, k: int = NEIGHBORS, raters: int = RATERS_SAMPLED_PER_MOVIE, seed: int = SEED
+) -> DataFrame:
+    """About the ``k`` nearest movies of each, comparing all pairs only on a panel of users.
+
+    The panel holds about ``raters`` raters of every movie, so it stops growing with the user base.
+    Members are weighted by their chance of inclusion, which keeps dot products unbiased. The panel's
+    ``2k`` best matches are then measured exactly, in one pass over all cells.
+    """
+    spark = cells.sparkSession
+    movies = materialize(
+        cells.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(cell * cell))").alias("length"))
+    )
+    chances = cells.join(movies, "movie_id").groupBy("user_id").agg(
+        F.expr(f"least(1D, {raters} / min(raters)) AS chance")
+    )
+    members = chances.where(f"{_uniform(str(seed), 'user_id')} <= chance")
+    panel = materialize(cells.join(members, "user_id").selectExpr("user_id", "movie_id", "cell / sqrt(chance) AS cell"))
+
+    # Each pair is looked up from its rarer movie, so a blockbuster's raters are not multiplied.
+    ends = "struct(raters, movie_id AS id), struct(neighbor_raters AS raters, neighbor_id AS id)"
+    pairs = materialize(
+        nearest_movies(panel, 2 * k)
+        .join(movies, "movie_id")
+        .join(movies.selectExpr("movie_id AS neighbor_id", "raters AS neighbor_raters"), "neighbor_id")
+        .selectExpr(f"least({ends}).id AS id", f"greatest({ends}).id AS neighbor_id")
+        .distinct()
+    )
+    by_user = cells.repartition(shuffle_partitions(spark), "user_id")
+    others = by_user.selectExpr("user_id", "movie_id AS neighbor_id", "cell AS neighbor_cell")
+    dots = (
+        by_user.selectExpr("user_id", "movie_id AS id", "cell")
+        .join(broadcast_if_small(pairs), "id")
+        .join(others, ["user_id", "neighbor_id"])
+        .groupBy("id", "neighbor_id")
+        .agg(F.expr("sum(cell * neighbor_cell) AS dot"))
+    )
+    return rank_neighbors(cosines_both_ways(dots, movies.withColumnRenamed("movie_id", "id")), "movie_id", k)
+
+
+def close_matches(
+    queries: DataFrame, corpus: DataFrame, keys: Sequence[str], n: int, recall: float = 0.9, seed: int = SEED
+) -> DataFrame:
+    """:func:`best_matches` by cosine, scoring each query only against its cluster's shortlist.
+
+    Queries are clustered by direction, and a cluster's shortlist holds the corpus vectors near its
+    centre. How near is measured, not guessed: far enough to cover ``recall`` of the exact matches
+    of a sample. All vectors must have the same length.
+    """
+    queries = materialize(queries)
+    directed = queries.where("exists(vector, x -> x != 0)")
+    audited = hash_sample(directed, keys, 4 * AUDITED_USERS, seed + 1).withColumn("query", F.col("vector"))
+
+    def exact_pairs() -> pa.Table:
+        exact = best_matches(audited, corpus, [*keys, "query"], n, Scoring(cosine=True))
+        return exact.join(corpus, F.expr("match_id = id")).select("query", "vector").toArrow()
+
+    sample, pairs = run_concurrently(
+        queries.sparkSession, hash_sample(directed, keys, _CENTRE_SAMPLE, seed).select("vector").toArrow, exact_pairs
+    )
+    shortlists = None
+    if pairs.num_rows:
+        centres = _cluster_centres(unit_rows(to_matrix(sample["vector"])))
+        own_centre = centres[(to_matrix(pairs["query"]) @ centres.T).argmax(axis=1)]
+        closeness = (own_centre * unit_rows(to_matrix(pairs["vector"]))).sum(axis=1)
+        shortlists = Shortlists(centres, float(np.quantile(closeness, 1 - recall, method="lower")) - 1e-9)
+    return best_matches(queries, corpus, keys, n, Scoring(cosine=True, shortlists=shortlists))
+
+
+def _matches_within_blocks(
+    vectors: DataFrame, users: int, first_ordering: int, k: int, block_size: int, seed: int
+) -> DataFrame:
+    race = f"-ln({_uniform(str(seed), 'ordering', 'place', 'movie')}) / (weight * weight)"
+    winner = f"array_min(zip_with(features, weights, (movie, weight) -> struct({race} AS time, movie AS movie))).movie"
+    signatures = vectors.selectExpr(
+        "*", f"explode(sequence({first_ordering}, {first_ordering + _ORDERINGS_PER_PASS - 1})) AS ordering"
+    ).selectExpr("id", "ordering", f"transform(sequence(1, {_SIGNATURE_LENGTH}), place -> {winner}) AS signature")
+    placed = numbered(materialize(signatures), ["ordering", "signature", "id"], "place", start=0)
+    blocks = -(-users // block_size)
+    even_size = -(-users // blocks)
+    members = placed.selectExpr("id", f"place div {users} * {blocks} + place % {users} div {even_size} AS block")
+    tasks = min(_ORDERINGS_PER_PASS * blocks, shuffle_partitions(vectors.sparkSession))
+
+    def match(block: pa.Table) -> pa.Table:
+        rows = SparseBlock.of(block)
+        return block_matches(rows, rows, k)
+
+    dealt = vectors.join(members, "id").withColumn("task", F.expr(f"int(block % {tasks})"))
+    return dealt.repartitionById(tasks, "task").groupBy("task", "block").applyInArrow(match, MATCH_SCHEMA)
+
+
+def _best_similarity_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:
+    """The exact answer's similarity sum for the audited users, who are few enough to broadcast."""
+    shared = vectors.sparkSession.sparkContext.broadcast(audited.toArrow())
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = SparseBlock.of(shared.value)
+        for batch in batches:
+            for part in slices(batch.num_rows, VECTORS_PER_BLOCK):
+                yield from block_matches(sample, SparseBlock.of(batch[part]), k).to_batches()
+
+    return _similarity_sum(rank_neighbors(vectors.mapInArrow(match, MATCH_SCHEMA), "id", k))
+
+
+def _similarity_sum(neighbors: DataFrame) -> float:
+    return neighbors.agg(F.sum("similarity")).first()[0] or 0.0
+
+
+def _cluster_centres(directions: np.ndarray) -> np.ndarray:
+    """Spherical k-means on a sample that is already in random order."""
+    centres = directions[: min(_MAX_CENTRES, int(np.sqrt(len(directions))))]
+    for _ in range(_CENTRE_ITERATIONS):
+        sums = centres.copy()
+        np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
+        centres = unit_rows(sums)
+    return centres
