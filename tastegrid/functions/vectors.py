@@ -28,6 +28,11 @@ def scaled(vector: Column | str, factor: Column | float) -> Column:
     return F.transform(vector, lambda value: value * factor)
 
 
+def random_vector(key: str, size: int, seed: int) -> Column:
+    """A pseudo-random vector of about unit length that depends only on the key and the seed."""
+    return F.expr(f"transform(sequence(1, {size}), i -> xxhash64({seed}, {key}, i) / {2**63}D * sqrt(3 / {size}))")
+
+
 def vector_sum(vector: Column) -> Column:
     """Aggregate: element-wise sum of arrays, combined on the map side like any other sum."""
     return vector_to_array(Summarizer.sum(array_to_vector(vector)))

@@ -58,6 +58,11 @@ class Audience:
         """Whether a list leaves out the movies its user has rated."""
         return F.col("exclude_seen") if "exclude_seen" in self.keys else F.lit(self.exclude_seen)
 
+    @property
+    def skip(self) -> Column:
+        """The column ``skip``: a profile's movies if the list leaves them out, else null."""
+        return F.when(self.hides_seen, F.col("movie_ids")).alias("skip")
+
     def select(self, per_user: DataFrame, how: str = "inner") -> DataFrame:
         """A model's rows for this audience."""
         if self.users is None:

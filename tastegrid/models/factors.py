@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import half_up
@@ -20,15 +20,14 @@ from tastegrid.functions.ratings import (
 )
 from tastegrid.functions.vectors import dot, norm, scaled
 from tastegrid.models.base import Audience, History, Recommender, spread_by_user
-from tastegrid.operators.factorization import factorize, shrunk_means
-from tastegrid.operators.matrix import profile_cells, rating_cells
+from tastegrid.operators.factorization import Objective, factorize
+from tastegrid.operators.matrix import user_vectors
 from tastegrid.operators.retrieval import Scoring, best_matches
 from tastegrid.operators.svd import COMPONENTS, truncated_svd
-from tastegrid.session import materialize
 
 # Length of learned vectors, passes over the ratings, and the guard against dividing by a zero length.
 EMBEDDING_SIZE = 32
-EPOCHS = 10
+EPOCHS = 5
 COSINE_EPSILON = 1e-8
 
 CLIPPED_SCORES = Scoring(clip=(MIN_RATING, MAX_RATING))
@@ -64,8 +63,8 @@ class FactorModel(Recommender):
     def queries(self, audience: Audience = Audience()) -> DataFrame:
         """The audience's vectors and seen movies, in the form that retrieval takes."""
         rows = audience.select(self.users).join(self.profiles.select("user_id", "movie_ids"), "user_id", "left")
-        skip = F.when(audience.hides_seen, F.col("movie_ids")).alias("skip")
-        return spread_by_user(rows).select(*audience.keys, F.expr("factors AS vector"), F.expr("bias AS offset"), skip)
+        queries = rows.select(*audience.keys, F.expr("factors AS vector"), F.expr("bias AS offset"), audience.skip)
+        return spread_by_user(queries)
 
     def corpus(self) -> DataFrame:
         """The movie vectors, in the form that retrieval takes."""
@@ -99,8 +98,7 @@ class SVD(FactorModel):
     @classmethod
     def fit(cls, history: History, components: int = COMPONENTS) -> Self:
         """Decompose the rating matrix."""
-        _, users, movies = truncated_svd(history.profiles, components)
-        return cls.from_vectors(history, users, movies)
+        return cls.from_vectors(history, *truncated_svd(history.profiles, components))
 
     @classmethod
     def from_vectors(cls, history: History, users: DataFrame, movies: DataFrame) -> Self:
@@ -123,32 +121,20 @@ class LearnedRatings(FactorModel):
         history: History,
         size: int = EMBEDDING_SIZE,
         epochs: int = EPOCHS,
-        regularization: float = 0.035,
+        regularization: float = 0.03,
         bias_prior_weight: float = 5.0,
     ) -> Self:
-        """Fit user and movie biases, then vectors for what those leave unexplained.
+        """Fit each pair's mean rating around the overall mean, and express the result in stars.
 
-        A movie's bias becomes the last number of its vector, opposite a constant 1 for users.
+        A movie's bias stays the last number of its vector, opposite a constant 1 for users.
         """
-        targets = materialize(
-            rating_cells(history.ratings).select("user_id", "movie_id", stars_to_unit(F.expr("cell / copies")).alias("target"))
-        )
-        mean = targets.agg(F.avg("target")).first()[0] or 0.0
-        centered = _less(targets, F.lit(mean))
-        user_bias = shrunk_means(centered, "user_id", "user_bias", bias_prior_weight)
-        without_users = _less(centered.join(user_bias, "user_id"), F.col("user_bias"))
-        movie_bias = shrunk_means(without_users, "movie_id", "movie_bias", bias_prior_weight)
-        residuals = _less(without_users.join(movie_bias, "movie_id"), F.col("movie_bias"))
-        learned = factorize(
-            materialize(residuals.select(*targets.columns)), rank=size - 1, maxIter=epochs, regParam=regularization
-        )
-        users = learned.users.join(user_bias, "user_id").select(
-            "user_id", unit_to_stars(F.col("user_bias") + mean).alias("bias"), F.array_append("factors", 1.0).alias("factors")
-        )
-        movies = learned.movies.join(movie_bias, "movie_id").select(
-            "movie_id", scaled(F.array_append("factors", F.col("movie_bias")), RATING_SPAN).alias("factors")
-        )
-        return cls(history.profiles, users, movies)
+        stars = F.zip_with("cells", "copies", lambda cell, copies: cell / copies)
+        mean = history.profiles.select(F.explode(stars)).agg(F.avg(stars_to_unit(F.col("col")))).first()[0] or 0.0
+        examples = user_vectors(history.profiles, F.transform(stars, lambda rating: stars_to_unit(rating) - mean))
+        users, movies = factorize(examples, Objective(size, regularization, bias_prior_weight), epochs)
+        bias = unit_to_stars(F.element_at("factors", -1) + mean).alias("bias")
+        users = users.select("user_id", bias, F.array_append(F.slice("factors", 1, size - 1), 1.0).alias("factors"))
+        return cls(history.profiles, users, movies.withColumn("factors", scaled("factors", RATING_SPAN)))
 
 
 @dataclass(frozen=True)
@@ -165,13 +151,13 @@ class TwoTower(FactorModel):
         history: History,
         size: int = EMBEDDING_SIZE,
         epochs: int = EPOCHS,
-        regularization: float = 0.3,
-        confidence: float = 10.0,
+        regularization: float = 0.08,
+        unseen_weight: float = 0.15,
     ) -> Self:
-        """Pull users towards what they rated, and weakly away from all else (Hu, Koren and Volinsky, 2008)."""
-        seen = profile_cells(history.profiles).selectExpr("user_id", "movie_id", "1D AS target")
-        learned = factorize(seen, rank=size, maxIter=epochs, regParam=regularization, implicitPrefs=True, alpha=confidence)
-        return cls.from_vectors(history, *learned)
+        """Pull users towards what they rated, and weakly away from everything else."""
+        examples = user_vectors(history.profiles, F.expr("array_repeat(1D, size(movie_ids))"))
+        objective = Objective(size, regularization, unseen_weight=unseen_weight)
+        return cls.from_vectors(history, *factorize(examples, objective, epochs))
 
     @classmethod
     def from_vectors(cls, history: History, users: DataFrame, movies: DataFrame) -> Self:
@@ -184,7 +170,3 @@ class TwoTower(FactorModel):
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
         return lists.withColumn("explanation", F.format_string(self.explanation, half_up("score", 3)))
-
-
-def _less(examples: DataFrame, explained: Column) -> DataFrame:
-    return examples.withColumn("target", F.col("target") - explained)

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.numbers import best_first, comparable, half_up
+from tastegrid.functions.lists import in_rank_order
+from tastegrid.functions.numbers import comparable, half_up
 from tastegrid.functions.ratings import FALLBACK_RATING
-from tastegrid.models.base import Audience, History, Recommender, spread_by_user
-from tastegrid.operators.matrix import profile_cells
+from tastegrid.models.base import Audience, History, Recommender
+from tastegrid.operators.blocks import SparseRows
+from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users
-from tastegrid.operators.relational import broadcast_if_small, top_per_group
+from tastegrid.operators.partitioning import SideTable
+from tastegrid.operators.voting import elect
+from tastegrid.session import materialize
 
 # Favourites that item-based lists start from, how many of them an explanation names, and the texts shown.
 SEEDS = 30
@@ -22,6 +25,9 @@ NAMED_SEEDS = 3
 USER_EXPLANATION = "Liked by %d users with similar taste (predicted rating: %.2f/5)"
 ITEM_EXPLANATION = "Because you enjoyed: "
 
+_PROFILES_PER_BLOCK = 40_000
+_SEEDS_PER_BLOCK = 200_000
+
 
 def favourites(limit: int = SEEDS) -> Column:
     """A profile's best-rated movies as ``movie_id`` and ``cell`` structs, ties to the lower id."""
@@ -33,8 +39,8 @@ def favourites(limit: int = SEEDS) -> Column:
     return F.slice(F.sort_array(entries), 1, limit)
 
 
-def _weighted_mean() -> Column:
-    return F.expr("sum(similarity * cell) / sum(similarity)")
+def _ballots(users: DataFrame, audience: Audience, ids: str, weights: str) -> DataFrame:
+    return users.select(*audience.keys, F.col(ids).alias("voter_ids"), F.col(weights).alias("voter_weights"), audience.skip)
 
 
 @dataclass(frozen=True)
@@ -45,10 +51,6 @@ class _Neighborhood(Recommender):
 
     neighbors: DataFrame
 
-    def rank(self, audience: Audience = Audience()) -> DataFrame:
-        """Each user's best candidates. All steps after the first run on one partitioning by user."""
-        return top_per_group(self._candidates(audience), audience.keys, best_first("score", "movie_id"), audience.n)
-
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The similarity-weighted mean of the cells found by swapping in each neighbour."""
         pair = ["user_id", "movie_id"]
@@ -59,15 +61,11 @@ class _Neighborhood(Recommender):
             .join(self.neighbors, self.side)
             .join(cells, ["neighbor_id" if name == self.side else name for name in pair])
             .groupBy(*pair)
-            .agg(_weighted_mean().alias("_estimate"))
+            .agg(F.expr("sum(similarity * cell) / sum(similarity) AS _estimate"))
         )
         prediction = F.coalesce("_estimate", F.lit(FALLBACK_RATING)).alias("prediction")
         return pairs.join(estimates, pair, "left").select(*pairs.columns, prediction)
 
-    @abstractmethod
-    def _candidates(self, audience: Audience) -> DataFrame:
-        """The audience's keys with ``movie_id`` and ``score`` of everything it may be shown."""
-
 
 @dataclass(frozen=True)
 class UserCF(_Neighborhood):
@@ -81,18 +79,17 @@ class UserCF(_Neighborhood):
         """Find every user's nearest users."""
         return cls(history.profiles, nearest_users(history.profiles, neighbors))
 
-    def _candidates(self, audience: Audience) -> DataFrame:
-        # Users also vote for themselves, without a weight, which marks the movies they have seen.
-        themselves = self.neighbors.where("rank = 1").selectExpr("user_id", "user_id", "double(null)")
-        voters = audience.select(self.neighbors.select("user_id", "neighbor_id", "similarity").union(themselves))
-        ballots = voters.join(self.profiles.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
-        tally = profile_cells(spread_by_user(ballots)).groupBy(*audience.keys, "movie_id").agg(
-            _weighted_mean().alias("score"), F.count("similarity").alias("voters"), F.count("*").alias("votes")
-        )
-        return tally.where((F.col("voters") > 0) & ~(audience.hides_seen & F.expr("votes > voters"))).drop("votes")
+    def rank(self, audience: Audience = Audience()) -> DataFrame:
+        """The neighbours' movies by similarity-weighted mean cell."""
+        near = in_rank_order(F.struct("neighbor_id", "similarity")).alias("near")
+        users = audience.select(self.neighbors.groupBy("user_id").agg(near).join(self.profiles, "user_id"))
+        ballots = materialize(_ballots(users, audience, "near.neighbor_id", "near.similarity"))
+        profiles = SideTable(user_vectors(self.profiles), SparseRows.of, _PROFILES_PER_BLOCK)
+        winners = elect(ballots, profiles, audience.keys, audience.n, divide_by_weights=True)
+        return winners.withColumnRenamed("feature", "movie_id")
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
-        explanation = F.format_string(USER_EXPLANATION, "voters", half_up("score", 2))
+        explanation = F.format_string(USER_EXPLANATION, F.size("voters"), half_up("score", 2))
         return lists.withColumn("explanation", explanation).drop("voters")
 
 
@@ -111,21 +108,22 @@ class ItemCF(_Neighborhood):
         """Find every movie's nearest movies."""
         return cls(history.profiles, nearest_movies(profile_cells(history.profiles), neighbors))
 
-    def _candidates(self, audience: Audience) -> DataFrame:
-        users = spread_by_user(audience.select(self.profiles).where(audience.hides_seen))
-        seeds = users.select(*audience.keys, "movie_ids", F.posexplode(favourites()).alias("place", "seed"))
-        similar = broadcast_if_small(self.neighbors.select("movie_id", "neighbor_id", "similarity"))
-        votes = seeds.join(similar, F.expr("seed.movie_id = movie_id AND NOT array_contains(movie_ids, neighbor_id)"))
-        # One bit per seed records where a candidate came from without building a list for each.
-        return votes.groupBy(*audience.keys, F.col("neighbor_id").alias("movie_id")).agg(
-            F.expr("avg(similarity * seed.cell) AS score"), F.expr("bit_or(shiftleft(1L, place)) AS seed_bits")
+    def rank(self, audience: Audience = Audience()) -> DataFrame:
+        """The favourites' neighbours by the plain mean of similarity times cell."""
+        users = audience.select(self.profiles).where(audience.hides_seen).withColumn("seeds", favourites())
+        ballots = _ballots(users, audience, "seeds.movie_id", "seeds.cell")
+        near = F.collect_list(F.struct("neighbor_id", "similarity")).alias("near")
+        vectors = self.neighbors.groupBy("movie_id").agg(near).selectExpr(
+            "movie_id AS id", "near.neighbor_id AS features", "near.similarity AS weights"
         )
+        neighbors = SideTable(vectors, SparseRows.of, _SEEDS_PER_BLOCK, size_in_bytes=32 * self.neighbors.count())
+        winners = elect(ballots, neighbors, audience.keys, audience.n, divide_by_weights=False)
+        return winners.withColumnRenamed("feature", "movie_id")
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
-        seeds = spread_by_user(self.profiles).select("user_id", F.posexplode(favourites()["movie_id"]).alias("place", "movie_id"))
-        titles = seeds.join(movies, "movie_id", "left").groupBy("user_id").agg(
-            F.expr("sort_array(collect_list(struct(place, coalesce(title, string(movie_id)) AS title))).title AS seed_titles")
-        )
-        sources = F.array_distinct(F.expr("filter(seed_titles, (title, place) -> bit_get(seed_bits, place) = 1)"))
+        seeds = self.profiles.select("user_id", F.posexplode(favourites()["movie_id"]).alias("rank", "movie_id"))
+        label = F.coalesce("title", F.col("movie_id").cast("string"))
+        labels = seeds.join(movies, "movie_id", "left").groupBy("user_id").agg(in_rank_order(label).alias("labels"))
+        sources = F.array_distinct(F.transform("voters", lambda place: F.col("labels")[place]))
         explanation = F.concat(F.lit(ITEM_EXPLANATION), F.array_join(F.slice(sources, 1, NAMED_SEEDS), ", "))
-        return lists.join(titles, "user_id").withColumn("explanation", explanation).drop("seed_bits", "seed_titles")
+        return lists.join(labels, "user_id").withColumn("explanation", explanation).drop("voters", "labels")

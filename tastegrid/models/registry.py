@@ -68,6 +68,12 @@ class ModelFolder:
         """Whichever models have been saved; a missing one is no error."""
         return {model.name: model for model in map_concurrently(self.spark, self.load, MODELS) if model}
 
+    def load_for_serving(self) -> dict[str, Recommender]:
+        """:meth:`load_all`, for callers that cannot work without a model."""
+        if models := self.load_all():
+            return models
+        raise FileNotFoundError(f"no trained model is saved in {self.path}")
+
     def save_metrics(self, metrics: DataFrame) -> None:
         """Replace the metrics file: one JSON object per model."""
         self._metrics.replace(metrics.select("model", *METRICS).repartition(1))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import count
 
 import numpy as np
@@ -10,8 +10,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.blocks import SparseBlock, slices, to_matrix, unit_rows
+from tastegrid.operators.blocks import (
+    VECTORS_AT_ONCE,
+    SparseBlock,
+    SparseRows,
+    find,
+    from_matrix,
+    list_values,
+    slices,
+    to_matrix,
+    unit_rows,
+)
+from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import (
+    CELLS_PER_TASK,
+    DOT_SCHEMA,
     MATCH_SCHEMA,
     NEIGHBORS,
     VECTORS_PER_BLOCK,
@@ -20,16 +33,16 @@ from tastegrid.operators.neighbors import (
     nearest_movies,
     nearest_users,
     rank_neighbors,
-    user_vectors,
 )
-from tastegrid.operators.relational import broadcast_if_small, hash_sample
+from tastegrid.operators.partitioning import SideTable, dealt
+from tastegrid.operators.relational import hash_sample
 from tastegrid.operators.retrieval import Scoring, Shortlists, best_matches
 from tastegrid.operators.sequence import numbered
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_counted, run_concurrently, shuffle_partitions
+from tastegrid.session import materialize, materialize_counted, run_concurrently
 
 AUDITED_USERS = 256
-RATERS_SAMPLED_PER_MOVIE = 2000
+RATERS_SAMPLED_PER_MOVIE = 1000
 
 _ORDERINGS_PER_PASS = 4
 _SIGNATURE_LENGTH = 3
@@ -54,7 +67,7 @@ def close_users(
     as the exact search, that takes over.
     """
     spark = profiles.sparkSession
-    vectors, users = materialize_counted(user_vectors(profiles).repartition(shuffle_partitions(spark), "id"))
+    vectors, users = user_vectors(profiles), profiles.count()
     if users <= block_size:
         return nearest_users(profiles, k, block_size)
     audited = materialize(hash_sample(vectors, ["id"], AUDITED_USERS, seed))
@@ -77,42 +90,35 @@ def close_users(
 
 
 def close_movies(
-    cells: DataFrame, k: int = NEIGHBORS, raters: int = RATERS_SAMPLED_PER_MOVIE, seed: int = SEED
+    profiles: DataFrame, k: int = NEIGHBORS, raters: int = RATERS_SAMPLED_PER_MOVIE, seed: int = SEED
 ) -> DataFrame:
     """About the ``k`` nearest movies of each, comparing all pairs only on a panel of users.
 
     The panel holds about ``raters`` raters of every movie, so it stops growing with the user base.
     Members are weighted by their chance of inclusion, which keeps dot products unbiased. The panel's
-    ``2k`` best matches are then measured exactly, in one pass over all cells.
+    ``2k`` best matches are then measured exactly, in one pass over all profiles.
     """
-    spark = cells.sparkSession
-    movies = materialize(
-        cells.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(cell * cell))").alias("length"))
-    )
-    chances = cells.join(movies, "movie_id").groupBy("user_id").agg(
-        F.expr(f"least(1D, {raters} / min(raters)) AS chance")
+    cells = profile_cells(profiles)
+    movies, catalogue = materialize_counted(
+        cells.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(cell * cell)) AS length"))
     )
-    members = chances.where(f"{_uniform(str(seed), 'user_id')} <= chance")
-    panel = materialize(cells.join(members, "user_id").selectExpr("user_id", "movie_id", "cell / sqrt(chance) AS cell"))
+    chance = F.expr(f"least(1D, {raters} / min(raters)) AS chance")
+    chances = cells.join(movies, "movie_id").groupBy("user_id").agg(chance)
+    members = profiles.join(chances.where(f"{_uniform(str(seed), 'user_id')} <= chance"), "user_id")
+    panel = profile_cells(materialize(members)).withColumn("cell", F.expr("cell / sqrt(chance)"))
 
     # Each pair is looked up from its rarer movie, so a blockbuster's raters are not multiplied.
     ends = "struct(raters, movie_id AS id), struct(neighbor_raters AS raters, neighbor_id AS id)"
-    pairs = materialize(
+    partners = (
         nearest_movies(panel, 2 * k)
         .join(movies, "movie_id")
         .join(movies.selectExpr("movie_id AS neighbor_id", "raters AS neighbor_raters"), "neighbor_id")
-        .selectExpr(f"least({ends}).id AS id", f"greatest({ends}).id AS neighbor_id")
-        .distinct()
-    )
-    by_user = cells.repartition(shuffle_partitions(spark), "user_id")
-    others = by_user.selectExpr("user_id", "movie_id AS neighbor_id", "cell AS neighbor_cell")
-    dots = (
-        by_user.selectExpr("user_id", "movie_id AS id", "cell")
-        .join(broadcast_if_small(pairs), "id")
-        .join(others, ["user_id", "neighbor_id"])
-        .groupBy("id", "neighbor_id")
-        .agg(F.expr("sum(cell * neighbor_cell) AS dot"))
+        .groupBy(F.expr(f"least({ends}).id AS id"))
+        .agg(F.expr(f"collect_set(greatest({ends}).id) AS features"))
+        .withColumn("weights", F.expr("array_repeat(1D, size(features))"))
     )
+    pairs = SideTable(partners, SparseRows.of, CELLS_PER_TASK, size_in_bytes=catalogue * 2 * k * 16)
+    dots = pairs.apply(_dots_of_pairs, DOT_SCHEMA, user_vectors(profiles), ["id"], "features")
     return rank_neighbors(cosines_both_ways(dots, movies.withColumnRenamed("movie_id", "id")), "movie_id", k)
 
 
@@ -148,23 +154,55 @@ def close_matches(
 def _matches_within_blocks(
     vectors: DataFrame, users: int, first_ordering: int, k: int, block_size: int, seed: int
 ) -> DataFrame:
-    race = f"-ln({_uniform(str(seed), 'ordering', 'place', 'movie')}) / (weight * weight)"
-    winner = f"array_min(zip_with(features, weights, (movie, weight) -> struct({race} AS time, movie AS movie))).movie"
-    signatures = vectors.selectExpr(
-        "*", f"explode(sequence({first_ordering}, {first_ordering + _ORDERINGS_PER_PASS - 1})) AS ordering"
-    ).selectExpr("id", "ordering", f"transform(sequence(1, {_SIGNATURE_LENGTH}), place -> {winner}) AS signature")
+    orderings = range(first_ordering, first_ordering + _ORDERINGS_PER_PASS)
+
+    @F.arrow_udf("array<array<bigint>>")
+    def sign(features: pa.Array, weights: pa.Array) -> pa.Array:
+        hashes = _min_hashes(features, weights, [(seed, i, j) for i in orderings for j in range(_SIGNATURE_LENGTH)])
+        offsets = np.arange(len(hashes) + 1, dtype=np.int32) * len(orderings)
+        return pa.ListArray.from_arrays(offsets, from_matrix(hashes.reshape(-1, _SIGNATURE_LENGTH)))
+
+    scrambled = F.transform("features", lambda movie: F.xxhash64(movie))
+    signatures = vectors.select("id", F.posexplode(sign(scrambled, "weights")).alias("ordering", "signature"))
     placed = numbered(materialize(signatures), ["ordering", "signature", "id"], "place", start=0)
     blocks = -(-users // block_size)
     even_size = -(-users // blocks)
     members = placed.selectExpr("id", f"place div {users} * {blocks} + place % {users} div {even_size} AS block")
-    tasks = min(_ORDERINGS_PER_PASS * blocks, shuffle_partitions(vectors.sparkSession))
 
     def match(block: pa.Table) -> pa.Table:
         rows = SparseBlock.of(block)
         return block_matches(rows, rows, k)
 
-    dealt = vectors.join(members, "id").withColumn("task", F.expr(f"int(block % {tasks})"))
-    return dealt.repartitionById(tasks, "task").groupBy("task", "block").applyInArrow(match, MATCH_SCHEMA)
+    grouped = dealt(vectors.join(members, "id"), F.col("block"), _ORDERINGS_PER_PASS * blocks)
+    return grouped.applyInArrow(match, MATCH_SCHEMA)
+
+
+def _min_hashes(features: pa.Array, weights: pa.Array, seeds: Sequence[tuple[int, ...]]) -> np.ndarray:
+    """Per vector and seed, one of its hashed features, drawn by squared weight and alike for alike vectors."""
+    rows, hashed = list_values(features)
+    starts, speeds = np.searchsorted(rows, np.arange(len(features))), list_values(weights)[1] ** 2
+    drawn = []
+    for seed in seeds:
+        multiplier = np.random.default_rng(seed).integers(2**63, dtype=np.uint64) | 1
+        times = -np.log((hashed.view(np.uint64) * multiplier | 1) / 2.0**64) / speeds
+        is_first = times == np.minimum.reduceat(times, starts)[rows]
+        drawn.append(np.add.reduceat(hashed * is_first, starts))
+    return np.column_stack(drawn)
+
+
+def _dots_of_pairs(batches: Iterable[pa.RecordBatch], pairs: SparseRows) -> Iterator[pa.Table]:
+    """These users' share in the dot product of every movie with each of its partners."""
+    dots = np.zeros(len(pairs.codes))
+    for chunk in (batch[part] for batch in batches for part in slices(batch.num_rows, VECTORS_AT_ONCE)):
+        users, movies = list_values(chunk["features"])
+        cells = list_values(chunk["weights"])[1]
+        wanted = pairs.entries_of(movies)
+        present, columns = find(wanted.features, movies)
+        rated = np.zeros((chunk.num_rows, len(wanted.features)))
+        rated[users[present], columns] = cells[present]
+        np.add.at(dots, wanted.places, cells[wanted.owners] * rated[users[wanted.owners], wanted.columns])
+    ids = np.repeat(pairs.ids, np.diff(pairs.starts))
+    yield pa.table({"id": ids, "neighbor_id": pairs.features[pairs.codes], "dot": dots}).filter(dots > 0)
 
 
 def _best_similarity_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:

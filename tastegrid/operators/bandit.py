@@ -6,7 +6,7 @@ That is a handful of rows, which may be ranked in one task; logs are aggregated
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ MAX_ARMS = 256
 _EXPLORATION_TICKETS = 1_000_000
 
 
-def new_arms(spark: SparkSession, models: Sequence[str]) -> DataFrame:
+def new_arms(spark: SparkSession, models: Iterable[str]) -> DataFrame:
     """Arms for these models, in this order, that have never been pulled."""
     return unpulled(spark.range(1).select(F.posexplode(F.lit(list(models))).alias("arm_order", "model")))
 

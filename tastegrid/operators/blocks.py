@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 
 from tastegrid.functions.numbers import COMPARISON_SCALE
 
+VECTORS_AT_ONCE = 128
+
 # A dense multiply-add is about this many times cheaper than a scattered one.
 _DENSE_SPEEDUP = 400
 _DENSE_COLUMNS = 1024
@@ -41,6 +43,20 @@ def slices(length: int, size: int) -> Iterator[slice]:
     return (slice(start, min(start + size, length)) for start in range(0, length, size))
 
 
+def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of the wanted values that occur in a sorted array: their places in ``wanted``, and in that array."""
+    places = np.searchsorted(ascending, wanted)
+    inside = np.flatnonzero(places < len(ascending))
+    present = inside[ascending[places[inside]] == wanted[inside]]
+    return present, places[present]
+
+
+def expand_spans(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every index inside the given spans: the number of its span, and the index."""
+    spans = np.repeat(np.arange(len(counts)), counts)
+    return spans, np.arange(len(spans)) + (starts - np.cumsum(counts) + counts)[spans]
+
+
 def unit_rows(matrix: np.ndarray) -> np.ndarray:
     """Rows scaled to length 1 without overflow or underflow; zero rows stay zero."""
     peak = np.abs(matrix).max(axis=1, keepdims=True, initial=0.0)
@@ -61,6 +77,64 @@ def top_entries(scores: np.ndarray, k: int, above: float = -np.inf) -> tuple[np.
     return rows[best], columns[best], ranks[best].astype(np.int32)
 
 
+class DenseChunk(NamedTuple):
+    """A few sparse vectors, dense over just the ``columns`` in which one of them has an entry."""
+
+    columns: np.ndarray
+    weights: np.ndarray
+    filled: np.ndarray
+
+
+def dense_chunks(vectors: pa.RecordBatch, all_features: np.ndarray) -> Iterator[DenseChunk]:
+    """Rows of ``features`` and ``weights`` in a shape fit for matrix products; columns index ``all_features``."""
+    for part in slices(vectors.num_rows, VECTORS_AT_ONCE):
+        rows, features = list_values(vectors["features"][part])
+        distinct, columns = np.unique(features, return_inverse=True)
+        shape = (part.stop - part.start, len(distinct))
+        chunk = DenseChunk(np.searchsorted(all_features, distinct), np.zeros(shape), np.zeros(shape, bool))
+        chunk.weights[rows, columns] = pc.list_flatten(vectors["weights"][part]).to_numpy()
+        chunk.filled[rows, columns] = True
+        yield chunk
+
+
+class Entries(NamedTuple):
+    """Entries of some sparse vectors. ``columns`` index ``features``, the ascending features that occur."""
+
+    owners: np.ndarray
+    places: np.ndarray
+    columns: np.ndarray
+    weights: np.ndarray
+    features: np.ndarray
+
+
+class SparseRows(NamedTuple):
+    """Sparse vectors to be looked up by id. ``codes`` index ``features``."""
+
+    ids: np.ndarray
+    starts: np.ndarray
+    codes: np.ndarray
+    weights: np.ndarray
+    features: np.ndarray
+
+    @classmethod
+    def of(cls, vectors: pa.Table) -> SparseRows:
+        """From rows of ``id``, ``features`` and ``weights``."""
+        vectors = vectors.sort_by("id")
+        rows, entries = list_values(vectors["features"])
+        features, codes = np.unique(entries, return_inverse=True)
+        starts = np.searchsorted(rows, np.arange(vectors.num_rows + 1))
+        return cls(vectors["id"].to_numpy(), starts, codes, pc.list_flatten(vectors["weights"]).to_numpy(), features)
+
+    def entries_of(self, ids: np.ndarray) -> Entries:
+        """All entries of the known ones of these vectors; ``owners`` are places in the argument."""
+        present, rows = find(self.ids, ids)
+        spans, places = expand_spans(self.starts[rows], self.starts[rows + 1] - self.starts[rows])
+        codes = self.codes[places]
+        occurs = np.zeros(len(self.features), bool)
+        occurs[codes] = True
+        return Entries(present[spans], places, (np.cumsum(occurs) - 1)[codes], self.weights[places], self.features[occurs])
+
+
 class SparseBlock(NamedTuple):
     """Sparse vectors in ascending order of id, as entries sorted by feature."""
 
@@ -112,9 +186,7 @@ class SparseBlock(NamedTuple):
 
     def _entries(self, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every entry of the given features: the feature's place in the argument, and the entry's place."""
-        starts, counts = self._spans(features)
-        source = np.repeat(np.arange(len(features)), counts)
-        return source, np.arange(len(source)) + (starts - np.cumsum(counts) + counts)[source]
+        return expand_spans(*self._spans(features))
 
     def _dense(self, features: np.ndarray) -> np.ndarray:
         source, entries = self._entries(features)

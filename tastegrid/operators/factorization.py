@@ -1,68 +1,157 @@
-"""Learned user and movie vectors, by MLlib's alternating least squares."""
+"""User and movie vectors by alternating least squares, for many users and a bounded catalogue.
+
+In one pass over the profiles, a task solves its users against the current movie vectors and at once
+adds them to the normal equations of the movies they rated. Only those sums are shuffled, and each
+movie is solved from its total. MLlib's ALS would instead gather all raters of a blockbuster in one
+task, ship user vectors in every pass, and allow no more than 2^31 users.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import scaled, vector_sum
-from tastegrid.operators.matrix import dense_index
-from tastegrid.operators.relational import hash_bucket
-from tastegrid.operators.sequence import numbered
+from tastegrid.functions.vectors import random_vector
+from tastegrid.operators.blocks import DenseChunk, dense_chunks, from_matrix, to_matrix
+from tastegrid.operators.partitioning import SideTable, dealt, gram_matrix
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, run_concurrently
+from tastegrid.session import materialize, materialize_counted
 
-RATERS_PER_PART = 1_000_000
-_EXAMPLES_PER_BLOCK = 10_000_000
+_CELLS_PER_BLOCK = 250_000
+_MOVIES_PER_STRIPE = 5000
 
 
 class Factors(NamedTuple):
-    """One row per ``user_id`` and one per ``movie_id``."""
+    """``factors`` per ``user_id`` and per ``movie_id``."""
 
     users: DataFrame
     movies: DataFrame
 
 
-def shrunk_means(examples: DataFrame, key: str, name: str, prior_weight: float) -> DataFrame:
-    """The mean ``target`` of each key, pulled towards 0 by ``prior_weight`` imaginary examples."""
-    return materialize(examples.groupBy(key).agg((F.sum("target") / (F.count("*") + prior_weight)).alias(name)))
+@dataclass(frozen=True)
+class Objective:
+    """Squared error on the given targets, plus ``regularization`` per example on each vector's length.
 
+    With a ``bias_prior_weight``, a vector's last number is a bias: it is added to the dot product of
+    the others, and pulled towards 0 as if by that many examples. With an ``unseen_weight``, all other
+    pairs count too, with that weight and target 0 (Hu, Koren and Volinsky, 2008).
+    """
 
-def factorize(examples: DataFrame, raters_per_part: int = RATERS_PER_PART, **als_settings) -> Factors:
-    """``factors`` whose dot products fit the ``target`` of each ``user_id`` and ``movie_id`` pair.
+    size: int
+    regularization: float
+    bias_prior_weight: float | None = None
+    unseen_weight: float = 0.0
 
-    ALS gathers all raters of a movie in one task. A movie with very many is therefore trained as
-    several parts, each on its own share of them, and gets the mean of the parts' vectors. Ids are
-    replaced by gapless indices on the way, because ALS takes 32-bit ids only.
-    """
-    spark = examples.sparkSession
-    parts = examples.groupBy("movie_id").agg(F.ceil(F.count("*") / raters_per_part).alias("parts"))
-    parts = parts.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-    users, parts, size = run_concurrently(
-        spark,
-        lambda: dense_index(examples, "user_id", "user"),
-        lambda: numbered(parts, ["movie_id", "part"], "item", start=0),
-        examples.count,
-    )
-    indexed = examples.join(parts.where("part = 0"), "movie_id").join(users, "user_id")
-    item = F.col("item") + hash_bucket(F.col("parts"), "user_id")
-    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(size / _EXAMPLES_PER_BLOCK))
-    if size:
-        als = ALS(ratingCol="target", numUserBlocks=blocks, numItemBlocks=blocks, seed=SEED, **als_settings)
-        fitted = als.fit(indexed.select("user", item.alias("item"), "target"))
-        learned = Factors(fitted.userFactors, fitted.itemFactors)
-    else:
-        nothing = spark.range(0).selectExpr("id", "cast(array() AS array<float>) AS features")
-        learned = Factors(nothing, nothing)
-
-    user_vectors = users.join(learned.users, F.expr("user = id"))
-    part_sums = parts.join(learned.movies, F.expr("item = id")).groupBy("movie_id")
-    movie_vectors = part_sums.agg(vector_sum(F.col("features")).alias("total"), F.count("*").alias("parts"))
-    return Factors(
-        user_vectors.selectExpr("user_id", "cast(features AS array<double>) AS factors"),
-        movie_vectors.select("movie_id", scaled("total", 1 / F.col("parts")).alias("factors")),
-    )
+    def equations(self, rated: np.ndarray, targets: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Per row of ``rated``: the triangle of its normal matrix, its number of examples, its right side."""
+        if self.bias_prior_weight is not None:
+            targets = targets - rated * others[:, -1]
+            others = np.column_stack([others[:, :-1], np.ones(len(others))])
+        first, second = np.triu_indices(self.size)
+        by_number = np.ascontiguousarray(others.T)
+        return np.column_stack([rated @ (by_number[first] * by_number[second]).T, rated.sum(axis=1), targets @ others])
+
+    def solve(self, equations: np.ndarray, gram_of_all_others: np.ndarray | float) -> np.ndarray:
+        """The best vector for each row of summed equations."""
+        normal = (1 - self.unseen_weight) * self.normal_matrices(equations) + self.unseen_weight * gram_of_all_others
+        penalty = np.outer(equations[:, -self.size - 1], np.full(self.size, self.regularization))
+        if self.bias_prior_weight is not None:
+            penalty[:, -1] = self.bias_prior_weight
+        normal[:, *np.diag_indices(self.size)] += penalty
+        return np.linalg.solve(normal, equations[:, -self.size :, None])[:, :, 0]
+
+    def normal_matrices(self, equations: np.ndarray) -> np.ndarray:
+        """The triangles in ``equations`` as full symmetric matrices."""
+        first, second = np.triu_indices(self.size)
+        place = np.empty((self.size, self.size), int)
+        place[first, second] = place[second, first] = np.arange(len(first))
+        return np.take(equations, place, axis=1)
+
+
+def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors:
+    """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``."""
+    movie_ids, count = materialize_counted(examples.select(F.explode("features").alias("id")).distinct())
+    movies = movie_ids.withColumn("factors", random_vector("id", objective.size, SEED))
+    users = movies
+    if count:
+        stripes = min(count, max(examples.rdd.getNumPartitions(), math.ceil(count / _MOVIES_PER_STRIPE)))
+        for _ in range(epochs):
+            movies = materialize(_Pass(examples, movies, count, objective).next_movies(stripes))
+        users = _Pass(examples, movies, count, objective).users()
+    return Factors(users.withColumnRenamed("id", "user_id"), movies.withColumnRenamed("id", "movie_id"))
+
+
+class _UserSolver(NamedTuple):
+    """What a task needs to solve users: the movie vectors in ascending order of id, and the Gram matrix of all."""
+
+    objective: Objective
+    movie_ids: np.ndarray
+    movies: np.ndarray
+    gram: np.ndarray | float
+
+    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[DenseChunk, np.ndarray]]:
+        for chunk in dense_chunks(batch, self.movie_ids):
+            equations = self.objective.equations(chunk.filled, chunk.weights, self.movies[chunk.columns])
+            yield chunk, self.objective.solve(equations, self.gram)
+
+
+class _Pass:
+    """One pass over all users against fixed movie vectors."""
+
+    _VECTOR_SCHEMA = "id bigint, factors array<double>"
+
+    def __init__(self, examples: DataFrame, movies: DataFrame, count: int, objective: Objective):
+        gram = gram_matrix(movies, objective.size) if objective.unseen_weight else 0.0
+
+        def prepare(vectors: pa.Table) -> _UserSolver:
+            vectors = vectors.sort_by("id")
+            return _UserSolver(objective, vectors["id"].to_numpy(), to_matrix(vectors["factors"]), gram)
+
+        self.examples = examples
+        self.objective = objective
+        # Tasks hold a movie's equations as well, so the table is counted as several times its own size.
+        self.movies = SideTable(movies, prepare, _CELLS_PER_BLOCK, size_in_bytes=count * objective.size**2)
+
+    def users(self) -> DataFrame:
+        def solve(batches: Iterable[pa.RecordBatch], solver: _UserSolver) -> Iterator[pa.Table]:
+            for batch in batches:
+                vectors = np.vstack([users for _, users in solver.chunks(batch)])
+                yield pa.table({"id": batch["id"], "factors": from_matrix(vectors)})
+
+        return self.movies.apply(solve, self._VECTOR_SCHEMA, self.examples, ["id"], "features")
+
+    def next_movies(self, stripes: int) -> DataFrame:
+        """Movies are solved in stripes. Each also gets the sums over all users, as rows without an id."""
+        objective = self.objective
+
+        def gather(batches: Iterable[pa.RecordBatch], solver: _UserSolver) -> Iterator[pa.Table]:
+            sums = np.zeros((len(solver.movie_ids), math.comb(objective.size + 2, 2)))
+            of_all_users = np.zeros_like(sums[:1])
+            for batch in batches:
+                for chunk, users in solver.chunks(batch):
+                    sums[chunk.columns] += objective.equations(chunk.filled.T, chunk.weights.T, users)
+                    of_all_users += objective.equations(*np.ones((2, 1, len(users))), users)
+            rated = sums[:, -objective.size - 1] > 0
+            yield pa.table({"id": solver.movie_ids[rated], "sums": from_matrix(sums[rated])})
+            yield pa.table({"id": pa.nulls(1, pa.int64()), "sums": from_matrix(of_all_users)})
+
+        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: dict[int | None, np.ndarray] = {}
+            for batch in batches:
+                for movie, sums in zip(batch["id"].to_pylist(), to_matrix(batch["sums"])):
+                    totals[movie] = totals.get(movie, 0.0) + sums
+            gram = objective.normal_matrices(totals.pop(None)[None])
+            if totals:
+                vectors = objective.solve(np.array(list(totals.values())), gram)
+                yield pa.record_batch({"id": list(totals), "factors": from_matrix(vectors)})
+
+        partial = self.movies.apply(gather, "id bigint, sums array<double>", self.examples, ["id"], "features")
+        wanted_by = F.expr(f"if(id IS NULL, sequence(0L, {stripes - 1}), array(pmod(xxhash64(id), {stripes})))")
+        return dealt(partial, F.explode(wanted_by), stripes).applyInArrow(solve, self._VECTOR_SCHEMA)

@@ -1,15 +1,15 @@
 """The sparse user by movie matrix.
 
 It comes in two shapes. *Cells* have one row per rated pair. *Profiles* have one row per user, with
-the parallel arrays ``movie_ids`` (ascending) and ``cells``. A profile cannot outgrow the catalogue,
-because repeats are summed first. There is no such row per movie: a movie's raters are unbounded.
+the parallel arrays ``movie_ids`` (ascending), ``cells`` and ``copies``. A profile cannot outgrow the
+catalogue, because repeats are summed first. There is no such row per movie, whose raters are unbounded.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import array_sum
@@ -24,18 +24,24 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """The matrix as one row per user."""
-    entries = F.sort_array(F.collect_list(F.struct("movie_id", "cell")))
+    entries = F.sort_array(F.collect_list(F.struct("movie_id", "cell", "copies")))
     rows = rating_cells(ratings).groupBy("user_id").agg(entries.alias("entries"))
-    return rows.selectExpr("user_id", "entries.movie_id AS movie_ids", "entries.cell AS cells")
+    return rows.selectExpr("user_id", "entries.movie_id AS movie_ids", "entries.cell AS cells", "entries.copies AS copies")
 
 
 def profile_cells(profiles: DataFrame) -> DataFrame:
     """Profiles back as ``movie_id`` and ``cell`` rows, keeping their other columns. No shuffle."""
-    return profiles.selectExpr("* EXCEPT (movie_ids)", "posexplode(movie_ids) AS (_entry, movie_id)").selectExpr(
+    return profiles.selectExpr("* EXCEPT (movie_ids, copies)", "posexplode(movie_ids) AS (_entry, movie_id)").selectExpr(
         "* EXCEPT (cells, _entry)", "cells[_entry] AS cell"
     )
 
 
+def user_vectors(profiles: DataFrame, weights: Column | None = None) -> DataFrame:
+    """Profiles as sparse vectors with ``id``, ``features`` and ``weights``, by default the cells."""
+    weights = F.col("cells") if weights is None else weights
+    return profiles.select(F.expr("user_id AS id"), F.expr("movie_ids AS features"), weights.alias("weights"))
+
+
 def with_user_mean(profiles: DataFrame) -> DataFrame:
     """Add ``user_mean``, the mean of the user's filled cells."""
     return profiles.withColumn("user_mean", array_sum("cells") / F.size("cells"))

@@ -9,26 +9,28 @@ tasks then emit per-shard sums, which Spark adds up. No task's input depends on
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import best_first
 from tastegrid.functions.vectors import dot
-from tastegrid.operators.blocks import SparseBlock, top_entries
+from tastegrid.operators.blocks import VECTORS_AT_ONCE, SparseBlock, find, slices, top_entries
+from tastegrid.operators.matrix import user_vectors
+from tastegrid.operators.partitioning import dealt, every_number_below
 from tastegrid.operators.relational import hash_bucket, top_per_group
-from tastegrid.session import shuffle_partitions
 
 NEIGHBORS = 20
 
-VECTORS_PER_BLOCK = 2048
+VECTORS_PER_BLOCK = 4096
 CELLS_PER_TASK = 8_000_000
-_MAX_WAVES = 16
+_SMALLEST_USEFUL_BLOCK = 512
 
 MATCH_SCHEMA = "id bigint, neighbor_id bigint, similarity double"
+DOT_SCHEMA = "id bigint, neighbor_id bigint, dot double"
 
 
 def nearest_users(profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK) -> DataFrame:
@@ -36,7 +38,7 @@ def nearest_users(profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VEC
 
     Exactness makes the arithmetic quadratic in users; ``approximate_neighbors`` is for larger bases.
     """
-    blocks = max(1, math.ceil(profiles.count() / block_size))
+    blocks = _block_count(profiles.sparkSession, profiles.count(), block_size)
     tiles = _tiles(user_vectors(profiles).withColumn("shard", F.lit(0)), blocks, shards=1)
     return rank_neighbors(_tile_matches(tiles, k), "user_id", k)
 
@@ -45,8 +47,9 @@ def nearest_movies(
     cells: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK, cells_per_task: int = CELLS_PER_TASK
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies: ``movie_id``, ``rank``, ``neighbor_id``, ``similarity``."""
-    movies, total, hottest = cells.groupBy("movie_id").count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    blocks = max(1, math.ceil(movies / block_size))
+    raters = cells.groupBy("movie_id").count()
+    movies, total, hottest = raters.agg(F.count("*"), F.sum("count"), F.max("count")).first()
+    blocks = _block_count(cells.sparkSession, movies, block_size)
     tile_cells = min(total, 2 * (total / blocks + hottest)) if movies else 1
     shards = math.ceil(tile_cells / cells_per_task)
     pieces = cells.groupBy(F.col("movie_id").alias("id"), hash_bucket(shards, "user_id").alias("shard")).agg(
@@ -58,21 +61,18 @@ def nearest_movies(
     return rank_neighbors(matches, "movie_id", k)
 
 
-def user_vectors(profiles: DataFrame) -> DataFrame:
-    """Profiles under the column names that :class:`SparseBlock` reads."""
-    return profiles.selectExpr("user_id AS id", "movie_ids AS features", "cells AS weights")
-
-
 def rank_neighbors(matches: DataFrame, id_column: str, k: int) -> DataFrame:
-    """Cut candidate matches to each vector's best ``k``."""
-    best = top_per_group(matches, ["id"], best_first("similarity", "neighbor_id"), k)
+    """Cut candidate matches to each vector's best ``k``. Tasks have cut their own, so nothing is sorted twice."""
+    best = top_per_group(matches.repartition("id"), ["id"], best_first("similarity", "neighbor_id"), k)
     return best.select(F.col("id").alias(id_column), "rank", "neighbor_id", "similarity")
 
 
 def cosines_both_ways(dots: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Matches in both directions from one ``dot`` per pair and the ``length`` of every ``id``."""
+    """Matches in both directions from partial dot products and the ``length`` of every ``id``."""
     return (
-        dots.join(lengths.select("id", "length"), "id")
+        dots.groupBy("id", "neighbor_id")
+        .agg(F.sum("dot").alias("dot"))
+        .join(lengths.select("id", "length"), "id")
         .join(lengths.selectExpr("id AS neighbor_id", "length AS neighbor_length"), "neighbor_id")
         .selectExpr(
             "stack(2, id, neighbor_id, neighbor_id, id) AS (id, neighbor_id)",
@@ -83,40 +83,41 @@ def cosines_both_ways(dots: DataFrame, lengths: DataFrame) -> DataFrame:
 
 def block_matches(left: SparseBlock, right: SparseBlock, k: int, both_ways: bool = False) -> pa.Table:
     """Inside a task: the ``k`` best positive cosines of each left vector with the right ones but itself."""
-    cosines = left.dot(right)
-    cosines /= np.outer(left.lengths(), right.lengths())
-    _, own_rows, own_columns = np.intersect1d(left.ids, right.ids, assume_unique=True, return_indices=True)
-    cosines[own_rows, own_columns] = 0.0
+    dots = left.dot(right)
+    dots[find(right.ids, left.ids)] = 0.0
+    matches = list(_best_cosines(dots, left, right, k))
+    if both_ways:
+        matches += _best_cosines(dots.T, right, left, k)
+    return pa.concat_tables(matches).combine_chunks()
 
-    def best(scores: np.ndarray, ids: np.ndarray, neighbor_ids: np.ndarray) -> pa.Table:
-        rows, columns, _ = top_entries(scores, k, above=0.0)
-        return pa.table({"id": ids[rows], "neighbor_id": neighbor_ids[columns], "similarity": scores[rows, columns]})
 
-    matches = [best(cosines, left.ids, right.ids)]
-    if both_ways:
-        matches.append(best(np.ascontiguousarray(cosines.T), right.ids, left.ids))
-    return pa.concat_tables(matches)
+def _best_cosines(dots: np.ndarray, own: SparseBlock, other: SparseBlock, k: int) -> Iterator[pa.Table]:
+    own_lengths, other_lengths = own.lengths(), other.lengths()
+    for part in slices(len(dots), VECTORS_AT_ONCE):
+        cosines = np.ascontiguousarray(dots[part]) / np.outer(own_lengths[part], other_lengths)
+        rows, columns, _ = top_entries(cosines, k, above=0.0)
+        yield pa.table([own.ids[part][rows], other.ids[columns], cosines[rows, columns]], ["id", "neighbor_id", "similarity"])
+
+
+def _block_count(spark: SparkSession, vectors: int, block_size: int) -> int:
+    """Enough blocks to respect ``block_size`` and, if they stay worthwhile, to give every core a tile."""
+    for_all_cores = min(math.isqrt(2 * spark.sparkContext.defaultParallelism), vectors // _SMALLEST_USEFUL_BLOCK)
+    return max(1, math.ceil(vectors / block_size), for_all_cores)
 
 
 def _tiles(vectors: DataFrame, blocks: int, shards: int) -> GroupedData:
-    """Group vectors by shard and unordered pair of blocks, dealing the groups evenly over tasks."""
-    tiles = shards * blocks * (blocks + 1) // 2
-    tasks = min(tiles, max(shards, _MAX_WAVES * shuffle_partitions(vectors.sparkSession)))
-    placed = (
-        vectors.withColumn("block", hash_bucket(blocks, "id"))
-        .withColumn("partner", F.expr(f"explode(sequence(0L, {blocks - 1}))"))
-        .withColumn("high", F.greatest("block", "partner"))
-        .withColumn("tile", F.expr(f"(high * (high + 1) div 2 + least(block, partner)) * {shards} + shard"))
-        .selectExpr(f"int(tile % {tasks}) AS task", "tile", "block > partner AS is_right", "block = partner AS alone",
-                    "id", "features", "weights")
-    )
-    return placed.repartitionById(tasks, "task").groupBy("task", "tile")
+    """Group vectors by shard and unordered pair of blocks."""
+    copies = vectors.select("*", hash_bucket(blocks, "id").alias("own"), every_number_below(blocks).alias("partner"))
+    high, low = F.greatest("own", "partner"), F.least("own", "partner")
+    tile = (F.shiftright(high * (high + 1), 1) + low) * shards + F.col("shard")
+    return dealt(copies, tile, shards * blocks * (blocks + 1) // 2)
 
 
 def _sides(tile: pa.Table) -> tuple[SparseBlock, SparseBlock]:
     """The two blocks of a tile; the same object twice where a block meets itself."""
-    left = SparseBlock.of(tile.filter(pc.invert(tile["is_right"])))
-    return left, left if tile["alone"][0].as_py() else SparseBlock.of(tile.filter(tile["is_right"]))
+    own, partner = tile["own"].to_numpy(), tile["partner"].to_numpy()
+    left = SparseBlock.of(tile.filter(own <= partner))
+    return left, left if own[0] == partner[0] else SparseBlock.of(tile.filter(own > partner))
 
 
 def _tile_matches(tiles: GroupedData, k: int) -> DataFrame:
@@ -138,7 +139,5 @@ def _summed_matches(tiles: GroupedData, vectors: DataFrame) -> DataFrame:
         rows, columns = np.nonzero(np.triu(dots, 1) if left is right else dots)
         return pa.table({"id": left.ids[rows], "neighbor_id": right.ids[columns], "dot": dots[rows, columns]})
 
-    partial = tiles.applyInArrow(shard_dots, "id bigint, neighbor_id bigint, dot double")
-    dots = partial.groupBy("id", "neighbor_id").agg(F.sum("dot").alias("dot"))
     lengths = vectors.groupBy("id").agg(F.sqrt(F.sum(dot("weights", "weights"))).alias("length"))
-    return cosines_both_ways(dots, lengths)
+    return cosines_both_ways(tiles.applyInArrow(shard_dots, DOT_SCHEMA), lengths)

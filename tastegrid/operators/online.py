@@ -25,7 +25,7 @@ from tastegrid.session import checkpoint_root
 LEARNING_RATE = 0.01
 
 _STEPS_AT_ONCE = 64
-_STEP_SCHEMA = "user_id bigint, event_id bigint, error double, bias double, factors array<double>"
+_STEP_SCHEMA = "user_id bigint, event_id bigint, step bigint, error double, bias double, factors array<double>"
 
 
 def applicable(events: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
@@ -43,7 +43,8 @@ def learning_steps(
 ) -> DataFrame:
     """Apply :func:`applicable` events, which have an ``event_id``, in the given order.
 
-    One row per event: its ``error`` before the step, and the user's ``bias`` and ``factors`` after it.
+    One row per event: a ``step`` number that rises in that order, the ``error`` before the step, and
+    the user's ``bias`` and ``factors`` after it.
     """
     checkpoint_root(events.sparkSession)
     steps = events.join(movie_factors, "movie_id")
@@ -52,7 +53,8 @@ def learning_steps(
     ranges = (
         steps.unionByName(saved.selectExpr("user_id", "bias AS rating", "factors"), allowMissingColumns=True)
         .orderBy("user_id", *map(F.asc_nulls_first, order))
-        .selectExpr("user_id", "event_id", "rating", "factors", "spark_partition_id() AS range")
+        .select("user_id", "event_id", "rating", "factors")
+        .withColumns({"range": F.spark_partition_id(), "step": F.monotonically_increasing_id()})
         .checkpoint()
     )
     step_size = 2 * learning_rate
@@ -72,8 +74,8 @@ def learning_steps(
                 after[run], biases[run] = state[:-2, 0], state[-2, 0]
                 errors[run] = _advance(state, vectors[run], ratings[run], step_size)
                 after[run] += np.cumsum(step_size * errors[run, None] * vectors[run], axis=0)
-            columns = [batch["user_id"], batch["event_id"], errors, biases, from_matrix(after)]
-            yield pa.record_batch(columns, ["user_id", "event_id", "error", "bias", "factors"]).filter(~is_saved)
+            ids = {name: batch[name] for name in ("user_id", "event_id", "step")}
+            yield pa.record_batch(ids | {"error": errors, "bias": biases, "factors": from_matrix(after)}).filter(~is_saved)
 
     return ranges.mapInArrow(replay, _STEP_SCHEMA)
 
@@ -82,9 +84,9 @@ def final_vectors(steps: DataFrame) -> DataFrame:
     """Per user with a step: the number of ``updates``, the ``last_event_id``, ``bias`` and final ``factors``."""
     return steps.groupBy("user_id").agg(
         F.count("*").alias("updates"),
-        F.max("event_id").alias("last_event_id"),
+        F.max_by("event_id", "step").alias("last_event_id"),
         F.max("bias").alias("bias"),
-        F.max_by("factors", "event_id").alias("factors"),
+        F.max_by("factors", "step").alias("factors"),
     )
 
 

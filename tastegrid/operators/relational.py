@@ -1,4 +1,4 @@
-"""Small relational idioms: top rows, latest rows, unions and checked broadcasts."""
+"""Small relational idioms: top rows, latest rows, unions and hashing."""
 
 from __future__ import annotations
 
@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_ROWS = 4_000_000
-
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
@@ -35,11 +33,6 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a stored table of a few fixed-width columns for broadcast; a larger one is shuffled."""
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
-
-
 def hash_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """A repeatable pseudo-random choice of at most ``size`` rows."""
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)

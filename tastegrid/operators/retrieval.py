@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tastegrid.functions.numbers import best_first
-from tastegrid.operators.blocks import list_values, slices, to_matrix, top_entries, unit_rows
+from tastegrid.operators.blocks import find, list_values, slices, to_matrix, top_entries, unit_rows
+from tastegrid.operators.partitioning import dealt, every_number_below, fits_broadcast
 from tastegrid.operators.relational import hash_bucket, top_per_group
 from tastegrid.session import materialize_counted, shuffle_partitions
 
-MAX_CORPUS_BYTES = 128 * 2**20
+SHARD_BYTES = 64 * 2**20
 QUERIES_PER_BLOCK = 50_000
 _SCORES_AT_ONCE = 500_000
 
@@ -53,7 +54,7 @@ def best_matches(
     keys: Sequence[str],
     n: int,
     scoring: Scoring = Scoring(),
-    max_corpus_bytes: int = MAX_CORPUS_BYTES,
+    shard_bytes: int = SHARD_BYTES,
     queries_per_block: int = QUERIES_PER_BLOCK,
 ) -> DataFrame:
     """For every query, its ``keys`` with the ``rank``, ``match_id`` and ``score`` of its ``n`` best matches.
@@ -69,7 +70,7 @@ def best_matches(
     schema = schema.add("match_id", "long").add("score", "double")
     corpus_bytes = corpus.selectExpr("coalesce(sum(8L * (size(vector) + 1)), 0)").first()[0]
 
-    if corpus_bytes <= max_corpus_bytes:
+    if fits_broadcast(corpus, corpus_bytes):
         shared = queries.sparkSession.sparkContext.broadcast(_prepare_corpus(corpus.toArrow(), scoring))
 
         def search_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,13 +84,12 @@ def best_matches(
 
     queries, query_count = materialize_counted(queries)
     blocks = max(1, math.ceil(query_count / queries_per_block))
-    shards = math.ceil(corpus_bytes / max_corpus_bytes)
-    sides = (
-        queries.select("*", hash_bucket(blocks, *keys).alias("_block"), _each_of(shards).alias("_shard")),
-        corpus.select("*", _each_of(blocks).alias("_block"), hash_bucket(shards, "id").alias("_shard")),
+    shards = math.ceil(corpus_bytes / shard_bytes)
+    copies = (
+        queries.select("*", hash_bucket(blocks, *keys).alias("_queries"), every_number_below(shards).alias("_shard")),
+        corpus.select("*", every_number_below(blocks).alias("_queries"), hash_bucket(shards, "id").alias("_shard")),
     )
-    tasks = shuffle_partitions(queries.sparkSession)
-    left, right = (side.repartition(tasks, "_block", "_shard").groupBy("_block", "_shard") for side in sides)
+    left, right = (dealt(side, F.col("_queries") * shards + F.col("_shard"), blocks * shards) for side in copies)
     winners = left.cogroup(right).applyInArrow(search_shard, schema)
     return top_per_group(winners, keys, best_first("score", "match_id"), n)
 
@@ -106,10 +106,6 @@ def nearest_vectors(embeddings: DataFrame, k: int) -> DataFrame:
     return matches.selectExpr("vec_id", "rank", "match_id AS neighbor_id", "score AS similarity")
 
 
-def _each_of(count: int):
-    return F.expr(f"explode(sequence(0L, {count - 1}))")
-
-
 def _by_length(rows: pa.Table, scoring: Scoring) -> Iterator[tuple[int, pa.Table, np.ndarray]]:
     lengths = pc.list_value_length(rows["vector"])
     for length in pc.unique(lengths).to_pylist():
@@ -158,9 +154,8 @@ def _scores(chunk: pa.Table, vectors: np.ndarray, ids: np.ndarray, corpus: np.nd
     if scoring.clip:
         np.clip(scores, *scoring.clip, out=scores)
     rows, skipped = list_values(chunk["skip"])
-    columns = np.minimum(np.searchsorted(ids, skipped), len(ids) - 1)
-    present = ids[columns] == skipped
-    scores[rows[present], columns[present]] = -np.inf
+    present, columns = find(ids, skipped)
+    scores[rows[present], columns] = -np.inf
     return scores
 
 

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
-from itertools import cycle
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.relational import union_all
-from tastegrid.session import map_concurrently, materialize
+from tastegrid.operators.relational import hash_bucket, union_all
+from tastegrid.session import map_concurrently, materialize, materialize_counted, materialize_observed
 
 log = logging.getLogger(__name__)
 
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 MIN_USER_RATINGS = 5
 MIN_MOVIE_RATINGS = 2
 
+THIN_MARGIN = 32
+FRINGE_ROWS_PER_TASK = 2_000_000
+
 
 class SupportedIds(NamedTuple):
     """The surviving users and movies, each with the ``count`` of its surviving ratings."""
@@ -27,26 +32,32 @@ class SupportedIds(NamedTuple):
     movies: DataFrame
 
 
-def supported_ids(ratings: DataFrame, min_user: int, min_movie: int) -> SupportedIds:
+def supported_ids(
+    ratings: DataFrame, min_user: int, min_movie: int, margin: int = THIN_MARGIN, fringe_rows: int = FRINGE_ROWS_PER_TASK
+) -> SupportedIds:
     """The largest sets of users and movies that all have enough ratings among each other.
 
-    Dropping a movie can push a user under the limit and the reverse, so the two sides are recounted
-    in turn, each against the other, until both account for the same number of ratings. Only id sets
-    are stored on the way, and counts are combined on the map side, which absorbs hot keys.
+    Dropping a movie can push a user under the limit and the reverse, so both sides are recounted until
+    no movie falls short. Only id sets are stored on the way, and counts are combined on the map side,
+    which absorbs hot keys.
+
+    A cascade would cost one recount per link. But cascades run through thin movies, those within
+    ``margin`` of the limit, and thin movies have few ratings by definition. Each pass therefore first
+    follows the cascades on this fringe, in pieces of ``fringe_rows``, and usually one recount is enough.
     """
-    kept: dict[str, DataFrame] = {}
-    sizes: dict[str, dict[str, int]] = {}
-    for side, other, minimum in cycle([("user_id", "movie_id", min_user), ("movie_id", "user_id", min_movie)]):
-        live = ratings.join(kept[other], other, "left_semi") if other in kept else ratings
-        enough = live.groupBy(side).count().where(F.col("count") >= minimum)
-        size = Observation()
-        kept[side] = materialize(enough.observe(size, F.expr("count(*) AS ids"), F.expr("nvl(sum(count), 0) AS rows")))
-        sizes[side] = size.get
-        if other in sizes and sizes[side]["rows"] == sizes[other]["rows"]:
-            break
-    users, movies = sizes["user_id"], sizes["movie_id"]
-    log.info("minimum support leaves %d ratings, %d users, %d movies", users["rows"], users["ids"], movies["ids"])
-    return SupportedIds(kept["user_id"], kept["movie_id"])
+    users = _counted(ratings, "user_id", min_user)
+    movies, size = _stored_with_size(_counted(ratings, "movie_id"))
+    while True:
+        pieces = max(1, math.ceil(size["ids"] * (min_movie + margin) / fringe_rows))
+        thin = movies.where(F.col("count") < min_movie + margin)
+        lost = _lost_on_fringe(ratings, users, thin, min_user, min_movie, pieces)
+        survivors = materialize(movies.join(lost, "movie_id", "left_anti").select("movie_id"))
+        live = ratings.join(survivors, "movie_id", "left_semi")
+        users, user_count = materialize_counted(_counted(live, "user_id", min_user))
+        movies, size = _stored_with_size(_counted(live.join(users, "user_id", "left_semi"), "movie_id"))
+        if not size["ids"] or size["fewest"] >= min_movie:
+            log.info("minimum support leaves %d ratings, %d users, %d movies", size["rows"], user_count, size["ids"])
+            return SupportedIds(users, movies)
 
 
 def keep_supported(
@@ -72,3 +83,34 @@ def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> Da
         )
 
     return union_all(map_concurrently(ratings.sparkSession, survivors, settings))
+
+
+def _counted(ratings: DataFrame, side: str, at_least: int = 1) -> DataFrame:
+    return ratings.groupBy(side).count().where(F.col("count") >= at_least)
+
+
+def _stored_with_size(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    return materialize_observed(counts, "count(*) AS ids", "nvl(sum(count), 0) AS rows", "min(count) AS fewest")
+
+
+def _lost_on_fringe(
+    ratings: DataFrame, users: DataFrame, thin: DataFrame, min_user: int, min_movie: int, pieces: int
+) -> DataFrame:
+    """Thin movies that fall short even if every rating outside their piece of the fringe survives."""
+
+    def peel(piece: pa.Table) -> pa.Table:
+        user = np.unique(piece["user_id"].to_numpy(), return_inverse=True)[1]
+        movie_ids, movie = np.unique(piece["movie_id"].to_numpy(), return_inverse=True)
+        spare = piece["spare"].to_numpy()
+        dropped = spare < 0
+        while True:
+            short = np.bincount(movie, ~dropped) < min_movie
+            now_dropped = short[movie] | (np.bincount(user, short[movie])[user] > spare)
+            if np.array_equal(now_dropped, dropped):
+                return pa.table({"movie_id": movie_ids[short]})
+            dropped = now_dropped
+
+    fringe = ratings.join(thin, "movie_id", "left_semi").join(users, "user_id", "left").select(
+        "user_id", "movie_id", F.expr(f"nvl(count - {min_user}, -1) AS spare"), hash_bucket(pieces, "movie_id").alias("piece")
+    )
+    return fringe.groupBy("piece").applyInArrow(peel, "movie_id bigint")

@@ -10,98 +10,57 @@ If the catalogue is too large for such a basis, it stays a table and is multipli
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import scaled, vector_sum
-from tastegrid.operators.blocks import from_matrix, list_values, slices, to_matrix
-from tastegrid.operators.matrix import centered_cells, with_user_mean
+from tastegrid.functions.vectors import random_vector, scaled, vector_sum
+from tastegrid.operators.blocks import dense_chunks, from_matrix, to_matrix
+from tastegrid.operators.factorization import Factors
+from tastegrid.operators.matrix import with_user_mean
+from tastegrid.operators.partitioning import fits_broadcast, gram_matrix, summed_over_tasks
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_counted, run_concurrently, shuffle_partitions
+from tastegrid.session import materialize, materialize_counted, run_concurrently
 
 COMPONENTS = 100
 
-MAX_BASIS_BYTES = 96 * 2**20
-MAX_COLLECTED_BYTES = 256 * 2**20
-
 # Lanczos stops when every residual is this small relative to its eigenvalue.
 TOLERANCE = 0.01
 
 _OVERSAMPLING = 12
 _BLOCKS_BEFORE_RESTART = 12
-_USERS_AT_ONCE = 128
-_ROWS_PER_STRIPE = 64
 _NEGLIGIBLE = 1e-13
 
 _USER_SCHEMA = "user_id bigint, bias double, factors array<double>"
 
 
-class Decomposition(NamedTuple):
-    """``users`` holds each user's mean as ``bias`` and left vectors; ``movies`` right vectors times their values."""
-
-    singular_values: list[float]
-    users: DataFrame
-    movies: DataFrame
+def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE) -> Factors:
+    """The leading ``min(components, users - 1, movies - 1)`` components of stored profiles, largest first.
 
-
-def truncated_svd(
-    profiles: DataFrame,
-    components: int = COMPONENTS,
-    tolerance: float = TOLERANCE,
-    max_basis_bytes: int = MAX_BASIS_BYTES,
-) -> Decomposition:
-    """The leading ``min(components, users - 1, movies - 1)`` components, largest first."""
-    spark = profiles.sparkSession
-    (rows, users), (movie_ids, movies) = run_concurrently(
-        spark,
-        lambda: materialize_counted(with_user_mean(profiles).repartition(shuffle_partitions(spark), "user_id")),
+    Users get their left singular vector, and their mean as ``bias``. Movies get their right singular
+    vector times the singular values.
+    """
+    rows = with_user_mean(profiles).selectExpr(
+        "user_id", "user_mean AS bias", "movie_ids AS features", "transform(cells, cell -> cell - user_mean) AS weights"
+    )
+    users, (movie_ids, movies) = run_concurrently(
+        profiles.sparkSession,
+        profiles.count,
         lambda: materialize_counted(profiles.select(F.explode("movie_ids").alias("movie_id")).distinct()),
     )
     k = min(components, users - 1, movies - 1)
     if k < 1:
         nothing = "cast(array() AS array<double>) AS factors"
-        return Decomposition([], rows.selectExpr("user_id", "user_mean AS bias", nothing), movie_ids.selectExpr("*", nothing))
+        return Factors(rows.selectExpr("user_id", "bias", nothing), movie_ids.selectExpr("movie_id", nothing))
     width = min(k + _OVERSAMPLING, movies)
-    if movies * width * 8 <= max_basis_bytes:
+    if fits_broadcast(movie_ids, movies * width * 8):
         return _by_broadcast(rows, np.sort(movie_ids.toArrow()["movie_id"].to_numpy()), k, width, tolerance)
     return _by_joins(rows, movie_ids, k, min(2 * width, movies), tolerance)
 
 
-def summed_over_tasks(
-    rows: DataFrame,
-    add_batch: Callable[[np.ndarray, pa.RecordBatch], None],
-    shape: tuple[int, int],
-    max_collected_bytes: int = MAX_COLLECTED_BYTES,
-) -> np.ndarray:
-    """The total of one matrix per task. Many or large ones are first summed in stripes on the executors."""
-    stripes = list(slices(shape[0], _ROWS_PER_STRIPE))
-    schema = "stripe bigint, sums array<double>"
-
-    def task_sum(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(stripes) * _ROWS_PER_STRIPE, shape[1]))
-        for batch in batches:
-            add_batch(sums[: shape[0]], batch)
-        yield pa.record_batch({"stripe": np.arange(len(stripes)), "sums": from_matrix(sums.reshape(len(stripes), -1))})
-
-    def stripe_sum(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = sum(to_matrix(batch["sums"]).sum(axis=0, keepdims=True) for batch in batches)
-        yield pa.record_batch({"stripe": [key[0].as_py()], "sums": from_matrix(sums)})
-
-    partial = rows.mapInArrow(task_sum, schema)
-    if rows.rdd.getNumPartitions() * shape[0] * shape[1] * 8 > max_collected_bytes:
-        partial = partial.groupBy("stripe").applyInArrow(stripe_sum, schema)
-    total = np.zeros((len(stripes), _ROWS_PER_STRIPE * shape[1]))
-    for batch in partial.toArrow().to_batches():
-        if batch.num_rows:
-            total[batch["stripe"].to_numpy()] += to_matrix(batch["sums"])
-    return total.reshape(-1, shape[1])[: shape[0]]
-
-
-def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Decomposition:
+def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Factors:
     spark = rows.sparkSession
 
     def gram_times(block: np.ndarray) -> np.ndarray:
@@ -109,7 +68,7 @@ def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, to
 
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
             ids, basis = shared.value
-            for columns, dense in _dense_chunks(batch, ids):
+            for columns, dense, _ in dense_chunks(batch, ids):
                 total[columns] += dense.T @ (dense @ basis[columns])
 
         try:
@@ -125,22 +84,11 @@ def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, to
     def left_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, basis = projection.value
         for batch in batches:
-            factors = np.vstack([dense @ basis[columns] for columns, dense in _dense_chunks(batch, ids)])
-            yield pa.record_batch({"user_id": batch["user_id"], "bias": batch["user_mean"], "factors": from_matrix(factors)})
+            factors = np.vstack([dense @ basis[columns] for columns, dense, _ in dense_chunks(batch, ids)])
+            yield batch.select(["user_id", "bias"]).append_column("factors", from_matrix(factors))
 
     movies = spark.createDataFrame(pa.table({"movie_id": movie_ids, "factors": from_matrix(right * values)}))
-    return Decomposition(values.tolist(), rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
-
-
-def _dense_chunks(batch: pa.RecordBatch, movie_ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Centred rows of a few users at a time, dense over just the movies that they rated."""
-    for part in slices(batch.num_rows, _USERS_AT_ONCE):
-        users = batch[part]
-        rows, rated = list_values(users["movie_ids"])
-        distinct, columns = np.unique(rated, return_inverse=True)
-        dense = np.zeros((users.num_rows, len(distinct)))
-        dense[rows, columns] = list_values(users["cells"])[1] - users["user_mean"].to_numpy()[rows]
-        yield np.searchsorted(movie_ids, distinct), dense
+    return Factors(rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
 
 
 def _block_lanczos(
@@ -175,35 +123,25 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray, noise: float) -> np.
     return vectors @ _whitening(vectors.T @ vectors, 1e-4)
 
 
-def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Decomposition:
-    cells = centered_cells(rows)
+def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Factors:
+    cells = rows.selectExpr("user_id", "bias", "inline(arrays_zip(features, weights)) AS (movie_id, centered)")
 
     def weighted_sums(vectors: DataFrame, on: str, *by: str) -> DataFrame:
         weighted = vector_sum(scaled("factors", F.col("centered")))
         return materialize(cells.join(vectors.select(on, "factors"), on).groupBy(*by).agg(weighted.alias("factors")))
 
-    random = f"transform(sequence(1, {width}), i -> xxhash64({SEED}, movie_id, i) / 1e19) AS factors"
-    movies, previous = movie_ids.selectExpr("movie_id", random), np.full(k, np.inf)
+    movies, previous = movie_ids.withColumn("factors", random_vector("movie_id", width, SEED)), np.full(k, np.inf)
     while True:
-        whitening = _whitening(_gram(movies, width), 0.0)
+        whitening = _whitening(gram_matrix(movies, width), 0.0)
         movies = materialize(_times(movies, np.pad(whitening, ((0, 0), (0, width - whitening.shape[1])))))
-        users = weighted_sums(movies, "movie_id", "user_id", "user_mean")
-        eigenvalues, rotation = _leading_eigenpairs(_gram(users, width))
+        users = weighted_sums(movies, "movie_id", "user_id", "bias")
+        eigenvalues, rotation = _leading_eigenpairs(gram_matrix(users, width))
         values, inverse = _singular_values(eigenvalues[:k])
         if np.all(np.abs(values - previous) <= tolerance / 10 * values):
-            left = _times(users.withColumnRenamed("user_mean", "bias"), rotation[:, :k] * inverse)
-            return Decomposition(values.tolist(), left, _times(movies, rotation[:, :k] * values))
+            return Factors(_times(users, rotation[:, :k] * inverse), _times(movies, rotation[:, :k] * values))
         movies, previous = weighted_sums(users, "user_id", "movie_id"), values
 
 
-def _gram(vectors: DataFrame, width: int) -> np.ndarray:
-    def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-        matrix = to_matrix(batch["factors"])
-        total += matrix.T @ matrix
-
-    return summed_over_tasks(vectors.select("factors"), add_batch, (width, width))
-
-
 def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
     @F.arrow_udf("array<double>")
     def multiplied(factors: pa.Array) -> pa.Array:

@@ -87,15 +87,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
+    """:func:`materialize`, also giving the named SQL aggregates of the rows at no extra pass."""
+    written = Observation()
+    stored = materialize(rows.observe(written, *map(F.expr, aggregates)))
+    return stored, written.get
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """:func:`materialize`, also giving the number of rows written."""
-    written = Observation()
-    stored = materialize(rows.observe(written, F.count("*").alias("rows")))
-    return stored, written.get["rows"]
+    stored, observed = materialize_observed(rows, "count(*) AS rows")
+    return stored, observed["rows"]
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

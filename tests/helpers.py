@@ -1,10 +1,16 @@
 """Comparing Spark results with DuckDB and with plain Python values."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
+import pytest
 
+from tastegrid.sources.folders import Folder
 from tastegrid.sources.tables import SCHEMAS
 
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -42,6 +48,69 @@ def assert_matches_sql(frame, sql, data_dir):
         assert_same_rows(rows_of(frame), expected.fetchall())
 
 
+def checked_side_by_side(request, check):
+    """Fixture body: start ``check`` for all selected cases of the module, and yield a way to await one.
+
+    Small Spark jobs mostly wait for each other, so running several at once shortens the suite.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    started = {frozenset(case.items()): pool.submit(check, **case) for case in cases}
+    yield lambda **case: started[frozenset(case.items())].result()
+    pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def settings(spark, values):
+    """Move session settings off their defaults for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
+
+@contextmanager
+def stopped_at(table_name):
+    """Expect the block to die just before it commits a change to the named stored table."""
+    new_version = Folder.new_version
+
+    @contextmanager
+    def dying(folder, label):
+        is_first_fill = label == "full" and not folder.versions()
+        with new_version(folder, label) as path:
+            yield path
+            if Path(folder.path).name == table_name and not is_first_fill:
+                raise RuntimeError("stopped by the test")
+
+    with patch.object(Folder, "new_version", dying), pytest.raises(Exception, match="stopped by the test"):
+        yield
+
+
+def dense_matrix(ratings):
+    """User ids, movie ids and the matrix of summed ratings."""
+    table = ratings.toPandas().pivot_table("rating", "user_id", "movie_id", aggfunc="sum", fill_value=0.0)
+    return table.index.to_numpy(), table.columns.to_numpy(), table.to_numpy(dtype=float)
+
+
+def cosines(left, right):
+    """All cosines between the rows of two matrices; 0 for a zero row."""
+    lengths = np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
+    return np.divide(left @ right.T, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+
+
+def best_by_brute_force(row_ids, column_ids, scores, k, above=-math.inf):
+    """``(row id, rank, column id, score)`` for the best ``k`` columns of every row."""
+    found = []
+    for row_id, row in zip(row_ids, scores.tolist()):
+        ranked = sorted((-round(score, 9), int(column), score) for column, score in zip(column_ids, row) if score > above)
+        found += [(int(row_id), rank, column, score) for rank, (_, column, score) in enumerate(ranked[:k], 1)]
+    return found
+
+
 def _spark_type(kind):
     return f"array<{_spark_type(kind[:-2])}>" if kind.endswith("[]") else _SPARK_TYPES.get(kind, kind.lower())
 
