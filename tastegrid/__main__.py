@@ -33,13 +33,15 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     published = PublishedLists(spark, f"{args.out}/published")
     movies = StoredTable(spark, f"{args.out}/processed/movies").read()
     models = ModelFolder(spark, f"{args.out}/models").load_for_serving().values()
-    map_concurrently(spark, lambda model: published.publish(model.name, model.recommend(movies, Audience(n=args.n))), models)
+    audience = Audience(n=args.n)
+    map_concurrently(spark, lambda model: published.publish(model.name, model.recommend(movies, audience)), models)
     return published.responses().groupBy("model").count()
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer the requests that have no response yet."""
-    served = serve(read_table(spark, args.data, "rec_requests"), f"{args.out}/models", f"{args.out}/served", args.strategy)
+    requests = read_table(spark, args.data, "rec_requests")
+    served = serve(requests, f"{args.out}/models", f"{args.out}/served", args.strategy)
     return served.responses.read().groupBy("status").count()
 
 

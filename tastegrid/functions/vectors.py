@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def literal_array(values: Iterable[float], element_type: str) -> Column:
+    """A constant array of numbers, handed to Spark in one piece rather than element by element."""
+    return F.array_remove(F.split(F.lit(",".join(map(repr, values))), ","), "").cast(f"array<{element_type}>")
+
+
 def array_sum(values: Column | str) -> Column:
     """Sum of an array's elements."""
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar, Self
 
@@ -18,10 +19,11 @@ from tastegrid.functions.ratings import (
     stars_to_unit,
     unit_to_stars,
 )
-from tastegrid.functions.vectors import dot, norm, scaled
-from tastegrid.models.base import Audience, History, Recommender, spread_by_user
+from tastegrid.functions.vectors import dot, literal_array, norm, scaled
+from tastegrid.models.base import Audience, History, Recommender
 from tastegrid.operators.factorization import Objective, factorize
 from tastegrid.operators.matrix import user_vectors
+from tastegrid.operators.relational import one_row, spread
 from tastegrid.operators.retrieval import Scoring, best_matches
 from tastegrid.operators.svd import COMPONENTS, truncated_svd
 
@@ -45,7 +47,8 @@ class FactorModel(Recommender):
 
     def rank(self, audience: Audience = Audience(), scoring: Scoring | None = None) -> DataFrame:
         """The best-scoring movies of every user who has a vector."""
-        matches = best_matches(self.queries(audience), self.corpus(), audience.keys, audience.n, scoring or self.scoring)
+        scoring = scoring or self.scoring
+        matches = best_matches(self.queries(audience), self.corpus(), audience.keys, audience.n, scoring)
         return matches.withColumnRenamed("match_id", "movie_id")
 
     def predict(self, pairs: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ class FactorModel(Recommender):
         """The audience's vectors and seen movies, in the form that retrieval takes."""
         rows = audience.select(self.users).join(self.profiles.select("user_id", "movie_ids"), "user_id", "left")
         queries = rows.select(*audience.keys, F.expr("factors AS vector"), F.expr("bias AS offset"), audience.skip)
-        return spread_by_user(queries)
+        return spread(queries, *audience.keys)
 
     def corpus(self) -> DataFrame:
         """The movie vectors, in the form that retrieval takes."""
@@ -98,13 +101,16 @@ class SVD(FactorModel):
     @classmethod
     def fit(cls, history: History, components: int = COMPONENTS) -> Self:
         """Decompose the rating matrix."""
-        return cls.from_vectors(history, *truncated_svd(history.profiles, components))
+        singular_values, users, movies = truncated_svd(history.profiles, components)
+        return cls.from_vectors(history, users, movies, singular_values)
 
     @classmethod
-    def from_vectors(cls, history: History, users: DataFrame, movies: DataFrame) -> Self:
-        """A model from given vectors. Those of movies carry the singular values as their column lengths."""
-        entries = movies.select(F.posexplode("factors"))
-        spectrum = entries.groupBy(F.expr("pos + 1 AS component")).agg(F.expr("sqrt(sum(col * col)) AS singular_value"))
+    def from_vectors(
+        cls, history: History, users: DataFrame, movies: DataFrame, singular_values: Sequence[float] = ()
+    ) -> Self:
+        """A model from given vectors. Those of movies are already scaled, so the values are only for the record."""
+        values = one_row(users.sparkSession).select(F.posexplode(literal_array(singular_values, "double")))
+        spectrum = values.selectExpr("pos + 1 AS component", "col AS singular_value")
         return cls(history.profiles, users, movies, spectrum)
 
 

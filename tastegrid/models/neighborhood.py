@@ -16,6 +16,7 @@ from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users
 from tastegrid.operators.partitioning import SideTable
+from tastegrid.operators.relational import never_broadcast
 from tastegrid.operators.voting import elect
 from tastegrid.session import materialize
 
@@ -40,7 +41,8 @@ def favourites(limit: int = SEEDS) -> Column:
 
 
 def _ballots(users: DataFrame, audience: Audience, ids: str, weights: str) -> DataFrame:
-    return users.select(*audience.keys, F.col(ids).alias("voter_ids"), F.col(weights).alias("voter_weights"), audience.skip)
+    votes = F.col(ids).alias("voter_ids"), F.col(weights).alias("voter_weights")
+    return users.select(*audience.keys, *votes, audience.skip)
 
 
 @dataclass(frozen=True)
@@ -54,14 +56,15 @@ class _Neighborhood(Recommender):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The similarity-weighted mean of the cells found by swapping in each neighbour."""
         pair = ["user_id", "movie_id"]
-        cells = profile_cells(self.profiles).withColumnRenamed(self.side, "neighbor_id")
-        estimates = (
+        swapped_user, swapped_movie = ("neighbor_id" if name == self.side else name for name in pair)
+        estimates = materialize(
             pairs.select(*pair)
             .distinct()
             .join(self.neighbors, self.side)
-            .join(cells, ["neighbor_id" if name == self.side else name for name in pair])
+            .join(self.profiles.withColumnRenamed("user_id", swapped_user), swapped_user)
+            .withColumn("cell", F.expr(f"get(cells, int(array_position(movie_ids, {swapped_movie})) - 1)"))
             .groupBy(*pair)
-            .agg(F.expr("sum(similarity * cell) / sum(similarity) AS _estimate"))
+            .agg(F.expr("sum(similarity * cell) / sum(similarity) FILTER (WHERE cell IS NOT NULL) AS _estimate"))
         )
         prediction = F.coalesce("_estimate", F.lit(FALLBACK_RATING)).alias("prediction")
         return pairs.join(estimates, pair, "left").select(*pairs.columns, prediction)
@@ -126,4 +129,5 @@ class ItemCF(_Neighborhood):
         labels = seeds.join(movies, "movie_id", "left").groupBy("user_id").agg(in_rank_order(label).alias("labels"))
         sources = F.array_distinct(F.transform("voters", lambda place: F.col("labels")[place]))
         explanation = F.concat(F.lit(ITEM_EXPLANATION), F.array_join(F.slice(sources, 1, NAMED_SEEDS), ", "))
-        return lists.join(labels, "user_id").withColumn("explanation", explanation).drop("voters", "labels")
+        labelled = lists.join(never_broadcast(labels), "user_id")
+        return labelled.withColumn("explanation", explanation).drop("voters", "labels")

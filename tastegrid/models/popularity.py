@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import best_first, half_up
-from tastegrid.models.base import Audience, History, Recommender, spread_by_user
+from tastegrid.models.base import Audience, History, Recommender
 from tastegrid.operators.describe import movie_statistics
 from tastegrid.operators.sequence import numbered
 
@@ -20,7 +20,7 @@ EXPLANATION = "Top %.1f%% most popular — rated by %,d users with avg %.2f/5"
 
 @dataclass(frozen=True)
 class Popularity(Recommender):
-    """``ranking`` has ``movie_id``, ``global_rank``, ``rating_count``, ``avg_rating``, ``score`` and ``explanation``."""
+    """``ranking`` has every movie's ``global_rank``, ``score`` and ``explanation``, and the figures behind them."""
 
     name: ClassVar[str] = "popularity"
 
@@ -46,9 +46,7 @@ class Popularity(Recommender):
         seen = rated.join(self.ranking, "movie_id").groupBy("user_id").agg(F.collect_list("global_rank").alias("seen"))
         hidden = F.coalesce(F.when(audience.hides_seen, F.col("seen")), F.array())
         places = F.slice(F.array_except(F.sequence(F.lit(1), F.size(hidden) + audience.n), hidden), 1, audience.n)
-        lists = spread_by_user(audience.select(seen, "left")).select(
-            *audience.keys, F.posexplode(places).alias("rank", "global_rank")
-        )
+        lists = audience.select(seen, "left").select(*audience.keys, F.posexplode(places).alias("rank", "global_rank"))
         return lists.withColumn("rank", F.col("rank") + 1).join(self.ranking, "global_rank")
 
     def predict(self, pairs: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from tastegrid.models.factors import SVD, LearnedRatings, TwoTower
 from tastegrid.models.neighborhood import ItemCF, UserCF
 from tastegrid.models.popularity import Popularity
 from tastegrid.operators.metrics import METRICS
+from tastegrid.operators.relational import one_row
 from tastegrid.session import map_concurrently
 from tastegrid.sources.folders import Folder
 from tastegrid.sources.stored import StoredTable
@@ -32,7 +33,7 @@ def model_types(names: Iterable[str]) -> list[type[Recommender]]:
 
 def name_rows(spark: SparkSession, names: Iterable[str]) -> DataFrame:
     """Model names as a table with the column ``model``."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("model"))
+    return one_row(spark).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("model"))
 
 
 def skipped_metrics(spark: SparkSession, names: Iterable[str]) -> DataFrame:

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import comparable, half_up, ratio
-from tastegrid.operators.relational import hash_bucket
+from tastegrid.functions.vectors import array_sum
+from tastegrid.operators.relational import hash_bucket, one_row
 from tastegrid.operators.sequence import with_running_sums
 from tastegrid.operators.split import SEED
 
@@ -24,7 +25,7 @@ _EXPLORATION_TICKETS = 1_000_000
 
 def new_arms(spark: SparkSession, models: Iterable[str]) -> DataFrame:
     """Arms for these models, in this order, that have never been pulled."""
-    return unpulled(spark.range(1).select(F.posexplode(F.lit(list(models))).alias("arm_order", "model")))
+    return unpulled(one_row(spark).select(F.posexplode(F.lit(list(models))).alias("arm_order", "model")))
 
 
 def unpulled(arms: DataFrame) -> DataFrame:
@@ -111,29 +112,27 @@ def replay_choices(events: DataFrame, arms: DataFrame, order: Sequence[str]) ->
     """
     start = _collect(arms)
     if not start:
-        return events.selectExpr("*", "bigint(null) AS pulls", "double(null) AS avg_reward", "string(null) AS would_pick")
-    pulled = [(F.col("model").eqNullSafe(arm.model) & F.isnotnull("reward")).cast("bigint") for arm in start]
-    earned = [F.when(pull == 1, F.col("reward")).otherwise(0.0) for pull in pulled]
-    sums = {f"_pulls{i}": pull for i, pull in enumerate(pulled)} | {f"_reward{i}": gain for i, gain in enumerate(earned)}
-    running = with_running_sums(events, order, sums)
-
-    pulls = [F.col(f"_pulls{i}") + arm.pulls for i, arm in enumerate(start)]
-    rewards = [F.col(f"_reward{i}") + arm.total_reward for i, arm in enumerate(start)]
-    candidates = [
-        F.struct(
-            _reluctance(pulls[i] - pulled[i], rewards[i] - earned[i], F.col("_earlier")).alias("reluctance"),
-            F.lit(i).alias("place"),
-            F.lit(arm.model).alias("model"),
-        )
-        for i, arm in enumerate(start)
-    ]
-    own = (F.array_position(F.lit([arm.model for arm in start]), F.col("model")) - 1).cast("int")
-    own_pulls = F.get(F.array(*pulls), own)
-    return running.withColumn("_earlier", sum(pulls) - sum(pulled)).select(
+        unknown = ("bigint(null) AS pulls", "double(null) AS avg_reward", "string(null) AS would_pick")
+        return events.selectExpr("*", *unknown)
+
+    sums, states = {}, []
+    for place, arm in enumerate(start):
+        is_pull = F.col("model").eqNullSafe(arm.model) & F.isnotnull("reward")
+        sums[f"_pulls{place}"] = is_pull.cast("int")
+        sums[f"_reward{place}"] = F.when(is_pull, F.col("reward")).otherwise(0.0)
+        totals = (f"_pulls{place} + {arm.pulls} AS pulls", f"_reward{place} + {arm.total_reward!r}D AS reward")
+        states.append(F.struct(F.lit(arm.model).alias("model"), is_pull.alias("is_pull"), *map(F.expr, totals)))
+
+    running = with_running_sums(events, order, sums).withColumn("_after", F.array(*states))
+    undo_this_row = "struct(arm.pulls - int(arm.is_pull) AS pulls, arm.reward - if(arm.is_pull, reward, 0) AS reward)"
+    running = running.withColumn("_before", F.expr(f"transform(_after, arm -> {undo_this_row})"))
+    reluctance = F.transform("_before", lambda arm: _reluctance(arm.pulls, arm.reward, array_sum("_before.pulls")))
+    own = F.expr("get(filter(_after, arm -> arm.is_pull), 0)")
+    return running.withColumns({"_reluctance": reluctance, "_own": own}).selectExpr(
         *events.columns,
-        own_pulls.alias("pulls"),
-        F.try_divide(F.get(F.array(*rewards), own), own_pulls).alias("avg_reward"),
-        F.array_min(F.array(*candidates))["model"].alias("would_pick"),
+        "_own.pulls AS pulls",
+        "_own.reward / _own.pulls AS avg_reward",
+        "element_at(_after, int(array_position(_reluctance, array_min(_reluctance)))).model AS would_pick",
     )
 
 

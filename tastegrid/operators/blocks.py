@@ -132,7 +132,8 @@ class SparseRows(NamedTuple):
         codes = self.codes[places]
         occurs = np.zeros(len(self.features), bool)
         occurs[codes] = True
-        return Entries(present[spans], places, (np.cumsum(occurs) - 1)[codes], self.weights[places], self.features[occurs])
+        columns = (np.cumsum(occurs) - 1)[codes]
+        return Entries(present[spans], places, columns, self.weights[places], self.features[occurs])
 
 
 class SparseBlock(NamedTuple):

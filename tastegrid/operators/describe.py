@@ -74,7 +74,8 @@ def movie_statistics(ratings: DataFrame, prior_weight: float) -> DataFrame:
 
 def describe_movies(ratings: DataFrame, movies: DataFrame, prior_weight: float = FEATURE_PRIOR_WEIGHT) -> DataFrame:
     """Statistics of every rated movie, with title and genres where the catalogue has them."""
-    return movie_statistics(ratings, prior_weight).join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+    catalogue = movies.select("movie_id", "title", "genres")
+    return movie_statistics(ratings, prior_weight).join(catalogue, "movie_id", "left")
 
 
 def rating_counts(ratings: DataFrame) -> DataFrame:
@@ -122,7 +123,7 @@ def rated_titles(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     distinct ratings only.
     """
     runs = ratings.groupBy("user_id", "movie_id", "rating").agg(F.count("*").alias("copies"))
-    so_far = Window.partitionBy("user_id").orderBy(F.desc("rating"), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("user_id").orderBy(F.desc("rating"), "movie_id")
     placed = runs.withColumn("before", F.sum("copies").over(so_far) - F.col("copies"))
     rows = expand_copies(placed, "copies", "copy").join(movies.select("movie_id", "title"), "movie_id", "left")
     return rows.selectExpr("user_id", "cast(before + copy + 1 AS int) AS position", "movie_id", "title", "rating")

@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.blocks import DenseChunk, dense_chunks, from_matrix, to_matrix
-from tastegrid.operators.partitioning import SideTable, dealt, gram_matrix
+from tastegrid.operators.partitioning import SideTable, dealt, fits_broadcast, gram_matrix
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_counted
+from tastegrid.session import materialize, materialize_observed
 
 _CELLS_PER_BLOCK = 250_000
 _MOVIES_PER_STRIPE = 5000
+_MIN_CELLS_PER_MOVIE_AND_TASK = 25
 
 
 class Factors(NamedTuple):
@@ -58,7 +59,7 @@ class Objective:
         by_number = np.ascontiguousarray(others.T)
         return np.column_stack([rated @ (by_number[first] * by_number[second]).T, rated.sum(axis=1), targets @ others])
 
-    def solve(self, equations: np.ndarray, gram_of_all_others: np.ndarray | float) -> np.ndarray:
+    def solve(self, equations: np.ndarray, gram_of_all_others: np.ndarray) -> np.ndarray:
         """The best vector for each row of summed equations."""
         normal = (1 - self.unseen_weight) * self.normal_matrices(equations) + self.unseen_weight * gram_of_all_others
         penalty = np.outer(equations[:, -self.size - 1], np.full(self.size, self.regularization))
@@ -77,14 +78,19 @@ class Objective:
 
 def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors:
     """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``."""
-    movie_ids, count = materialize_counted(examples.select(F.explode("features").alias("id")).distinct())
-    movies = movie_ids.withColumn("factors", random_vector("id", objective.size, SEED))
-    users = movies
-    if count:
-        stripes = min(count, max(examples.rdd.getNumPartitions(), math.ceil(count / _MOVIES_PER_STRIPE)))
+    movie_ids, size = materialize_observed(
+        examples.select(F.explode("features").alias("id")).groupBy("id").count(),
+        "count(*) AS movies",
+        "sum(count) AS cells",
+    )
+    users = movies = movie_ids.select("id", random_vector("id", objective.size, SEED).alias("factors"))
+    if catalogue := size["movies"]:
+        # A task emits equations for most of the catalogue, which pays off only on enough examples.
+        examples = examples.coalesce(math.ceil(size["cells"] / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
+        stripes = min(catalogue, max(examples.rdd.getNumPartitions(), math.ceil(catalogue / _MOVIES_PER_STRIPE)))
         for _ in range(epochs):
-            movies = materialize(_Pass(examples, movies, count, objective).next_movies(stripes))
-        users = _Pass(examples, movies, count, objective).users()
+            movies = materialize(_Pass(examples, movies, catalogue, objective).next_movies(stripes))
+        users = _Pass(examples, movies, catalogue, objective).users()
     return Factors(users.withColumnRenamed("id", "user_id"), movies.withColumnRenamed("id", "movie_id"))
 
 
@@ -94,7 +100,7 @@ class _UserSolver(NamedTuple):
     objective: Objective
     movie_ids: np.ndarray
     movies: np.ndarray
-    gram: np.ndarray | float
+    gram: np.ndarray
 
     def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[DenseChunk, np.ndarray]]:
         for chunk in dense_chunks(batch, self.movie_ids):
@@ -108,16 +114,21 @@ class _Pass:
     _VECTOR_SCHEMA = "id bigint, factors array<double>"
 
     def __init__(self, examples: DataFrame, movies: DataFrame, count: int, objective: Objective):
-        gram = gram_matrix(movies, objective.size) if objective.unseen_weight else 0.0
-
-        def prepare(vectors: pa.Table) -> _UserSolver:
-            vectors = vectors.sort_by("id")
-            return _UserSolver(objective, vectors["id"].to_numpy(), to_matrix(vectors["factors"]), gram)
+        # Tasks hold a movie's equations as well, so the table counts as several times its own size.
+        size_in_bytes = count * objective.size**2
+        gram_of_all = None
+        if objective.unseen_weight and not fits_broadcast(movies, size_in_bytes):
+            gram_of_all = gram_matrix(movies, objective.size)
+
+        def prepare(rows: pa.Table) -> _UserSolver:
+            rows = rows.sort_by("id")
+            vectors = to_matrix(rows["factors"])
+            gram = vectors.T @ vectors if gram_of_all is None else gram_of_all
+            return _UserSolver(objective, rows["id"].to_numpy(), vectors, gram)
 
         self.examples = examples
         self.objective = objective
-        # Tasks hold a movie's equations as well, so the table is counted as several times its own size.
-        self.movies = SideTable(movies, prepare, _CELLS_PER_BLOCK, size_in_bytes=count * objective.size**2)
+        self.movies = SideTable(movies, prepare, _CELLS_PER_BLOCK, size_in_bytes)
 
     def users(self) -> DataFrame:
         def solve(batches: Iterable[pa.RecordBatch], solver: _UserSolver) -> Iterator[pa.Table]:

@@ -53,14 +53,16 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     """
     # A generator keeps later filters and projections from parsing the payload again.
     parsed = messages.withColumn("event", F.explode(F.array(decode_event("payload"))))
-    readable = F.expr("event.user_id IS NOT NULL AND event.movie_id IS NOT NULL AND abs(event.rating) < double('Infinity')")
+    has_ids = F.isnotnull("event.user_id") & F.isnotnull("event.movie_id")
+    readable = has_ids & (F.abs("event.rating") < float("inf"))
     sent_at = variant_number(F.col("event.timestamp"))
     rated_at = F.when(sent_at.between(0, MAX_EVENT_TIME), F.floor(sent_at)).otherwise(
         F.floor(epoch_seconds("received_at")).cast("bigint")
     )
     fields = {name: F.col(f"event.{name}") for name in ("user_id", "movie_id", "rating")} | {"rated_at": rated_at}
     typed = parsed.withColumns({name: F.when(readable, value) for name, value in fields.items()}).drop("event")
-    return typed.withColumn("status", F.when(F.isnull("rating"), "unreadable").when(on_scale(), "ok").otherwise("bad_rating"))
+    status = F.when(F.isnull("rating"), "unreadable").when(on_scale(), "ok").otherwise("bad_rating")
+    return typed.withColumn("status", status)
 
 
 def daily_volume(feedback: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import array_sum
+from tastegrid.operators.relational import spread
 from tastegrid.operators.sequence import numbered
 from tastegrid.session import run_concurrently
 
@@ -25,15 +26,14 @@ def rating_cells(ratings: DataFrame) -> DataFrame:
 def user_profiles(ratings: DataFrame) -> DataFrame:
     """The matrix as one row per user."""
     entries = F.sort_array(F.collect_list(F.struct("movie_id", "cell", "copies")))
-    rows = rating_cells(ratings).groupBy("user_id").agg(entries.alias("entries"))
-    return rows.selectExpr("user_id", "entries.movie_id AS movie_ids", "entries.cell AS cells", "entries.copies AS copies")
+    rows = spread(rating_cells(ratings), "user_id").groupBy("user_id").agg(entries.alias("entries"))
+    return rows.selectExpr("user_id", "entries.movie_id AS movie_ids", "entries.cell AS cells", "entries.copies")
 
 
 def profile_cells(profiles: DataFrame) -> DataFrame:
     """Profiles back as ``movie_id`` and ``cell`` rows, keeping their other columns. No shuffle."""
-    return profiles.selectExpr("* EXCEPT (movie_ids, copies)", "posexplode(movie_ids) AS (_entry, movie_id)").selectExpr(
-        "* EXCEPT (cells, _entry)", "cells[_entry] AS cell"
-    )
+    entries = profiles.selectExpr("* EXCEPT (movie_ids, copies)", "posexplode(movie_ids) AS (_entry, movie_id)")
+    return entries.selectExpr("* EXCEPT (cells, _entry)", "cells[_entry] AS cell")
 
 
 def user_vectors(profiles: DataFrame, weights: Column | None = None) -> DataFrame:
@@ -57,7 +57,9 @@ def centered_cells(profiles: DataFrame) -> DataFrame:
 def matrix_shape(ratings: DataFrame) -> DataFrame:
     """One row: ``users``, ``movies``, filled ``cells`` and their share of all cells."""
     pairs = ratings.select("user_id", "movie_id").distinct()
-    shape = pairs.selectExpr("count(DISTINCT user_id) AS users", "count(DISTINCT movie_id) AS movies", "count(*) AS cells")
+    shape = pairs.selectExpr(
+        "count(DISTINCT user_id) AS users", "count(DISTINCT movie_id) AS movies", "count(*) AS cells"
+    )
     return shape.withColumn("density", F.expr("try_divide(cells, double(users) * movies)"))
 
 

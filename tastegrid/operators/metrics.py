@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import half_up, or_zero
 from tastegrid.functions.ratings import LIKED_RATING
-from tastegrid.operators.relational import top_overall
+from tastegrid.operators.relational import never_broadcast, top_overall
 from tastegrid.operators.requests import TOP_N
 from tastegrid.operators.split import SEED, pair_digest
 
@@ -51,7 +51,7 @@ def sample_ratings(held_out: DataFrame, size: int = SAMPLED_RATINGS, seed: int =
 
 def score_lists(lists: DataFrame, relevant: DataFrame, k: int = TOP_N) -> DataFrame:
     """Precision, recall and NDCG at ``k`` for every user with relevant movies; no list scores 0."""
-    shown = lists.where(F.col("rank") <= k).select("user_id", "movie_id", "rank")
+    shown = never_broadcast(lists.where(F.col("rank") <= k).select("user_id", "movie_id", "rank"))
     per_user = relevant.join(shown, ["user_id", "movie_id"], "left").groupBy("user_id").agg(
         F.count("*").alias("relevant"), F.count("rank").alias("hits"), F.sum(_gain()).alias("gain")
     )

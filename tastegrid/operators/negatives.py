@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.operators.matrix import dense_index
-from tastegrid.operators.relational import hash_bucket
+from tastegrid.operators.relational import hash_bucket, spread
 from tastegrid.operators.split import SEED
-from tastegrid.session import shuffle_partitions
 
 NEGATIVES_PER_POSITIVE = 4
 POSITIVES_PER_PART = 20_000
@@ -51,8 +50,7 @@ def _positives_with_history(ratings: DataFrame, movies: DataFrame, positives_per
         F.ceil(F.sum("copies") / positives_per_part).alias("parts"),
     )
     return (
-        users.withColumn("part", F.expr("explode(sequence(0, parts - 1))"))
-        .repartition(shuffle_partitions(ratings.sparkSession), "user_id", "part")
+        spread(users.withColumn("part", F.expr("explode(sequence(0, parts - 1))")), "user_id", "part")
         .withColumn("unseen_below", F.expr("transform(rated.movie_idx, (movie_idx, seen) -> movie_idx - seen)"))
         .selectExpr("* EXCEPT (rated)", "inline(rated) AS (positive_idx, positive_id, copies)")
         .withColumn("first_copy", F.expr("(part + positive_idx) % parts"))

@@ -96,7 +96,8 @@ def _best_cosines(dots: np.ndarray, own: SparseBlock, other: SparseBlock, k: int
     for part in slices(len(dots), VECTORS_AT_ONCE):
         cosines = np.ascontiguousarray(dots[part]) / np.outer(own_lengths[part], other_lengths)
         rows, columns, _ = top_entries(cosines, k, above=0.0)
-        yield pa.table([own.ids[part][rows], other.ids[columns], cosines[rows, columns]], ["id", "neighbor_id", "similarity"])
+        ids = {"id": own.ids[part][rows], "neighbor_id": other.ids[columns]}
+        yield pa.table(ids | {"similarity": cosines[rows, columns]})
 
 
 def _block_count(spark: SparkSession, vectors: int, block_size: int) -> int:

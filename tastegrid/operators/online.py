@@ -25,6 +25,7 @@ from tastegrid.session import checkpoint_root
 LEARNING_RATE = 0.01
 
 _STEPS_AT_ONCE = 64
+_OUTCOMES = ("refused", "unknown_user", "unknown_movie", "total_updates")
 _STEP_SCHEMA = "user_id bigint, event_id bigint, step bigint, error double, bias double, factors array<double>"
 
 
@@ -75,7 +76,8 @@ def learning_steps(
                 errors[run] = _advance(state, vectors[run], ratings[run], step_size)
                 after[run] += np.cumsum(step_size * errors[run, None] * vectors[run], axis=0)
             ids = {name: batch[name] for name in ("user_id", "event_id", "step")}
-            yield pa.record_batch(ids | {"error": errors, "bias": biases, "factors": from_matrix(after)}).filter(~is_saved)
+            outcomes = {"error": errors, "bias": biases, "factors": from_matrix(after)}
+            yield pa.record_batch(ids | outcomes).filter(~is_saved)
 
     return ranges.mapInArrow(replay, _STEP_SCHEMA)
 
@@ -109,7 +111,7 @@ def learner_report(
         .select(outcome.alias("outcome"), frozen_error.alias("frozen_error"))
     )
     return outcomes.unionByName(online, allowMissingColumns=True).selectExpr(
-        *(f"count_if(outcome = '{name}') AS {name}" for name in ("refused", "unknown_user", "unknown_movie", "total_updates")),
+        *(f"count_if(outcome = '{name}') AS {name}" for name in _OUTCOMES),
         "sqrt(avg(online_error * online_error)) AS rmse_online",
         "sqrt(avg(frozen_error * frozen_error)) AS rmse_frozen",
     )

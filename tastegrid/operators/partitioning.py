@@ -69,10 +69,10 @@ class SideTable:
         """Run ``work`` on batches of ``inputs``, whose array column ``named_ids`` says what they look up."""
         context, prepare = inputs.sparkSession.sparkContext, self.prepare
         if fits_broadcast(self.rows, self.size_in_bytes):
-            shared = context.broadcast(prepare(self.rows.toArrow()))
+            shared = context.broadcast(self.rows.toArrow())
 
             def work_in_place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-                for result in work(batches, shared.value):
+                for result in work(batches, prepare(shared.value)):
                     yield from result.to_batches()
 
             return inputs.mapInArrow(work_in_place, schema)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tastegrid.session import shuffle_partitions
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group with their ``rank``.
@@ -28,11 +30,26 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], recency: Sequence[str])
     return top_per_group(rows, keys, [F.desc_nulls_last(name) for name in recency], 1).drop("rank")
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table to select constants from."""
+    return spark.range(1, numPartitions=1).drop("id")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames with the same column names."""
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition at the session's full width, ahead of work that is far larger than its input bytes."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Have a join shuffle: after an explode or a Python step, Spark's size estimate is far too low."""
+    return rows.hint("merge")
+
+
 def hash_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """A repeatable pseudo-random choice of at most ``size`` rows."""
     return rows.orderBy(F.xxhash64(F.lit(seed), *keys), *keys).limit(size)

@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from tastegrid.functions.numbers import best_first
 from tastegrid.operators.blocks import find, list_values, slices, to_matrix, top_entries, unit_rows
 from tastegrid.operators.partitioning import dealt, every_number_below, fits_broadcast
-from tastegrid.operators.relational import hash_bucket, top_per_group
-from tastegrid.session import materialize_counted, shuffle_partitions
+from tastegrid.operators.relational import hash_bucket, spread, top_per_group
+from tastegrid.session import materialize_counted
 
 SHARD_BYTES = 64 * 2**20
 QUERIES_PER_BLOCK = 50_000
@@ -100,9 +100,8 @@ def nearest_vectors(embeddings: DataFrame, k: int) -> DataFrame:
         "size(embedding) > 0 AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     )
     queries = usable.selectExpr("vec_id", "embedding AS vector", "0D AS offset", "array(vec_id) AS skip")
-    spread = queries.repartition(shuffle_partitions(embeddings.sparkSession), "vec_id")
     corpus = usable.selectExpr("vec_id AS id", "embedding AS vector")
-    matches = best_matches(spread, corpus, ["vec_id"], k, Scoring(cosine=True))
+    matches = best_matches(spread(queries, "vec_id"), corpus, ["vec_id"], k, Scoring(cosine=True))
     return matches.selectExpr("vec_id", "rank", "match_id AS neighbor_id", "score AS similarity")
 
 

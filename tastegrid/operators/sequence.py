@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from tastegrid.functions.vectors import literal_array
 from tastegrid.session import materialize
 
 # monotonically_increasing_id() keeps the partition number above this many bits.
@@ -82,4 +83,4 @@ def _total_before_range(totals: list[Row], name: str, data_type: str) -> Column:
     offsets = [0]
     for index in range(max(by_range, default=0)):
         offsets.append(offsets[-1] + by_range.get(index, 0))
-    return F.get(F.split(F.lit(",".join(map(repr, offsets))), ",").cast(f"array<{data_type}>"), "_range")
+    return F.get(literal_array(offsets, data_type), "_range")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -12,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.relational import hash_bucket, union_all
+from tastegrid.operators.relational import top_overall, union_all
 from tastegrid.session import map_concurrently, materialize, materialize_counted, materialize_observed
 
 log = logging.getLogger(__name__)
@@ -23,6 +22,7 @@ MIN_MOVIE_RATINGS = 2
 
 THIN_MARGIN = 32
 FRINGE_ROWS_PER_TASK = 2_000_000
+_MAX_THIN_MOVIES = 200_000
 
 
 class SupportedIds(NamedTuple):
@@ -33,7 +33,11 @@ class SupportedIds(NamedTuple):
 
 
 def supported_ids(
-    ratings: DataFrame, min_user: int, min_movie: int, margin: int = THIN_MARGIN, fringe_rows: int = FRINGE_ROWS_PER_TASK
+    ratings: DataFrame,
+    min_user: int,
+    min_movie: int,
+    margin: int = THIN_MARGIN,
+    fringe_rows: int = FRINGE_ROWS_PER_TASK,
 ) -> SupportedIds:
     """The largest sets of users and movies that all have enough ratings among each other.
 
@@ -45,16 +49,19 @@ def supported_ids(
     ``margin`` of the limit, and thin movies have few ratings by definition. Each pass therefore first
     follows the cascades on this fringe, in pieces of ``fringe_rows``, and usually one recount is enough.
     """
-    users = _counted(ratings, "user_id", min_user)
-    movies, size = _stored_with_size(_counted(ratings, "movie_id"))
+    users, movies = _counted(ratings, "user_id", min_user), _counted(ratings, "movie_id")
     while True:
-        pieces = max(1, math.ceil(size["ids"] * (min_movie + margin) / fringe_rows))
-        thin = movies.where(F.col("count") < min_movie + margin)
-        lost = _lost_on_fringe(ratings, users, thin, min_user, min_movie, pieces)
-        survivors = materialize(movies.join(lost, "movie_id", "left_anti").select("movie_id"))
+        thin = _thin_movies(movies, min_movie + margin, fringe_rows)
+        lost = _lost_on_fringe(ratings, users, thin, min_user, min_movie)
+        survivors = materialize(movies.where(F.col("count") >= min_movie).join(lost, "movie_id", "left_anti"))
         live = ratings.join(survivors, "movie_id", "left_semi")
         users, user_count = materialize_counted(_counted(live, "user_id", min_user))
-        movies, size = _stored_with_size(_counted(live.join(users, "user_id", "left_semi"), "movie_id"))
+        movies, size = materialize_observed(
+            _counted(live.join(users, "user_id", "left_semi"), "movie_id"),
+            "count(*) AS ids",
+            "nvl(sum(count), 0) AS rows",
+            "min(count) AS fewest",
+        )
         if not size["ids"] or size["fewest"] >= min_movie:
             log.info("minimum support leaves %d ratings, %d users, %d movies", size["rows"], user_count, size["ids"])
             return SupportedIds(users, movies)
@@ -89,13 +96,13 @@ def _counted(ratings: DataFrame, side: str, at_least: int = 1) -> DataFrame:
     return ratings.groupBy(side).count().where(F.col("count") >= at_least)
 
 
-def _stored_with_size(counts: DataFrame) -> tuple[DataFrame, dict[str, int]]:
-    return materialize_observed(counts, "count(*) AS ids", "nvl(sum(count), 0) AS rows", "min(count) AS fewest")
+def _thin_movies(movies: DataFrame, below: int, fringe_rows: int) -> DataFrame:
+    """The thinnest movies, few enough to broadcast, each with its ``piece``. The recounts see to any others."""
+    thinnest = top_overall(movies.where(F.col("count") < below), ["count", "movie_id"], _MAX_THIN_MOVIES)
+    return F.broadcast(thinnest.selectExpr("movie_id", f"rank * {below}L div {fringe_rows} AS piece"))
 
 
-def _lost_on_fringe(
-    ratings: DataFrame, users: DataFrame, thin: DataFrame, min_user: int, min_movie: int, pieces: int
-) -> DataFrame:
+def _lost_on_fringe(ratings: DataFrame, users: DataFrame, thin: DataFrame, min_user: int, min_movie: int) -> DataFrame:
     """Thin movies that fall short even if every rating outside their piece of the fringe survives."""
 
     def peel(piece: pa.Table) -> pa.Table:
@@ -110,7 +117,6 @@ def _lost_on_fringe(
                 return pa.table({"movie_id": movie_ids[short]})
             dropped = now_dropped
 
-    fringe = ratings.join(thin, "movie_id", "left_semi").join(users, "user_id", "left").select(
-        "user_id", "movie_id", F.expr(f"nvl(count - {min_user}, -1) AS spare"), hash_bucket(pieces, "movie_id").alias("piece")
-    )
-    return fringe.groupBy("piece").applyInArrow(peel, "movie_id bigint")
+    fringe = ratings.join(thin, "movie_id").join(users, "user_id", "left")
+    pieces = fringe.selectExpr("piece", "user_id", "movie_id", f"nvl(count - {min_user}, -1) AS spare").groupBy("piece")
+    return pieces.applyInArrow(peel, "movie_id bigint")

@@ -10,6 +10,7 @@ If the catalogue is too large for such a basis, it stays a table and is multipli
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector, scaled, vector_sum
 from tastegrid.operators.blocks import dense_chunks, from_matrix, to_matrix
-from tastegrid.operators.factorization import Factors
 from tastegrid.operators.matrix import with_user_mean
 from tastegrid.operators.partitioning import fits_broadcast, gram_matrix, summed_over_tasks
 from tastegrid.operators.split import SEED
@@ -36,12 +36,16 @@ _NEGLIGIBLE = 1e-13
 _USER_SCHEMA = "user_id bigint, bias double, factors array<double>"
 
 
-def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE) -> Factors:
-    """The leading ``min(components, users - 1, movies - 1)`` components of stored profiles, largest first.
+class Decomposition(NamedTuple):
+    """Users have their mean as ``bias`` and left singular vectors; movies have right ones times the values."""
 
-    Users get their left singular vector, and their mean as ``bias``. Movies get their right singular
-    vector times the singular values.
-    """
+    singular_values: list[float]
+    users: DataFrame
+    movies: DataFrame
+
+
+def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE) -> Decomposition:
+    """The leading ``min(components, users - 1, movies - 1)`` components of stored profiles, largest first."""
     rows = with_user_mean(profiles).selectExpr(
         "user_id", "user_mean AS bias", "movie_ids AS features", "transform(cells, cell -> cell - user_mean) AS weights"
     )
@@ -53,14 +57,14 @@ def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance:
     k = min(components, users - 1, movies - 1)
     if k < 1:
         nothing = "cast(array() AS array<double>) AS factors"
-        return Factors(rows.selectExpr("user_id", "bias", nothing), movie_ids.selectExpr("movie_id", nothing))
+        return Decomposition([], rows.selectExpr("user_id", "bias", nothing), movie_ids.selectExpr("movie_id", nothing))
     width = min(k + _OVERSAMPLING, movies)
     if fits_broadcast(movie_ids, movies * width * 8):
         return _by_broadcast(rows, np.sort(movie_ids.toArrow()["movie_id"].to_numpy()), k, width, tolerance)
     return _by_joins(rows, movie_ids, k, min(2 * width, movies), tolerance)
 
 
-def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Factors:
+def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Decomposition:
     spark = rows.sparkSession
 
     def gram_times(block: np.ndarray) -> np.ndarray:
@@ -88,7 +92,7 @@ def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, to
             yield batch.select(["user_id", "bias"]).append_column("factors", from_matrix(factors))
 
     movies = spark.createDataFrame(pa.table({"movie_id": movie_ids, "factors": from_matrix(right * values)}))
-    return Factors(rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
+    return Decomposition(values.tolist(), rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
 
 
 def _block_lanczos(
@@ -123,7 +127,7 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray, noise: float) -> np.
     return vectors @ _whitening(vectors.T @ vectors, 1e-4)
 
 
-def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Factors:
+def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Decomposition:
     cells = rows.selectExpr("user_id", "bias", "inline(arrays_zip(features, weights)) AS (movie_id, centered)")
 
     def weighted_sums(vectors: DataFrame, on: str, *by: str) -> DataFrame:
@@ -138,7 +142,8 @@ def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, toleran
         eigenvalues, rotation = _leading_eigenpairs(gram_matrix(users, width))
         values, inverse = _singular_values(eigenvalues[:k])
         if np.all(np.abs(values - previous) <= tolerance / 10 * values):
-            return Factors(_times(users, rotation[:, :k] * inverse), _times(movies, rotation[:, :k] * values))
+            left, right = _times(users, rotation[:, :k] * inverse), _times(movies, rotation[:, :k] * values)
+            return Decomposition(values.tolist(), left, right)
         movies, previous = weighted_sums(users, "user_id", "movie_id"), values
 
 

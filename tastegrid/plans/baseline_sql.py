@@ -6,7 +6,8 @@ from tastegrid.plans.inputs_sql import RATED, half_up, shown, split
 def ranking(source: str) -> str:
     """``ranking``: all movies of ``source`` by smoothed mean."""
     return f"""ranking AS MATERIALIZED (
-    SELECT *, row_number() OVER (ORDER BY round(score, 9) DESC, movie_id)::INT AS global_rank, count(*) OVER () AS ranked
+    SELECT *, row_number() OVER (ORDER BY round(score, 9) DESC, movie_id)::INT AS global_rank,
+           count(*) OVER () AS ranked
     FROM (SELECT movie_id, count(*) AS rating_count, avg(rating) AS avg_rating,
                  (sum(rating) + 50 * (SELECT avg(rating) FROM {source})) / (count(*) + 50) AS score
           FROM {source} GROUP BY movie_id))"""
@@ -28,7 +29,8 @@ FROM {pairs} p LEFT JOIN ranking USING (movie_id)"""
 
 
 POPULARITY_RANKING = f"""WITH {RATED}, {ranking("rated")}
-SELECT movie_id, global_rank AS rank, title, rating_count, avg_rating, score FROM ranking LEFT JOIN movies USING (movie_id)"""
+SELECT movie_id, global_rank AS rank, title, rating_count, avg_rating, score
+FROM ranking LEFT JOIN movies USING (movie_id)"""
 
 POPULARITY_LISTS = f"""WITH {RATED}, {ranking("rated")},
 visitors AS (SELECT user_id FROM ratings UNION SELECT user_id FROM rec_requests)

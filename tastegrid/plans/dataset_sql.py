@@ -49,9 +49,11 @@ SELECT movie_id, genre, position, coalesce(contains(genres, genre)::INT, 0) AS f
        coalesce(list_contains(string_split(genres, '|'), genre)::INT, 0) AS listed FROM movies, vocabulary"""
 
 DASHBOARD_FIGURES = f"""WITH RECURSIVE {RATED}, {supported()}, {_activity_bins("supported")}
-SELECT 'kpi' AS section, unnest([1, 2, 3, 4]) AS position, unnest(['ratings', 'users', 'movies', 'avg_rating']) AS label,
+SELECT 'kpi' AS section, unnest([1, 2, 3, 4]) AS position,
+       unnest(['ratings', 'users', 'movies', 'avg_rating']) AS label,
        NULL::DOUBLE AS x, unnest([count(*), count(DISTINCT user_id), count(DISTINCT movie_id), avg(rating)]) AS y
 FROM supported
-UNION ALL SELECT 'rating', row_number() OVER (ORDER BY rating)::INT, NULL, rating, count(*) FROM supported GROUP BY rating
+UNION ALL SELECT 'rating', row_number() OVER (ORDER BY rating)::INT, NULL, rating, count(*)
+          FROM supported GROUP BY rating
 UNION ALL SELECT 'activity', bin + 1, NULL, NULL, users FROM bins
 UNION ALL SELECT 'genre', rank, genre, NULL, occurrences FROM ({TOP_GENRES})"""

@@ -9,7 +9,8 @@ _PLAIN_SPLIT = f"WITH {RATED}, {split('rated')}"
 _SUPPORTED_SPLIT = f"WITH RECURSIVE {RATED}, {supported()}, {split('supported')}"
 _RELEVANT = "relevant AS (SELECT DISTINCT user_id, movie_id FROM test WHERE rating >= 4)"
 
-_KEENEST = """SELECT row_number() OVER (ORDER BY count(*) DESC, user_id)::INT AS rank, user_id, count(*) AS relevant_rows,
+_KEENEST = """
+SELECT row_number() OVER (ORDER BY count(*) DESC, user_id)::INT AS rank, user_id, count(*) AS relevant_rows,
        list_sort(list(DISTINCT movie_id)) AS relevant_movies
 FROM test WHERE rating >= 4 GROUP BY user_id QUALIFY rank <= 500"""
 
@@ -24,7 +25,8 @@ def _user_scores(lists: str) -> str:
 
 
 def _metrics(predictions: str, lists: str) -> str:
-    means = ", ".join(f"{half_up(f'avg({name})', 4)} AS {name}" for name in ("precision_at_10", "recall_at_10", "ndcg_at_10"))
+    names = ("precision_at_10", "recall_at_10", "ndcg_at_10")
+    means = ", ".join(f"{half_up(f'avg({name})', 4)} AS {name}" for name in names)
     rmse = half_up("sqrt(avg(pow(rating - prediction, 2)))", 4)
     return f"(SELECT {rmse} FROM ({predictions})) AS rmse, {means} FROM ({_user_scores(lists)})"
 

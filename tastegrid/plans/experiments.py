@@ -60,8 +60,8 @@ def bandit_epsilon_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
 def bandit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pull in the click log, the arm favoured before it and the pulled arm's statistics after it."""
     arms = bandit.unpulled(read_table(spark, data_dir, "model_arms"))
-    pulls = read_table(spark, data_dir, "click_log").join(arms, "model", "left_semi").select("click_id", "model", "reward")
-    return bandit.replay_choices(pulls, arms, ["click_id"]).drop("reward")
+    pulls = read_table(spark, data_dir, "click_log").join(arms, "model", "left_semi")
+    return bandit.replay_choices(pulls.select("click_id", "model", "reward"), arms, ["click_id"]).drop("reward")
 
 
 def bandit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def bandit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     state = BanditState(spark, scratch_path(spark, "bandit"))
     state.start_from(read_table(spark, data_dir, "model_arms"))
     state.count_clicks(read_table(spark, data_dir, "click_log"))
-    return bandit.score_arms(state.read()).select("model", "arm_order", "pulls", "total_reward", "avg_reward", "total_pulls")
+    arms = bandit.score_arms(state.read())
+    return arms.select("model", "arm_order", "pulls", "total_reward", "avg_reward", "total_pulls")
 
 
 def process_feedback(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,7 +44,8 @@ SELECT model, impressions, clicks, {CTR} AS ctr, pulls, {half_up("avg_reward", 4
 FROM counted LEFT JOIN ({SHADOW_COMPARISON}) ON model = shadow_model"""
 
 ARM_REPORT = f"""WITH {scored_arms("click_log", False)}
-SELECT model, pulls, total_pulls, {half_up("total_reward", 2)} AS total_reward, {half_up("avg_reward", 4)} AS avg_reward,
+SELECT model, pulls, total_pulls, {half_up("total_reward", 2)} AS total_reward,
+       {half_up("avg_reward", 4)} AS avg_reward,
        total_pulls > 0 AND row_number() OVER (ORDER BY arms.avg_reward DESC, arm_order) = 1 AS is_best FROM arms"""
 
 UPPER_BOUNDS = f"WITH {scored_arms('click_log', False)} SELECT model, pulls, ucb, chosen FROM arms"

@@ -24,7 +24,8 @@ def neighbor_predictions(side: str, pairs: str) -> str:
     return f"""SELECT p.*, coalesce(estimate, 3.5) AS prediction FROM {pairs} p LEFT JOIN (
     SELECT q.user_id, q.movie_id, sum(similarity * cell) / sum(similarity) AS estimate
     FROM (SELECT DISTINCT user_id, movie_id FROM {pairs}) q JOIN {side}_neighbors n USING ({side}_id)
-    JOIN cells c ON c.{side}_id = n.neighbor_id AND c.{other}_id = q.{other}_id GROUP BY ALL) USING (user_id, movie_id)"""
+    JOIN cells c ON c.{side}_id = n.neighbor_id AND c.{other}_id = q.{other}_id GROUP BY ALL)
+USING (user_id, movie_id)"""
 
 
 def user_based_lists(n: int = 10, exclude_seen: bool = True) -> str:

@@ -33,7 +33,8 @@ user_based AS (
     WITH {cells("supported")}, {neighbors("user")} SELECT * FROM (
     {_as_arrays("user_cf", True, user_based_lists(50))}
     UNION ALL {_as_arrays("user_cf", False, user_based_lists(50, exclude_seen=False))})),
-item_based AS (WITH {cells("rated")}, {neighbors("movie")}, {SEEDS} {_as_arrays("item_cf", True, item_based_lists(50))}),
+item_based AS (
+    WITH {cells("rated")}, {neighbors("movie")}, {SEEDS} {_as_arrays("item_cf", True, item_based_lists(50))}),
 lists AS MATERIALIZED (SELECT * FROM (
     {_POPULAR} UNION ALL SELECT * FROM user_based UNION ALL SELECT * FROM item_based
     UNION ALL {_as_arrays("svd", True, vector_lists(n=50))}
@@ -74,7 +75,8 @@ PUBLISHED_ENTRIES = " UNION ALL ".join(
     }.items()
 )
 
-CACHE_ENTRIES = """SELECT concat_ws(':', 'rec', user_id, model, len(string_split(movie_ids, ','))) AS cache_key, user_id,
+CACHE_ENTRIES = """
+SELECT concat_ws(':', 'rec', user_id, model, len(string_split(movie_ids, ','))) AS cache_key, user_id,
        movie_ids, ts + INTERVAL 1 HOUR AS expires_at, (SELECT max(ts) FROM impressions) <= expires_at AS live
 FROM impressions QUALIFY row_number() OVER (PARTITION BY cache_key ORDER BY ts DESC, impression_id DESC) = 1"""
 

@@ -27,7 +27,8 @@ CLICK_THROUGH_COUNTERS = f"SELECT *, {CTR} AS ctr FROM ({SHOWN_MODELS})"
 DAILY_VOLUME = f"""WITH {ACCEPTED}
 SELECT ts::DATE AS day, count(*) AS ratings, avg(rating) AS avg_rating FROM accepted GROUP BY day"""
 
-REWARDED_ARMS = f"WITH {ACCEPTED}, {scored_arms('accepted', True)} SELECT model, pulls, total_reward, ucb, chosen FROM arms"
+REWARDED_ARMS = f"""WITH {ACCEPTED}, {scored_arms("accepted", True)}
+SELECT model, pulls, total_reward, ucb, chosen FROM arms"""
 
 LANDED_MESSAGES = f"WITH {_MESSAGES} SELECT * FROM messages"
 

@@ -105,7 +105,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width, for steps whose work is far larger than their input bytes."""
+    """The session's shuffle width."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

@@ -42,7 +42,8 @@ class LandedMessages:
         typed = f"message_id bigint, status string, {SCHEMAS['ratings']}, batch_id bigint"
         self.events = StoredTable(spark, f"{folder}/rating_events", typed)
         self.quarantine = StoredTable(spark, f"{folder}/message_quarantine", f"{typed}, payload string")
-        self._counters = StoredTable(spark, f"{folder}/topic_counters", ", ".join(f"{name} bigint" for name in _COUNTERS))
+        counts = ", ".join(f"{name} bigint" for name in _COUNTERS)
+        self._counters = StoredTable(spark, f"{folder}/topic_counters", counts)
 
     def land(self, messages: DataFrame, checkpoint: str, every: str | None = None) -> StreamingQuery:
         """Follow a stream of messages."""
@@ -65,11 +66,13 @@ class LandedMessages:
             return
         parsed, delivered = materialize_counted(parse_messages(messages).withColumn("batch_id", F.lit(batch_id)))
 
-        def land_in(table: StoredTable, condition: str) -> None:
-            table.append(table.unseen(parsed.where(condition), "message_id").select(*table.read().columns).distinct())
+        def land_in(table: StoredTable, rows: DataFrame) -> None:
+            table.append(table.unseen(rows.drop("received_at"), "message_id").distinct())
 
         run_concurrently(
-            self.spark, lambda: land_in(self.events, "status = 'ok'"), lambda: land_in(self.quarantine, "status != 'ok'")
+            self.spark,
+            lambda: land_in(self.events, parsed.where("status = 'ok'").drop("payload")),
+            lambda: land_in(self.quarantine, parsed.where("status != 'ok'")),
         )
         added = self._landed().where(F.col("batch_id") == batch_id).selectExpr(
             f"{delivered}L", "count(*)", "count_if(status != 'unreadable')", "count_if(status = 'unreadable')"

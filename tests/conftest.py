@@ -1,6 +1,7 @@
 """One Spark session, and the data folders that tests share."""
 
 import os
+from contextlib import chdir
 
 import pytest
 
@@ -12,18 +13,18 @@ from tests.tables import add_file, awkward_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            # Nothing may depend on the session's zone, so the tests run in one with daylight saving.
-            "spark.sql.session.timeZone": "Europe/Berlin",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
-        },
-    )
+def spark(tmp_path_factory):
+    options = {
+        "spark.driver.memory": "6g",
+        "spark.sql.shuffle.partitions": "8",
+        # Nothing may depend on the session's zone, so the tests run in one with daylight saving.
+        "spark.sql.session.timeZone": "Europe/Berlin",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    # Started elsewhere, Python workers cannot import the package, just as on a cluster.
+    with chdir(tmp_path_factory.mktemp("spark")):
+        session = build_session("local[*]", options)
     yield session
     session.stop()
 
@@ -38,7 +39,12 @@ def data_dirs(tmp_path_factory):
     for name in SCHEMAS:
         add_file(empty, name, [])
     supplied = os.environ["TEST_DATA_DIR"]
-    return {"sample": f"{supplied}/sf0.001", "larger": f"{supplied}/sf0.01", "awkward": str(awkward), "empty": str(empty)}
+    return {
+        "sample": f"{supplied}/sf0.001",
+        "larger": f"{supplied}/sf0.01",
+        "awkward": str(awkward),
+        "empty": str(empty),
+    }
 
 
 @pytest.fixture

@@ -106,7 +106,8 @@ def best_by_brute_force(row_ids, column_ids, scores, k, above=-math.inf):
     """``(row id, rank, column id, score)`` for the best ``k`` columns of every row."""
     found = []
     for row_id, row in zip(row_ids, scores.tolist()):
-        ranked = sorted((-round(score, 9), int(column), score) for column, score in zip(column_ids, row) if score > above)
+        entries = zip(map(int, column_ids), row)
+        ranked = sorted((-round(score, 9), column, score) for column, score in entries if score > above)
         found += [(int(row_id), rank, column, score) for rank, (_, column, score) in enumerate(ranked[:k], 1)]
     return found
 

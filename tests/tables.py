@@ -69,10 +69,7 @@ def awkward_tables():
         "rating_messages": _messages(rng),
         "rec_requests": _requests(rng),
         "impressions": _impressions(rng),
-        "click_log": [
-            (5 * i - 20, _visitor(rng), rng.choice(MOVIES[:12]), rng.choice(MODEL_NAMES[2:]), rng.choice([0, 0.5, 1]), _time(rng))
-            for i in range(90)
-        ],
+        "click_log": _clicks(rng),
         "shadow_log": _shadow_log(rng),
         "model_arms": [("svd", 7, 9, 6.5), ("popularity", 0, 4, 2.0), ("item_cf", 3, 2, 1.5), ("user_cf", 2, 2, 1.5)],
         "user_factors": [(user, 3 + rng.random(), vector) for user, vector in zip(USERS, _vectors(rng, 24))],
@@ -96,7 +93,9 @@ def _vectors(rng, count):
 
 
 def _ratings(rng):
-    rated = [(user, movie, rng.choice(_STARS)) for user in USERS[2:] for movie in rng.sample(MOVIES, rng.randint(4, 36))]
+    rated = [
+        (user, movie, rng.choice(_STARS)) for user in USERS[2:] for movie in rng.sample(MOVIES, rng.randint(4, 36))
+    ]
     twins = [(user, movie, 4.0) for user in (200, 201, 202) for movie in (10, 11, 12, 60, 61)]
     throwaways = [(user, BLOCKBUSTER, rng.choice([5.0, 3.3])) for user in range(300, 340)]
     cascade = [(400 + link, movie, 3.0) for link in range(6) for movie in (10, 11, 12, 70 + link, 71 + link)]
@@ -184,6 +183,14 @@ def _impressions(rng):
     return [(2**33 + index, _visitor(rng), rng.choice(models), ids, _time(rng)) for index, ids in enumerate(lists)]
 
 
+def _clicks(rng):
+    movies, models, rewards = MOVIES[:12], MODEL_NAMES[2:], [0, 0.5, 1]
+    return [
+        (5 * index - 20, _visitor(rng), rng.choice(movies), rng.choice(models), rng.choice(rewards), _time(rng))
+        for index in range(90)
+    ]
+
+
 def _shadow_log(rng):
     lists = [[], [1], [1, 2, 3], [3, 2, 9], [1, 1, 2], [None], [None, 1], [1, 2, 3, 9]]
     return [

@@ -22,7 +22,8 @@ def test_top_entries_break_near_ties_by_column(scores, k):
 
 def test_sparse_product_agrees_on_common_and_rare_features():
     rng = np.random.default_rng(0)
-    left, right = (rng.integers(1, 6, (size, 300)) * (rng.random((size, 300)) < 1 / np.arange(1, 301)) for size in (150, 90))
+    frequency = 1 / np.arange(1, 301)
+    left, right = (rng.integers(1, 6, (size, 300)) * (rng.random((size, 300)) < frequency) for size in (150, 90))
 
     def block(matrix):
         features = [np.flatnonzero(row) * 2**35 for row in matrix]

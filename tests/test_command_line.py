@@ -37,7 +37,8 @@ def test_trained_models_are_published_served_and_rewarded(spark, data_dirs, tmp_
     assert ServingLog(spark, tmp_path / "served").responses.read().count() == requests.where("NOT shadow").count()
     assert ServingLog(spark, tmp_path / "live").responses.read().count() == requests.count()
     assert [arm.pulls > 0 for arm in BanditState(spark, tmp_path / "models").read().collect()] == [True, True]
-    assert_matches_sql(StoredTable(spark, tmp_path / "analyses/top_genres").read(), dataset_sql.TOP_GENRES, data_dirs["awkward"])
+    top_genres = StoredTable(spark, tmp_path / "analyses/top_genres").read()
+    assert_matches_sql(top_genres, dataset_sql.TOP_GENRES, data_dirs["awkward"])
 
 
 def test_training_reads_csv_files_and_a_second_run_replaces_the_first(spark, tmp_path):

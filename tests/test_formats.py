@@ -13,8 +13,8 @@ from tests.tables import add_file, frame
 
 
 def test_movie_titles_survive_a_round_trip_through_csv(spark, tmp_path):
-    titles = [None, "", " ", "NA", "null", " x ", "a,b", '"', '""', 'say "hi"', "end\\", '\\"', "a\nb", "a\r\nb", "a\rb"]
-    titles += ["\n", "\r", "#note", "映画 😀", "movieId,title,genres", "\t", "x" * 50_000]
+    titles = [None, "", " ", "NA", "null", " x ", "a,b", '"', '""', 'say "hi"', "end\\", '\\"']
+    titles += ["a\nb", "a\r\nb", "a\rb", "\n", "\r", "#note", "映画 😀", "movieId,title,genres", "\t", "x" * 50_000]
     rows = [(2**40 + index, title, titles[-index]) for index, title in enumerate(titles)]
     write_movies_csv(frame(spark, "movies", rows).repartition(3), str(tmp_path / "movies"))
     expected = [(movie, title or None, genres or None) for movie, title, genres in rows]
@@ -27,26 +27,30 @@ def test_movie_files_may_end_their_lines_with_carriage_returns(spark, tmp_path):
 
 
 def test_a_folder_of_rating_files_is_loaded_line_by_line(spark, tmp_path):
-    for name, text in {"a": b"userId,movieId,rating,timestamp\r\n1,2,4.5,9\r\n1,x,4,9\r\n", "b": b"3,2,1,\n\n1\r2"}.items():
+    files = {"a": b"userId,movieId,rating,timestamp\r\n1,2,4.5,9\r\n1,x,4,9\r\n", "b": b"3,2,1,\n\n1\r2"}
+    for name, text in files.items():
         (tmp_path / "in" / name).mkdir(parents=True)
         (tmp_path / "in" / name / "ratings.csv").write_bytes(text)
     delivery = RatingDelivery(spark, str(tmp_path / "out"))
     assert delivery.load_files(str(tmp_path / "in")).asDict() == {"ratings": 2, "users": 2, "movies": 1}
     assert_same_rows(rows_of(delivery.ratings.read().drop("file_name")), [(2, 1, 2, 4.5, 9), (4, 3, 2, 1.0, None)])
-    assert_same_rows(rows_of(delivery.quarantine.read().drop("file_name")), [(3, "1,x,4,9\r", "bad_id"), (6, "1\r2", "bad_shape")])
+    quarantined = [(3, "1,x,4,9\r", "bad_id"), (6, "1\r2", "bad_shape")]
+    assert_same_rows(rows_of(delivery.quarantine.read().drop("file_name")), quarantined)
 
 
 def test_only_strictly_valid_json_objects_are_readable(spark):
-    body = '"user_id": 1, "movie_id": 2, "rating": 4'
-    readable = [f"{{{body}}}", f" \n{{{body}}}\t", f'{{"x": {{"rating": "a"}}, {body}}}', f'{{"timestamp": [{{}}], {body}}}']
-    unreadable = [f"{{{body}}}{tail}" for tail in (" x", "]", "}", "}]", ",", f"{{{body}}}", f", {{{body}}}", "] [1")]
-    unreadable += [f"{{{body}{extra}}}" for extra in (",", ', "x": NaN', ', "x": 01', ", x: 1", ', "x": "\\q"', "e999", "/**/")]
-    unreadable += [f"[{{{body}}}]", f"{{{body}}}".replace('"', "'"), f"{{{body}}}".replace("user_id", "USER_ID")]
-    unreadable += [f"{{{body}}}".replace("4", rating) for rating in ("NaN", '"NaN"', '"4"', "+4", "4.", "Infinity")]
-    unreadable += [f"{{{body}}}".replace("1", user) for user in ("1e0", "1.0", "true", '""')]
+    event = '{"user_id": 1, "movie_id": 2, "rating": 4}'
+    readable = [event, f" \n{event}\t"]
+    readable += [event.replace("{", start) for start in ('{"x": {"rating": "a"}, ', '{"timestamp": [{}], ')]
+    unreadable = [event + tail for tail in (" x", "]", "}", "}]", ",", event, f", {event}", "] [1")]
+    endings = (",}", ', "x": NaN}', ', "x": 01}', ", x: 1}", ', "x": "\\q"}', "e999}", "/**/}")
+    unreadable += [event.replace("}", ending) for ending in endings]
+    unreadable += [f"[{event}]", event.replace('"', "'"), event.replace("user_id", "USER_ID")]
+    unreadable += [event.replace("4", rating) for rating in ("NaN", '"NaN"', '"4"', "+4", "4.", "Infinity")]
+    unreadable += [event.replace("1", user) for user in ("1e0", "1.0", "true", '""')]
     rows = [(index, payload, datetime(2024, 3, 31, 2, 30)) for index, payload in enumerate(readable + unreadable)]
     parsed = parse_messages(frame(spark, "rating_messages", rows)).select("payload", "status", "rated_at")
-    expected = [(payload, "ok", 1711852200) for payload in readable] + [(payload, "unreadable", None) for payload in unreadable]
+    expected = [(text, "ok", 1711852200) for text in readable] + [(text, "unreadable", None) for text in unreadable]
     assert_same_rows(rows_of(parsed), expected)
 
 
@@ -65,7 +69,10 @@ def test_published_events_keep_every_bit_and_microsecond(spark, tmp_path):
 
 def test_kafka_records_get_ids_that_rise_within_a_partition(spark):
     records = spark.range(4).selectExpr(
-        "id div 2 AS offset", "int(id % 2) AS partition", "binary('{}') AS value", "timestamp_micros(1711852200000001) AS timestamp"
+        "id div 2 AS offset",
+        "int(id % 2) AS partition",
+        "binary('{}') AS value",
+        "timestamp_micros(1711852200000001) AS timestamp",
     )
     messages = rows_of(kafka_records_as_messages(records))
     ids = [message[0] for message in messages]

@@ -62,7 +62,8 @@ def test_the_bandit_resumes_anywhere_in_the_log(spark, folder, table, tmp_path):
         state = BanditState(spark, tmp_path)
         state.start_from(table("model_arms"))
         state.count_clicks(table("click_log").where(F.col("click_id") <= last_click_id))
-    assert_matches_sql(state.read(), f"SELECT * EXCLUDE (avg_reward, total_pulls) FROM ({experiments_sql.RESUMED_ARMS})", folder)
+    expected = f"SELECT * EXCLUDE (avg_reward, total_pulls) FROM ({experiments_sql.RESUMED_ARMS})"
+    assert_matches_sql(state.read(), expected, folder)
     saved = max(tmp_path.glob("bandit_state/*/*.json")).read_text().splitlines()
     assert [json.loads(line)["arm_order"] for line in saved] == [0, 2, 3, 7]
 
@@ -77,8 +78,11 @@ def test_learning_in_instalments_equals_learning_at_once(spark, folder, table, t
     with stopped_at("user_factors"):
         learn(events.where(F.col("event_id") < MIDDLE_FEEDBACK_ID))
     learn(events)
-    vectors = learn(events).vectors.read().select("user_id", "updates", "bias", "factors")
+    learner = learn(events)
+    vectors = learner.vectors.read().select("user_id", "updates", "bias", "factors")
     assert_matches_sql(vectors, deployed_sql.UPDATED_VECTORS, folder)
+    recorded = {row for _, users in learner.updated_users() for row in rows_of(users)}
+    assert recorded == set(rows_of(learner.touched_users().select("user_id")))
 
 
 def test_merging_feedback_again_or_out_of_order_changes_nothing(spark, folder, table, tmp_path):
@@ -108,8 +112,10 @@ def test_serving_logs_each_impression_once(spark, folder, table, tmp_path):
     served = serve(requests, model_dir, out_dir)
 
     responses = sorted(served.responses.read().collect())
-    assert [row.request_id for row in responses] == sorted(row.request_id for row in requests.where("NOT shadow").collect())
-    shown = [(row.user_id, row.model, ",".join(map(str, row.movies)), row.ts) for row in responses if row.status == "ok"]
+    asked = sorted(requests.where("NOT shadow").collect())
+    assert [row.request_id for row in responses] == [row.request_id for row in asked]
+    answered = [row for row in responses if row.status == "ok"]
+    shown = [(row.user_id, row.model, ",".join(map(str, row.movies)), row.ts) for row in answered]
     assert sorted(rows_of(served.impressions.read())) == [(number, *row) for number, row in enumerate(shown, 1)]
 
 
@@ -149,7 +155,8 @@ def test_republishing_and_refreshing_leave_other_lists_alone(spark, tmp_path):
 def test_saved_metrics_tolerate_bad_values_but_not_unknown_names(spark, tmp_path):
     models = ModelFolder(spark, str(tmp_path))
     schema = "model string, rmse double, precision_at_10 string, recall_at_10 double, ndcg_at_10 double"
-    models.save_metrics(frame(spark, schema, [("svd", 0.87, "n/a", float("nan"), None), ("ncf", 1.0, "0.5", 1e-4, 0.0)]))
+    rows = [("svd", 0.87, "n/a", float("nan"), None), ("ncf", 1.0, "0.5", 1e-4, 0.0)]
+    models.save_metrics(frame(spark, schema, rows))
     assert rows_of(models.metrics("svd")) == [("svd", 0.87, None, None, None)]
     assert rows_of(models.metrics("ncf")) == [("ncf", 1.0, 0.5, 1e-4, 0.0)]
     with pytest.raises(KeyError):

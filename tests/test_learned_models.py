@@ -29,7 +29,8 @@ def test_rating_model_beats_the_mean(spark, data_dirs, split):
     predicted = learned.ncf_predict(spark, data_dirs["larger"]).toPandas()
     assert len(predicted) == len(test) and predicted.prediction.between(0.5, 5).all()
     assert set(predicted.prediction[~predicted.known]) == {3.5}
-    error, baseline = (np.sqrt(np.mean((predicted.rating - guess) ** 2)) for guess in (predicted.prediction, train.rating.mean()))
+    guesses = predicted.prediction, train.rating.mean()
+    error, baseline = (np.sqrt(np.mean((predicted.rating - guess) ** 2)) for guess in guesses)
     assert error <= 0.9 * baseline
 
 

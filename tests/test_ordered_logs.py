@@ -27,12 +27,14 @@ def test_every_step_of_a_shared_account_matches_a_sequential_run(spark, rows_per
     events = [(index - 50, rng.choice(users), rng.choice(MOVIES[:38]), rng.uniform(0.5, 5)) for index in range(900)]
     learner, expected = simulation.Learner(TABLES["user_factors"], TABLES["movie_factors"]), []
     for event_id, user, movie, rating in events:
-        expected.append((user, event_id, learner.step(user, movie, rating), learner.bias[user], learner.users[user].tolist()))
+        error = learner.step(user, movie, rating)
+        expected.append((user, event_id, error, learner.bias[user], learner.users[user].tolist()))
 
     rng.shuffle(events)
     logged = frame(spark, "event_id bigint, user_id bigint, movie_id bigint, rating double", events)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
-        steps = learning_steps(logged, *(frame(spark, name, TABLES[name]) for name in ("user_factors", "movie_factors")))
+        vectors = (frame(spark, name, TABLES[name]) for name in ("user_factors", "movie_factors"))
+        steps = learning_steps(logged, *vectors)
         assert_same_rows(rows_of(steps.drop("step")), expected)
 
 
@@ -43,9 +45,12 @@ def test_cache_outcomes_match_a_sequential_run(spark, max_folded):
     def moment():
         return START + timedelta(minutes=10 * rng.randrange(150), microseconds=rng.choice([0, 0, 1]))
 
-    lookups = [(index, rng.choice([GUEST] * 8 + [2, 3, 12]), "svd", rng.choice([10, 10, 5]), moment()) for index in range(500)]
-    deletions = [(user, moment()) for user in (GUEST, 2, 2, 2, 12, 12, 99)] + [(3, lookups[0][4]), (GUEST, lookups[1][4])]
-    timeline = [(ts, 0, 0, user, None) for user, ts in deletions] + [(ts, 1, index, user, n) for index, user, _, n, ts in lookups]
+    users = [GUEST] * 8 + [2, 3, 12]
+    lookups = [(index, rng.choice(users), "svd", rng.choice([10, 10, 5]), moment()) for index in range(500)]
+    deletions = [(user, moment()) for user in (GUEST, 2, 2, 2, 12, 12, 99)]
+    deletions += [(3, lookups[0][4]), (GUEST, lookups[1][4])]
+    timeline = [(ts, 0, 0, user, None) for user, ts in deletions]
+    timeline += [(ts, 1, index, user, n) for index, user, _, n, ts in lookups]
     simulated, expected = simulation.Cache(), []
     for ts, is_lookup, request_id, user, n in sorted(timeline):
         if is_lookup:
@@ -87,5 +92,5 @@ def test_epsilon_greedy_explores_a_tenth_evenly_and_repeatably(spark, data_dirs)
 @pytest.mark.parametrize("strategy", ["ucb", "epsilon_greedy"])
 def test_an_unpulled_arm_gets_every_open_request(spark, strategy):
     arms = frame(spark, "model_arms", [("a", 0, 5, 5.0), ("c", 2, 0, 0.0), ("b", 1, 0, 0.0)])
-    requests = frame(spark, "request_id bigint, model string", [(index, [None, "", " a"][index % 3]) for index in range(90)])
+    requests = frame(spark, "request_id bigint, model string", list(enumerate([None, "", " a"] * 30)))
     assert Counter(model for _, model in rows_of(with_models(requests, arms, strategy))) == {"b": 60, " a": 30}

@@ -87,7 +87,8 @@ def test_negatives_do_not_depend_on_how_an_active_user_is_divided(spark, data_di
 
 @pytest.mark.parametrize("tables", ["larger", "awkward", "empty"])
 def test_estimated_sizes_are_close_to_the_exact_ones(spark, data_dirs, tables):
-    estimate, exact = dataset_kpis_approx(spark, data_dirs[tables]).first(), matrix_density(spark, data_dirs[tables]).first()
+    estimate = dataset_kpis_approx(spark, data_dirs[tables]).first()
+    exact = matrix_density(spark, data_dirs[tables]).first()
     assert estimate.ratings == read_ratings(spark, data_dirs[tables]).count()
     for name in ("users", "movies", "cells"):
         assert estimate[name] == pytest.approx(exact[name], rel=0.05)

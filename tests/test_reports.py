@@ -33,13 +33,15 @@ def test_targets_must_be_beaten_strictly(spark):
 
 @pytest.mark.parametrize("expected", [("a", 32, 9, 0.2813), ("b", 0, 1, 0.0), ("c", 0, 0, 0.0)])
 def test_click_through_of_one_model(spark, expected):
-    impressions, clicks = frame(spark, "model string", [("a",)] * 32), frame(spark, "model string", [("a",)] * 9 + [("b",)])
+    impressions = frame(spark, "model string", [("a",)] * 32)
+    clicks = frame(spark, "model string", [("a",)] * 9 + [("b",)])
     assert rows_of(model_click_through(impressions, clicks, expected[0])) == [expected]
 
 
 def test_the_overview_can_be_narrowed_to_one_model(spark, data_dirs):
     everything = rows_of(experiment_report(spark, data_dirs["awkward"]))
-    assert rows_of(experiment_report(spark, data_dirs["awkward"], "svd")) == [row for row in everything if row[0] == "svd"]
+    narrowed = rows_of(experiment_report(spark, data_dirs["awkward"], "svd"))
+    assert narrowed == [row for row in everything if row[0] == "svd"]
 
 
 @pytest.mark.parametrize("tables", ["larger", "awkward"])

@@ -15,7 +15,8 @@ pytestmark = pytest.mark.usefixtures("scattered")
 
 def test_numbers_have_no_gaps_even_if_one_value_dominates(spark):
     values = [7] * 100 + list(range(-50, 50)) + [2**62, -(2**62)]
-    result = numbered(frame(spark, "value bigint", [(value,) for value in values]), [F.desc("value")], "number", start=5)
+    rows = frame(spark, "value bigint", [(value,) for value in values])
+    result = numbered(rows, [F.desc("value")], "number", start=5)
     assert_same_rows(rows_of(result), [(value, number) for number, value in enumerate(sorted(values, reverse=True), 5)])
 
 

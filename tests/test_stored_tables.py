@@ -59,7 +59,8 @@ def test_only_versions_written_in_this_run_are_ever_removed(spark, tmp_path):
     table = StoredTable(spark, tmp_path, SCHEMA)
     for _ in range(3):
         table.replace(rows)
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["00000001-full", "00000003-full", "00000004-full", "notes.txt"]
+    remaining = sorted(path.name for path in tmp_path.iterdir())
+    assert remaining == ["00000001-full", "00000003-full", "00000004-full", "notes.txt"]
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -71,14 +71,14 @@ def test_click_through_counters(spark, folder, in_instalments, tmp_path):
 
 def test_daily_volume_takes_in_late_rows(spark, folder, in_instalments, tmp_path):
     table = counters.daily_volume_table(spark, tmp_path)
-    in_instalments(lambda rows, checkpoint: counters.track_daily_volume(rows, table, checkpoint), ["feedback"], "daily_volume")
+    in_instalments(lambda rows, path: counters.track_daily_volume(rows, table, path), ["feedback"], "daily_volume")
     assert_matches_sql(table.read(), streams_sql.DAILY_VOLUME, folder)
 
 
 def test_bandit_rewards(spark, folder, in_instalments, tmp_path):
     state = BanditState(spark, tmp_path)
     state.start_from(read_table(spark, folder, "model_arms"))
-    in_instalments(lambda rows, checkpoint: counters.track_rewards(rows, state, checkpoint), ["feedback"], "bandit_state")
+    in_instalments(lambda rows, path: counters.track_rewards(rows, state, path), ["feedback"], "bandit_state")
     arms = score_arms(state.read()).select("model", "pulls", "total_reward", "ucb", "chosen")
     assert_matches_sql(arms, streams_sql.REWARDED_ARMS, folder)
 
@@ -94,13 +94,14 @@ def test_messages_land_once_however_late_they_are_redelivered(spark, folder, in_
 
 def test_the_learner_applies_each_message_once(spark, folder, in_instalments, tmp_path):
     learner = OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
-    in_instalments(lambda rows, checkpoint: learn_from_topic(rows, learner, checkpoint), ["rating_messages"], "user_factors")
+    in_instalments(lambda rows, path: learn_from_topic(rows, learner, path), ["rating_messages"], "user_factors")
     vectors = learner.touched_users().selectExpr("user_id", "updates", "last_event_id AS last_message_id", "factors")
     assert_matches_sql(vectors, streams_sql.VECTORS_AFTER_TOPIC, folder)
 
 
 def test_published_feedback_reaches_the_learner(spark, folder, in_instalments, tmp_path):
-    topic, learner = FolderTopic(str(tmp_path / "topic")), OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
+    topic = FolderTopic(str(tmp_path / "topic"))
+    learner = OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
 
     def publish_then_learn(feedback, checkpoint):
         publish_feedback(feedback, topic, f"{checkpoint}/producer").awaitTermination()
@@ -108,15 +109,17 @@ def test_published_feedback_reaches_the_learner(spark, folder, in_instalments, t
 
     in_instalments(publish_then_learn, ["feedback"], "user_factors")
     assert topic.read(spark).count() == topic.read(spark).select("message_id").distinct().count()
-    assert_matches_sql(learner.vectors.read().select("user_id", "updates", "bias", "factors"), deployed_sql.UPDATED_VECTORS, folder)
+    vectors = learner.vectors.read().select("user_id", "updates", "bias", "factors")
+    assert_matches_sql(vectors, deployed_sql.UPDATED_VECTORS, folder)
 
 
 def test_the_feedback_loop(spark, folder, in_instalments, tmp_path):
     ledger, learner = FeedbackLedger(spark, tmp_path), OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
     ledger.start_from(read_table(spark, folder, "model_arms"))
-    in_instalments(lambda rows, checkpoint: run_feedback_loop(rows, ledger, learner, checkpoint), ["feedback"], "bandit_state")
+    in_instalments(lambda rows, path: run_feedback_loop(rows, ledger, learner, path), ["feedback"], "bandit_state")
     assert_matches_sql(loop_report(ledger, learner), streams_sql.FEEDBACK_LOOP_REPORT, folder)
-    assert_matches_sql(learner.vectors.read().select("user_id", "updates", "bias", "factors"), deployed_sql.UPDATED_VECTORS, folder)
+    vectors = learner.vectors.read().select("user_id", "updates", "bias", "factors")
+    assert_matches_sql(vectors, deployed_sql.UPDATED_VECTORS, folder)
     accepted = sum(simulation.is_accepted(*row[1:4]) for row in TABLES["feedback"])
     assert sorted(row.click_id for row in ledger.clicks.read().collect()) == list(range(1, accepted + 1))
 
@@ -129,7 +132,8 @@ def test_a_restart_restores_no_deleted_cache_entry(spark, folder, in_instalments
         return invalidate_on_feedback(feedback, cache, *deployed_vectors(spark, folder), checkpoint)
 
     in_instalments(start, ["feedback"], "cache")
-    assert_matches_sql(cache.read().select("cache_key", "user_id", "movie_ids"), streams_sql.SURVIVING_CACHE_ENTRIES, folder)
+    entries = cache.read().select("cache_key", "user_id", "movie_ids")
+    assert_matches_sql(entries, streams_sql.SURVIVING_CACHE_ENTRIES, folder)
 
 
 def served_one_by_one(arms, popular, seen):
@@ -146,10 +150,12 @@ def served_one_by_one(arms, popular, seen):
     def ordering(model, user):
         if model == "popularity":
             return popular
-        return sorted(learner.movies, key=lambda movie: (-round(learner.predict(user, movie), 9), movie)) if user in learner.users else []
+        candidates = learner.movies if user in learner.users else []
+        return sorted(candidates, key=lambda movie: (-round(learner.predict(user, movie), 9), movie))
 
     def respond(request_id, user, model, n, exclude_seen, use_cache, shadow, ts):
-        model, n, hide = "svd" if shadow else model or bandit.choice(), 10 if n is None else n, exclude_seen is not False
+        model = "svd" if shadow else model or bandit.choice()
+        n, hide = 10 if n is None else n, exclude_seen is not False
         if not 1 <= n <= 50:
             return request_id, model, "bad_n", False, None
         if model not in ("svd", "popularity"):
@@ -157,7 +163,8 @@ def served_one_by_one(arms, popular, seen):
         movies = [movie for movie in ordering(model, user) if not (hide and (user, movie) in seen)][:n]
         if not movies:
             return request_id, model, "no_recommendations", False, None
-        hit = use_cache is not False and not shadow and cache.look_up(request_id, user, (model, n, hide), ts) != request_id
+        consults_cache = use_cache is not False and not shadow
+        hit = consults_cache and cache.look_up(request_id, user, (model, n, hide), ts) != request_id
         return request_id, model, "ok", hit, movies
 
     timeline = [(row[-1], 0, row[0], take_feedback, row) for row in TABLES["feedback"]]
@@ -179,8 +186,10 @@ def test_the_live_service_answers_as_if_it_handled_one_row_at_a_time(spark, fold
     popular = [row.movie_id for row in popularity.ranking.orderBy("global_rank").collect()]
     expected = served_one_by_one(arms, popular, set(rows_of(ratings.select("user_id", "movie_id"))))
     assert any(hit for *_, hit, _ in expected)
-    assert_same_rows(rows_of(service.responses().select("request_id", "model", "status", "cache_hit", "movies")), expected)
-    assert service.served.impressions.read().count() == sum(status == "ok" and not hit for _, _, status, hit, _ in expected)
+    responses = service.responses().select("request_id", "model", "status", "cache_hit", "movies")
+    assert_same_rows(rows_of(responses), expected)
+    computed = sum(status == "ok" and not hit for _, _, status, hit, _ in expected)
+    assert service.served.impressions.read().count() == computed
 
 
 def test_all_six_models_serve_live_traffic(spark, data_dirs):

@@ -44,7 +44,7 @@ def rms(differences):
 
 
 def check_decomposition(ratings, components):
-    users, movies = svd.truncated_svd(History.stored(ratings).profiles, components)
+    _, users, movies = svd.truncated_svd(History.stored(ratings).profiles, components)
     Exact(ratings, components).check(rows_of(users), rows_of(movies))
 
 
@@ -95,7 +95,9 @@ def test_a_restart_keeps_what_was_found(spark, data_dirs, monkeypatch):
 
 def test_users_who_rate_everything_alike_give_zero_components(spark):
     ratings = frame(spark, "ratings", [(user, movie, user / 2, 0) for user in range(1, 5) for movie in range(6)])
-    for side in svd.truncated_svd(History.stored(ratings).profiles):
+    values, *sides = svd.truncated_svd(History.stored(ratings).profiles)
+    assert values == [0.0] * 3
+    for side in sides:
         assert {tuple(row[-1]) for row in rows_of(side)} == {(0.0,) * 3}
 
 
