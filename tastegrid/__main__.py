@@ -13,6 +13,7 @@ from tastegrid.jobs.publishing import PublishedLists
 from tastegrid.jobs.serving import serve
 from tastegrid.jobs.training import train
 from tastegrid.models.base import Audience
+from tastegrid.models.neighborhood import ItemCF, UserCF
 from tastegrid.models.registry import MODELS, ModelFolder
 from tastegrid.operators.bandit import arm_report, new_arms
 from tastegrid.operators.requests import STRATEGIES, TOP_N
@@ -25,7 +26,8 @@ from tastegrid.streaming.live_service import LiveService
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Prepare the data, fit and save models, and evaluate them."""
-    return train(spark, args.data, args.out, args.models, args.skip_evaluation)
+    options = dict.fromkeys([UserCF.name, ItemCF.name], {"approximate": args.approximate_neighbors})
+    return train(spark, args.data, args.out, args.models, args.skip_evaluation, options)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -86,6 +88,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     training = command(_train)
     training.add_argument("--models", nargs="+", choices=MODELS, default=list(MODELS))
     training.add_argument("--skip-evaluation", action="store_true")
+    training.add_argument("--approximate-neighbors", action="store_true", help="for very many users")
     command(_publish, reads_data=False).add_argument("-n", type=int, default=TOP_N, help="list length")
     command(_serve).add_argument("--strategy", choices=STRATEGIES, default=STRATEGIES[0])
     command(_feedback)

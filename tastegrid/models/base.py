@@ -25,13 +25,13 @@ class History(NamedTuple):
     profiles: DataFrame
 
     @classmethod
-    def of(cls, ratings: DataFrame) -> History:
-        """Without computing anything yet; for a single use."""
-        return cls(ratings, user_profiles(ratings))
+    def seen_only(cls, ratings: DataFrame) -> History:
+        """Lazy profiles with just ``movie_ids``: enough for popularity and for given vectors, and one shuffle less."""
+        return cls(ratings, ratings.groupBy("user_id").agg(F.collect_set("movie_id").alias("movie_ids")))
 
     @classmethod
     def stored(cls, ratings: DataFrame) -> History:
-        """With the profiles computed once, for several passes or several models."""
+        """With whole profiles, computed once for several passes or several models."""
         return cls(ratings, materialize(user_profiles(ratings)))
 
 

@@ -12,6 +12,8 @@ from tastegrid.functions.lists import in_rank_order
 from tastegrid.functions.numbers import comparable, half_up
 from tastegrid.functions.ratings import FALLBACK_RATING
 from tastegrid.models.base import Audience, History, Recommender
+from tastegrid.operators.approximate_movies import close_movies
+from tastegrid.operators.approximate_users import close_users
 from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users
@@ -78,9 +80,10 @@ class UserCF(_Neighborhood):
     side: ClassVar[str] = "user_id"
 
     @classmethod
-    def fit(cls, history: History, neighbors: int = NEIGHBORS) -> Self:
-        """Find every user's nearest users."""
-        return cls(history.profiles, nearest_users(history.profiles, neighbors))
+    def fit(cls, history: History, neighbors: int = NEIGHBORS, approximate: bool = False) -> Self:
+        """Find every user's nearest users; ``approximate`` is for user bases too large to compare all pairs."""
+        search = close_users if approximate else nearest_users
+        return cls(history.profiles, search(history.profiles, neighbors))
 
     def rank(self, audience: Audience = Audience()) -> DataFrame:
         """The neighbours' movies by similarity-weighted mean cell."""
@@ -107,8 +110,10 @@ class ItemCF(_Neighborhood):
     side: ClassVar[str] = "movie_id"
 
     @classmethod
-    def fit(cls, history: History, neighbors: int = NEIGHBORS) -> Self:
-        """Find every movie's nearest movies."""
+    def fit(cls, history: History, neighbors: int = NEIGHBORS, approximate: bool = False) -> Self:
+        """Find every movie's nearest movies; ``approximate`` looks for them on a panel of users."""
+        if approximate:
+            return cls(history.profiles, close_movies(history.profiles, neighbors))
         return cls(history.profiles, nearest_movies(profile_cells(history.profiles), neighbors))
 
     def rank(self, audience: Audience = Audience()) -> DataFrame:

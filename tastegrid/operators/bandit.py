@@ -13,15 +13,13 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import comparable, half_up, ratio
 from tastegrid.functions.vectors import array_sum
-from tastegrid.operators.relational import hash_bucket, one_row
+from tastegrid.operators.relational import hash_bucket, hash_fraction, one_row
 from tastegrid.operators.sequence import with_running_sums
 from tastegrid.operators.split import SEED
 
 EPSILON = 0.1
 MAX_ARMS = 256
 
-_EXPLORATION_TICKETS = 1_000_000
-
 
 def new_arms(spark: SparkSession, models: Iterable[str]) -> DataFrame:
     """Arms for these models, in this order, that have never been pulled."""
@@ -96,9 +94,8 @@ def assign_epsilon_greedy(
     if untried or not scored:
         explored, model = F.lit(False), F.lit(untried[0]) if untried else best
     else:
-        ticket = hash_bucket(_EXPLORATION_TICKETS, F.lit(seed), F.lit("explore"), "request_id")
         drawn = hash_bucket(len(scored), F.lit(seed), F.lit("arm"), "request_id").cast("int")
-        explored = ticket < epsilon * _EXPLORATION_TICKETS
+        explored = hash_fraction(F.lit(seed), F.lit("explore"), "request_id") < epsilon
         model = F.when(explored, F.get(F.lit([arm.model for arm in scored]), drawn)).otherwise(best)
     return requests.withColumns({"best_model": best, "explored": explored, "model": model})
 

@@ -77,26 +77,6 @@ def top_entries(scores: np.ndarray, k: int, above: float = -np.inf) -> tuple[np.
     return rows[best], columns[best], ranks[best].astype(np.int32)
 
 
-class DenseChunk(NamedTuple):
-    """A few sparse vectors, dense over just the ``columns`` in which one of them has an entry."""
-
-    columns: np.ndarray
-    weights: np.ndarray
-    filled: np.ndarray
-
-
-def dense_chunks(vectors: pa.RecordBatch, all_features: np.ndarray) -> Iterator[DenseChunk]:
-    """Rows of ``features`` and ``weights`` in a shape fit for matrix products; columns index ``all_features``."""
-    for part in slices(vectors.num_rows, VECTORS_AT_ONCE):
-        rows, features = list_values(vectors["features"][part])
-        distinct, columns = np.unique(features, return_inverse=True)
-        shape = (part.stop - part.start, len(distinct))
-        chunk = DenseChunk(np.searchsorted(all_features, distinct), np.zeros(shape), np.zeros(shape, bool))
-        chunk.weights[rows, columns] = pc.list_flatten(vectors["weights"][part]).to_numpy()
-        chunk.filled[rows, columns] = True
-        yield chunk
-
-
 class Entries(NamedTuple):
     """Entries of some sparse vectors. ``columns`` index ``features``, the ascending features that occur."""
 

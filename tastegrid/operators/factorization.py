@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector
-from tastegrid.operators.blocks import DenseChunk, dense_chunks, from_matrix, to_matrix
-from tastegrid.operators.partitioning import SideTable, dealt, fits_broadcast, gram_matrix
+from tastegrid.operators.blocks import from_matrix, list_values, slices, to_matrix
+from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_observed
+from tastegrid.session import materialize
 
+_USERS_AT_ONCE = 2048
 _CELLS_PER_BLOCK = 250_000
 _MOVIES_PER_STRIPE = 5000
 _MIN_CELLS_PER_MOVIE_AND_TASK = 25
+_VECTOR_SCHEMA = "id bigint, factors array<double>"
+_SUMS_SCHEMA = "id bigint, sums array<double>"
 
 
 class Factors(NamedTuple):
@@ -43,6 +46,9 @@ class Objective:
     With a ``bias_prior_weight``, a vector's last number is a bias: it is added to the dot product of
     the others, and pulled towards 0 as if by that many examples. With an ``unseen_weight``, all other
     pairs count too, with that weight and target 0 (Hu, Koren and Volinsky, 2008).
+
+    A user's or movie's *moments* are the summed outer products of ``[partner's vector, target, 1]``
+    over its examples, packed as a triangle. They hold its normal equations and its number of examples.
     """
 
     size: int
@@ -50,119 +56,127 @@ class Objective:
     bias_prior_weight: float | None = None
     unseen_weight: float = 0.0
 
-    def equations(self, rated: np.ndarray, targets: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """Per row of ``rated``: the triangle of its normal matrix, its number of examples, its right side."""
+    def moments(self, owners: np.ndarray, partners: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The moments of each distinct owner, from examples that are sorted by owner."""
+        examples = np.column_stack([partners, targets, np.ones(len(targets))])
         if self.bias_prior_weight is not None:
-            targets = targets - rated * others[:, -1]
-            others = np.column_stack([others[:, :-1], np.ones(len(others))])
-        first, second = np.triu_indices(self.size)
-        by_number = np.ascontiguousarray(others.T)
-        return np.column_stack([rated @ (by_number[first] * by_number[second]).T, rated.sum(axis=1), targets @ others])
-
-    def solve(self, equations: np.ndarray, gram_of_all_others: np.ndarray) -> np.ndarray:
-        """The best vector for each row of summed equations."""
-        normal = (1 - self.unseen_weight) * self.normal_matrices(equations) + self.unseen_weight * gram_of_all_others
-        penalty = np.outer(equations[:, -self.size - 1], np.full(self.size, self.regularization))
+            examples[:, self.size] -= partners[:, -1]
+            examples[:, self.size - 1] = 1.0
+        triangle = np.flatnonzero(np.tri(self.size + 2))
+        runs = np.split(examples, np.flatnonzero(np.diff(owners)) + 1)
+        return np.array([(run.T @ run).take(triangle) for run in runs])
+
+    def solve(self, moments: np.ndarray, gram_of_all_partners: np.ndarray) -> np.ndarray:
+        """The best vector for each row of moments."""
+        size = self.size
+        place = np.zeros((size + 2, size + 2), int)
+        place[np.tril_indices(size + 2)] = np.arange(moments.shape[1])
+        normal = moments.take(np.maximum(place, place.T)[:size, :size], axis=1)
+        if self.unseen_weight:
+            normal += self.unseen_weight * (gram_of_all_partners - normal)
+        penalty = np.outer(moments[:, -1], np.full(size, self.regularization))
         if self.bias_prior_weight is not None:
             penalty[:, -1] = self.bias_prior_weight
-        normal[:, *np.diag_indices(self.size)] += penalty
-        return np.linalg.solve(normal, equations[:, -self.size :, None])[:, :, 0]
-
-    def normal_matrices(self, equations: np.ndarray) -> np.ndarray:
-        """The triangles in ``equations`` as full symmetric matrices."""
-        first, second = np.triu_indices(self.size)
-        place = np.empty((self.size, self.size), int)
-        place[first, second] = place[second, first] = np.arange(len(first))
-        return np.take(equations, place, axis=1)
+        normal[:, *np.diag_indices(size)] += penalty
+        return np.linalg.solve(normal, moments[:, place[size, :size], None])[:, :, 0]
 
 
 def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors:
     """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``."""
-    movie_ids, size = materialize_observed(
-        examples.select(F.explode("features").alias("id")).groupBy("id").count(),
-        "count(*) AS movies",
-        "sum(count) AS cells",
-    )
-    users = movies = movie_ids.select("id", random_vector("id", objective.size, SEED).alias("factors"))
-    if catalogue := size["movies"]:
-        # A task emits equations for most of the catalogue, which pays off only on enough examples.
-        examples = examples.coalesce(math.ceil(size["cells"] / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
-        stripes = min(catalogue, max(examples.rdd.getNumPartitions(), math.ceil(catalogue / _MOVIES_PER_STRIPE)))
-        for _ in range(epochs):
-            movies = materialize(_Pass(examples, movies, catalogue, objective).next_movies(stripes))
-        users = _Pass(examples, movies, catalogue, objective).users()
-    return Factors(users.withColumnRenamed("id", "user_id"), movies.withColumnRenamed("id", "movie_id"))
-
-
-class _UserSolver(NamedTuple):
-    """What a task needs to solve users: the movie vectors in ascending order of id, and the Gram matrix of all."""
+    movie_ids = materialize(examples.select(F.explode("features").alias("id")).groupBy("id").count())
+    catalogue, cells = movie_ids.agg(F.count("*"), F.sum("count")).first()
+    movies = movie_ids.select("id", random_vector("id", objective.size, SEED).alias("factors"))
+    if not catalogue:
+        return Factors(movies.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
+
+    # A task emits moments for most of the catalogue, which pays off only on enough examples.
+    examples = examples.coalesce(math.ceil(cells / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
+    busy_cores = min(examples.rdd.getNumPartitions(), examples.sparkSession.sparkContext.defaultParallelism)
+    stripes = max(busy_cores, math.ceil(catalogue / _MOVIES_PER_STRIPE))
+
+    def one_pass(fixed: DataFrame, work: Work, schema: str) -> DataFrame:
+        return _movie_side(fixed, catalogue, objective).apply(work, schema, examples, ["id"], "features")
+
+    for _ in range(epochs):
+        movies = materialize(_solve_movies(one_pass(movies, _movie_moments, _SUMS_SCHEMA), objective, stripes))
+    users = one_pass(movies, _user_vectors, _VECTOR_SCHEMA)
+    return Factors(users.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
+
+
+class _FixedMovies(NamedTuple):
+    """What a task needs to solve users: movie vectors in ascending order of id, and the Gram matrix of all."""
 
     objective: Objective
-    movie_ids: np.ndarray
-    movies: np.ndarray
+    ids: np.ndarray
+    vectors: np.ndarray
     gram: np.ndarray
 
-    def chunks(self, batch: pa.RecordBatch) -> Iterator[tuple[DenseChunk, np.ndarray]]:
-        for chunk in dense_chunks(batch, self.movie_ids):
-            equations = self.objective.equations(chunk.filled, chunk.weights, self.movies[chunk.columns])
-            yield chunk, self.objective.solve(equations, self.gram)
-
-
-class _Pass:
-    """One pass over all users against fixed movie vectors."""
-
-    _VECTOR_SCHEMA = "id bigint, factors array<double>"
-
-    def __init__(self, examples: DataFrame, movies: DataFrame, count: int, objective: Objective):
-        # Tasks hold a movie's equations as well, so the table counts as several times its own size.
-        size_in_bytes = count * objective.size**2
-        gram_of_all = None
-        if objective.unseen_weight and not fits_broadcast(movies, size_in_bytes):
-            gram_of_all = gram_matrix(movies, objective.size)
-
-        def prepare(rows: pa.Table) -> _UserSolver:
-            rows = rows.sort_by("id")
-            vectors = to_matrix(rows["factors"])
-            gram = vectors.T @ vectors if gram_of_all is None else gram_of_all
-            return _UserSolver(objective, rows["id"].to_numpy(), vectors, gram)
-
-        self.examples = examples
-        self.objective = objective
-        self.movies = SideTable(movies, prepare, _CELLS_PER_BLOCK, size_in_bytes)
-
-    def users(self) -> DataFrame:
-        def solve(batches: Iterable[pa.RecordBatch], solver: _UserSolver) -> Iterator[pa.Table]:
-            for batch in batches:
-                vectors = np.vstack([users for _, users in solver.chunks(batch)])
-                yield pa.table({"id": batch["id"], "factors": from_matrix(vectors)})
-
-        return self.movies.apply(solve, self._VECTOR_SCHEMA, self.examples, ["id"], "features")
-
-    def next_movies(self, stripes: int) -> DataFrame:
-        """Movies are solved in stripes. Each also gets the sums over all users, as rows without an id."""
-        objective = self.objective
-
-        def gather(batches: Iterable[pa.RecordBatch], solver: _UserSolver) -> Iterator[pa.Table]:
-            sums = np.zeros((len(solver.movie_ids), math.comb(objective.size + 2, 2)))
-            of_all_users = np.zeros_like(sums[:1])
-            for batch in batches:
-                for chunk, users in solver.chunks(batch):
-                    sums[chunk.columns] += objective.equations(chunk.filled.T, chunk.weights.T, users)
-                    of_all_users += objective.equations(*np.ones((2, 1, len(users))), users)
-            rated = sums[:, -objective.size - 1] > 0
-            yield pa.table({"id": solver.movie_ids[rated], "sums": from_matrix(sums[rated])})
-            yield pa.table({"id": pa.nulls(1, pa.int64()), "sums": from_matrix(of_all_users)})
-
-        def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals: dict[int | None, np.ndarray] = {}
-            for batch in batches:
-                for movie, sums in zip(batch["id"].to_pylist(), to_matrix(batch["sums"])):
-                    totals[movie] = totals.get(movie, 0.0) + sums
-            gram = objective.normal_matrices(totals.pop(None)[None])
-            if totals:
-                vectors = objective.solve(np.array(list(totals.values())), gram)
-                yield pa.record_batch({"id": list(totals), "factors": from_matrix(vectors)})
-
-        partial = self.movies.apply(gather, "id bigint, sums array<double>", self.examples, ["id"], "features")
-        wanted_by = F.expr(f"if(id IS NULL, sequence(0L, {stripes - 1}), array(pmod(xxhash64(id), {stripes})))")
-        return dealt(partial, F.explode(wanted_by), stripes).applyInArrow(solve, self._VECTOR_SCHEMA)
+
+def _movie_side(movies: DataFrame, count: int, objective: Objective) -> SideTable:
+    # Tasks hold a movie's moments as well, so the table counts as several times its own size.
+    size_in_bytes = count * objective.size**2
+    gram_of_all = None
+    if objective.unseen_weight and not fits_broadcast(movies, size_in_bytes):
+        gram_of_all = gram_matrix(movies, objective.size)
+
+    def prepare(rows: pa.Table) -> _FixedMovies:
+        rows = rows.sort_by("id")
+        vectors = to_matrix(rows["factors"])
+        gram = vectors.T @ vectors if gram_of_all is None else gram_of_all
+        return _FixedMovies(objective, rows["id"].to_numpy(), vectors, gram)
+
+    return SideTable(movies, prepare, _CELLS_PER_BLOCK, size_in_bytes)
+
+
+class _SolvedUsers(NamedTuple):
+    """Some users' ``ids`` and new ``vectors``, and their examples as user row, movie row and target."""
+
+    ids: pa.Array
+    vectors: np.ndarray
+    users: np.ndarray
+    movies: np.ndarray
+    targets: np.ndarray
+
+
+def _solve_users(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Iterator[_SolvedUsers]:
+    for chunk in (batch[part] for batch in batches for part in slices(batch.num_rows, _USERS_AT_ONCE)):
+        users, movie_ids = list_values(chunk["features"])
+        movies, targets = np.searchsorted(fixed.ids, movie_ids), list_values(chunk["weights"])[1]
+        vectors = fixed.objective.solve(fixed.objective.moments(users, fixed.vectors[movies], targets), fixed.gram)
+        yield _SolvedUsers(chunk["id"], vectors, users, movies, targets)
+
+
+def _user_vectors(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Iterator[pa.Table]:
+    for solved in _solve_users(batches, fixed):
+        yield pa.table({"id": solved.ids, "factors": from_matrix(solved.vectors)})
+
+
+def _movie_moments(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Iterator[pa.Table]:
+    """This task's share of every movie's moments, and of the users' Gram matrix as a row without an id."""
+    size = fixed.objective.size
+    moments, gram = np.zeros((len(fixed.ids), math.comb(size + 3, 2))), np.zeros((size, size))
+    for solved in _solve_users(batches, fixed):
+        order = np.argsort(solved.movies)
+        movies, raters = solved.movies[order], solved.vectors[solved.users[order]]
+        moments[np.unique(movies)] += fixed.objective.moments(movies, raters, solved.targets[order])
+        gram += solved.vectors.T @ solved.vectors
+    rated = moments[:, -1] > 0
+    yield pa.table({"id": fixed.ids[rated], "sums": from_matrix(moments[rated])})
+    yield pa.table({"id": pa.nulls(1, pa.int64()), "sums": from_matrix(gram.reshape(1, -1))})
+
+
+def _solve_movies(partial: DataFrame, objective: Objective, stripes: int) -> DataFrame:
+    """Add up and solve a stripe of movies per task, streaming through the shares. Every stripe gets the Gram rows."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int | None, np.ndarray] = {}
+        for batch in batches:
+            for movie, sums in zip(batch["id"].to_pylist(), batch["sums"].to_numpy(zero_copy_only=False)):
+                totals[movie] = totals.get(movie, 0.0) + sums
+        gram = totals.pop(None).reshape(objective.size, objective.size)
+        if totals:
+            vectors = objective.solve(np.array(list(totals.values())), gram)
+            yield pa.record_batch({"id": list(totals), "factors": from_matrix(vectors)})
+
+    wanted_by = F.expr(f"if(id IS NULL, sequence(0L, {stripes - 1}), array(pmod(xxhash64(id), {stripes})))")
+    return dealt(partial, F.explode(wanted_by), stripes).applyInArrow(solve, _VECTOR_SCHEMA)

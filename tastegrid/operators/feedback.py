@@ -54,7 +54,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     # A generator keeps later filters and projections from parsing the payload again.
     parsed = messages.withColumn("event", F.explode(F.array(decode_event("payload"))))
     has_ids = F.isnotnull("event.user_id") & F.isnotnull("event.movie_id")
-    readable = has_ids & (F.abs("event.rating") < float("inf"))
+    readable = F.isnull("event.flawed") & has_ids & (F.abs("event.rating") < float("inf"))
     sent_at = variant_number(F.col("event.timestamp"))
     rated_at = F.when(sent_at.between(0, MAX_EVENT_TIME), F.floor(sent_at)).otherwise(
         F.floor(epoch_seconds("received_at")).cast("bigint")

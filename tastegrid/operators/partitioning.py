@@ -23,6 +23,9 @@ MAX_BROADCAST_BYTES = 128 * 2**20
 _MAX_WAVES = 16
 _ROWS_PER_STRIPE = 64
 
+# What a task does with its batches and the prepared side table.
+Work = Callable[[Iterable[pa.RecordBatch], Any], Iterator[pa.Table]]
+
 
 def fits_broadcast(table: DataFrame, size_in_bytes: float) -> bool:
     """Whether data of this size may pass through the application's main process."""
@@ -58,14 +61,7 @@ class SideTable:
     names_per_block: int
     size_in_bytes: float = math.inf
 
-    def apply(
-        self,
-        work: Callable[[Iterable[pa.RecordBatch], Any], Iterator[pa.Table]],
-        schema: str,
-        inputs: DataFrame,
-        keys: Sequence[str],
-        named_ids: str,
-    ) -> DataFrame:
+    def apply(self, work: Work, schema: str, inputs: DataFrame, keys: Sequence[str], named_ids: str) -> DataFrame:
         """Run ``work`` on batches of ``inputs``, whose array column ``named_ids`` says what they look up."""
         context, prepare = inputs.sparkSession.sparkContext, self.prepare
         if fits_broadcast(self.rows, self.size_in_bytes):

@@ -58,3 +58,8 @@ def hash_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> D
 def hash_bucket(buckets: Column | int, *keys: Column | str) -> Column:
     """An evenly spread number from 0 to ``buckets - 1``."""
     return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+
+
+def hash_fraction(*keys: Column | str) -> Column:
+    """A repeatable pseudo-random number that is at least 0 and below 1."""
+    return hash_bucket(2**53, *keys) / 2**53

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.operators.describe import dataset_size
 from tastegrid.operators.relational import top_overall, union_all
-from tastegrid.session import map_concurrently, materialize, materialize_counted, materialize_observed
+from tastegrid.session import map_concurrently, materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,21 +25,14 @@ FRINGE_ROWS_PER_TASK = 2_000_000
 _MAX_THIN_MOVIES = 200_000
 
 
-class SupportedIds(NamedTuple):
-    """The surviving users and movies, each with the ``count`` of its surviving ratings."""
-
-    users: DataFrame
-    movies: DataFrame
-
-
-def supported_ids(
+def keep_supported(
     ratings: DataFrame,
-    min_user: int,
-    min_movie: int,
+    min_user: int = MIN_USER_RATINGS,
+    min_movie: int = MIN_MOVIE_RATINGS,
     margin: int = THIN_MARGIN,
     fringe_rows: int = FRINGE_ROWS_PER_TASK,
-) -> SupportedIds:
-    """The largest sets of users and movies that all have enough ratings among each other.
+) -> DataFrame:
+    """The largest subset of ratings in which every user and every movie has enough rows.
 
     Dropping a movie can push a user under the limit and the reverse, so both sides are recounted until
     no movie falls short. Only id sets are stored on the way, and counts are combined on the map side,
@@ -54,25 +47,16 @@ def supported_ids(
         thin = _thin_movies(movies, min_movie + margin, fringe_rows)
         lost = _lost_on_fringe(ratings, users, thin, min_user, min_movie)
         survivors = materialize(movies.where(F.col("count") >= min_movie).join(lost, "movie_id", "left_anti"))
-        live = ratings.join(survivors, "movie_id", "left_semi")
-        users, user_count = materialize_counted(_counted(live, "user_id", min_user))
-        movies, size = materialize_observed(
-            _counted(live.join(users, "user_id", "left_semi"), "movie_id"),
-            "count(*) AS ids",
-            "nvl(sum(count), 0) AS rows",
-            "min(count) AS fewest",
-        )
-        if not size["ids"] or size["fewest"] >= min_movie:
-            log.info("minimum support leaves %d ratings, %d users, %d movies", size["rows"], user_count, size["ids"])
-            return SupportedIds(users, movies)
-
-
-def keep_supported(
-    ratings: DataFrame, min_user: int = MIN_USER_RATINGS, min_movie: int = MIN_MOVIE_RATINGS
-) -> DataFrame:
-    """The largest subset of ratings in which every user and every movie has enough rows."""
-    users, movies = supported_ids(ratings, min_user, min_movie)
-    return ratings.join(movies, "movie_id", "left_semi").join(users, "user_id", "left_semi").select(*ratings.columns)
+        of_survivors = ratings.join(survivors, "movie_id", "left_semi")
+        users = materialize(_counted(of_survivors, "user_id", min_user))
+        kept = of_survivors.join(users, "user_id", "left_semi")
+        movies = _counted(kept, "movie_id")
+        movie_count, rating_count, fewest = movies.agg(F.count("*"), F.sum("count"), F.min("count")).first()
+        if not movie_count or fewest >= min_movie:
+            break
+    if log.isEnabledFor(logging.INFO):
+        log.info("kept %d ratings from %d users of %d movies", rating_count or 0, users.count(), movie_count)
+    return kept.select(*ratings.columns)
 
 
 def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
@@ -80,14 +64,8 @@ def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> Da
 
     def survivors(setting: tuple[int, int]) -> DataFrame:
         min_user, min_movie = setting
-        users, movies = supported_ids(ratings, min_user, min_movie)
-        return users.unionByName(movies.drop("count"), allowMissingColumns=True).selectExpr(
-            f"{min_user} AS min_user",
-            f"{min_movie} AS min_movie",
-            "nvl(sum(count), 0) AS ratings",
-            "count(user_id) AS users",
-            "count(movie_id) AS movies",
-        )
+        size = dataset_size(keep_supported(ratings, min_user, min_movie))
+        return size.select(F.lit(min_user).alias("min_user"), F.lit(min_movie).alias("min_movie"), "*")
 
     return union_all(map_concurrently(ratings.sparkSession, survivors, settings))
 

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector, scaled, vector_sum
-from tastegrid.operators.blocks import dense_chunks, from_matrix, to_matrix
-from tastegrid.operators.matrix import with_user_mean
+from tastegrid.operators.blocks import VECTORS_AT_ONCE, from_matrix, list_values, slices, to_matrix
+from tastegrid.operators.matrix import centered_cells, with_user_mean
 from tastegrid.operators.partitioning import fits_broadcast, gram_matrix, summed_over_tasks
 from tastegrid.operators.split import SEED
 from tastegrid.session import materialize, materialize_counted, run_concurrently
@@ -27,7 +27,7 @@ from tastegrid.session import materialize, materialize_counted, run_concurrently
 COMPONENTS = 100
 
 # Lanczos stops when every residual is this small relative to its eigenvalue.
-TOLERANCE = 0.01
+TOLERANCE = 0.03
 
 _OVERSAMPLING = 12
 _BLOCKS_BEFORE_RESTART = 12
@@ -46,9 +46,6 @@ class Decomposition(NamedTuple):
 
 def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE) -> Decomposition:
     """The leading ``min(components, users - 1, movies - 1)`` components of stored profiles, largest first."""
-    rows = with_user_mean(profiles).selectExpr(
-        "user_id", "user_mean AS bias", "movie_ids AS features", "transform(cells, cell -> cell - user_mean) AS weights"
-    )
     users, (movie_ids, movies) = run_concurrently(
         profiles.sparkSession,
         profiles.count,
@@ -57,22 +54,23 @@ def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance:
     k = min(components, users - 1, movies - 1)
     if k < 1:
         nothing = "cast(array() AS array<double>) AS factors"
-        return Decomposition([], rows.selectExpr("user_id", "bias", nothing), movie_ids.selectExpr("movie_id", nothing))
+        means = with_user_mean(profiles).selectExpr("user_id", "user_mean AS bias", nothing)
+        return Decomposition([], means, movie_ids.selectExpr("movie_id", nothing))
     width = min(k + _OVERSAMPLING, movies)
     if fits_broadcast(movie_ids, movies * width * 8):
-        return _by_broadcast(rows, np.sort(movie_ids.toArrow()["movie_id"].to_numpy()), k, width, tolerance)
-    return _by_joins(rows, movie_ids, k, min(2 * width, movies), tolerance)
+        return _by_broadcast(profiles, np.sort(movie_ids.toArrow()["movie_id"].to_numpy()), k, width, tolerance)
+    return _by_joins(centered_cells(profiles), movie_ids, k, min(2 * width, movies), tolerance)
 
 
-def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Decomposition:
-    spark = rows.sparkSession
+def _by_broadcast(profiles: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Decomposition:
+    spark, rows = profiles.sparkSession, profiles.select("user_id", "movie_ids", "cells")
 
     def gram_times(block: np.ndarray) -> np.ndarray:
         shared = spark.sparkContext.broadcast((movie_ids, block))
 
         def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
             ids, basis = shared.value
-            for columns, dense, _ in dense_chunks(batch, ids):
+            for columns, dense, _ in _centered_chunks(batch, ids):
                 total[columns] += dense.T @ (dense @ basis[columns])
 
         try:
@@ -88,13 +86,26 @@ def _by_broadcast(rows: DataFrame, movie_ids: np.ndarray, k: int, width: int, to
     def left_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, basis = projection.value
         for batch in batches:
-            factors = np.vstack([dense @ basis[columns] for columns, dense, _ in dense_chunks(batch, ids)])
-            yield batch.select(["user_id", "bias"]).append_column("factors", from_matrix(factors))
+            chunks = [(means, dense @ basis[columns]) for columns, dense, means in _centered_chunks(batch, ids)]
+            bias, factors = map(np.concatenate, zip(*chunks))
+            yield pa.record_batch({"user_id": batch["user_id"], "bias": bias, "factors": from_matrix(factors)})
 
     movies = spark.createDataFrame(pa.table({"movie_id": movie_ids, "factors": from_matrix(right * values)}))
     return Decomposition(values.tolist(), rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
 
 
+def _centered_chunks(profiles: pa.RecordBatch, movie_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few users at a time: the columns that they rated, their centred rows over just those, their means."""
+    for part in slices(profiles.num_rows, VECTORS_AT_ONCE):
+        rows, rated = list_values(profiles["movie_ids"][part])
+        cells = list_values(profiles["cells"][part])[1]
+        means = np.bincount(rows, cells) / np.bincount(rows)
+        distinct, columns = np.unique(rated, return_inverse=True)
+        dense = np.zeros((len(means), len(distinct)))
+        dense[rows, columns] = cells - means[rows]
+        yield np.searchsorted(movie_ids, distinct), dense, means
+
+
 def _block_lanczos(
     gram_times: Callable[[np.ndarray], np.ndarray], start: np.ndarray, k: int, tolerance: float
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -127,9 +138,7 @@ def _new_directions(vectors: np.ndarray, basis: np.ndarray, noise: float) -> np.
     return vectors @ _whitening(vectors.T @ vectors, 1e-4)
 
 
-def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Decomposition:
-    cells = rows.selectExpr("user_id", "bias", "inline(arrays_zip(features, weights)) AS (movie_id, centered)")
-
+def _by_joins(cells: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Decomposition:
     def weighted_sums(vectors: DataFrame, on: str, *by: str) -> DataFrame:
         weighted = vector_sum(scaled("factors", F.col("centered")))
         return materialize(cells.join(vectors.select(on, "factors"), on).groupBy(*by).agg(weighted.alias("factors")))
@@ -138,10 +147,10 @@ def _by_joins(rows: DataFrame, movie_ids: DataFrame, k: int, width: int, toleran
     while True:
         whitening = _whitening(gram_matrix(movies, width), 0.0)
         movies = materialize(_times(movies, np.pad(whitening, ((0, 0), (0, width - whitening.shape[1])))))
-        users = weighted_sums(movies, "movie_id", "user_id", "bias")
+        users = weighted_sums(movies, "movie_id", "user_id", "user_mean").withColumnRenamed("user_mean", "bias")
         eigenvalues, rotation = _leading_eigenpairs(gram_matrix(users, width))
         values, inverse = _singular_values(eigenvalues[:k])
-        if np.all(np.abs(values - previous) <= tolerance / 10 * values):
+        if np.all(np.abs(values - previous) <= tolerance**2 * values):
             left, right = _times(users, rotation[:, :k] * inverse), _times(movies, rotation[:, :k] * values)
             return Decomposition(values.tolist(), left, right)
         movies, previous = weighted_sums(users, "user_id", "movie_id"), values

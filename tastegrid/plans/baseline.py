@@ -12,7 +12,7 @@ from tastegrid.sources.tables import read_ratings, read_table
 
 def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rated movies in order of smoothed mean rating."""
-    ranking = Popularity.fit(History.of(read_ratings(spark, data_dir))).ranking
+    ranking = Popularity.fit(History.seen_only(read_ratings(spark, data_dir))).ranking
     return ranking.join(read_table(spark, data_dir, "movies"), "movie_id", "left").selectExpr(
         "movie_id", "global_rank AS rank", "title", "rating_count", "avg_rating", "score"
     )
@@ -20,7 +20,7 @@ def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popularity_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular unseen movies for every user, newcomers included."""
-    model = Popularity.fit(History.of(read_ratings(spark, data_dir)))
+    model = Popularity.fit(History.seen_only(read_ratings(spark, data_dir)))
     lists = model.recommend(read_table(spark, data_dir, "movies"), all_visitors(spark, data_dir))
     return lists.select("user_id", "rank", "movie_id", "global_rank", "title", "score", "explanation")
 
@@ -28,4 +28,4 @@ def popularity_topn(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ratings predicted by each movie's smoothed training mean."""
     train, test = plain_split(spark, data_dir)
-    return Popularity.fit(History.of(train)).predict(test)
+    return Popularity.fit(History.seen_only(train)).predict(test)

@@ -42,12 +42,12 @@ def deployed_vectors(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 def deployed_svd(spark: SparkSession, data_dir: str) -> SVD:
     """The deployed vectors as a rating model."""
-    return SVD.from_vectors(History.of(read_ratings(spark, data_dir)), *deployed_vectors(spark, data_dir))
+    return SVD.from_vectors(History.seen_only(read_ratings(spark, data_dir)), *deployed_vectors(spark, data_dir))
 
 
 def deployed_embeddings(spark: SparkSession, data_dir: str) -> TwoTower:
     """The deployed vectors as a retrieval model."""
-    return TwoTower.from_vectors(History.of(read_ratings(spark, data_dir)), *deployed_vectors(spark, data_dir))
+    return TwoTower.from_vectors(History.seen_only(read_ratings(spark, data_dir)), *deployed_vectors(spark, data_dir))
 
 
 def serving_models(spark: SparkSession, data_dir: str) -> dict[str, Recommender]:

@@ -13,8 +13,7 @@ from functools import partial
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.sources.folders import Folder
 
@@ -91,17 +90,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_observed(rows: DataFrame, *aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
-    """:func:`materialize`, also giving the named SQL aggregates of the rows at no extra pass."""
-    written = Observation()
-    stored = materialize(rows.observe(written, *map(F.expr, aggregates)))
-    return stored, written.get
-
-
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize`, also giving the number of rows written."""
-    stored, observed = materialize_observed(rows, "count(*) AS rows")
-    return stored, observed["rows"]
+    """:func:`materialize`, also giving the number of rows, which Parquet answers from its footers."""
+    stored = materialize(rows)
+    return stored, stored.count()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

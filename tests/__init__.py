@@ -1,0 +1,5 @@
+"""Tests of the library. Their brute-force checks use one BLAS thread, so as not to compete with Spark for cores."""
+
+import os
+
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -41,6 +41,13 @@ def test_trained_models_are_published_served_and_rewarded(spark, data_dirs, tmp_
     assert_matches_sql(top_genres, dataset_sql.TOP_GENRES, data_dirs["awkward"])
 
 
+def test_neighbor_models_can_be_trained_approximately(spark, data_dirs, tmp_path):
+    folders = ["--data", data_dirs["awkward"], "--out", str(tmp_path)]
+    main(["train", *folders, "--models", "user_cf", "item_cf", "--approximate-neighbors", "--skip-evaluation"])
+    models = ModelFolder(spark, f"{tmp_path}/models").load_all().values()
+    assert [model.neighbors.isEmpty() for model in models] == [False, False]
+
+
 def test_training_reads_csv_files_and_a_second_run_replaces_the_first(spark, tmp_path):
     for movies in (9, 6):
         data = tmp_path / f"delivery_{movies}"

@@ -43,7 +43,7 @@ def test_only_strictly_valid_json_objects_are_readable(spark):
     readable = [event, f" \n{event}\t"]
     readable += [event.replace("{", start) for start in ('{"x": {"rating": "a"}, ', '{"timestamp": [{}], ')]
     unreadable = [event + tail for tail in (" x", "]", "}", "}]", ",", event, f", {event}", "] [1")]
-    endings = (",}", ', "x": NaN}', ', "x": 01}', ", x: 1}", ', "x": "\\q"}', "e999}", "/**/}")
+    endings = (",}", ', "x": NaN}', ', "x": 01}', ", x: 1}", ', "x": "\\q"}', "e999}", "/**/}", ', "timestamp": [NaN]}')
     unreadable += [event.replace("}", ending) for ending in endings]
     unreadable += [f"[{event}]", event.replace('"', "'"), event.replace("user_id", "USER_ID")]
     unreadable += [event.replace("4", rating) for rating in ("NaN", '"NaN"', '"4"', "+4", "4.", "Infinity")]

@@ -105,7 +105,7 @@ def test_serving_logs_each_impression_once(spark, folder, table, tmp_path):
     model_dir, out_dir, requests = str(tmp_path / "models"), str(tmp_path / "served"), table("rec_requests")
     with pytest.raises(FileNotFoundError):
         serve(requests, model_dir, out_dir)
-    ModelFolder(spark, model_dir).save(Popularity.fit(History.of(read_ratings(spark, folder))))
+    ModelFolder(spark, model_dir).save(Popularity.fit(History.seen_only(read_ratings(spark, folder))))
     with stopped_at("impressions"):
         serve(requests.where("request_id < 500"), model_dir, out_dir)
     serve(requests, model_dir, out_dir)
@@ -125,7 +125,7 @@ def test_a_failing_shadow_model_stops_nothing_else(spark, folder, table, tmp_pat
         def rank(self, audience):
             return super().rank(audience).withColumn("movie_id", F.raise_error("broken").cast("bigint"))
 
-    popularity = Popularity.fit(History.of(read_ratings(spark, folder)))
+    popularity = Popularity.fit(History.seen_only(read_ratings(spark, folder)))
     models = {"svd": deployed_svd(spark, folder), "popularity": popularity, "item_cf": Broken(**popularity.tables())}
     service = ShadowService(spark, tmp_path, models)
     for _ in range(2):

@@ -8,7 +8,7 @@ import pytest
 
 from tastegrid.operators.negatives import sample_negatives
 from tastegrid.operators.split import split_exactly
-from tastegrid.operators.support import supported_ids
+from tastegrid.operators.support import keep_supported
 from tastegrid.plans.dataset import dataset_kpis_approx
 from tastegrid.plans.preparation import matrix_density, negative_samples, split_exact_size
 from tastegrid.sources.tables import read_ratings
@@ -21,7 +21,7 @@ def peeled(pairs, min_user, min_movie):
         users, movies = Counter(user for user, _ in pairs), Counter(movie for _, movie in pairs)
         kept = [(user, movie) for user, movie in pairs if users[user] >= min_user and movies[movie] >= min_movie]
         if kept == pairs:
-            return users, movies
+            return kept
         pairs = kept
 
 
@@ -30,15 +30,14 @@ def peeled(pairs, min_user, min_movie):
 def test_support_filter_finds_the_largest_subset(spark, limits, fringe):
     rng = random.Random(3)
     pairs = [(rng.randrange(50), int(rng.expovariate(1 / 20))) for _ in range(420)]
-    users, movies = supported_ids(frame(spark, "user_id bigint, movie_id bigint", pairs), *limits, **fringe)
-    assert (dict(rows_of(users)), dict(rows_of(movies))) == peeled(pairs, *limits)
+    kept = keep_supported(frame(spark, "user_id bigint, movie_id bigint", pairs), *limits, **fringe)
+    assert_same_rows(rows_of(kept), peeled(pairs, *limits))
 
 
 def test_a_cascade_of_hundreds_of_links_is_followed_to_its_end(spark):
     chain = [(user, movie) for user in range(500) for movie in (-1, -2, -3, user, user + 1)]
     core = [(user, movie) for user in (-1, -2) for movie in range(-5, 0)]
-    users, _ = supported_ids(frame(spark, "user_id bigint, movie_id bigint", chain + core), 5, 2)
-    assert dict(rows_of(users)) == {-1: 5, -2: 5}
+    assert_same_rows(rows_of(keep_supported(frame(spark, "user_id bigint, movie_id bigint", chain + core))), core)
 
 
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])

@@ -20,9 +20,9 @@ class Exact:
         self.means = cells.sum(axis=1) / self.rated.sum(axis=1)
         self.centered = np.where(self.rated, cells - self.means[:, None], 0.0)
         k = min(components, min(cells.shape) - 1)
-        left, values, right = np.linalg.svd(self.centered, full_matrices=False)
+        right, values, left = np.linalg.svd(self.centered.T, full_matrices=False)
         self.values = values[:k]
-        self.best = left[:, :k] * self.values @ right[:k]
+        self.best = (right[:, :k] * self.values @ left[:k]).T
         self.predicted = self.means[:, None] + self.best
 
     def places(self, users, movies):
