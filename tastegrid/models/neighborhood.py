@@ -18,7 +18,7 @@ from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users
 from tastegrid.operators.partitioning import SideTable
-from tastegrid.operators.relational import never_broadcast
+from tastegrid.operators.relational import never_broadcast, spread
 from tastegrid.operators.voting import elect
 from tastegrid.session import materialize
 
@@ -60,8 +60,7 @@ class _Neighborhood(Recommender):
         pair = ["user_id", "movie_id"]
         swapped_user, swapped_movie = ("neighbor_id" if name == self.side else name for name in pair)
         estimates = materialize(
-            pairs.select(*pair)
-            .distinct()
+            spread(pairs.select(*pair).distinct(), "user_id")
             .join(self.neighbors, self.side)
             .join(self.profiles.withColumnRenamed("user_id", swapped_user), swapped_user)
             .withColumn("cell", F.expr(f"get(cells, int(array_position(movie_ids, {swapped_movie})) - 1)"))

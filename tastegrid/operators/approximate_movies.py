@@ -15,48 +15,90 @@ from tastegrid.operators.neighbors import (
     CELLS_PER_TASK,
     DOT_SCHEMA,
     NEIGHBORS,
+    as_cosines,
     cosines_both_ways,
     nearest_movies,
     rank_neighbors,
 )
 from tastegrid.operators.partitioning import SideTable
-from tastegrid.operators.relational import hash_fraction
+from tastegrid.operators.relational import hash_fraction, hash_sample, never_broadcast
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_counted
+from tastegrid.session import materialize
 
-RATERS_SAMPLED_PER_MOVIE = 1000
+RATERS_SAMPLED_PER_MOVIE = 250
+AUDITED_MOVIES = 128
 
 
 def close_movies(
-    profiles: DataFrame, k: int = NEIGHBORS, raters: int = RATERS_SAMPLED_PER_MOVIE, seed: int = SEED
+    profiles: DataFrame,
+    k: int = NEIGHBORS,
+    recall: float = 0.88,
+    raters: int = RATERS_SAMPLED_PER_MOVIE,
+    max_panel_share: float = 0.5,
+    seed: int = SEED,
 ) -> DataFrame:
     """About the ``k`` nearest movies of each, comparing all pairs only on a panel of users.
 
-    The panel holds about ``raters`` raters of every movie, so it stops growing with the user base.
-    Members are weighted by their chance of inclusion, which keeps dot products unbiased. The panel's
-    ``2k`` best matches are then measured exactly, in one pass over all profiles.
+    The panel holds about ``raters`` raters of every movie, so it stops growing with the user base. Its
+    ``2k`` best matches per movie are measured exactly, in one pass over all profiles. The panel is
+    enlarged until those matches cover ``recall`` of a sample's exact neighbours. Once it would hold
+    ``max_panel_share`` of all cells, sampling saves nothing and the exact search takes over.
     """
     cells = profile_cells(profiles)
-    movies, catalogue = materialize_counted(
+    movies = materialize(
         cells.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(cell * cell)) AS length"))
     )
-    chance = F.expr(f"least(1D, {raters} / min(raters)) AS chance")
-    chances = cells.join(movies, "movie_id").groupBy("user_id").agg(chance)
-    members = profiles.join(chances.where(hash_fraction(F.lit(seed), "user_id") < F.col("chance")), "user_id")
-    panel = profile_cells(materialize(members)).withColumn("cell", F.expr("cell / sqrt(chance)"))
+    by_user = cells.join(movies, "movie_id").groupBy("user_id")
+    users = by_user.agg(F.min("raters").alias("rarest"), F.count("*").alias("n"))
+    audited = None
+    while True:
+        chances = users.withColumn("chance", F.least(F.lit(1.0), raters / F.col("rarest")))
+        if chances.selectExpr("nvl(sum(chance * n) / sum(n), 1)").first()[0] >= max_panel_share:
+            return nearest_movies(cells, k)
+        if audited is None:
+            audited = materialize(_as_pairs(_exact_for_sample(profiles, movies, k, seed), movies))
+        candidates = materialize(_as_pairs(nearest_movies(_panel(profiles, chances, seed), 2 * k), movies).distinct())
+        if audited.join(candidates, candidates.columns, "left_semi").count() >= recall * audited.count():
+            return _ranked(_measure(candidates, profiles), movies, k)
+        raters *= 4
 
-    # Each pair is looked up from its rarer movie, so a blockbuster's raters are not multiplied.
+
+def _panel(profiles: DataFrame, chances: DataFrame, seed: int) -> DataFrame:
+    """The cells of the drawn users, weighted by their chance so that dot products stay unbiased."""
+    drawn = chances.where(hash_fraction(F.lit(seed), "user_id") < F.col("chance")).select("user_id", "chance")
+    return profile_cells(materialize(profiles.join(drawn, "user_id"))).withColumn("cell", F.expr("cell / sqrt(chance)"))
+
+
+def _as_pairs(neighbors: DataFrame, movies: DataFrame) -> DataFrame:
+    """Matches with the rarer movie as ``id``, so that measuring them does not multiply a blockbuster's raters."""
     ends = "struct(raters, movie_id AS id), struct(neighbor_raters AS raters, neighbor_id AS id)"
-    partners = (
-        nearest_movies(panel, 2 * k)
-        .join(movies, "movie_id")
+    return (
+        neighbors.join(movies, "movie_id")
         .join(movies.selectExpr("movie_id AS neighbor_id", "raters AS neighbor_raters"), "neighbor_id")
-        .groupBy(F.expr(f"least({ends}).id AS id"))
-        .agg(F.expr(f"collect_set(greatest({ends}).id) AS features"))
-        .withColumn("weights", F.expr("array_repeat(1D, size(features))"))
+        .selectExpr(f"least({ends}).id AS id", f"greatest({ends}).id AS neighbor_id")
     )
-    pairs = SideTable(partners, SparseRows.of, CELLS_PER_TASK, size_in_bytes=catalogue * 2 * k * 16)
-    dots = pairs.apply(_dots_of_pairs, DOT_SCHEMA, user_vectors(profiles), ["id"], "features")
+
+
+def _exact_for_sample(profiles: DataFrame, movies: DataFrame, k: int, seed: int) -> DataFrame:
+    """The true neighbours of a few movies."""
+    sample = F.broadcast(hash_sample(movies.select("movie_id"), ["movie_id"], AUDITED_MOVIES, seed))
+    cells = profile_cells(profiles)
+    others = never_broadcast(cells.selectExpr("user_id", "movie_id AS neighbor_id", "cell AS other_cell"))
+    shared = cells.join(sample, "movie_id").join(others, "user_id").where("movie_id != neighbor_id")
+    dots = shared.groupBy(F.col("movie_id").alias("id"), "neighbor_id").agg(F.expr("sum(cell * other_cell) AS dot"))
+    return rank_neighbors(as_cosines(dots, movies.withColumnRenamed("movie_id", "id")), "movie_id", k)
+
+
+def _measure(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Partial dot products of the given pairs, over all users."""
+    partners = pairs.groupBy("id").agg(
+        F.collect_list("neighbor_id").alias("features"), F.collect_list(F.lit(1.0)).alias("weights")
+    )
+    side = SideTable(partners, SparseRows.of, CELLS_PER_TASK, size_in_bytes=32 * pairs.count())
+    return side.apply(_dots_of_pairs, DOT_SCHEMA, user_vectors(profiles), ["id"], "features")
+
+
+def _ranked(dots: DataFrame, movies: DataFrame, k: int) -> DataFrame:
     return rank_neighbors(cosines_both_ways(dots, movies.withColumnRenamed("movie_id", "id")), "movie_id", k)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.blocks import from_matrix, list_values, slices, to_matrix
-from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix
+from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix, in_long_tasks
 from tastegrid.operators.split import SEED
 from tastegrid.session import materialize
 
@@ -90,7 +90,7 @@ def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors
         return Factors(movies.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
 
     # A task emits moments for most of the catalogue, which pays off only on enough examples.
-    examples = examples.coalesce(math.ceil(cells / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
+    examples = in_long_tasks(examples).coalesce(math.ceil(cells / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
     busy_cores = min(examples.rdd.getNumPartitions(), examples.sparkSession.sparkContext.defaultParallelism)
     stripes = max(busy_cores, math.ceil(catalogue / _MOVIES_PER_STRIPE))
 

@@ -26,7 +26,7 @@ from tastegrid.operators.relational import hash_bucket, top_per_group
 NEIGHBORS = 20
 
 VECTORS_PER_BLOCK = 4096
-CELLS_PER_TASK = 8_000_000
+CELLS_PER_TASK = 4_000_000
 _SMALLEST_USEFUL_BLOCK = 512
 
 MATCH_SCHEMA = "id bigint, neighbor_id bigint, similarity double"
@@ -47,11 +47,7 @@ def nearest_movies(
     cells: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK, cells_per_task: int = CELLS_PER_TASK
 ) -> DataFrame:
     """Each movie's ``k`` most similar movies: ``movie_id``, ``rank``, ``neighbor_id``, ``similarity``."""
-    raters = cells.groupBy("movie_id").count()
-    movies, total, hottest = raters.agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    blocks = _block_count(cells.sparkSession, movies, block_size)
-    tile_cells = min(total, 2 * (total / blocks + hottest)) if movies else 1
-    shards = math.ceil(tile_cells / cells_per_task)
+    blocks, shards = _movie_grid(cells, block_size, cells_per_task)
     pieces = cells.groupBy(F.col("movie_id").alias("id"), hash_bucket(shards, "user_id").alias("shard")).agg(
         F.collect_list(F.struct("user_id", "cell")).alias("entries")
     )
@@ -67,20 +63,22 @@ def rank_neighbors(matches: DataFrame, id_column: str, k: int) -> DataFrame:
     return best.select(F.col("id").alias(id_column), "rank", "neighbor_id", "similarity")
 
 
-def cosines_both_ways(dots: DataFrame, lengths: DataFrame) -> DataFrame:
-    """Matches in both directions from partial dot products and the ``length`` of every ``id``."""
+def as_cosines(dots: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Matches from each pair's ``dot`` product and the ``length`` of every ``id``."""
     return (
-        dots.groupBy("id", "neighbor_id")
-        .agg(F.sum("dot").alias("dot"))
-        .join(lengths.select("id", "length"), "id")
+        dots.join(lengths.select("id", "length"), "id")
         .join(lengths.selectExpr("id AS neighbor_id", "length AS neighbor_length"), "neighbor_id")
-        .selectExpr(
-            "stack(2, id, neighbor_id, neighbor_id, id) AS (id, neighbor_id)",
-            "dot / (length * neighbor_length) AS similarity",
-        )
+        .selectExpr("id", "neighbor_id", "dot / (length * neighbor_length) AS similarity")
     )
 
 
+def cosines_both_ways(partial_dots: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Matches in both directions, from shares of dot products that name each pair one way only."""
+    dots = partial_dots.groupBy("id", "neighbor_id").agg(F.sum("dot").alias("dot"))
+    mirrored = "stack(2, id, neighbor_id, neighbor_id, id) AS (id, neighbor_id)"
+    return as_cosines(dots, lengths).selectExpr(mirrored, "similarity")
+
+
 def block_matches(left: SparseBlock, right: SparseBlock, k: int, both_ways: bool = False) -> pa.Table:
     """Inside a task: the ``k`` best positive cosines of each left vector with the right ones but itself."""
     dots = left.dot(right)
@@ -106,6 +104,21 @@ def _block_count(spark: SparkSession, vectors: int, block_size: int) -> int:
     return max(1, math.ceil(vectors / block_size), for_all_cores)
 
 
+def _movie_grid(cells: DataFrame, block_size: int, cells_per_task: int) -> tuple[int, int]:
+    """How many blocks of movies and shards of users keep a tile within ``cells_per_task``."""
+    raters = cells.groupBy("movie_id").count()
+    movies, total, hottest = raters.selectExpr("count(*)", "nvl(sum(count), 1)", "nvl(max(count), 1)").first()
+
+    def shards_for(blocks: int) -> int:
+        return math.ceil(min(total, 2 * (total / blocks + hottest)) / cells_per_task)
+
+    blocks = _block_count(cells.sparkSession, movies, block_size)
+    if shards_for(blocks) > 1:
+        # Shards now keep the cores busy. Half-size blocks keep a tile's sums no larger than its input.
+        blocks = math.ceil(2 * movies / block_size)
+    return blocks, shards_for(blocks)
+
+
 def _tiles(vectors: DataFrame, blocks: int, shards: int) -> GroupedData:
     """Group vectors by shard and unordered pair of blocks."""
     copies = vectors.select("*", hash_bucket(blocks, "id").alias("own"), every_number_below(blocks).alias("partner"))

@@ -21,6 +21,8 @@ BROADCAST_SETTING = "spark.tastegrid.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 128 * 2**20
 
 _MAX_WAVES = 16
+_LONG_TASKS_PER_CORE = 4
+_MIN_LONG_TASKS = 256
 _ROWS_PER_STRIPE = 64
 
 # What a task does with its batches and the prepared side table.
@@ -37,6 +39,11 @@ def every_number_below(count: int) -> Column:
     return F.expr(f"explode(sequence(0L, {count - 1}))")
 
 
+def in_long_tasks(rows: DataFrame) -> DataFrame:
+    """Merge partitions to a few per core, for tasks that each emit a large sum however little they read."""
+    return rows.coalesce(max(_MIN_LONG_TASKS, _LONG_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def dealt(rows: DataFrame, block: Column, blocks: int) -> GroupedData:
     """Group rows by a ``block`` number from 0, and deal the blocks over tasks in turn.
 
@@ -100,6 +107,7 @@ def summed_over_tasks(
         sums = sum(to_matrix(batch["sums"]).sum(axis=0, keepdims=True) for batch in batches)
         yield pa.record_batch({"stripe": [key[0].as_py()], "sums": from_matrix(sums)})
 
+    rows = in_long_tasks(rows)
     partial = rows.mapInArrow(task_sum, schema)
     if not fits_broadcast(rows, rows.rdd.getNumPartitions() * shape[0] * shape[1] * 8):
         partial = partial.groupBy("stripe").applyInArrow(stripe_sum, schema)

@@ -25,7 +25,7 @@ _SELECTION_ROWS = 100_000
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
     """Add the bigint column ``name``, counting without gaps from ``start`` in the given order."""
     ranged = _sorted_ranges(rows, order)
-    sizes = ranged.groupBy("_range").count().collect()
+    sizes = ranged.groupBy("_range").count().collect() if _has_several_ranges(ranged) else []
     number = _total_before_range(sizes, "count", "bigint") + F.col("_place") + start
     return ranged.withColumn(name, number).drop("_range", "_place")
 
@@ -34,7 +34,7 @@ def with_running_sums(rows: DataFrame, order: Sequence[Column | str], sums: Mapp
     """Add, for each named non-null value, its sum over all rows up to and including this one."""
     ranged = _sorted_ranges(rows, order).withColumns(dict(sums))
     totals = ranged.groupBy("_range").agg(*(F.sum(name).alias(name) for name in sums))
-    types, collected = dict(totals.dtypes), totals.collect()
+    types, collected = dict(totals.dtypes), totals.collect() if _has_several_ranges(ranged) else []
     so_far = Window.partitionBy("_range").orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
     running = {name: F.sum(name).over(so_far) + _total_before_range(collected, name, types[name]) for name in sums}
     return ranged.withColumns(running).drop("_range", "_place")
@@ -77,10 +77,17 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     )
 
 
+def _has_several_ranges(ranged: DataFrame) -> bool:
+    """Every range is written to files of its own, so a single file needs no offsets."""
+    return len(ranged.inputFiles()) > 1
+
+
 def _total_before_range(totals: list[Row], name: str, data_type: str) -> Column:
     """Sum of ``name`` over the ranges before the current row's."""
+    if not totals:
+        return F.lit(0)
     by_range = {row["_range"]: row[name] for row in totals}
     offsets = [0]
-    for index in range(max(by_range, default=0)):
+    for index in range(max(by_range)):
         offsets.append(offsets[-1] + by_range.get(index, 0))
     return F.get(literal_array(offsets, data_type), "_range")

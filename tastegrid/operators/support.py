@@ -35,8 +35,8 @@ def keep_supported(
     """The largest subset of ratings in which every user and every movie has enough rows.
 
     Dropping a movie can push a user under the limit and the reverse, so both sides are recounted until
-    no movie falls short. Only id sets are stored on the way, and counts are combined on the map side,
-    which absorbs hot keys.
+    no movie falls short. Counts are combined on the map side, which absorbs hot keys. The result is
+    stored, so later steps do not repeat the joins.
 
     A cascade would cost one recount per link. But cascades run through thin movies, those within
     ``margin`` of the limit, and thin movies have few ratings by definition. Each pass therefore first
@@ -49,14 +49,14 @@ def keep_supported(
         survivors = materialize(movies.where(F.col("count") >= min_movie).join(lost, "movie_id", "left_anti"))
         of_survivors = ratings.join(survivors, "movie_id", "left_semi")
         users = materialize(_counted(of_survivors, "user_id", min_user))
-        kept = of_survivors.join(users, "user_id", "left_semi")
-        movies = _counted(kept, "movie_id")
+        ratings = materialize(of_survivors.join(users, "user_id", "left_semi").select(*ratings.columns))
+        movies = _counted(ratings, "movie_id")
         movie_count, rating_count, fewest = movies.agg(F.count("*"), F.sum("count"), F.min("count")).first()
         if not movie_count or fewest >= min_movie:
             break
     if log.isEnabledFor(logging.INFO):
         log.info("kept %d ratings from %d users of %d movies", rating_count or 0, users.count(), movie_count)
-    return kept.select(*ratings.columns)
+    return ratings
 
 
 def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:

@@ -41,7 +41,7 @@ def filter_min_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def min_support_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much data survives a mild, a medium and a strict minimum support."""
-    return support_sweep(read_ratings(spark, data_dir), SWEPT_LIMITS)
+    return support_sweep(read_ratings(spark, data_dir).drop("rated_at"), SWEPT_LIMITS)
 
 
 def split_exact_size(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,8 +97,8 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle width."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The session's shuffle width; one task per core where nobody has chosen one."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
 
 
 def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
