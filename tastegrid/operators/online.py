@@ -35,6 +35,15 @@ def applicable(events: DataFrame, user_factors: DataFrame, movie_factors: DataFr
     return known_movie.join(user_factors.select("user_id"), "user_id", "left_semi")
 
 
+def stable_learning_rate(movie_factors: DataFrame, learning_rate: float = LEARNING_RATE) -> float:
+    """The given rate, lowered if need be so that no step overshoots.
+
+    A decomposition's movie vectors grow with the number of users, and a fixed rate would then diverge.
+    """
+    longest = movie_factors.agg(F.max(dot("factors", "factors"))).first()[0]
+    return min(learning_rate, 0.5 / longest) if longest else learning_rate
+
+
 def learning_steps(
     events: DataFrame,
     user_factors: DataFrame,
@@ -64,9 +73,9 @@ def learning_steps(
     def replay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = None
         for batch in batches:
-            if state is None:
-                state = entering.value.get(batch["range"][0].as_py())
             vectors, ratings, is_saved = _unpack(batch)
+            if state is None and not is_saved[0]:
+                state = entering.value[batch["range"][0].as_py()].copy()
             errors, biases, after = np.zeros(len(ratings)), np.zeros(len(ratings)), np.zeros_like(vectors)
             for start, stop in _user_runs(is_saved):
                 if is_saved[start]:
@@ -177,7 +186,8 @@ def _advance(state: np.ndarray, vectors: np.ndarray, ratings: np.ndarray, step_s
         movies = vectors[part]
         without_learning = ratings[part, None] * state[-1] - state[-2] - movies @ state[:-2]
         influence = np.eye(len(movies)) + step_size * np.tril(movies @ movies.T, -1)
-        solved = np.linalg.solve(influence, without_learning)
+        # Reversed, the system is upper triangular and gets solved by plain substitution, without pivoting.
+        solved = np.linalg.solve(influence[::-1, ::-1], without_learning[::-1])[::-1]
         state[:-2] += step_size * movies.T @ solved
         errors[part] = solved[:, -1]
     return errors

@@ -8,7 +8,7 @@ from datetime import timedelta
 import pytest
 
 from tastegrid.operators import bandit, cache
-from tastegrid.operators.online import learning_steps
+from tastegrid.operators.online import learning_steps, stable_learning_rate
 from tastegrid.operators.requests import with_models
 from tastegrid.plans.experiments import bandit_epsilon_greedy, bandit_stats
 from tests import simulation
@@ -35,7 +35,17 @@ def test_every_step_of_a_shared_account_matches_a_sequential_run(spark, rows_per
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": rows_per_batch}):
         vectors = (frame(spark, name, TABLES[name]) for name in ("user_factors", "movie_factors"))
         steps = learning_steps(logged, *vectors)
-        assert_same_rows(rows_of(steps.drop("step")), expected)
+        # Tasks that run again, as after a lost executor, must start from the same state.
+        for _ in range(3):
+            assert_same_rows(rows_of(steps.drop("step")), expected)
+
+
+def test_long_movie_vectors_get_a_rate_that_converges(spark):
+    users, movies = frame(spark, "user_factors", [(1, 3.0, [0.0])]), frame(spark, "movie_factors", [(7, [50.0])])
+    events = spark.range(3).selectExpr("id AS event_id", "1L AS user_id", "7L AS movie_id", "5D AS rating")
+    steps = learning_steps(events, users, movies, stable_learning_rate(movies))
+    assert_same_rows(rows_of(steps.select("event_id", "error")), [(0, 2.0), (1, 0.0), (2, 0.0)])
+    assert stable_learning_rate(frame(spark, "movie_factors", TABLES["movie_factors"])) == 0.01
 
 
 @pytest.mark.parametrize("max_folded", [10_000, 20, 0], ids=["folded", "mixed", "doubled"])
