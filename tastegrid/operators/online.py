@@ -20,7 +20,8 @@ from tastegrid.functions.ratings import on_scale
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.blocks import from_matrix, slices, to_matrix
 from tastegrid.operators.feedback import is_accepted
-from tastegrid.session import checkpoint_root
+from tastegrid.operators.relational import union_all
+from tastegrid.session import checkpoint_root, map_concurrently, materialize
 
 LEARNING_RATE = 0.01
 
@@ -126,6 +127,20 @@ def learner_report(
     )
 
 
+def compare_learning_rates(
+    events: DataFrame, user_factors: DataFrame, movie_factors: DataFrame, learning_rates: Sequence[float]
+) -> DataFrame:
+    """For each rate, the ``rmse`` of predicting every event just before learning from it."""
+    usable = materialize(applicable(events, user_factors, movie_factors))
+
+    def outcome(rate: float) -> DataFrame:
+        steps = learning_steps(usable, user_factors, movie_factors, rate)
+        errors = steps.selectExpr("count(*) AS updates", "sqrt(avg(error * error)) AS rmse")
+        return errors.select(F.lit(float(rate)).alias("learning_rate"), "*")
+
+    return union_all(map_concurrently(events.sparkSession, outcome, learning_rates))
+
+
 def _states_entering_ranges(ranges: DataFrame, step_size: float) -> dict[int, np.ndarray]:
     """For each range, the state in which the range before it ends: one vector per Spark partition."""
     partitions = ranges.rdd.getNumPartitions()

@@ -1,6 +1,6 @@
 """Scoring and online updates with the deployed vectors in SQL, by brute force."""
 
-from tastegrid.plans.inputs_sql import APPLIED, LEARNED, RATED, half_up, place, shown
+from tastegrid.plans.inputs_sql import APPLIED, RATED, half_up, learned, place, shown
 
 PREDICTED = "u.bias + list_dot_product(u.factors, m.factors)"
 
@@ -45,9 +45,9 @@ SELECT vec_id, {place("vec_id", "similarity", "neighbor_id")} AS rank, neighbor_
     SELECT u.vec_id, m.vec_id AS neighbor_id, {_COSINE} AS similarity
     FROM usable u JOIN usable m ON len(u.factors) = len(m.factors) AND u.vec_id != m.vec_id) QUALIFY rank <= 10"""
 
-UPDATED_VECTORS = f"WITH RECURSIVE {APPLIED}, {LEARNED} SELECT user_id, updates, bias, factors FROM learned"
+UPDATED_VECTORS = f"WITH RECURSIVE {APPLIED}, {learned()} SELECT user_id, updates, bias, factors FROM learned"
 
-LEARNER_REPORT = f"""WITH RECURSIVE {APPLIED}, {LEARNED},
+LEARNER_REPORT = f"""WITH RECURSIVE {APPLIED}, {learned()},
 outcomes AS (
     SELECT coalesce(f.user_id IS NOT NULL AND f.movie_id IS NOT NULL AND rating BETWEEN 0.5 AND 5, false) AS valid,
            u.factors IS NOT NULL AS known_user, m.factors IS NOT NULL AS known_movie, rating - ({PREDICTED}) AS error
@@ -58,5 +58,12 @@ SELECT count(*) FILTER (NOT valid) AS refused, count(*) FILTER (valid AND NOT kn
        (SELECT sqrt(avg(error * error)) FROM steps) AS rmse_online,
        sqrt(avg(error * error) FILTER (valid)) AS rmse_frozen FROM outcomes"""
 
-REFRESHED_LISTS = f"""WITH RECURSIVE {RATED}, {APPLIED}, {LEARNED}, touched AS (SELECT * FROM learned WHERE updates > 0)
+ERRORS_BY_LEARNING_RATE = " UNION ALL ".join(
+    f"""(WITH RECURSIVE {APPLIED}, {learned(rate)}
+SELECT {rate}::DOUBLE AS learning_rate, count(error) AS updates, sqrt(avg(error * error)) AS rmse FROM steps)"""
+    for rate in (0.003, 0.01, 0.03)
+)
+
+REFRESHED_LISTS = f"""WITH RECURSIVE {RATED}, {APPLIED}, {learned()},
+touched AS (SELECT * FROM learned WHERE updates > 0)
 SELECT user_id, rank, movie_id, {half_up("score", 4)} AS score FROM ({vector_lists(clipped(PREDICTED), "touched")})"""

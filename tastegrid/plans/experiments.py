@@ -18,6 +18,12 @@ def ctr_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return experiments.click_through_report(*logs)
 
 
+def ctr_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click-through rate of every arm and every name in the logs, which shows clicks credited to no real model."""
+    tables = (read_table(spark, data_dir, name) for name in ("model_arms", "impressions", "click_log"))
+    return experiments.click_through_of(*tables)
+
+
 def shadow_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each logged shadow list agrees with the primary model's."""
     entries = read_table(spark, data_dir, "shadow_log")

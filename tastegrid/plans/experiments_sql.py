@@ -28,6 +28,11 @@ CLICK_THROUGH_REPORT = f"""SELECT *, {CTR} AS ctr FROM (
     SELECT 'model' AS scope, * FROM ({SHOWN_MODELS})
     UNION ALL SELECT 'overall', 'all', (SELECT count(*) FROM impressions), (SELECT count(*) FROM click_log))"""
 
+CLICK_THROUGH_BY_NAME = f"""SELECT *, {CTR} AS ctr FROM (
+    SELECT model, (SELECT count(*) FROM impressions i WHERE i.model = n.model) AS impressions,
+           (SELECT count(*) FROM click_log c WHERE c.model = n.model) AS clicks
+    FROM (SELECT model FROM model_arms UNION SELECT model FROM impressions UNION SELECT model FROM click_log) n)"""
+
 SHADOW_AGREEMENT = f"SELECT entry_id, user_id, shadow_model, {_OVERLAP} AS overlap FROM shadow_log"
 
 SHADOW_COMPARISON = f"""SELECT shadow_model, count(*) AS comparisons,

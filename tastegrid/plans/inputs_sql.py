@@ -13,18 +13,6 @@ APPLIED = """applied AS (
     SELECT *, feedback_id AS event_id FROM feedback WHERE rating BETWEEN 0.5 AND 5
     AND user_id IN (SELECT user_id FROM user_factors) AND movie_id IN (SELECT movie_id FROM movie_factors))"""
 
-LEARNED = """queued AS MATERIALIZED (
-    SELECT user_id, event_id, rating, factors AS v, row_number() OVER (PARTITION BY user_id ORDER BY event_id) AS step
-    FROM applied JOIN movie_factors USING (movie_id)),
-steps AS (
-    SELECT user_id, 0::BIGINT AS updates, NULL::BIGINT AS event_id, NULL::DOUBLE AS error, bias, factors
-    FROM user_factors
-    UNION ALL
-    SELECT user_id, step, event_id, error, bias, [x[1] + 0.02 * error * x[2] FOR x IN list_zip(factors, v)]
-    FROM (SELECT q.*, s.bias, s.factors, rating - bias - list_dot_product(factors, v) AS error
-          FROM steps s JOIN queued q ON q.user_id = s.user_id AND q.step = s.updates + 1)),
-learned AS (SELECT * FROM steps QUALIFY updates = max(updates) OVER (PARTITION BY user_id))"""
-
 BANDIT_CHOICE = """(
     SELECT model FROM model_arms ORDER BY pulls > 0,
     CASE WHEN pulls > 0 THEN total_reward / pulls + sqrt(2 * ln(sum(pulls) OVER ()) / pulls) END DESC, arm_order
@@ -74,3 +62,19 @@ def list_quality(hits: str, gain: str, relevant: str) -> str:
     """The three ranking metrics of one list."""
     return f"""{hits} / 10 AS precision_at_10, {hits} / {relevant} AS recall_at_10,
     coalesce({gain}, 0) / list_sum([1 / log2(r + 2) FOR r IN range(least({relevant}, 10))]) AS ndcg_at_10"""
+
+
+def learned(learning_rate: float = 0.01) -> str:
+    """``steps`` through the events in ``applied``, and each user's last one as ``learned``."""
+    return f"""queued AS MATERIALIZED (
+    SELECT user_id, event_id, rating, factors AS v, row_number() OVER (PARTITION BY user_id ORDER BY event_id) AS step
+    FROM applied JOIN movie_factors USING (movie_id)),
+steps AS (
+    SELECT user_id, 0::BIGINT AS updates, NULL::BIGINT AS event_id, NULL::DOUBLE AS error, bias, factors
+    FROM user_factors
+    UNION ALL
+    SELECT user_id, step, event_id, error, bias,
+           [x[1] + {2 * learning_rate} * error * x[2] FOR x IN list_zip(factors, v)]
+    FROM (SELECT q.*, s.bias, s.factors, rating - bias - list_dot_product(factors, v) AS error
+          FROM steps s JOIN queued q ON q.user_id = s.user_id AND q.step = s.updates + 1)),
+learned AS (SELECT * FROM steps QUALIFY updates = max(updates) OVER (PARTITION BY user_id))"""

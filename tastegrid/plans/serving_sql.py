@@ -80,7 +80,9 @@ SELECT concat_ws(':', 'rec', user_id, model, len(string_split(movie_ids, ',')))
        movie_ids, ts + INTERVAL 1 HOUR AS expires_at, (SELECT max(ts) FROM impressions) <= expires_at AS live
 FROM impressions QUALIFY row_number() OVER (PARTITION BY cache_key ORDER BY ts DESC, impression_id DESC) = 1"""
 
-_REPLAYED = f"""WITH RECURSIVE {_REQUESTS}, {APPLIED},
+
+def _replayed(ttl_seconds: int = 3600) -> str:
+    return f"""WITH RECURSIVE {_REQUESTS}, {APPLIED},
 lookups AS MATERIALIZED (
     SELECT request_id, r.user_id, r.model, r.ts, a.ts AS deleted_at,
            concat_ws(':', 'rec', r.user_id, r.model, n) AS cache_key,
@@ -92,14 +94,21 @@ replayed AS (
     UNION ALL
     SELECT * EXCLUDE (hit) REPLACE (if(hit, filled_by, request_id) AS filled_by, if(hit, filled_at, ts) AS filled_at)
     FROM (SELECT l.*, filled_by, filled_at,
-                 l.ts <= filled_at + INTERVAL 1 HOUR AND coalesce(l.deleted_at <= filled_at, true) AS hit
+                 l.ts <= filled_at + to_seconds({ttl_seconds}) AND coalesce(l.deleted_at <= filled_at, true) AS hit
           FROM replayed p JOIN lookups l ON l.cache_key = p.cache_key AND l.step = p.step + 1))"""
 
-LOOKUP_OUTCOMES = f"{_REPLAYED} SELECT request_id, cache_key, filled_by != request_id AS hit, filled_by FROM replayed"
 
-CACHE_REPORT = f"""{_REPLAYED}
-SELECT model, count(*) FILTER (filled_by != request_id) AS hits, count(*) FILTER (filled_by = request_id) AS misses,
-       {half_up("coalesce(hits / nullif(hits + misses, 0), 0)", 4)} AS hit_rate,
+LOOKUP_OUTCOMES = f"{_replayed()} SELECT request_id, cache_key, filled_by != request_id AS hit, filled_by FROM replayed"
+
+_HITS = f"""count(*) FILTER (filled_by != request_id) AS hits, count(*) FILTER (filled_by = request_id) AS misses,
+       {half_up("coalesce(hits / nullif(hits + misses, 0), 0)", 4)} AS hit_rate"""
+
+HIT_RATES_BY_LIFETIME = " UNION ALL ".join(
+    f"({_replayed(seconds)} SELECT {seconds} AS ttl_seconds, {_HITS} FROM replayed)" for seconds in (300, 3600, 86_400)
+)
+
+CACHE_REPORT = f"""{_replayed()}
+SELECT model, {_HITS},
        count(DISTINCT cache_key) FILTER (coalesce(last_deleted <= filled_at, true)) AS entries
 FROM model_arms LEFT JOIN replayed USING (model)
 LEFT JOIN (SELECT user_id, max(ts) AS last_deleted FROM applied GROUP BY user_id) USING (user_id) GROUP BY model"""

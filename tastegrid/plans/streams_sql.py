@@ -1,7 +1,7 @@
 """What the streaming jobs hold once they have caught up, in SQL."""
 
 from tastegrid.plans.experiments_sql import CTR, SHOWN_MODELS, scored_arms
-from tastegrid.plans.inputs_sql import ACCEPTED, APPLIED, LEARNED
+from tastegrid.plans.inputs_sql import ACCEPTED, APPLIED, learned
 from tastegrid.plans.serving_sql import CACHE_ENTRIES
 
 
@@ -40,7 +40,7 @@ VECTORS_AFTER_TOPIC = f"""WITH RECURSIVE {_MESSAGES},
 applied AS (
     SELECT message_id AS event_id, user_id, movie_id, greatest(0.5, least(5, rating)) AS rating
     FROM messages WHERE status != 'unreadable'),
-{LEARNED}
+{learned()}
 SELECT user_id, updates, event_id AS last_message_id, factors FROM learned WHERE updates > 0"""
 
 FEEDBACK_LOOP_REPORT = f"""WITH {ACCEPTED}, {APPLIED},

@@ -62,8 +62,6 @@ class LandedMessages:
         return self.events.read().unionByName(self.quarantine.read().drop("payload"))
 
     def _land_batch(self, messages: DataFrame, batch_id: int) -> None:
-        if self._counters.position() == batch_id:
-            return
         parsed, delivered = materialize_counted(parse_messages(messages).withColumn("batch_id", F.lit(batch_id)))
 
         def land_in(table: StoredTable, rows: DataFrame) -> None:
@@ -74,6 +72,10 @@ class LandedMessages:
             lambda: land_in(self.events, parsed.where("status = 'ok'").drop("payload")),
             lambda: land_in(self.quarantine, parsed.where("status != 'ok'")),
         )
+        if self._counters.position() != batch_id:
+            self._count(batch_id, delivered)
+
+    def _count(self, batch_id: int, delivered: int) -> None:
         added = self._landed().where(F.col("batch_id") == batch_id).selectExpr(
             f"{delivered}L", "count(*)", "count_if(status != 'unreadable')", "count_if(status = 'unreadable')"
         )

@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tastegrid.operators.experiments import model_click_through
+from tastegrid.operators.experiments import click_through_of
 from tastegrid.operators.metrics import against_targets, score_lists
 from tastegrid.plans.experiments import experiment_report, shadow_latency_percentiles
 from tastegrid.sources.tables import read_table
@@ -31,11 +31,11 @@ def test_targets_must_be_beaten_strictly(spark):
     ]
 
 
-@pytest.mark.parametrize("expected", [("a", 32, 9, 0.2813), ("b", 0, 1, 0.0), ("c", 0, 0, 0.0)])
-def test_click_through_of_one_model(spark, expected):
+def test_click_through_covers_models_that_were_never_shown(spark):
     impressions = frame(spark, "model string", [("a",)] * 32)
     clicks = frame(spark, "model string", [("a",)] * 9 + [("b",)])
-    assert rows_of(model_click_through(impressions, clicks, expected[0])) == [expected]
+    report = click_through_of(frame(spark, "model string", [("c",)]), impressions, clicks)
+    assert sorted(rows_of(report)) == [("a", 32, 9, 0.2813), ("b", 0, 1, 0.0), ("c", 0, 0, 0.0)]
 
 
 def test_the_overview_can_be_narrowed_to_one_model(spark, data_dirs):
