@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tastegrid.jobs.evaluation import Exam
 from tastegrid.jobs.feedback import FeedbackLedger
 from tastegrid.jobs.publishing import PublishedLists
 from tastegrid.jobs.serving import serve
@@ -27,7 +28,8 @@ from tastegrid.streaming.live_service import LiveService
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Prepare the data, fit and save models, and evaluate them."""
     options = dict.fromkeys([UserCF.name, ItemCF.name], {"approximate": args.approximate_neighbors})
-    return train(spark, args.data, args.out, args.models, args.skip_evaluation, options)
+    make_exam = Exam.quick if args.quick_evaluation else Exam.full
+    return train(spark, args.data, args.out, args.models, args.skip_evaluation, options, make_exam)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -88,6 +90,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     training = command(_train)
     training.add_argument("--models", nargs="+", choices=MODELS, default=list(MODELS))
     training.add_argument("--skip-evaluation", action="store_true")
+    training.add_argument("--quick-evaluation", action="store_true", help="on 5,000 ratings and 500 users")
     training.add_argument("--approximate-neighbors", action="store_true", help="for very many users")
     command(_publish, reads_data=False).add_argument("-n", type=int, default=TOP_N, help="list length")
     command(_serve).add_argument("--strategy", choices=STRATEGIES, default=STRATEGIES[0])

@@ -15,7 +15,6 @@ from tastegrid.operators.requests import TOP_N
 from tastegrid.session import map_concurrently, materialize
 
 UNKNOWN_TITLE = "Unknown"
-LIST_COLUMNS = ("user_id", "rank", "movie_id", "title", "score", "explanation")
 
 
 class History(NamedTuple):
@@ -75,6 +74,7 @@ class Recommender(ABC):
     """A fitted model. Every field is a table, which is all there is to save."""
 
     name: ClassVar[str]
+    extra_columns: ClassVar[tuple[str, ...]] = ()
 
     profiles: DataFrame
 
@@ -96,9 +96,10 @@ class Recommender(ABC):
         """Add ``explanation`` to the result of :meth:`rank` and bring ``score`` into its displayed range."""
 
     def recommend(self, movies: DataFrame, audience: Audience = Audience()) -> DataFrame:
-        """:meth:`rank` for display: with ``title``, ``explanation`` and a rounded ``score``."""
+        """:meth:`rank` for display: with ``title``, a rounded ``score`` and an ``explanation``."""
         lists = self._explain(self.rank(audience), movies).join(movies.select("movie_id", "title"), "movie_id", "left")
-        return lists.withColumns({"title": F.coalesce("title", F.lit(UNKNOWN_TITLE)), "score": half_up("score", 4)})
+        title, score = F.coalesce("title", F.lit(UNKNOWN_TITLE)).alias("title"), half_up("score", 4).alias("score")
+        return lists.select(*audience.keys, "rank", "movie_id", *self.extra_columns, title, score, "explanation")
 
     def tables(self) -> dict[str, DataFrame]:
         """The model's tables by name."""

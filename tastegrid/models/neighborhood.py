@@ -16,7 +16,7 @@ from tastegrid.operators.approximate_movies import close_movies
 from tastegrid.operators.approximate_users import close_users
 from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
-from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users
+from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users, nearest_users_of
 from tastegrid.operators.partitioning import SideTable
 from tastegrid.operators.relational import never_broadcast, spread
 from tastegrid.operators.voting import elect
@@ -79,8 +79,16 @@ class UserCF(_Neighborhood):
     side: ClassVar[str] = "user_id"
 
     @classmethod
-    def fit(cls, history: History, neighbors: int = NEIGHBORS, approximate: bool = False) -> Self:
-        """Find every user's nearest users; ``approximate`` is for user bases too large to compare all pairs."""
+    def fit(
+        cls, history: History, neighbors: int = NEIGHBORS, approximate: bool = False, only_for: DataFrame | None = None
+    ) -> Self:
+        """Find every user's nearest users.
+
+        There are two ways around comparing all pairs: ``approximate`` neighbours for everyone, or exact
+        ones ``only_for`` the users who will be asked about.
+        """
+        if only_for is not None:
+            return cls(history.profiles, nearest_users_of(only_for, history.profiles, neighbors))
         search = close_users if approximate else nearest_users
         return cls(history.profiles, search(history.profiles, neighbors))
 
@@ -95,7 +103,7 @@ class UserCF(_Neighborhood):
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
         explanation = F.format_string(USER_EXPLANATION, F.size("voters"), half_up("score", 2))
-        return lists.withColumn("explanation", explanation).drop("voters")
+        return lists.withColumn("explanation", explanation)
 
 
 @dataclass(frozen=True)
@@ -133,5 +141,4 @@ class ItemCF(_Neighborhood):
         labels = seeds.join(movies, "movie_id", "left").groupBy("user_id").agg(in_rank_order(label).alias("labels"))
         sources = F.array_distinct(F.transform("voters", lambda place: F.col("labels")[place]))
         explanation = F.concat(F.lit(ITEM_EXPLANATION), F.array_join(F.slice(sources, 1, NAMED_SEEDS), ", "))
-        labelled = lists.join(never_broadcast(labels), "user_id")
-        return labelled.withColumn("explanation", explanation).drop("voters", "labels")
+        return lists.join(never_broadcast(labels), "user_id").withColumn("explanation", explanation)

@@ -23,6 +23,7 @@ class Popularity(Recommender):
     """``ranking`` has every movie's ``global_rank``, ``score`` and ``explanation``, and the figures behind them."""
 
     name: ClassVar[str] = "popularity"
+    extra_columns: ClassVar[tuple[str, ...]] = ("global_rank",)
 
     ranking: DataFrame
 
@@ -56,4 +57,4 @@ class Popularity(Recommender):
         return scored.select(*pairs.columns, prediction.alias("prediction"))
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
-        return lists.drop("rating_count", "avg_rating")
+        return lists

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import count
 
 import numpy as np
@@ -10,14 +10,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.blocks import SparseBlock, from_matrix, list_values, slices
+from tastegrid.operators.blocks import SparseBlock, from_matrix, list_values
 from tastegrid.operators.matrix import user_vectors
 from tastegrid.operators.neighbors import (
     MATCH_SCHEMA,
     NEIGHBORS,
-    VECTORS_PER_BLOCK,
     block_matches,
     nearest_users,
+    nearest_users_of,
     rank_neighbors,
 )
 from tastegrid.operators.partitioning import dealt
@@ -42,11 +42,10 @@ def close_users(
     reached ``quality`` times its best possible sum of similarities. Should the passes grow as costly
     as the exact search, that takes over.
     """
-    spark = profiles.sparkSession
     vectors, users = user_vectors(profiles), profiles.count()
     if users <= block_size:
         return nearest_users(profiles, k, block_size)
-    audited = materialize(hash_sample(vectors, ["id"], AUDITED_USERS, seed))
+    audited = materialize(hash_sample(profiles.select("user_id"), ["user_id"], AUDITED_USERS, seed))
 
     def search(first_ordering: int, earlier: DataFrame | None = None) -> DataFrame:
         matches = _matches_within_blocks(vectors, users, first_ordering, k, block_size, seed)
@@ -55,9 +54,11 @@ def close_users(
         distinct = matches.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
         return materialize(rank_neighbors(distinct, "user_id", k))
 
-    attainable, found = run_concurrently(spark, lambda: _best_similarity_sum(audited, vectors, k), lambda: search(0))
+    attainable, found = run_concurrently(
+        profiles.sparkSession, lambda: _similarity_sum(nearest_users_of(audited, profiles, k)), lambda: search(0)
+    )
     for orderings in count(_ORDERINGS_PER_PASS, _ORDERINGS_PER_PASS):
-        if _similarity_sum(found.join(audited, F.expr("user_id = id"), "left_semi")) >= quality * attainable:
+        if _similarity_sum(found.join(audited, "user_id", "left_semi")) >= quality * attainable:
             break
         if orderings * block_size >= users:
             return nearest_users(profiles, k)
@@ -107,18 +108,5 @@ def _min_hashes(features: pa.Array, weights: pa.Array, seeds: Sequence[tuple[int
     return np.column_stack(drawn)
 
 
-def _best_similarity_sum(audited: DataFrame, vectors: DataFrame, k: int) -> float:
-    """The exact answer's similarity sum for the audited users, who are few enough to broadcast."""
-    shared = vectors.sparkSession.sparkContext.broadcast(audited.toArrow())
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sample = SparseBlock.of(shared.value)
-        for batch in batches:
-            for part in slices(batch.num_rows, VECTORS_PER_BLOCK):
-                yield from block_matches(sample, SparseBlock.of(batch[part]), k).to_batches()
-
-    return _similarity_sum(rank_neighbors(vectors.mapInArrow(match, MATCH_SCHEMA), "id", k))
-
-
 def _similarity_sum(neighbors: DataFrame) -> float:
     return neighbors.agg(F.sum("similarity")).first()[0] or 0.0

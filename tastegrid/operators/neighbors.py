@@ -20,8 +20,9 @@ from tastegrid.functions.numbers import best_first
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.blocks import VECTORS_AT_ONCE, SparseBlock, find, slices, top_entries
 from tastegrid.operators.matrix import user_vectors
-from tastegrid.operators.partitioning import dealt, every_number_below
+from tastegrid.operators.partitioning import Blocked, dealt, every_number_below
 from tastegrid.operators.relational import hash_bucket, top_per_group
+from tastegrid.session import materialize_counted
 
 NEIGHBORS = 20
 
@@ -36,13 +37,28 @@ DOT_SCHEMA = "id bigint, neighbor_id bigint, dot double"
 def nearest_users(profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK) -> DataFrame:
     """Each user's ``k`` most similar users: ``user_id``, ``rank``, ``neighbor_id``, ``similarity``.
 
-    Exactness makes the arithmetic quadratic in users; ``approximate_neighbors`` is for larger bases.
+    Exactness makes the arithmetic quadratic in users; ``approximate_users`` is for larger bases.
     """
     blocks = _block_count(profiles.sparkSession, profiles.count(), block_size)
     tiles = _tiles(user_vectors(profiles).withColumn("shard", F.lit(0)), blocks, shards=1)
     return rank_neighbors(_tile_matches(tiles, k), "user_id", k)
 
 
+def nearest_users_of(
+    chosen: DataFrame, profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK
+) -> DataFrame:
+    """:func:`nearest_users` for just the ``user_id`` values in ``chosen``; linear in users for a fixed choice."""
+    asking, askers = materialize_counted(user_vectors(profiles.join(chosen, "user_id", "left_semi")))
+
+    def match(left: pa.Table, right: pa.Table) -> pa.Table:
+        return block_matches(SparseBlock.of(left), SparseBlock.of(right), k)
+
+    spark = profiles.sparkSession
+    everyone = Blocked(user_vectors(profiles), ["id"], _block_count(spark, profiles.count(), block_size))
+    matches = Blocked(asking, ["id"], _block_count(spark, askers, block_size)).meet(everyone, match, MATCH_SCHEMA)
+    return rank_neighbors(matches, "user_id", k)
+
+
 def nearest_movies(
     cells: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK, cells_per_task: int = CELLS_PER_TASK
 ) -> DataFrame:
@@ -90,8 +106,9 @@ def block_matches(left: SparseBlock, right: SparseBlock, k: int, both_ways: bool
 
 
 def _best_cosines(dots: np.ndarray, own: SparseBlock, other: SparseBlock, k: int) -> Iterator[pa.Table]:
+    """Yields at least one table, which is empty for an empty block."""
     own_lengths, other_lengths = own.lengths(), other.lengths()
-    for part in slices(len(dots), VECTORS_AT_ONCE):
+    for part in slices(max(1, len(dots)), VECTORS_AT_ONCE):
         cosines = np.ascontiguousarray(dots[part]) / np.outer(own_lengths[part], other_lengths)
         rows, columns, _ = top_entries(cosines, k, above=0.0)
         ids = {"id": own.ids[part][rows], "neighbor_id": other.ids[columns]}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +55,26 @@ def dealt(rows: DataFrame, block: Column, blocks: int) -> GroupedData:
     return placed.repartitionById(tasks, "_task").groupBy("_task", "_block")
 
 
+class Blocked(NamedTuple):
+    """A table to be hashed on ``keys`` into a number of ``blocks``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    blocks: int
+
+    def meet(self, other: Blocked, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """Run ``compare`` on each block of this table with each block of the other; either may be empty."""
+
+        def copies(side: Blocked, partners: int) -> DataFrame:
+            own = hash_bucket(side.blocks, *side.keys).alias("_own")
+            return side.rows.select("*", own, every_number_below(partners).alias("_partner"))
+
+        own, partner, tiles = F.col("_own"), F.col("_partner"), self.blocks * other.blocks
+        left = dealt(copies(self, other.blocks), own * other.blocks + partner, tiles)
+        right = dealt(copies(other, self.blocks), partner * other.blocks + own, tiles)
+        return left.cogroup(right).applyInArrow(compare, schema)
+
+
 @dataclass(frozen=True)
 class SideTable:
     """Rows with an ``id`` that tasks need to look things up in, and how to ``prepare`` them for that.

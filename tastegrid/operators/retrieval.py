@@ -15,13 +15,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tastegrid.functions.numbers import best_first
 from tastegrid.operators.blocks import find, list_values, slices, to_matrix, top_entries, unit_rows
-from tastegrid.operators.partitioning import dealt, every_number_below, fits_broadcast
-from tastegrid.operators.relational import hash_bucket, spread, top_per_group
+from tastegrid.operators.partitioning import Blocked, fits_broadcast
+from tastegrid.operators.relational import spread, top_per_group
 from tastegrid.session import materialize_counted
 
 SHARD_BYTES = 64 * 2**20
@@ -66,8 +64,7 @@ def best_matches(
     keys = list(keys)
     queries = queries.select(*keys, "vector", "offset", "skip")
     corpus = corpus.select("id", "vector")
-    schema = StructType(queries.schema.fields[: len(keys)]).add("rank", "integer")
-    schema = schema.add("match_id", "long").add("score", "double")
+    schema = f"{queries.select(*keys).schema.toDDL()}, rank int, match_id bigint, score double"
     corpus_bytes = corpus.selectExpr("coalesce(sum(8L * (size(vector) + 1)), 0)").first()[0]
 
     if fits_broadcast(corpus, corpus_bytes):
@@ -83,14 +80,8 @@ def best_matches(
         return _search(block, _prepare_corpus(shard, scoring), keys, n, scoring)
 
     queries, query_count = materialize_counted(queries)
-    blocks = max(1, math.ceil(query_count / queries_per_block))
-    shards = math.ceil(corpus_bytes / shard_bytes)
-    copies = (
-        queries.select("*", hash_bucket(blocks, *keys).alias("_queries"), every_number_below(shards).alias("_shard")),
-        corpus.select("*", every_number_below(blocks).alias("_queries"), hash_bucket(shards, "id").alias("_shard")),
-    )
-    left, right = (dealt(side, F.col("_queries") * shards + F.col("_shard"), blocks * shards) for side in copies)
-    winners = left.cogroup(right).applyInArrow(search_shard, schema)
+    blocks = Blocked(queries, keys, max(1, math.ceil(query_count / queries_per_block)))
+    winners = blocks.meet(Blocked(corpus, ["id"], math.ceil(corpus_bytes / shard_bytes)), search_shard, schema)
     return top_per_group(winners, keys, best_first("score", "match_id"), n)
 
 

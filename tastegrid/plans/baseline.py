@@ -21,8 +21,7 @@ def popularity_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def popularity_topn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most popular unseen movies for every user, newcomers included."""
     model = Popularity.fit(History.seen_only(read_ratings(spark, data_dir)))
-    lists = model.recommend(read_table(spark, data_dir, "movies"), all_visitors(spark, data_dir))
-    return lists.select("user_id", "rank", "movie_id", "global_rank", "title", "score", "explanation")
+    return model.recommend(read_table(spark, data_dir, "movies"), all_visitors(spark, data_dir))
 
 
 def popularity_predict(spark: SparkSession, data_dir: str) -> DataFrame:

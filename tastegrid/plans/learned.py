@@ -65,4 +65,4 @@ def _saved(model_type: type[FactorModel], ratings: DataFrame) -> FactorModel:
 
 def _top_ten(model: FactorModel, data_dir: str) -> DataFrame:
     movies = read_table(model.users.sparkSession, data_dir, "movies")
-    return model.recommend(movies).select("user_id", "rank", "movie_id", "title", "score")
+    return model.recommend(movies).drop("explanation")

@@ -43,9 +43,10 @@ def test_trained_models_are_published_served_and_rewarded(spark, data_dirs, tmp_
 
 def test_neighbor_models_can_be_trained_approximately(spark, data_dirs, tmp_path):
     folders = ["--data", data_dirs["awkward"], "--out", str(tmp_path)]
-    main(["train", *folders, "--models", "user_cf", "item_cf", "--approximate-neighbors", "--skip-evaluation"])
-    models = ModelFolder(spark, f"{tmp_path}/models").load_all().values()
-    assert [model.neighbors.isEmpty() for model in models] == [False, False]
+    main(["train", *folders, "--models", "user_cf", "item_cf", "--approximate-neighbors", "--quick-evaluation"])
+    folder = ModelFolder(spark, f"{tmp_path}/models")
+    assert [model.neighbors.isEmpty() for model in folder.load_all().values()] == [False, False]
+    assert folder.metrics().dropna().count() == 2
 
 
 def test_training_reads_csv_files_and_a_second_run_replaces_the_first(spark, tmp_path):
