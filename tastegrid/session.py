@@ -29,9 +29,20 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
-_scratch_lock = threading.Lock()
-_scratch_folders: dict[tuple[str, str], str] = {}
-_scoped_folder: ContextVar[str | None] = ContextVar("scoped_scratch_folder", default=None)
+
+class _ScratchState:
+    """This process's scratch folders. A task that carries library code along gets a blank copy."""
+
+    def __init__(self) -> None:
+        self.lock = threading.Lock()
+        self.folders: dict[tuple[str, str], str] = {}
+        self.scoped: ContextVar[str | None] = ContextVar("scoped_scratch_folder", default=None)
+
+    def __reduce__(self) -> tuple:
+        return type(self), ()
+
+
+_scratch = _ScratchState()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,7 +57,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Only a local session may go without the setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    with _scratch_lock:
+    with _scratch.lock:
         active = context.getCheckpointDir()
         root = spark.conf.get("spark.checkpoint.dir", None) or active
         if not root:
@@ -62,21 +73,21 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in this application's own scratch folder, which goes away when it exits."""
     root = checkpoint_root(spark)
     owner = (spark.sparkContext.applicationId, root)
-    with _scratch_lock:
-        if owner not in _scratch_folders:
-            _scratch_folders[owner] = Folder(spark, root).child_until_exit("tastegrid")
-    return f"{_scoped_folder.get() or _scratch_folders[owner]}/{label}-{uuid.uuid4().hex}"
+    with _scratch.lock:
+        if owner not in _scratch.folders:
+            _scratch.folders[owner] = Folder(spark, root).child_until_exit("tastegrid")
+    return f"{_scratch.scoped.get() or _scratch.folders[owner]}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block when it ends, as long-running streams must."""
     with Folder(spark, checkpoint_root(spark)).temporary_child("tastegrid") as path:
-        token = _scoped_folder.set(path)
+        token = _scratch.scoped.set(path)
         try:
             yield
         finally:
-            _scoped_folder.reset(token)
+            _scratch.scoped.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
