@@ -1,40 +1,34 @@
-"""Truncated singular value decomposition of the user-centred rating matrix.
+"""Truncated singular value decomposition of the user-centred rating matrix X.
 
-The matrix X never leaves the executors. The usual method is block Lanczos on X'X (Musco and Musco,
-2015): each pass broadcasts a thin movie-side basis Q, every task adds up X'(XQ) for its own users,
-and only those thin sums come back. Ratings are not shuffled, so a blockbuster costs nothing extra.
-If the catalogue is too large for such a basis, it stays a table and is multiplied by joins
-(subspace iteration; Halko, Martinsson and Tropp, 2011).
+The method is block Lanczos on X'X (Musco and Musco, 2015), with the same start, block width and stopping rule
+for every catalogue. Its size decides only where the movie-side basis is kept; see ``movie_columns``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import random_vector, scaled, vector_sum
-from tastegrid.operators.blocks import VECTORS_AT_ONCE, from_matrix, list_values, slices, to_matrix
-from tastegrid.operators.matrix import centered_cells, with_user_mean
-from tastegrid.operators.partitioning import fits_broadcast, gram_matrix, summed_over_tasks
+from tastegrid.functions.vectors import random_vector
+from tastegrid.operators.matrix import with_user_mean
+from tastegrid.operators.movie_columns import ColumnsInTable, MovieColumns
+from tastegrid.operators.partitioning import fits_broadcast
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize, materialize_counted, run_concurrently
+from tastegrid.session import materialize_counted, run_concurrently
 
 COMPONENTS = 100
 
-# Lanczos stops when every residual is this small relative to its eigenvalue.
+# Lanczos stops when every residual is this small relative to its eigenvalue, and gives up after so many passes.
 TOLERANCE = 0.03
+MAX_PASSES = 200
 
 _OVERSAMPLING = 12
 _BLOCKS_BEFORE_RESTART = 12
 _NEGLIGIBLE = 1e-13
 
-_USER_SCHEMA = "user_id bigint, bias double, factors array<double>"
-
 
 class Decomposition(NamedTuple):
     """Users have their mean as ``bias`` and left singular vectors; movies have right ones times the values."""
@@ -49,119 +43,60 @@ def truncated_svd(profiles: DataFrame, components: int = COMPONENTS, tolerance:
     users, (movie_ids, movies) = run_concurrently(
         profiles.sparkSession,
         profiles.count,
-        lambda: materialize_counted(profiles.select(F.explode("movie_ids").alias("movie_id")).distinct()),
+        lambda: materialize_counted(profiles.select(F.explode("movie_ids").alias("id")).distinct()),
     )
     k = min(components, users - 1, movies - 1)
     if k < 1:
         nothing = "cast(array() AS array<double>) AS factors"
         means = with_user_mean(profiles).selectExpr("user_id", "user_mean AS bias", nothing)
-        return Decomposition([], means, movie_ids.selectExpr("movie_id", nothing))
-    width = min(k + _OVERSAMPLING, movies)
-    if fits_broadcast(movie_ids, movies * width * 8):
-        return _by_broadcast(profiles, np.sort(movie_ids.toArrow()["movie_id"].to_numpy()), k, width, tolerance)
-    return _by_joins(centered_cells(profiles), movie_ids, k, min(2 * width, movies), tolerance)
-
-
-def _by_broadcast(profiles: DataFrame, movie_ids: np.ndarray, k: int, width: int, tolerance: float) -> Decomposition:
-    spark, rows = profiles.sparkSession, profiles.select("user_id", "movie_ids", "cells")
+        return Decomposition([], means, movie_ids.selectExpr("id AS movie_id", nothing))
 
-    def gram_times(block: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((movie_ids, block))
-
-        def add_batch(total: np.ndarray, batch: pa.RecordBatch) -> None:
-            ids, basis = shared.value
-            for columns, dense, _ in _centered_chunks(batch, ids):
-                total[columns] += dense.T @ (dense @ basis[columns])
-
-        try:
-            return summed_over_tasks(rows, add_batch, block.shape)
-        finally:
-            shared.destroy()
-
-    start = np.random.default_rng(SEED).standard_normal((len(movie_ids), width))
-    eigenvalues, right = _block_lanczos(gram_times, start, k, tolerance)
+    width = min(k + _OVERSAMPLING, movies)
+    rows = movie_ids.withColumn("factors", random_vector("id", width, SEED))
+    start = ColumnsInTable(profiles.select("user_id", "movie_ids", "cells"), rows, movies, width)
+    # The basis and its image are held twice while columns are added.
+    if fits_broadcast(rows, 2 * (_BLOCKS_BEFORE_RESTART + 1) * movies * width * 8):
+        start = start.in_memory()
+    eigenvalues, right = _block_lanczos(start, k, tolerance)
     values, inverse = _singular_values(eigenvalues)
-    projection = spark.sparkContext.broadcast((movie_ids, right * inverse))
-
-    def left_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, basis = projection.value
-        for batch in batches:
-            chunks = [(means, dense @ basis[columns]) for columns, dense, means in _centered_chunks(batch, ids)]
-            bias, factors = map(np.concatenate, zip(*chunks))
-            yield pa.record_batch({"user_id": batch["user_id"], "bias": bias, "factors": from_matrix(factors)})
-
-    movies = spark.createDataFrame(pa.table({"movie_id": movie_ids, "factors": from_matrix(right * values)}))
-    return Decomposition(values.tolist(), rows.mapInArrow(left_vectors, _USER_SCHEMA), movies)
-
-
-def _centered_chunks(profiles: pa.RecordBatch, movie_ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """For a few users at a time: the columns that they rated, their centred rows over just those, their means."""
-    for part in slices(profiles.num_rows, VECTORS_AT_ONCE):
-        rows, rated = list_values(profiles["movie_ids"][part])
-        cells = list_values(profiles["cells"][part])[1]
-        means = np.bincount(rows, cells) / np.bincount(rows)
-        distinct, columns = np.unique(rated, return_inverse=True)
-        dense = np.zeros((len(means), len(distinct)))
-        dense[rows, columns] = cells - means[rows]
-        yield np.searchsorted(movie_ids, distinct), dense, means
-
-
-def _block_lanczos(
-    gram_times: Callable[[np.ndarray], np.ndarray], start: np.ndarray, k: int, tolerance: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ``k`` leading eigenpairs of a matrix that is known only through products with it."""
-    width = start.shape[1]
-    while True:
-        basis = block = np.linalg.qr(start)[0]
-        projected = np.zeros((0, 0))
-        for _ in range(_BLOCKS_BEFORE_RESTART):
-            image = gram_times(block)
-            coupling = basis.T @ image
-            added = block.shape[1]
-            projected = np.pad(projected, (0, added))
-            projected[-added:] = coupling.T
-            eigenvalues, rotation = _leading_eigenpairs(projected)
-            outside = image - basis @ coupling
-            noise = _NEGLIGIBLE * max(eigenvalues[0], 0.0)
-            residuals = np.linalg.norm(outside @ rotation[-added:, :k], axis=0)
-            converged = np.all(residuals <= tolerance * np.abs(eigenvalues[:k]) + noise)
-            if converged or not (block := _new_directions(outside, basis, noise)).size:
-                return eigenvalues[:k], basis @ rotation[:, :k]
-            basis = np.hstack([basis, block])
-        start = basis[:, : len(rotation)] @ rotation[:, :width]
-
-
-def _new_directions(vectors: np.ndarray, basis: np.ndarray, noise: float) -> np.ndarray:
-    """Orthonormal columns for what ``vectors`` add to ``basis``; done twice to shed rounding error."""
-    vectors = vectors @ _whitening(vectors.T @ vectors, noise**2)
-    vectors -= basis @ (basis.T @ vectors)
-    return vectors @ _whitening(vectors.T @ vectors, 1e-4)
-
-
-def _by_joins(cells: DataFrame, movie_ids: DataFrame, k: int, width: int, tolerance: float) -> Decomposition:
-    def weighted_sums(vectors: DataFrame, on: str, *by: str) -> DataFrame:
-        weighted = vector_sum(scaled("factors", F.col("centered")))
-        return materialize(cells.join(vectors.select(on, "factors"), on).groupBy(*by).agg(weighted.alias("factors")))
-
-    movies, previous = movie_ids.withColumn("factors", random_vector("movie_id", width, SEED)), np.full(k, np.inf)
-    while True:
-        whitening = _whitening(gram_matrix(movies, width), 0.0)
-        movies = materialize(_times(movies, np.pad(whitening, ((0, 0), (0, width - whitening.shape[1])))))
-        users = weighted_sums(movies, "movie_id", "user_id", "user_mean").withColumnRenamed("user_mean", "bias")
-        eigenvalues, rotation = _leading_eigenpairs(gram_matrix(users, width))
-        values, inverse = _singular_values(eigenvalues[:k])
-        if np.all(np.abs(values - previous) <= tolerance**2 * values):
-            left, right = _times(users, rotation[:, :k] * inverse), _times(movies, rotation[:, :k] * values)
-            return Decomposition(values.tolist(), left, right)
-        movies, previous = weighted_sums(users, "user_id", "movie_id"), values
-
-
-def _times(vectors: DataFrame, matrix: np.ndarray) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def multiplied(factors: pa.Array) -> pa.Array:
-        return from_matrix(to_matrix(factors) @ matrix)
-
-    return vectors.withColumn("factors", multiplied("factors"))
+    scaled, projection = (right.mixed(0, np.diag(factor)).table() for factor in (values, inverse))
+    return Decomposition(values.tolist(), projection.user_side(), scaled.rows.toDF("movie_id", "factors"))
+
+
+def _block_lanczos(start: MovieColumns, k: int, tolerance: float) -> tuple[np.ndarray, MovieColumns]:
+    """The ``k`` leading eigenpairs of X'X."""
+    basis = _orthonormalized(start, 0, _whitening(start.inner_products(start.width), 0.0))
+    projected = np.zeros((0, 0))
+    for _ in range(MAX_PASSES):
+        size, added = basis.width, basis.width - len(projected)
+        extended = basis.with_image(added)
+        coupling = extended.inner_products(added)[:size]
+        projected = np.pad(projected, (0, added))
+        projected[-added:] = coupling.T
+        eigenvalues, rotation = _leading_eigenpairs(projected)
+
+        # What the image has outside the basis gives both the residuals and the next block.
+        extended = extended.mixed(size, np.vstack([-coupling, np.eye(added)]))
+        outside, last_rows = extended.inner_products(added)[size:], rotation[-added:, :k]
+        residuals = np.sqrt(np.abs((last_rows * (outside @ last_rows)).sum(axis=0)))
+        noise = _NEGLIGIBLE * max(eigenvalues[0], 0.0)
+        directions = _whitening(outside, noise**2)
+        if np.all(residuals <= tolerance * np.abs(eigenvalues[:k]) + noise) or not directions.size:
+            break
+        if size + added > _BLOCKS_BEFORE_RESTART * start.width:
+            basis, projected = basis.mixed(0, rotation[:, : start.width]), np.zeros((0, 0))
+        elif (basis := _orthonormalized(extended, size, directions)).width == size:
+            break
+    else:
+        raise ArithmeticError(f"the decomposition did not converge in {MAX_PASSES} passes")
+    return eigenvalues[:k], basis.mixed(0, rotation[:, :k])
+
+
+def _orthonormalized(columns: MovieColumns, done: int, whitening: np.ndarray) -> MovieColumns:
+    """Whiten the columns after the first ``done``, then orthonormalise them once more to shed rounding error."""
+    columns = columns.mixed(done, np.pad(whitening, ((done, 0), (0, 0))))
+    overlap, gram = np.split(columns.inner_products(whitening.shape[1]), [done])
+    return columns.mixed(done, np.vstack([-overlap, np.eye(len(gram))]) @ _whitening(gram - overlap.T @ overlap, 1e-4))
 
 
 def _leading_eigenpairs(symmetric: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

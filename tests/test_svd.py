@@ -4,12 +4,13 @@ import numpy as np
 import pytest
 
 from tastegrid.models.base import History
+from tastegrid.models.factors import SVD
 from tastegrid.operators import svd
 from tastegrid.operators.partitioning import BROADCAST_SETTING, summed_over_tasks
 from tastegrid.plans import learned
 from tastegrid.plans.inputs import supported_ratings, supported_split
 from tastegrid.sources.tables import read_ratings
-from tests.helpers import dense_matrix, rows_of, settings
+from tests.helpers import assert_same_rows, dense_matrix, rows_of, settings
 from tests.tables import frame
 
 
@@ -88,6 +89,20 @@ def test_a_catalogue_too_large_to_broadcast_is_decomposed_by_joins(spark, data_d
         check_decomposition(read_ratings(spark, data_dirs["awkward"]), components)
 
 
+def test_the_lists_do_not_depend_on_where_the_basis_is_kept(spark, data_dirs):
+    history = History.stored(supported_ratings(spark, data_dirs["sample"]))
+    in_memory = SVD.fit(history, components=10).stored()
+    with settings(spark, {BROADCAST_SETTING: "0"}):
+        in_a_table = SVD.fit(history, components=10).stored()
+    assert_same_rows(rows_of(in_a_table.rank()), rows_of(in_memory.rank()))
+
+
+def test_a_decomposition_that_does_not_converge_says_so(spark, data_dirs, monkeypatch):
+    monkeypatch.setattr(svd, "MAX_PASSES", 1)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        check_decomposition(read_ratings(spark, data_dirs["sample"]), 4)
+
+
 def test_a_restart_keeps_what_was_found(spark, data_dirs, monkeypatch):
     monkeypatch.setattr(svd, "_BLOCKS_BEFORE_RESTART", 2)
     check_decomposition(read_ratings(spark, data_dirs["sample"]), 4)
