@@ -1,9 +1,9 @@
 """User and movie vectors by alternating least squares, for many users and a bounded catalogue.
 
 In one pass over the profiles, a task solves its users against the current movie vectors and at once
-adds them to the normal equations of the movies they rated. Only those sums are shuffled, and each
-movie is solved from its total. MLlib's ALS would instead gather all raters of a blockbuster in one
-task, ship user vectors in every pass, and allow no more than 2^31 users.
+adds them to the normal equations of the movies they rated. For each movie it sends those sums or the
+examples themselves, whichever is smaller, so sparse data can use as many tasks as dense data. MLlib's
+ALS would instead gather all raters of a blockbuster in one task, and allow no more than 2^31 users.
 """
 
 from __future__ import annotations
@@ -19,17 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import random_vector
-from tastegrid.operators.blocks import from_matrix, list_values, slices, to_matrix
-from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix, in_long_tasks
+from tastegrid.operators.blocks import expand_spans, from_matrix, list_values, slices, to_matrix
+from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix
 from tastegrid.operators.split import SEED
 from tastegrid.session import materialize
 
 _USERS_AT_ONCE = 2048
 _CELLS_PER_BLOCK = 250_000
 _MOVIES_PER_STRIPE = 5000
-_MIN_CELLS_PER_MOVIE_AND_TASK = 25
+_EXAMPLES_AT_ONCE = 50_000
+_EXAMPLES_PER_SUM = 2_000_000
 _VECTOR_SCHEMA = "id bigint, factors array<double>"
-_SUMS_SCHEMA = "id bigint, sums array<double>"
+_SUMS_SCHEMA = "id bigint, sums array<double>, summed boolean"
 
 
 class Factors(NamedTuple):
@@ -56,15 +57,18 @@ class Objective:
     bias_prior_weight: float | None = None
     unseen_weight: float = 0.0
 
-    def moments(self, owners: np.ndarray, partners: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """The moments of each distinct owner, from examples that are sorted by owner."""
+    def examples(self, partners: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The rows ``[partner's vector, target, 1]``, with the partner's bias moved into the target."""
         examples = np.column_stack([partners, targets, np.ones(len(targets))])
         if self.bias_prior_weight is not None:
             examples[:, self.size] -= partners[:, -1]
             examples[:, self.size - 1] = 1.0
+        return examples
+
+    def moments(self, runs: Iterable[np.ndarray]) -> np.ndarray:
+        """A row of moments for each run of examples."""
         triangle = np.flatnonzero(np.tri(self.size + 2))
-        runs = np.split(examples, np.flatnonzero(np.diff(owners)) + 1)
-        return np.array([(run.T @ run).take(triangle) for run in runs])
+        return np.array([(run.T @ run).take(triangle) for run in runs]).reshape(-1, len(triangle))
 
     def solve(self, moments: np.ndarray, gram_of_all_partners: np.ndarray) -> np.ndarray:
         """The best vector for each row of moments."""
@@ -89,10 +93,7 @@ def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors
     if not catalogue:
         return Factors(movies.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
 
-    # A task emits moments for most of the catalogue, which pays off only on enough examples.
-    examples = in_long_tasks(examples).coalesce(math.ceil(cells / catalogue / _MIN_CELLS_PER_MOVIE_AND_TASK))
-    busy_cores = min(examples.rdd.getNumPartitions(), examples.sparkSession.sparkContext.defaultParallelism)
-    stripes = max(busy_cores, math.ceil(catalogue / _MOVIES_PER_STRIPE))
+    stripes = max(examples.sparkSession.sparkContext.defaultParallelism, math.ceil(catalogue / _MOVIES_PER_STRIPE))
 
     def one_pass(fixed: DataFrame, work: Work, schema: str) -> DataFrame:
         return _movie_side(fixed, catalogue, objective).apply(work, schema, examples, ["id"], "features")
@@ -113,8 +114,7 @@ class _FixedMovies(NamedTuple):
 
 
 def _movie_side(movies: DataFrame, count: int, objective: Objective) -> SideTable:
-    # Tasks hold a movie's moments as well, so the table counts as several times its own size.
-    size_in_bytes = count * objective.size**2
+    size_in_bytes = 8 * count * (objective.size + 1)
     gram_of_all = None
     if objective.unseen_weight and not fits_broadcast(movies, size_in_bytes):
         gram_of_all = gram_matrix(movies, objective.size)
@@ -142,7 +142,9 @@ def _solve_users(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Iter
     for chunk in (batch[part] for batch in batches for part in slices(batch.num_rows, _USERS_AT_ONCE)):
         users, movie_ids = list_values(chunk["features"])
         movies, targets = np.searchsorted(fixed.ids, movie_ids), list_values(chunk["weights"])[1]
-        vectors = fixed.objective.solve(fixed.objective.moments(users, fixed.vectors[movies], targets), fixed.gram)
+        examples = fixed.objective.examples(fixed.vectors[movies], targets)
+        moments = fixed.objective.moments(np.split(examples, np.flatnonzero(np.diff(users)) + 1))
+        vectors = fixed.objective.solve(moments, fixed.gram)
         yield _SolvedUsers(chunk["id"], vectors, users, movies, targets)
 
 
@@ -153,16 +155,37 @@ def _user_vectors(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Ite
 
 def _movie_moments(batches: Iterable[pa.RecordBatch], fixed: _FixedMovies) -> Iterator[pa.Table]:
     """This task's share of every movie's moments, and of the users' Gram matrix as a row without an id."""
-    size = fixed.objective.size
-    moments, gram = np.zeros((len(fixed.ids), math.comb(size + 3, 2))), np.zeros((size, size))
+    gram, waiting = np.zeros((fixed.objective.size,) * 2), []
     for solved in _solve_users(batches, fixed):
-        order = np.argsort(solved.movies)
-        movies, raters = solved.movies[order], solved.vectors[solved.users[order]]
-        moments[np.unique(movies)] += fixed.objective.moments(movies, raters, solved.targets[order])
         gram += solved.vectors.T @ solved.vectors
-    rated = moments[:, -1] > 0
-    yield pa.table({"id": fixed.ids[rated], "sums": from_matrix(moments[rated])})
-    yield pa.table({"id": pa.nulls(1, pa.int64()), "sums": from_matrix(gram.reshape(1, -1))})
+        waiting.append(solved)
+        if sum(len(users.targets) for users in waiting) >= _EXAMPLES_PER_SUM:
+            yield from _movie_shares(waiting, fixed)
+            waiting = []
+    if waiting:
+        yield from _movie_shares(waiting, fixed)
+    yield _share_rows(pa.nulls(1, pa.int64()), from_matrix(gram.reshape(1, -1)), summed=True)
+
+
+def _movie_shares(solved: list[_SolvedUsers], fixed: _FixedMovies) -> Iterator[pa.Table]:
+    """These users' examples by movie, a bounded stripe at a time: as moments, or unsummed where that is less."""
+    _, vectors, users, movies, targets = zip(*solved)
+    users = [own + first for own, first in zip(users, np.cumsum([0, *map(len, vectors)]))]
+    vectors, users, movies, targets = map(np.concatenate, (vectors, users, movies, targets))
+    by_movie = np.argsort(movies, kind="stable")
+    for stripe in (by_movie[part] for part in slices(len(by_movie), _EXAMPLES_AT_ONCE)):
+        examples = fixed.objective.examples(vectors[users[stripe]], targets[stripe])
+        ids, starts, counts = np.unique(fixed.ids[movies[stripe]], return_index=True, return_counts=True)
+        many = 2 * counts > examples.shape[1]
+        runs = (examples[start : start + count] for start, count in zip(starts[many], counts[many]))
+        yield _share_rows(ids[many], from_matrix(fixed.objective.moments(runs)), summed=True)
+        few = examples[expand_spans(starts[~many], counts[~many])[1]]
+        offsets = np.cumsum([0, *counts[~many]], dtype=np.int32) * examples.shape[1]
+        yield _share_rows(ids[~many], pa.ListArray.from_arrays(offsets, few.ravel()), summed=False)
+
+
+def _share_rows(ids: np.ndarray | pa.Array, sums: pa.Array, summed: bool) -> pa.Table:
+    return pa.table({"id": ids, "sums": sums, "summed": np.full(len(ids), summed)})
 
 
 def _solve_movies(partial: DataFrame, objective: Objective, stripes: int) -> DataFrame:
@@ -171,8 +194,10 @@ def _solve_movies(partial: DataFrame, objective: Objective, stripes: int) -> Dat
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[int | None, np.ndarray] = {}
         for batch in batches:
-            for movie, sums in zip(batch["id"].to_pylist(), batch["sums"].to_numpy(zero_copy_only=False)):
-                totals[movie] = totals.get(movie, 0.0) + sums
+            shares, summed = (batch[name].to_numpy(zero_copy_only=False) for name in ("sums", "summed"))
+            from_examples = iter(objective.moments(share.reshape(-1, objective.size + 2) for share in shares[~summed]))
+            for movie, share, is_sum in zip(batch["id"].to_pylist(), shares, summed):
+                totals[movie] = totals.get(movie, 0.0) + (share if is_sum else next(from_examples))
         gram = totals.pop(None).reshape(objective.size, objective.size)
         if totals:
             vectors = objective.solve(np.array(list(totals.values())), gram)
