@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame
@@ -23,8 +23,9 @@ from tastegrid.functions.vectors import dot, literal_array, norm, scaled
 from tastegrid.models.base import Audience, History, Recommender
 from tastegrid.operators.factorization import Objective, factorize
 from tastegrid.operators.matrix import user_vectors
-from tastegrid.operators.relational import one_row, spread
+from tastegrid.operators.relational import one_row, spread, union_all
 from tastegrid.operators.retrieval import Scoring, best_matches
+from tastegrid.operators.skew import even_join
 from tastegrid.operators.svd import COMPONENTS, truncated_svd
 
 # Length of learned vectors, passes over the ratings, and the guard against dividing by a zero length.
@@ -53,8 +54,10 @@ class FactorModel(Recommender):
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Also adds ``known``: whether user and movie both have a vector. If not, the fallback is predicted."""
-        joined = pairs.join(self.users.selectExpr("user_id", "bias AS _bias", "factors AS _user"), "user_id", "left")
-        joined = joined.join(self.movies.selectExpr("movie_id", "factors AS _movie"), "movie_id", "left")
+        users = self.users.selectExpr("user_id", "bias AS _bias", "factors AS _user")
+        movies = self.movies.selectExpr("movie_id", "factors AS _movie")
+        joined = even_join(pairs, users, ["user_id"], pairs.columns, "left")
+        joined = even_join(joined, movies, ["movie_id"], pairs.columns, "left")
         estimated = self._with_estimate(joined.select(*pairs.columns, "_bias", "_user", "_movie")).withColumns(
             {
                 "known": F.expr("_user IS NOT NULL AND _movie IS NOT NULL"),
@@ -113,6 +116,13 @@ class SVD(FactorModel):
         spectrum = values.selectExpr("pos + 1 AS component", "col AS singular_value")
         return cls(history.profiles, users, movies, spectrum)
 
+    def rank(self, audience: Audience = Audience(), scoring: Scoring | None = None) -> DataFrame:
+        """If ``users`` counts online ``updates``, those who had any are ranked by the clipped prediction."""
+        if scoring or "updates" not in self.users.columns:
+            return super().rank(audience, scoring)
+        parts = {"updates = 0": self.scoring, "updates > 0": CLIPPED_SCORES}
+        return union_all(replace(self, users=self.users.where(part)).rank(audience, parts[part]) for part in parts)
+
 
 @dataclass(frozen=True)
 class LearnedRatings(FactorModel):

@@ -19,6 +19,7 @@ from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users, nearest_users_of
 from tastegrid.operators.partitioning import SideTable
 from tastegrid.operators.relational import never_broadcast, spread
+from tastegrid.operators.skew import even_join
 from tastegrid.operators.voting import elect
 from tastegrid.session import materialize
 
@@ -58,17 +59,13 @@ class _Neighborhood(Recommender):
     def predict(self, pairs: DataFrame) -> DataFrame:
         """The similarity-weighted mean of the cells found by swapping in each neighbour."""
         pair = ["user_id", "movie_id"]
-        swapped_user, swapped_movie = ("neighbor_id" if name == self.side else name for name in pair)
-        estimates = materialize(
-            spread(pairs.select(*pair).distinct(), "user_id")
-            .join(self.neighbors, self.side)
-            .join(self.profiles.withColumnRenamed("user_id", swapped_user), swapped_user)
-            .withColumn("cell", F.expr(f"get(cells, int(array_position(movie_ids, {swapped_movie})) - 1)"))
-            .groupBy(*pair)
-            .agg(F.expr("sum(similarity * cell) / sum(similarity) FILTER (WHERE cell IS NOT NULL) AS _estimate"))
-        )
-        prediction = F.coalesce("_estimate", F.lit(FALLBACK_RATING)).alias("prediction")
-        return pairs.join(estimates, pair, "left").select(*pairs.columns, prediction)
+        swapped = ["neighbor_id" if name == self.side else name for name in pair]
+        cells = profile_cells(self.profiles).withColumnRenamed(self.side, "neighbor_id")
+        wanted = even_join(spread(pairs.select(*pair).distinct(), *pair), self.neighbors, [self.side], pair)
+        found = wanted.join(cells.hint("shuffle_hash"), swapped)
+        estimates = materialize(found.groupBy(*pair).agg(F.expr("sum(similarity * cell) / sum(similarity) AS _mean")))
+        prediction = F.coalesce("_mean", F.lit(FALLBACK_RATING)).alias("prediction")
+        return even_join(pairs, estimates, pair, pairs.columns, "left").select(*pairs.columns, prediction)
 
 
 @dataclass(frozen=True)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.vectors import array_sum
 from tastegrid.operators.relational import spread
 from tastegrid.operators.sequence import numbered
+from tastegrid.operators.skew import even_join
 from tastegrid.session import run_concurrently
 
 
@@ -87,7 +88,8 @@ class MatrixIndex(NamedTuple):
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``user_idx`` and ``movie_idx``, dropping rows whose user or movie is not indexed."""
-        return rows.join(self.movies, "movie_id").join(self.users, "user_id")
+        with_movie = even_join(rows, self.movies, ["movie_id"], ["user_id"])
+        return even_join(with_movie, self.users, ["user_id"], ["movie_id"])
 
     def as_rows(self) -> DataFrame:
         """Both maps in one table of ``kind``, ``id`` and ``idx``."""

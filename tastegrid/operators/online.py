@@ -21,6 +21,7 @@ from tastegrid.functions.vectors import dot
 from tastegrid.operators.blocks import from_matrix, slices, to_matrix
 from tastegrid.operators.feedback import is_accepted
 from tastegrid.operators.relational import union_all
+from tastegrid.operators.skew import even_join
 from tastegrid.session import checkpoint_root, map_concurrently, materialize
 
 LEARNING_RATE = 0.01
@@ -32,8 +33,9 @@ _STEP_SCHEMA = "user_id bigint, event_id bigint, step bigint, error double, bias
 
 def applicable(events: DataFrame, user_factors: DataFrame, movie_factors: DataFrame) -> DataFrame:
     """The events that move a vector: rated on the scale, with user and movie known to the model."""
-    known_movie = events.where(on_scale()).join(movie_factors.select("movie_id"), "movie_id", "left_semi")
-    return known_movie.join(user_factors.select("user_id"), "user_id", "left_semi")
+    rated, users, movies = events.where(on_scale()), user_factors.select("user_id"), movie_factors.select("movie_id")
+    known_movie = even_join(rated, movies, ["movie_id"], ["user_id"], "left_semi")
+    return even_join(known_movie, users, ["user_id"], ["movie_id"], "left_semi")
 
 
 def stable_learning_rate(movie_factors: DataFrame, learning_rate: float = LEARNING_RATE) -> float:
@@ -45,6 +47,16 @@ def stable_learning_rate(movie_factors: DataFrame, learning_rate: float = LEARNI
     return min(learning_rate, 0.5 / longest) if longest else learning_rate
 
 
+def check_learning_rate(movie_factors: DataFrame, learning_rate: float) -> None:
+    """Refuse a rate at which a step on the longest movie vector would enlarge the error that it corrects."""
+    stable = stable_learning_rate(movie_factors, learning_rate)
+    if learning_rate > 2 * stable:
+        raise ValueError(
+            f"a learning rate of {learning_rate:g} makes user vectors diverge on these movie vectors; "
+            f"the stable rate is {stable:.3g}"
+        )
+
+
 def learning_steps(
     events: DataFrame,
     user_factors: DataFrame,
@@ -58,7 +70,7 @@ def learning_steps(
     the user's ``bias`` and ``factors`` after it.
     """
     checkpoint_root(events.sparkSession)
-    steps = events.join(movie_factors, "movie_id")
+    steps = even_join(events, movie_factors, ["movie_id"], ["event_id"])
     # A user's saved vector leads their events as a row without an id, carrying the bias as its rating.
     saved = user_factors.join(events.select("user_id").distinct(), "user_id", "left_semi")
     ranges = (
@@ -115,11 +127,10 @@ def learner_report(
         .otherwise("total_updates")
     )
     frozen_error = F.when(is_accepted(), F.col("rating") - F.col("bias") - dot("factors", "movie_vector"))
-    outcomes = (
-        feedback.join(user_factors, "user_id", "left")
-        .join(movie_factors.selectExpr("movie_id", "factors AS movie_vector"), "movie_id", "left")
-        .select(outcome.alias("outcome"), frozen_error.alias("frozen_error"))
-    )
+    movie_vectors = movie_factors.selectExpr("movie_id", "factors AS movie_vector")
+    joined = even_join(feedback, user_factors, ["user_id"], ["feedback_id"], "left")
+    joined = even_join(joined, movie_vectors, ["movie_id"], ["feedback_id"], "left")
+    outcomes = joined.select(outcome.alias("outcome"), frozen_error.alias("frozen_error"))
     return outcomes.unionByName(online, allowMissingColumns=True).selectExpr(
         *(f"count_if(outcome = '{name}') AS {name}" for name in _OUTCOMES),
         "sqrt(avg(online_error * online_error)) AS rmse_online",

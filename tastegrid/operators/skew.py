@@ -25,6 +25,16 @@ def salted_join(
     return salted.join(wanted, [*keys, "_salt"], how).drop("_salt")
 
 
+def even_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join with a stored table: by broadcast if its size is within Spark's threshold, else by :func:`salted_join`."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold:
+        return rows.join(lookup, list(keys), how)
+    return salted_join(rows, lookup, keys, spread_by, how)
+
+
 def with_key_totals(
     rows: DataFrame,
     keys: Sequence[str],
