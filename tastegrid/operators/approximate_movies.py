@@ -22,10 +22,11 @@ from tastegrid.operators.neighbors import (
 )
 from tastegrid.operators.partitioning import SideTable
 from tastegrid.operators.relational import hash_fraction, hash_sample, never_broadcast
+from tastegrid.operators.skew import even_join
 from tastegrid.operators.split import SEED
 from tastegrid.session import materialize
 
-RATERS_SAMPLED_PER_MOVIE = 250
+RATERS_SAMPLED_PER_MOVIE = 16
 AUDITED_MOVIES = 128
 
 
@@ -34,31 +35,26 @@ def close_movies(
     k: int = NEIGHBORS,
     recall: float = 0.88,
     raters: int = RATERS_SAMPLED_PER_MOVIE,
-    max_panel_share: float = 0.5,
     seed: int = SEED,
 ) -> DataFrame:
     """About the ``k`` nearest movies of each, comparing all pairs only on a panel of users.
 
     The panel holds about ``raters`` raters of every movie, so it stops growing with the user base. Its
     ``2k`` best matches per movie are measured exactly, in one pass over all profiles. The panel is
-    enlarged until those matches cover ``recall`` of a sample's exact neighbours. Once it would hold
-    ``max_panel_share`` of all cells, sampling saves nothing and the exact search takes over.
+    enlarged until those matches cover ``recall`` of a sample's exact neighbours.
     """
     cells = profile_cells(profiles)
     movies = materialize(
         cells.groupBy("movie_id").agg(F.count("*").alias("raters"), F.expr("sqrt(sum(cell * cell)) AS length"))
     )
-    by_user = cells.join(movies, "movie_id").groupBy("user_id")
-    users = by_user.agg(F.min("raters").alias("rarest"), F.count("*").alias("n"))
-    audited = None
+    by_user = even_join(cells, movies, ["movie_id"], ["user_id"]).groupBy("user_id")
+    users = materialize(by_user.agg(F.min("raters").alias("rarest")))
+    audited = materialize(_as_pairs(_exact_for_sample(profiles, movies, k, seed), movies))
+    needed, everyone = recall * audited.count(), users.agg(F.max("rarest")).first()[0] or 0
     while True:
         chances = users.withColumn("chance", F.least(F.lit(1.0), raters / F.col("rarest")))
-        if chances.selectExpr("nvl(sum(chance * n) / sum(n), 1)").first()[0] >= max_panel_share:
-            return nearest_movies(cells, k)
-        if audited is None:
-            audited = materialize(_as_pairs(_exact_for_sample(profiles, movies, k, seed), movies))
         candidates = materialize(_as_pairs(nearest_movies(_panel(profiles, chances, seed), 2 * k), movies).distinct())
-        if audited.join(candidates, candidates.columns, "left_semi").count() >= recall * audited.count():
+        if raters >= everyone or audited.join(candidates, candidates.columns, "left_semi").count() >= needed:
             return _ranked(_measure(candidates, profiles), movies, k)
         raters *= 4
 

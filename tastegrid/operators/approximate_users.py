@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -12,14 +11,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.blocks import SparseBlock, from_matrix, list_values
 from tastegrid.operators.matrix import user_vectors
-from tastegrid.operators.neighbors import (
-    MATCH_SCHEMA,
-    NEIGHBORS,
-    block_matches,
-    nearest_users,
-    nearest_users_of,
-    rank_neighbors,
-)
+from tastegrid.operators.neighbors import MATCH_SCHEMA, NEIGHBORS, block_matches, nearest_users_of, rank_neighbors
 from tastegrid.operators.partitioning import dealt
 from tastegrid.operators.relational import hash_sample
 from tastegrid.operators.sequence import numbered
@@ -27,28 +19,29 @@ from tastegrid.operators.split import SEED
 from tastegrid.session import materialize, run_concurrently
 
 AUDITED_USERS = 256
+MAX_PASSES = 64
 
+_LARGEST_BLOCK = 4096
 _ORDERINGS_PER_PASS = 4
 _SIGNATURE_LENGTH = 3
 
 
 def close_users(
-    profiles: DataFrame, k: int = NEIGHBORS, quality: float = 0.93, block_size: int = 1024, seed: int = SEED
+    profiles: DataFrame, k: int = NEIGHBORS, quality: float = 0.93, block_size: int = 512, seed: int = SEED
 ) -> DataFrame:
     """About the ``k`` nearest users of everyone, at a cost linear in users per pass.
 
     A pass sorts users by several min-hash signatures of their movies and compares only those who land
     in the same block. Passes repeat until a sample of users, whose exact neighbours are known, has
-    reached ``quality`` times its best possible sum of similarities. Should the passes grow as costly
-    as the exact search, that takes over.
+    reached ``quality`` times its best possible sum of similarities. Each pass doubles the blocks, up to
+    what a task can hold.
     """
-    vectors, users = user_vectors(profiles), profiles.count()
-    if users <= block_size:
-        return nearest_users(profiles, k, block_size)
+    vectors, users = user_vectors(profiles), max(1, profiles.count())
     audited = materialize(hash_sample(profiles.select("user_id"), ["user_id"], AUDITED_USERS, seed))
 
-    def search(first_ordering: int, earlier: DataFrame | None = None) -> DataFrame:
-        matches = _matches_within_blocks(vectors, users, first_ordering, k, block_size, seed)
+    def search(passes_done: int, earlier: DataFrame | None = None) -> DataFrame:
+        size = min(block_size * 2**passes_done, max(block_size, _LARGEST_BLOCK))
+        matches = _matches_within_blocks(vectors, users, passes_done * _ORDERINGS_PER_PASS, k, size, seed)
         if earlier is not None:
             matches = matches.union(earlier.select("user_id", "neighbor_id", "similarity"))
         distinct = matches.groupBy("id", "neighbor_id").agg(F.max("similarity").alias("similarity"))
@@ -57,13 +50,11 @@ def close_users(
     attainable, found = run_concurrently(
         profiles.sparkSession, lambda: _similarity_sum(nearest_users_of(audited, profiles, k)), lambda: search(0)
     )
-    for orderings in count(_ORDERINGS_PER_PASS, _ORDERINGS_PER_PASS):
-        if _similarity_sum(found.join(audited, "user_id", "left_semi")) >= quality * attainable:
-            break
-        if orderings * block_size >= users:
-            return nearest_users(profiles, k)
-        found = search(orderings, found)
-    return found
+    for passes_done in range(1, MAX_PASSES + 1):
+        if _similarity_sum(found.join(audited, "user_id", "left_semi")) >= quality * attainable * (1 - 1e-12):
+            return found
+        found = search(passes_done, found)
+    raise ArithmeticError(f"{MAX_PASSES} passes did not reach a quality of {quality}; ask for less")
 
 
 def _matches_within_blocks(

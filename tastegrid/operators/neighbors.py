@@ -74,8 +74,8 @@ def nearest_movies(
 
 
 def rank_neighbors(matches: DataFrame, id_column: str, k: int) -> DataFrame:
-    """Cut candidate matches to each vector's best ``k``. Tasks have cut their own, so nothing is sorted twice."""
-    best = top_per_group(matches.repartition("id"), ["id"], best_first("similarity", "neighbor_id"), k)
+    """Cut candidate matches to each vector's best ``k``, in every task before the shuffle and again after it."""
+    best = top_per_group(matches, ["id"], best_first("similarity", "neighbor_id"), k)
     return best.select(F.col("id").alias(id_column), "rank", "neighbor_id", "similarity")
 
 
@@ -152,13 +152,13 @@ def _sides(tile: pa.Table) -> tuple[SparseBlock, SparseBlock]:
 
 
 def _tile_matches(tiles: GroupedData, k: int) -> DataFrame:
-    """Candidates from tiles that hold whole vectors."""
+    """Candidates from tiles that hold whole vectors. They are cut already, so they go straight to the shuffle."""
 
     def match(tile: pa.Table) -> pa.Table:
         left, right = _sides(tile)
         return block_matches(left, right, k, both_ways=left is not right)
 
-    return tiles.applyInArrow(match, MATCH_SCHEMA)
+    return tiles.applyInArrow(match, MATCH_SCHEMA).repartition("id")
 
 
 def _summed_matches(tiles: GroupedData, vectors: DataFrame) -> DataFrame:
