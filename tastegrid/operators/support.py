@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.describe import dataset_size
 from tastegrid.operators.relational import top_overall, union_all
+from tastegrid.operators.skew import even_join
 from tastegrid.session import map_concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -25,7 +26,12 @@ FRINGE_ROWS_PER_TASK = 2_000_000
 _MAX_THIN_MOVIES = 200_000
 
 
-def keep_supported(
+def keep_supported(ratings: DataFrame, *limits: int, **tuning: int) -> DataFrame:
+    """:func:`supported_rows`, stored so that later steps do not repeat the joins."""
+    return materialize(supported_rows(ratings, *limits, **tuning))
+
+
+def supported_rows(
     ratings: DataFrame,
     min_user: int = MIN_USER_RATINGS,
     min_movie: int = MIN_MOVIE_RATINGS,
@@ -35,28 +41,28 @@ def keep_supported(
     """The largest subset of ratings in which every user and every movie has enough rows.
 
     Dropping a movie can push a user under the limit and the reverse, so both sides are recounted until
-    no movie falls short. Counts are combined on the map side, which absorbs hot keys. The result is
-    stored, so later steps do not repeat the joins.
+    no movie falls short. Counts are combined on the map side, which absorbs hot keys. Only the
+    surviving ids are stored along the way, never the ratings.
 
     A cascade would cost one recount per link. But cascades run through thin movies, those within
     ``margin`` of the limit, and thin movies have few ratings by definition. Each pass therefore first
     follows the cascades on this fringe, in pieces of ``fringe_rows``, and usually one recount is enough.
     """
-    users, movies = _counted(ratings, "user_id", min_user), _counted(ratings, "movie_id")
+    kept, users, movies = ratings, _counted(ratings, "user_id", min_user), _counted(ratings, "movie_id")
     while True:
         thin = _thin_movies(movies, min_movie + margin, fringe_rows)
-        lost = _lost_on_fringe(ratings, users, thin, min_user, min_movie)
+        lost = _lost_on_fringe(kept, users, thin, min_user, min_movie)
         survivors = materialize(movies.where(F.col("count") >= min_movie).join(lost, "movie_id", "left_anti"))
-        of_survivors = ratings.join(survivors, "movie_id", "left_semi")
+        of_survivors = even_join(ratings, survivors, ["movie_id"], ["user_id"], "left_semi")
         users = materialize(_counted(of_survivors, "user_id", min_user))
-        ratings = materialize(of_survivors.join(users, "user_id", "left_semi").select(*ratings.columns))
-        movies = _counted(ratings, "movie_id")
+        kept = even_join(of_survivors, users, ["user_id"], ["movie_id"], "left_semi").select(*ratings.columns)
+        movies = _counted(kept, "movie_id")
         movie_count, rating_count, fewest = movies.agg(F.count("*"), F.sum("count"), F.min("count")).first()
         if not movie_count or fewest >= min_movie:
             break
     if log.isEnabledFor(logging.INFO):
         log.info("kept %d ratings from %d users of %d movies", rating_count or 0, users.count(), movie_count)
-    return ratings
+    return kept
 
 
 def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> DataFrame:
@@ -64,7 +70,7 @@ def support_sweep(ratings: DataFrame, settings: Sequence[tuple[int, int]]) -> Da
 
     def survivors(setting: tuple[int, int]) -> DataFrame:
         min_user, min_movie = setting
-        size = dataset_size(keep_supported(ratings, min_user, min_movie))
+        size = dataset_size(supported_rows(ratings, min_user, min_movie))
         return size.select(F.lit(min_user).alias("min_user"), F.lit(min_movie).alias("min_movie"), "*")
 
     return union_all(map_concurrently(ratings.sparkSession, survivors, settings))
