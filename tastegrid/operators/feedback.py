@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.events import decode_event, variant_number
+from tastegrid.functions.events import decode_event, event_time
 from tastegrid.functions.ratings import on_scale, reward
 from tastegrid.functions.times import epoch_seconds
 
@@ -51,11 +51,12 @@ def parse_messages(messages: DataFrame) -> DataFrame:
 
     ``rated_at`` is the event's own time if that is believable, else the time of receipt.
     """
+    event = decode_event("payload").withField("timestamp", event_time("payload"))
     # A generator keeps later filters and projections from parsing the payload again.
-    parsed = messages.withColumn("event", F.explode(F.array(decode_event("payload"))))
+    parsed = messages.withColumn("event", F.explode(F.array(event)))
     has_ids = F.isnotnull("event.user_id") & F.isnotnull("event.movie_id")
     readable = F.isnull("event.flawed") & has_ids & (F.abs("event.rating") < float("inf"))
-    sent_at = variant_number(F.col("event.timestamp"))
+    sent_at = F.col("event.timestamp")
     rated_at = F.when(sent_at.between(0, MAX_EVENT_TIME), F.floor(sent_at)).otherwise(
         F.floor(epoch_seconds("received_at")).cast("bigint")
     )

@@ -6,9 +6,9 @@ from datetime import datetime
 from tastegrid.jobs.ingest import RatingDelivery, load_movie_files
 from tastegrid.operators.feedback import parse_messages
 from tastegrid.plans.streams import publish_rating_events
-from tastegrid.sources.csv_files import read_movies_csv, write_movies_csv
+from tastegrid.sources.csv_files import read_movies_csv, read_rating_lines, write_movies_csv
 from tastegrid.sources.topics import kafka_records_as_messages
-from tests.helpers import assert_same_rows, rows_of
+from tests.helpers import assert_same_rows, rows_of, settings
 from tests.tables import add_file, frame
 
 
@@ -38,10 +38,19 @@ def test_a_folder_of_rating_files_is_loaded_line_by_line(spark, tmp_path):
     assert_same_rows(rows_of(delivery.quarantine.read().drop("file_name")), quarantined)
 
 
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, scattered, tmp_path):
+    (tmp_path / "ratings.csv").write_text("\n".join(map(str, range(1, 301))))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+        lines = rows_of(read_rating_lines(spark, str(tmp_path)).drop("file_name"))
+    assert_same_rows(lines, [(number, str(number)) for number in range(1, 301)])
+
+
 def test_only_strictly_valid_json_objects_are_readable(spark):
     event = '{"user_id": 1, "movie_id": 2, "rating": 4}'
     readable = [event, f" \n{event}\t"]
     readable += [event.replace("{", start) for start in ('{"x": {"rating": "a"}, ', '{"timestamp": [{}], ')]
+    harmless = (f'"x": {"7" * 1200}', f'"timestamp": {"7" * 1200}', '"timestamp": {"a": 1, "a": 2}')
+    readable += [event.replace("{", f"{{{field}, ") for field in harmless]
     unreadable = [event + tail for tail in (" x", "]", "}", "}]", ",", event, f", {event}", "] [1")]
     endings = (",}", ', "x": NaN}', ', "x": 01}', ", x: 1}", ', "x": "\\q"}', "e999}", "/**/}", ', "timestamp": [NaN]}')
     unreadable += [event.replace("}", ending) for ending in endings]
