@@ -38,7 +38,8 @@ def data_dirs(tmp_path_factory):
         add_file(awkward, name, rows[::2][::-1])
     for name in SCHEMAS:
         add_file(empty, name, [])
-    supplied = os.environ["TEST_DATA_DIR"]
+    if not (supplied := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return {
         "sample": f"{supplied}/sf0.001",
         "larger": f"{supplied}/sf0.01",
