@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tastegrid.jobs.batch_service import BatchService
 from tastegrid.jobs.evaluation import Exam
-from tastegrid.jobs.feedback import FeedbackLedger
 from tastegrid.jobs.publishing import PublishedLists
-from tastegrid.jobs.serving import serve
+from tastegrid.jobs.serving import PRIMARY_MODEL
+from tastegrid.jobs.shadow import serve_with_shadows
 from tastegrid.jobs.training import train
-from tastegrid.models.base import Audience
+from tastegrid.models.base import Audience, Recommender
 from tastegrid.models.neighborhood import ItemCF, UserCF
 from tastegrid.models.registry import MODELS, ModelFolder
-from tastegrid.operators.bandit import arm_report, new_arms
-from tastegrid.operators.requests import STRATEGIES, TOP_N
+from tastegrid.operators.bandit import STRATEGIES, Policy, arm_report, new_arms
+from tastegrid.operators.experiments import agreement
+from tastegrid.operators.online import LEARNING_RATE, stable_learning_rate
+from tastegrid.operators.requests import TOP_N
 from tastegrid.plans.catalog import analyses
 from tastegrid.session import build_session, map_concurrently
 from tastegrid.sources.stored import StoredTable
 from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.streaming.live_service import LiveService
+from tastegrid.streaming.service_records import ServiceRecords
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -44,27 +50,42 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Answer the requests that have no response yet."""
-    requests = read_table(spark, args.data, "rec_requests")
-    served = serve(requests, f"{args.out}/models", f"{args.out}/served", args.strategy)
-    return served.responses.read().groupBy("status").count()
+    service = BatchService(spark, f"{args.out}/models", f"{args.out}/served")
+    service.serve(read_table(spark, args.data, "rec_requests"), _policy(args), args.cached)
+    return service.served.responses.read().groupBy("status", "cache_hit").count()
+
+
+def _shadow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Answer new shadow-endpoint requests from the primary model, and compare the other models with it."""
+    models = ModelFolder(spark, f"{args.out}/models").load_for_serving()
+    primary = _primary(models)
+    shadows = {name: partial(models.get, name) for name in models if name != primary.name}
+    compared = serve_with_shadows(read_table(spark, args.data, "rec_requests"), primary, shadows, f"{args.out}/shadow")
+    return compared.comparisons().groupBy("shadow_model").agg(F.count("*"), F.avg(agreement()).alias("avg_overlap"))
 
 
 def _feedback(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Validate new feedback, log its clicks and reward the bandit that serving consults."""
-    model_dir = f"{args.out}/models"
-    ledger = FeedbackLedger(spark, f"{args.out}/feedback", bandit_dir=model_dir)
-    ledger.start_from(new_arms(spark, ModelFolder(spark, model_dir).load_for_serving()))
-    ledger.process(read_table(spark, args.data, "feedback"))
-    return arm_report(ledger.bandit.read())
+    """Take new feedback into the click log, the bandit and the user vectors that serving loads."""
+    service = BatchService(spark, f"{args.out}/models", f"{args.out}/served")
+    service.take_feedback(read_table(spark, args.data, "feedback"), _learning_rate(args, service.models))
+    return arm_report(service.ledger.bandit.read())
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole service over the streams of requests and feedback."""
-    models = ModelFolder(spark, f"{args.out}/models").load_for_serving()
-    service = LiveService(spark, f"{args.out}/live", models, new_arms(spark, models))
+    folder = ModelFolder(spark, f"{args.out}/models")
+    models = folder.load_for_serving()
+    arms, rate = new_arms(spark, models), _learning_rate(args, models)
+    service = LiveService(spark, f"{args.out}/live", models, arms, folder.titles(), _policy(args), rate)
     streams = (stream_table(spark, args.data, name) for name in ("rec_requests", "feedback"))
     service.run(*streams, f"{args.out}/live/checkpoint", args.every).awaitTermination()
-    return service.responses().groupBy("status", "cache_hit").count()
+    return service.records.status()
+
+
+def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Report on the live service, running or stopped, from what it has stored."""
+    records = ServiceRecords(spark, f"{args.out}/live")
+    return records.status() if args.status else records.report(args.model)
 
 
 def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -74,6 +95,20 @@ def _analyze(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read()
 
 
+def _policy(args: argparse.Namespace) -> Policy:
+    return Policy(args.strategy, args.epsilon, args.seed)
+
+
+def _primary(models: Mapping[str, Recommender]) -> Recommender:
+    if PRIMARY_MODEL not in models:
+        raise KeyError(f"train the {PRIMARY_MODEL!r} model first")
+    return models[PRIMARY_MODEL]
+
+
+def _learning_rate(args: argparse.Namespace, models: Mapping[str, Recommender]) -> float:
+    return stable_learning_rate(_primary(models).movies, args.learning_rate) if args.stable_rate else args.learning_rate
+
+
 def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     """The chosen command as ``run``, with its options."""
     parser = argparse.ArgumentParser(prog="tastegrid", description="Movie recommendation analytics on Spark.")
@@ -93,9 +128,20 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     training.add_argument("--quick-evaluation", action="store_true", help="on 5,000 ratings and 500 users")
     training.add_argument("--approximate-neighbors", action="store_true", help="for very many users")
     command(_publish, reads_data=False).add_argument("-n", type=int, default=TOP_N, help="list length")
-    command(_serve).add_argument("--strategy", choices=STRATEGIES, default=STRATEGIES[0])
-    command(_feedback)
-    command(_live).add_argument("--every", help="keep running, one batch per interval such as '1 minute'")
+    serving, feedback, live = command(_serve), command(_feedback), command(_live)
+    serving.add_argument("--cached", action="store_true", help="reuse lists until feedback or training changes them")
+    live.add_argument("--every", help="keep running, one batch per interval such as '1 minute'")
+    for choosing in (serving, live):
+        choosing.add_argument("--strategy", choices=STRATEGIES, default=Policy.strategy)
+        choosing.add_argument("--epsilon", type=float, default=Policy.epsilon, help="chance of a random arm")
+        choosing.add_argument("--seed", type=int, default=Policy.seed)
+    for learning in (feedback, live):
+        learning.add_argument("--learning-rate", type=float, default=LEARNING_RATE)
+        learning.add_argument("--stable-rate", action="store_true", help="lower the rate until no step overshoots")
+    command(_shadow)
+    report = command(_report, reads_data=False)
+    report.add_argument("--model", choices=MODELS)
+    report.add_argument("--status", action="store_true", help="settings, best arm and backlog instead")
     command(_analyze).add_argument("name", choices=analyses(), metavar="name")
     return parser.parse_args(argv)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.jobs.writes import upsert_newer
 from tastegrid.operators.cache import ENTRY_RECENCY, entries_from
@@ -12,10 +13,10 @@ _ENTRY_SCHEMA = "cache_key string, user_id bigint, movie_ids string, ts timestam
 
 
 class CacheSnapshot:
-    """The latest list served under each cache key."""
+    """The latest list served under each cache key. Entries are stored by user, as they are mostly deleted by user."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = StoredTable(spark, f"{folder}/cache", _ENTRY_SCHEMA, key=["cache_key"])
+        self._table = StoredTable(spark, f"{folder}/cache", _ENTRY_SCHEMA, key=["user_id"])
 
     def start_from(self, impressions: DataFrame) -> None:
         """Fill the cache unless an earlier run has, so that a restart brings no deleted entry back."""
@@ -24,16 +25,19 @@ class CacheSnapshot:
 
     def store(self, impressions: DataFrame) -> None:
         """Upsert the lists shown; an older list never replaces a newer one."""
-        upsert_newer(self._table, entries_from(impressions), ENTRY_RECENCY)
+        upsert_newer(self._table, entries_from(impressions), ENTRY_RECENCY, per=["cache_key"])
 
     def invalidate(self, keys: DataFrame) -> None:
         """Delete the entries with these ``cache_key`` values."""
-        self._table.delete(keys)
+        doomed = keys.selectExpr("cache_key", "true AS doomed").distinct()
+        users = self.read().join(doomed, "cache_key").select("user_id").distinct()
+        entries = self.read().join(users, "user_id").join(doomed, "cache_key", "left")
+        self._table.upsert(entries.withColumn("movie_ids", F.when(F.isnull("doomed"), F.col("movie_ids"))))
 
     def invalidate_users(self, users: DataFrame) -> None:
-        """Delete every entry of these users, for all models and lengths."""
-        self.invalidate(self.read().join(users.select("user_id").distinct(), "user_id", "left_semi"))
+        """Delete every entry of these users, for all models and lengths, without reading the cache."""
+        self._table.delete(users)
 
     def read(self) -> DataFrame:
         """All entries, expired or not."""
-        return self._table.read()
+        return self._table.read().where("movie_ids IS NOT NULL")

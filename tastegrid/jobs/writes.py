@@ -17,10 +17,10 @@ from tastegrid.sources.stored import StoredTable
 
 
 def forward(journal: StoredTable, target: StoredTable, derive: Callable[[DataFrame], DataFrame]) -> None:
-    """Append or upsert what follows from each journal batch that ``target`` has not had yet."""
-    write = target.upsert if target.key else target.append
-    for position, batch in journal.batches_after(target.position()):
-        write(derive(batch), position)
+    """Append or upsert what follows from the journal rows that ``target`` has not had yet."""
+    if pending := journal.appended_after(target.position()):
+        position, rows = pending
+        (target.upsert if target.key else target.append)(derive(rows), position)
 
 
 def continue_ids(log: StoredTable, rows: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
@@ -28,7 +28,7 @@ def continue_ids(log: StoredTable, rows: DataFrame, id_column: str, order: Seque
     return numbered(rows, order, id_column, start=(log.last_id(id_column) or 0) + 1)
 
 
-def upsert_newer(table: StoredTable, rows: DataFrame, recency: Sequence[str]) -> None:
-    """Keep the most recent row per key, so that order and repeats of writes do not matter."""
+def upsert_newer(table: StoredTable, rows: DataFrame, recency: Sequence[str], per: Sequence[str] = ()) -> None:
+    """Keep the most recent row per key and value of ``per``, so that order and repeats of writes do not matter."""
     rivals = table.read().join(rows.select(*table.key).distinct(), table.key, "left_semi")
-    table.upsert(latest_per_key(rows.unionByName(rivals), table.key, recency))
+    table.upsert(latest_per_key(rows.unionByName(rivals), [*table.key, *per], recency))

@@ -15,7 +15,7 @@ from tastegrid.models.popularity import Popularity
 from tastegrid.operators.metrics import METRICS
 from tastegrid.operators.relational import one_row
 from tastegrid.session import map_concurrently
-from tastegrid.sources.folders import Folder
+from tastegrid.sources.folders import Folder, Version
 from tastegrid.sources.stored import StoredTable
 
 MODELS: dict[str, type[Recommender]] = {
@@ -49,6 +49,7 @@ class ModelFolder:
         self.path = path
         text_schema = ", ".join(f"{name} string" for name in ("model", *METRICS))
         self._metrics = StoredTable(spark, f"{path}/metrics", text_schema, file_format="json")
+        self._titles = StoredTable(spark, f"{path}/titles", "movie_id bigint, title string")
 
     def save(self, model: Recommender) -> None:
         """Write the model's tables under its name."""
@@ -59,12 +60,27 @@ class ModelFolder:
     def load(self, name: str) -> Recommender | None:
         """The latest saved model of that name, or None."""
         (model_type,) = model_types([name])
-        versions = Folder(self.spark, f"{self.path}/{name}").versions()
-        if not versions:
+        if not (latest := self.latest(name)):
             return None
-        paths = [f"{versions[-1].path}/{field.name}" for field in fields(model_type)]
+        paths = [f"{latest.path}/{field.name}" for field in fields(model_type)]
         return model_type(*map_concurrently(self.spark, lambda path: self.spark.read.parquet(path), paths))
 
+    def latest(self, name: str) -> Version | None:
+        """The current version of a model, whose ``path`` has a plain Parquet folder for each of its tables."""
+        return next(reversed(Folder(self.spark, f"{self.path}/{name}").versions()), None)
+
+    def edition(self) -> str:
+        """A name for the present set of models, which changes whenever one is saved."""
+        return ".".join(str(latest.number if latest else 0) for latest in map(self.latest, MODELS))
+
+    def save_titles(self, movies: DataFrame) -> None:
+        """Keep the titles that lists and explanations show."""
+        self._titles.replace(movies)
+
+    def titles(self) -> DataFrame | None:
+        """The saved titles, if any."""
+        return self._titles.read() if self._titles.exists() else None
+
     def load_all(self) -> dict[str, Recommender]:
         """Whichever models have been saved; a missing one is no error."""
         return {model.name: model for model in map_concurrently(self.spark, self.load, MODELS) if model}

@@ -7,6 +7,7 @@ That is a handful of rows, which may be ranked in one task; logs are aggregated
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,22 @@ from tastegrid.operators.split import SEED
 
 EPSILON = 0.1
 MAX_ARMS = 256
+STRATEGIES = ("ucb", "epsilon_greedy")
+
+
+@dataclass(frozen=True)
+class Policy:
+    """How the bandit chooses: by upper confidence bound, or greedily with a chance ``epsilon`` of any arm."""
+
+    strategy: str = "ucb"
+    epsilon: float = EPSILON
+    seed: int = SEED
+
+    def __post_init__(self) -> None:
+        if self.strategy not in STRATEGIES:
+            raise ValueError(f"strategy must be one of {STRATEGIES}, not {self.strategy!r}")
+        if not 0 <= self.epsilon <= 1:
+            raise ValueError("epsilon must be between 0 and 1")
 
 
 def new_arms(spark: SparkSession, models: Iterable[str]) -> DataFrame:
@@ -94,18 +111,17 @@ def assign_epsilon_greedy(
     if untried or not scored:
         explored, model = F.lit(False), F.lit(untried[0]) if untried else best
     else:
-        drawn = hash_bucket(len(scored), F.lit(seed), F.lit("arm"), "request_id").cast("int")
-        explored = hash_fraction(F.lit(seed), F.lit("explore"), "request_id") < epsilon
-        model = F.when(explored, F.get(F.lit([arm.model for arm in scored]), drawn)).otherwise(best)
+        explored, any_arm = _exploration(scored, epsilon, seed)
+        model = F.when(explored, any_arm).otherwise(best)
     return requests.withColumns({"best_model": best, "explored": explored, "model": model})
 
 
-def replay_choices(events: DataFrame, arms: DataFrame, order: Sequence[str]) -> DataFrame:
+def replay_choices(events: DataFrame, arms: DataFrame, order: Sequence[str], policy: Policy = Policy()) -> DataFrame:
     """Follow the bandit through a log. A row with a ``reward`` whose ``model`` is an arm is a pull.
 
-    Adds ``would_pick``, the UCB1 choice just before the row, and the ``pulls`` and ``avg_reward`` of
+    Adds ``would_pick``, the policy's choice just before the row, and the ``pulls`` and ``avg_reward`` of
     the row's own arm just after it. The state at any row is a running sum, so the log needs no
-    sequential pass.
+    sequential pass. A greedy policy draws by ``request_id``.
     """
     start = _collect(arms)
     if not start:
@@ -123,16 +139,26 @@ def replay_choices(events: DataFrame, arms: DataFrame, order: Sequence[str]) ->
     running = with_running_sums(events, order, sums).withColumn("_after", F.array(*states))
     undo_this_row = "struct(arm.pulls - int(arm.is_pull) AS pulls, arm.reward - if(arm.is_pull, reward, 0) AS reward)"
     running = running.withColumn("_before", F.expr(f"transform(_after, arm -> {undo_this_row})"))
-    reluctance = F.transform("_before", lambda arm: _reluctance(arm.pulls, arm.reward, array_sum("_before.pulls")))
+    # Taking the pulls of all arms as one removes the bonus for uncertainty, which leaves the greedy order.
+    all_pulls = array_sum("_before.pulls") if policy.strategy == "ucb" else F.lit(1)
+    reluctance = F.transform("_before", lambda arm: _reluctance(arm.pulls, arm.reward, all_pulls))
+    pick = F.expr("element_at(_after, int(array_position(_reluctance, array_min(_reluctance)))).model")
+    if policy.strategy != "ucb":
+        explored, any_arm = _exploration(start, policy.epsilon, policy.seed)
+        pick = F.when(explored & (F.array_min("_before.pulls") > 0), any_arm).otherwise(pick)
     own = F.expr("get(filter(_after, arm -> arm.is_pull), 0)")
-    return running.withColumns({"_reluctance": reluctance, "_own": own}).selectExpr(
-        *events.columns,
-        "_own.pulls AS pulls",
-        "_own.reward / _own.pulls AS avg_reward",
-        "element_at(_after, int(array_position(_reluctance, array_min(_reluctance)))).model AS would_pick",
+    return running.withColumns({"_reluctance": reluctance, "_own": own}).select(
+        *events.columns, "_own.pulls", F.expr("_own.reward / _own.pulls AS avg_reward"), pick.alias("would_pick")
     )
 
 
+def _exploration(arms: Sequence[Row], epsilon: float, seed: int) -> tuple[Column, Column]:
+    """Whether a request explores, and the arm that it would then get."""
+    drawn = hash_bucket(len(arms), F.lit(seed), F.lit("arm"), "request_id").cast("int")
+    explored = hash_fraction(F.lit(seed), F.lit("explore"), "request_id") < epsilon
+    return explored, F.get(F.lit([arm.model for arm in arms]), drawn)
+
+
 def _upper_bound(pulls: Column, rewards: Column, total_pulls: Column) -> Column:
     return F.when(pulls > 0, rewards / pulls + F.sqrt(2 * F.ln(total_pulls) / pulls))
 

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.bandit import assign_epsilon_greedy, choose_model
+from tastegrid.operators.bandit import Policy, assign_epsilon_greedy, choose_model
 
 # Usual and longest list length.
 TOP_N = 10
 MAX_N = 50
 
-STRATEGIES = ("ucb", "epsilon_greedy")
-
 
 def names_no_model() -> Column:
     """True where the caller left the choice of model to the bandit."""
@@ -29,16 +29,27 @@ def with_defaults(requests: DataFrame) -> DataFrame:
     return requests.fillna({"n": TOP_N, "exclude_seen": True, "use_cache": True})
 
 
-def with_models(requests: DataFrame, arms: DataFrame, strategy: str = "ucb") -> DataFrame:
-    """Let the bandit fill in missing models. Other names stay exactly as written."""
-    if strategy not in STRATEGIES:
-        raise ValueError(f"strategy must be one of {STRATEGIES}, not {strategy!r}")
+def with_models(requests: DataFrame, arms: DataFrame, policy: Policy = Policy()) -> DataFrame:
+    """Let the bandit fill in missing models. Other names stay exactly as written.
+
+    Adds the ``best_model`` that a greedy choice started from, and whether it ``explored`` instead.
+    """
     asked = requests.withColumn("_asked", F.when(~names_no_model(), F.col("model")))
-    if strategy == "ucb":
-        chosen = asked.withColumn("model", F.lit(choose_model(arms)))
+    if policy.strategy == "ucb":
+        choice = {"model": choose_model(arms), "best_model": None, "explored": False}
+        chosen = asked.withColumns({name: F.lit(value) for name, value in choice.items()})
     else:
-        chosen = assign_epsilon_greedy(asked, arms)
-    return chosen.withColumn("model", F.coalesce("_asked", "model")).select(*requests.columns)
+        chosen = assign_epsilon_greedy(asked, arms, policy.epsilon, policy.seed)
+    return chosen.withColumn("model", F.coalesce("_asked", "model")).selectExpr(
+        *requests.columns,
+        "if(_asked IS NULL, string(best_model), null) AS best_model",
+        "_asked IS NULL AND explored AS explored",
+    )
+
+
+def consults_cache(models: Iterable[str]) -> Column:
+    """True for requests, with all options filled in, that look for a cached list of one of these models."""
+    return F.expr("use_cache AND NOT shadow") & valid_length() & F.col("model").isin(list(models)).eqNullSafe(True)
 
 
 def cache_lookups(requests: DataFrame, arms: DataFrame) -> DataFrame:

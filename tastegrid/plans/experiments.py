@@ -65,9 +65,12 @@ def bandit_epsilon_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bandit_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every pull in the click log, the arm favoured before it and the pulled arm's statistics after it."""
-    arms = bandit.unpulled(read_table(spark, data_dir, "model_arms"))
-    pulls = read_table(spark, data_dir, "click_log").join(arms, "model", "left_semi")
-    return bandit.replay_choices(pulls.select("click_id", "model", "reward"), arms, ["click_id"]).drop("reward")
+    return _replayed(bandit.unpulled(read_table(spark, data_dir, "model_arms")), data_dir)
+
+
+def bandit_replay_resumed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:func:`bandit_replay` as the running service sees it: starting from the saved pulls and rewards."""
+    return _replayed(read_table(spark, data_dir, "model_arms"), data_dir)
 
 
 def bandit_resume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +90,11 @@ def process_feedback(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.outcomes.read().select("feedback_id", "status", "model", "reward", "click_id", "arm_updated")
 
 
+def _replayed(arms: DataFrame, data_dir: str) -> DataFrame:
+    pulls = read_table(arms.sparkSession, data_dir, "click_log").join(arms, "model", "left_semi")
+    return bandit.replay_choices(pulls.select("click_id", "model", "reward"), arms, ["click_id"]).drop("reward")
+
+
 def _arms_from_click_log(spark: SparkSession, data_dir: str) -> DataFrame:
     arms = bandit.unpulled(read_table(spark, data_dir, "model_arms"))
     return bandit.add_totals(arms, bandit.pull_totals(read_table(spark, data_dir, "click_log")))

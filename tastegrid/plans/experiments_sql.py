@@ -58,19 +58,30 @@ UPPER_BOUNDS = f"WITH {scored_arms('click_log', False)} SELECT model, pulls, ucb
 RESUMED_ARMS = f"""WITH {scored_arms("click_log", True)}
 SELECT model, arm_order, pulls, total_reward, avg_reward, total_pulls FROM arms"""
 
-REPLAYED_CHOICES = """WITH log AS (
-    SELECT *, row_number() OVER (ORDER BY click_id) - 1 AS earlier FROM click_log SEMI JOIN model_arms USING (model)),
+
+def _replayed_choices(from_saved_state: bool) -> str:
+    saved = int(from_saved_state)
+    return f"""WITH arms AS (
+    SELECT model, arm_order, {saved} * pulls AS old_pulls, {saved} * total_reward AS old_reward FROM model_arms),
+log AS (SELECT * FROM click_log SEMI JOIN arms USING (model)),
 states AS (
-    SELECT click_id, earlier, a.model, arm_order, count(*) FILTER (log.model = a.model) OVER so_far AS n,
-           avg(reward) FILTER (log.model = a.model) OVER so_far AS mean
-    FROM log, model_arms a
+    SELECT click_id, a.model, arm_order, old_pulls + count(*) FILTER (log.model = a.model) OVER so_far AS n,
+           old_reward + coalesce(sum(reward) FILTER (log.model = a.model) OVER so_far, 0) AS earned
+    FROM log, arms a
     WINDOW so_far AS (PARTITION BY a.model ORDER BY click_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)),
 picks AS (
-    SELECT click_id, model AS would_pick FROM states QUALIFY row_number() OVER (
+    SELECT click_id, model AS would_pick FROM (SELECT *, sum(n) OVER (PARTITION BY click_id) AS earlier FROM states)
+    QUALIFY row_number() OVER (
         PARTITION BY click_id
-        ORDER BY if(n > 0, round(mean + sqrt(2 * ln(earlier) / n), 9), NULL) DESC NULLS FIRST, arm_order) = 1)
-SELECT click_id, model, count(*) OVER own AS pulls, avg(reward) OVER own AS avg_reward, would_pick
-FROM log JOIN picks USING (click_id) WINDOW own AS (PARTITION BY model ORDER BY click_id)"""
+        ORDER BY if(n > 0, round(earned / n + sqrt(2 * ln(earlier) / n), 9), NULL) DESC NULLS FIRST, arm_order) = 1)
+SELECT click_id, model, old_pulls + count(*) OVER own AS pulls,
+       (old_reward + sum(reward) OVER own) / (old_pulls + count(*) OVER own) AS avg_reward, would_pick
+FROM log JOIN arms USING (model) JOIN picks USING (click_id) WINDOW own AS (PARTITION BY model ORDER BY click_id)"""
+
+
+REPLAYED_CHOICES = _replayed_choices(from_saved_state=False)
+
+RESUMED_CHOICES = _replayed_choices(from_saved_state=True)
 
 FEEDBACK_OUTCOMES = """WITH checked AS (
     SELECT * REPLACE (coalesce(model, 'svd') AS model),

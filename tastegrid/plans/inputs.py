@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.models.base import Audience, History, Recommender
 from tastegrid.models.factors import SVD, TwoTower
 from tastegrid.models.neighborhood import ItemCF, UserCF
 from tastegrid.models.popularity import Popularity
+from tastegrid.operators.requests import names_no_model
 from tastegrid.operators.split import Split, split_by_pair
 from tastegrid.operators.support import keep_supported
 from tastegrid.session import run_concurrently
@@ -50,15 +52,21 @@ def deployed_embeddings(spark: SparkSession, data_dir: str) -> TwoTower:
     return TwoTower.from_vectors(History.seen_only(read_ratings(spark, data_dir)), *deployed_vectors(spark, data_dir))
 
 
-def serving_models(spark: SparkSession, data_dir: str) -> dict[str, Recommender]:
-    """The deployed factor model, and the popularity and neighbour models fitted on the whole history."""
+def user_based_model(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> UserCF:
+    """The user-based model. Given ``requests``, neighbours are sought only for users whom it may have to answer."""
+    if requests is not None:
+        may_reach_it = F.col("shadow") | names_no_model() | (F.col("model") == UserCF.name)
+        requests = requests.where(may_reach_it).select("user_id").distinct()
+    return UserCF.fit(History.stored(supported_ratings(spark, data_dir)), only_for=requests).stored()
+
+
+def serving_models(spark: SparkSession, data_dir: str, requests: DataFrame | None = None) -> dict[str, Recommender]:
+    """The deployed factor model, and the popularity and neighbour models, for everyone or for given ``requests``."""
 
     def on_all_ratings() -> list[Recommender]:
         history = History.stored(read_ratings(spark, data_dir))
         fitted = run_concurrently(spark, lambda: Popularity.fit(history).stored(), lambda: ItemCF.fit(history).stored())
         return [*fitted, SVD.from_vectors(history, *deployed_vectors(spark, data_dir))]
 
-    user_cf, others = run_concurrently(
-        spark, lambda: UserCF.fit(History.stored(supported_ratings(spark, data_dir))).stored(), on_all_ratings
-    )
+    user_cf, others = run_concurrently(spark, lambda: user_based_model(spark, data_dir, requests), on_all_ratings)
     return {model.name: model for model in (user_cf, *others)}

@@ -32,6 +32,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
+        self._jvm = spark._jvm
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._finished: set[str] = set()
@@ -42,7 +43,14 @@ class Folder:
         folder = self._hadoop_path(self.path)
         if not self._files.exists(folder):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(folder))
+        # Joined in the JVM, since every call from Python costs more than listing a name.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(folder))
+        lines = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted(line.rpartition("/")[2] for line in lines.split("\n") if line)
+
+    def touch(self, name: str) -> None:
+        """Create an empty file."""
+        self._files.create(self._hadoop_path(f"{self.path}/{name}")).close()
 
     def versions(self) -> list[Version]:
         """The finished versions, oldest first."""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +16,9 @@ from tastegrid.sources.tables import empty_table
 MAX_PENDING_CHANGES = 16
 
 _FULL, _ROWS, _DELETED = "full", "rows", "deleted"
+_ID_RANGE = "_ids_"
+_ANY_ID = (-(2**63), 2**63 - 1)
+_NO_IDS = _ANY_ID[::-1]
 
 
 class StoredTable:
@@ -24,7 +27,7 @@ class StoredTable:
     Every write is atomic and costs only the rows it is given. A write may carry a ``position``,
     the place in its input that it reaches. The table remembers it together with the data, which
     is how jobs pick up after a stop without applying anything twice. With a ``schema``, only its
-    columns are written and read.
+    columns are written and read. A log with an ``id_column`` notes the range of ids in each write.
     """
 
     def __init__(
@@ -34,12 +37,15 @@ class StoredTable:
         schema: str | None = None,
         key: Sequence[str] = (),
         file_format: str = "parquet",
+        id_column: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
         self.key = list(key)
         self._format = file_format
         self._folder = Folder(spark, path)
+        self._id_column = id_column
+        self._id_ranges: dict[str, tuple[int, ...]] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -61,6 +67,13 @@ class StoredTable:
             return self._load(versions)
         return self._apply_changes(versions[0], versions[1:])
 
+    def path(self) -> str:
+        """The plain folder with the rows of the last :meth:`replace`, for readers other than this class."""
+        versions = self._current_versions()
+        if len(versions) != 1:
+            raise ValueError(f"{self._folder.path} does not consist of exactly one write")
+        return versions[0].path
+
     def replace(self, rows: DataFrame, position: int | None = None) -> None:
         """Make ``rows`` the whole table. The state just before stays on disk for those still reading it."""
         outgoing = self._current_versions()
@@ -88,16 +101,19 @@ class StoredTable:
             self._compact_if_due()
             self._write(keys.select(*self.key).distinct(), _DELETED, None)
 
-    def unseen(self, rows: DataFrame, id_column: str) -> DataFrame:
-        """Those of ``rows`` whose id is not stored yet.
-
-        Only the id range of ``rows`` is read back, so Parquet statistics skip a log's older files.
-        """
+    def unseen(self, rows: DataFrame, *scope: str) -> DataFrame:
+        """Those of ``rows`` whose id is not stored yet, among rows that agree in the ``scope`` columns."""
         if not self.exists():
             return rows
-        lowest, highest = rows.agg(F.min(id_column), F.max(id_column)).first()
-        stored = self.read().select(id_column).where(F.col(id_column).between(lowest, highest))
-        return rows.join(stored, id_column, "left_anti")
+        identity = [self._id_column, *scope]
+        return rows.join(self.near(rows).select(*identity), identity, "left_anti")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the id range of ``rows``. Writes outside it are not opened, however many."""
+        ids, versions = self._id_range_of(rows), self._current_versions()
+        if overlapping := [version for version in versions if self._holds_ids(version, *ids)]:
+            return self._load(overlapping).where(F.col(self._id_column).between(*ids))
+        return self._load(versions[-1:]).limit(0) if versions else self.read()
 
     def last_id(self, id_column: str) -> int | None:
         """The highest id of a log whose ids rise with every append; reads only its latest rows."""
@@ -105,17 +121,31 @@ class StoredTable:
         highest = (self._load([version]).agg(F.max(id_column)).first()[0] for version in newest_first)
         return next((value for value in highest if value is not None), None)
 
-    def batches_after(self, position: int | None) -> Iterator[tuple[int, DataFrame]]:
-        """The appended batches past ``position``, oldest first, each with its own position."""
-        for version in self._folder.versions():
-            if version.label.startswith(_ROWS) and (position is None or version.number > position):
-                yield version.number, self._load([version])
+    def appended_after(self, position: int | None) -> tuple[int, DataFrame] | None:
+        """The position of the latest append and the rows appended past ``position``; None without such a write."""
+        appends = (version for version in self._folder.versions() if version.label.startswith(_ROWS))
+        pending = [version for version in appends if version.number > (position or 0)]
+        return (pending[-1].number, self._load(pending)) if pending else None
 
     def _write(self, rows: DataFrame, kind: str, position: int | None) -> None:
         if self.schema and kind != _DELETED:
             rows = rows.select(*StructType.fromDDL(self.schema).names)
         with self._folder.new_version(kind if position is None else f"{kind}-at{position}") as path:
             rows.write.format(self._format).option("ignoreNullFields", False).save(path)
+            if self._id_column:
+                lowest, highest = self._id_range_of(self.spark.read.load(path, self._format, rows.schema))
+                Folder(self.spark, path).touch(f"{_ID_RANGE}{lowest}_{highest}")
+
+    def _id_range_of(self, rows: DataFrame) -> tuple[int, int]:
+        lowest, highest = rows.agg(F.min(self._id_column), F.max(self._id_column)).first()
+        return _NO_IDS if lowest is None else (lowest, highest)
+
+    def _holds_ids(self, version: Version, lowest: int, highest: int) -> bool:
+        if version.path not in self._id_ranges:
+            notes = (name for name in Folder(self.spark, version.path).children() if name.startswith(_ID_RANGE))
+            self._id_ranges[version.path] = next((tuple(map(int, name.split("_")[2:])) for name in notes), _ANY_ID)
+        held = self._id_ranges[version.path]
+        return held[0] <= highest and lowest <= held[1]
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:
         return self.spark.read.load([version.path for version in versions], self._format, self.schema)

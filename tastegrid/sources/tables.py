@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.functions.ratings import on_scale
 
+BYTES_PER_BATCH = 8 * 2**30
+
 SCHEMAS = {
     "ratings": "user_id bigint, movie_id bigint, rating double, rated_at bigint",
     "movies": "movie_id bigint, title string, genres string",
@@ -39,13 +41,16 @@ def read_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "ratings").where(on_scale())
 
 
+def stream_files(spark: SparkSession, schema: str, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Follow Parquet files, oldest first. A backlog comes ``BYTES_PER_BATCH`` or ``files_per_batch`` at a time."""
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": BYTES_PER_BATCH}
+    return spark.readStream.schema(schema).options(**bound).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Follow ``<data_dir>/<name>.parquet`` as a stream, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Follow ``<data_dir>/<name>.parquet`` as a stream."""
     # The file source takes a plain path for a folder; a pattern matches a single file as well.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return stream_files(spark, SCHEMAS[name], f"{data_dir}/{{{name}.parquet}}", files_per_batch)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

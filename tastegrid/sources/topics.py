@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tastegrid.sources.tables import SCHEMAS
+from tastegrid.sources.tables import SCHEMAS, stream_files
 
 # Kafka offsets are unique only within a partition, so message ids interleave this many of them.
 MAX_KAFKA_PARTITIONS = 65536
@@ -43,7 +43,7 @@ class FolderTopic:
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
         """The messages as a stream, from the first one."""
-        return spark.readStream.schema(SCHEMAS["rating_messages"]).parquet(self.path)
+        return stream_files(spark, SCHEMAS["rating_messages"], self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
@@ -57,6 +57,7 @@ class KafkaTopic:
     servers: str
     name: str
     starting_offsets: str = "latest"
+    messages_per_batch: int = 100_000_000
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes a stream of messages, each user's to one Kafka partition."""
@@ -70,5 +71,6 @@ class KafkaTopic:
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": self.starting_offsets,
+            "maxOffsetsPerTrigger": self.messages_per_batch,
         }
         return kafka_records_as_messages(spark.readStream.format("kafka").options(**options).load())

@@ -11,7 +11,8 @@ from tastegrid.functions.numbers import or_zero
 from tastegrid.functions.ratings import clip_to_scale
 from tastegrid.jobs.online import OnlineLearner
 from tastegrid.operators.feedback import is_accepted, parse_messages
-from tastegrid.session import materialize_counted, run_concurrently
+from tastegrid.operators.relational import union_all
+from tastegrid.session import map_concurrently, materialize_counted, run_concurrently
 from tastegrid.sources.stored import StoredTable
 from tastegrid.sources.tables import SCHEMAS
 from tastegrid.sources.topics import FolderTopic, KafkaTopic
@@ -40,8 +41,9 @@ class LandedMessages:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         typed = f"message_id bigint, status string, {SCHEMAS['ratings']}, batch_id bigint"
-        self.events = StoredTable(spark, f"{folder}/rating_events", typed)
-        self.quarantine = StoredTable(spark, f"{folder}/message_quarantine", f"{typed}, payload string")
+        self.events = StoredTable(spark, f"{folder}/rating_events", typed, id_column="message_id")
+        with_payload = f"{typed}, payload string"
+        self.quarantine = StoredTable(spark, f"{folder}/message_quarantine", with_payload, id_column="message_id")
         counts = ", ".join(f"{name} bigint" for name in _COUNTERS)
         self._counters = StoredTable(spark, f"{folder}/topic_counters", counts)
 
@@ -51,21 +53,25 @@ class LandedMessages:
 
     def read(self) -> DataFrame:
         """One row per landed message with its ``status``."""
-        return self._landed().drop("batch_id")
-
-    def counters(self) -> DataFrame:
-        """One row of totals as of the last finished batch; readable while the stream runs."""
-        totals = self._counters.read().agg(*(F.sum(name).alias(name) for name in _COUNTERS))
+        return self.events.read().unionByName(self.quarantine.read().drop("payload")).drop("batch_id")
+
+    def counters(self, topic: DataFrame | None = None) -> DataFrame:
+        """One row of totals as of the last finished batch; readable while the stream runs.
+
+        Given all messages now in the ``topic``, arrivals are counted there, and ``backlog`` is those still waiting.
+        """
+        counts = self._counters.read()
+        if topic is not None:
+            arrived = topic.selectExpr("count(*) AS delivered", "count(DISTINCT message_id) AS produced")
+            counts = counts.drop(*arrived.columns).unionByName(arrived, allowMissingColumns=True)
+        totals = counts.agg(*(F.sum(name).alias(name) for name in _COUNTERS))
         return totals.select(*or_zero(*_COUNTERS)).withColumn("backlog", F.expr("produced - consumed - unreadable"))
 
-    def _landed(self) -> DataFrame:
-        return self.events.read().unionByName(self.quarantine.read().drop("payload"))
-
     def _land_batch(self, messages: DataFrame, batch_id: int) -> None:
         parsed, delivered = materialize_counted(parse_messages(messages).withColumn("batch_id", F.lit(batch_id)))
 
         def land_in(table: StoredTable, rows: DataFrame) -> None:
-            table.append(table.unseen(rows.drop("received_at"), "message_id").distinct())
+            table.append(table.unseen(rows.drop("received_at")).distinct())
 
         run_concurrently(
             self.spark,
@@ -73,10 +79,12 @@ class LandedMessages:
             lambda: land_in(self.quarantine, parsed.where("status != 'ok'")),
         )
         if self._counters.position() != batch_id:
-            self._count(batch_id, delivered)
+            self._count(parsed, batch_id, delivered)
 
-    def _count(self, batch_id: int, delivered: int) -> None:
-        added = self._landed().where(F.col("batch_id") == batch_id).selectExpr(
+    def _count(self, batch: DataFrame, batch_id: int, delivered: int) -> None:
+        nearby = map_concurrently(self.spark, lambda table: table.near(batch), [self.events, self.quarantine])
+        landed = union_all(rows.select("status", "batch_id") for rows in nearby)
+        added = landed.where(F.col("batch_id") == batch_id).selectExpr(
             f"{delivered}L", "count(*)", "count_if(status != 'unreadable')", "count_if(status = 'unreadable')"
         )
         totals = self._counters.read().union(added).agg(*(F.sum(name).alias(name) for name in _COUNTERS))

@@ -1,6 +1,7 @@
 """One-event-at-a-time versions of the order-dependent logic, for the tests to compare with."""
 
 import math
+from collections import Counter
 
 import numpy as np
 
@@ -14,6 +15,7 @@ class Learner:
         self.bias = {user: bias for user, bias, _ in user_factors}
         self.users = {user: np.array(vector) for user, _, vector in user_factors}
         self.movies = {movie: np.array(vector) for movie, vector in movie_factors}
+        self.moved = set()
 
     def predict(self, user, movie):
         return float(self.bias[user] + self.users[user] @ self.movies[movie])
@@ -24,9 +26,67 @@ class Learner:
             return None
         error = rating - self.predict(user, movie)
         self.users[user] = self.users[user] + 0.02 * error * self.movies[movie]
+        self.moved.add(user)
         return error
 
 
+class Lists:
+    """The lists of the popularity model and of the factor model, whose vectors a learner moves."""
+
+    def __init__(self, learner, popular, seen):
+        self.learner, self.popular, self.seen = learner, popular, seen
+
+    def score(self, user, movie):
+        prediction = self.learner.predict(user, movie)
+        return min(max(prediction, 0.5), 5.0) if user in self.learner.moved else prediction
+
+    def movies(self, model, user, n, exclude_seen):
+        if model == "popularity":
+            ordering = self.popular
+        else:
+            candidates = self.learner.movies if user in self.learner.users else []
+            ordering = sorted(candidates, key=lambda movie: (-round(self.score(user, movie), 9), movie))
+        return [movie for movie in ordering if exclude_seen is False or (user, movie) not in self.seen][:n]
+
+
+class Service:
+    """The whole service with those two models, one request or feedback row at a time."""
+
+    def __init__(self, lists, arms, ttl_seconds):
+        self.lists, self.bandit, self.ttl_seconds = lists, Bandit(arms), ttl_seconds
+        self.cache, self.counts, self.overlaps = {}, Counter(), []
+
+    def take_feedback(self, _, user, movie, rating, model, ts):
+        if is_accepted(user, movie, rating):
+            model = "svd" if model is None else model
+            self.bandit.pull(model, ((rating >= 3) + (rating >= 4)) / 2)
+            self.counts[model, "clicks"] += 1
+        if self.lists.learner.step(user, movie, rating) is not None:
+            self.cache = {key: entry for key, entry in self.cache.items() if key[0] != user}
+
+    def respond(self, request_id, user, model, n, exclude_seen, use_cache, shadow, ts):
+        """``(request_id, model, status, cache_hit, movies)``."""
+        model, n = "svd" if shadow else model or self.bandit.choice(), 10 if n is None else n
+        if not 1 <= n <= 50:
+            return request_id, model, "bad_n", False, None
+        if model not in ("svd", "popularity"):
+            return request_id, model, "unknown_model", False, None
+        key, movies = (user, model, n), self.lists.movies(model, user, n, exclude_seen)
+        if shadow:
+            rival = self.lists.movies("popularity", user, min(n, 3), exclude_seen)
+            self.overlaps.append(len(set(movies[:3]) & set(rival)) / max(1, len(movies[:3])))
+        elif use_cache is not False:
+            hit = key in self.cache and (ts - self.cache[key][0]).total_seconds() <= self.ttl_seconds
+            self.counts[model, "hits" if hit else "misses"] += 1
+            if hit:
+                return request_id, model, "ok", True, self.cache[key][1]
+            self.cache[key] = (ts, movies)
+            if not movies:
+                del self.cache[key]
+        self.counts[model, "impressions"] += bool(movies)
+        return request_id, model, "ok" if movies else "no_recommendations", False, movies or None
+
+
 class Cache:
     def __init__(self, ttl_seconds=3600):
         self.ttl_seconds = ttl_seconds

@@ -4,6 +4,7 @@ import pytest
 
 from tastegrid.__main__ import main
 from tastegrid.jobs.bandit_state import BanditState
+from tastegrid.jobs.batch_service import BatchService
 from tastegrid.jobs.publishing import PublishedLists
 from tastegrid.jobs.serving import ServingLog
 from tastegrid.jobs.training import ProcessedData, train
@@ -28,8 +29,10 @@ def test_trained_models_are_published_served_and_rewarded(spark, data_dirs, tmp_
     data, out = ["--data", data_dirs["awkward"]], ["--out", str(tmp_path)]
     main(["train", *data, *out, "--models", "svd", "popularity", "--skip-evaluation"])
     main(["publish", *out, "-n", "3"])
-    for command in (["serve"], ["feedback"], ["live"], ["analyze", "top_genres"]):
-        main([*command, *data, *out])
+    live = "live --stable-rate --strategy epsilon_greedy"
+    for command in ("serve --cached", "feedback --stable-rate", "shadow", live, "analyze top_genres"):
+        main([*command.split(), *data, *out])
+    main(["report", *out])
 
     longest = PublishedLists(spark, tmp_path / "published").entries().groupBy("model").max("rank")
     assert dict(rows_of(longest)) == {"popularity": 3, "svd": 3}
@@ -37,6 +40,8 @@ def test_trained_models_are_published_served_and_rewarded(spark, data_dirs, tmp_
     assert ServingLog(spark, tmp_path / "served").responses.read().count() == requests.where("NOT shadow").count()
     assert ServingLog(spark, tmp_path / "live").responses.read().count() == requests.count()
     assert [arm.pulls > 0 for arm in BanditState(spark, tmp_path / "models").read().collect()] == [True, True]
+    service = BatchService(spark, f"{tmp_path}/models", f"{tmp_path}/served")
+    assert not service.vectors.read().where("updates > 0").isEmpty()
     top_genres = StoredTable(spark, tmp_path / "analyses/top_genres").read()
     assert_matches_sql(top_genres, dataset_sql.TOP_GENRES, data_dirs["awkward"])
 
@@ -60,7 +65,10 @@ def test_training_reads_csv_files_and_a_second_run_replaces_the_first(spark, tmp
     processed = ProcessedData(spark, tmp_path / "out/processed")
     assert processed.ratings.read().count() == processed.split().labelled().count() == 48
     assert processed.movies.read().columns[3:] == ["genre_Farce", "genre_Noir"]
-    assert ModelFolder(spark, tmp_path / "out/models").load("popularity").ranking.count() == 6
+    folder = ModelFolder(spark, tmp_path / "out/models")
+    assert folder.load("popularity").ranking.count() == 6
+    assert spark.read.parquet(processed.ratings.path()).count() == 48
+    assert spark.read.parquet(f"{folder.latest('popularity').path}/ranking").count() == 6
 
 
 def test_an_unknown_model_is_refused_before_any_work(spark, tmp_path):

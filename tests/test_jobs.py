@@ -1,7 +1,6 @@
 """Batch jobs: what they write, and that reruns and stops change nothing."""
 
 import json
-from dataclasses import dataclass
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,12 +11,12 @@ from tastegrid.jobs.feedback import FeedbackLedger
 from tastegrid.jobs.ingest import CurrentRatings
 from tastegrid.jobs.online import OnlineLearner, feedback_events
 from tastegrid.jobs.publishing import PublishedLists
-from tastegrid.jobs.serving import ShadowService, serve
 from tastegrid.models.base import History
-from tastegrid.models.popularity import Popularity
+from tastegrid.models.factors import SVD
 from tastegrid.models.registry import ModelFolder
+from tastegrid.operators.online import stable_learning_rate
 from tastegrid.plans import deployed_sql, experiments_sql, preparation_sql, serving_sql, streams_sql
-from tastegrid.plans.inputs import deployed_svd, deployed_vectors
+from tastegrid.plans.inputs import deployed_vectors, supported_ratings
 from tastegrid.sources.tables import read_ratings, read_table
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 from tests.tables import frame
@@ -68,6 +67,15 @@ def test_the_bandit_resumes_anywhere_in_the_log(spark, folder, table, tmp_path):
     assert [json.loads(line)["arm_order"] for line in saved] == [0, 2, 3, 7]
 
 
+def test_the_bandit_counts_clicks_whose_ids_arrive_out_of_order(spark, folder, table, tmp_path):
+    for arrived in ("click_id % 2 = 0", "click_id > 100", "true"):
+        state = BanditState(spark, tmp_path)
+        state.start_from(table("model_arms"))
+        state.count_clicks(table("click_log").where(arrived))
+    expected = f"SELECT * EXCLUDE (avg_reward, total_pulls) FROM ({experiments_sql.RESUMED_ARMS})"
+    assert_matches_sql(state.read(), expected, folder)
+
+
 def test_learning_in_instalments_equals_learning_at_once(spark, folder, table, tmp_path):
     def learn(events):
         learner = OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
@@ -81,8 +89,18 @@ def test_learning_in_instalments_equals_learning_at_once(spark, folder, table, t
     learner = learn(events)
     vectors = learner.vectors.read().select("user_id", "updates", "bias", "factors")
     assert_matches_sql(vectors, deployed_sql.UPDATED_VECTORS, folder)
-    recorded = {row for _, users in learner.updated_users() for row in rows_of(users)}
-    assert recorded == set(rows_of(learner.touched_users().select("user_id")))
+    position, recorded = learner.updated_users()
+    assert set(rows_of(recorded)) == set(rows_of(learner.touched_users().select("user_id")))
+    assert learner.updated_users(after=position) is None
+
+
+def test_a_rate_that_diverges_on_a_fitted_model_is_refused_and_the_stable_one_is_not(spark, folder, table, tmp_path):
+    model = SVD.fit(History.stored(supported_ratings(spark, folder))).stored()
+    with pytest.raises(ValueError, match="the stable rate is"):
+        OnlineLearner(spark, tmp_path, model.users, model.movies)
+    learner = OnlineLearner(spark, tmp_path, model.users, model.movies, stable_learning_rate(model.movies))
+    learner.learn(feedback_events(table("feedback")))
+    assert 0 < max(abs(value) for row in learner.touched_users().collect() for value in row.factors) < 10
 
 
 def test_merging_feedback_again_or_out_of_order_changes_nothing(spark, folder, table, tmp_path):
@@ -101,39 +119,12 @@ def test_the_cache_snapshot_ignores_the_order_of_writes(spark, folder, table, tm
     assert_matches_sql(snapshot.read().select("cache_key", "user_id", "movie_ids"), expected, folder)
 
 
-def test_serving_logs_each_impression_once(spark, folder, table, tmp_path):
-    model_dir, out_dir, requests = str(tmp_path / "models"), str(tmp_path / "served"), table("rec_requests")
-    with pytest.raises(FileNotFoundError):
-        serve(requests, model_dir, out_dir)
-    ModelFolder(spark, model_dir).save(Popularity.fit(History.seen_only(read_ratings(spark, folder))))
-    with stopped_at("impressions"):
-        serve(requests.where("request_id < 500"), model_dir, out_dir)
-    serve(requests, model_dir, out_dir)
-    served = serve(requests, model_dir, out_dir)
-
-    responses = sorted(served.responses.read().collect())
-    asked = sorted(requests.where("NOT shadow").collect())
-    assert [row.request_id for row in responses] == [row.request_id for row in asked]
-    answered = [row for row in responses if row.status == "ok"]
-    shown = [(row.user_id, row.model, ",".join(map(str, row.movies)), row.ts) for row in answered]
-    assert sorted(rows_of(served.impressions.read())) == [(number, *row) for number, row in enumerate(shown, 1)]
-
-
-def test_a_failing_shadow_model_stops_nothing_else(spark, folder, table, tmp_path):
-    @dataclass(frozen=True)
-    class Broken(Popularity):
-        def rank(self, audience):
-            return super().rank(audience).withColumn("movie_id", F.raise_error("broken").cast("bigint"))
-
-    popularity = Popularity.fit(History.seen_only(read_ratings(spark, folder)))
-    models = {"svd": deployed_svd(spark, folder), "popularity": popularity, "item_cf": Broken(**popularity.tables())}
-    service = ShadowService(spark, tmp_path, models)
-    for _ in range(2):
-        service.serve(table("rec_requests"))
-    statuses = dict(rows_of(service.served.responses.read().groupBy("status").count()))
-    compared = statuses["ok"] + statuses["no_recommendations"]
-    assert rows_of(service.served.impressions.read().groupBy("model").count()) == [("svd", statuses["ok"])]
-    assert rows_of(service.comparisons.read().groupBy("shadow_model").count()) == [("popularity", compared)]
+def test_single_cache_keys_can_be_invalidated(spark, table, tmp_path):
+    snapshot = CacheSnapshot(spark, tmp_path)
+    snapshot.store(table("impressions"))
+    before = snapshot.read()
+    snapshot.invalidate(before.where("cache_key LIKE '%svd%'"))
+    assert_same_rows(rows_of(snapshot.read()), rows_of(before.where("cache_key NOT LIKE '%svd%'")))
 
 
 def test_republishing_and_refreshing_leave_other_lists_alone(spark, tmp_path):

@@ -2,11 +2,13 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tastegrid.operators import factorization
 from tastegrid.operators.factorization import Objective, factorize
-from tastegrid.plans import deployed, evaluation, experiments, learned, neighborhoods, streams
+from tastegrid.plans import deployed, evaluation, experiments, learned, neighborhoods, serving, streams
 from tastegrid.plans.inputs import supported_split
-from tests.helpers import checked_side_by_side, cosines, rows_of
+from tests.helpers import assert_same_rows, checked_side_by_side, cosines, rows_of
 from tests.tables import frame
 
 PAIR = ["user_id", "movie_id"]
@@ -79,6 +81,26 @@ def test_a_movie_whose_raters_lie_in_many_tasks_still_fits_them(spark):
     assert np.abs(users @ movies.T - targets).max() < 0.1
 
 
+def test_sparse_ratings_are_learned_in_several_tasks_with_the_same_result(spark, monkeypatch):
+    tasks, solve_movies = [], factorization._solve_movies
+
+    def note_tasks(shares, *arguments):
+        tasks.append(shares.select(F.spark_partition_id()).distinct().count())
+        return solve_movies(shares, *arguments)
+
+    def movie_vectors(partitions):
+        ratings = ("array(-1L, id, id + 1) AS features", "array(1D, sin(id), cos(id)) AS weights")
+        examples = spark.range(60, numPartitions=partitions).selectExpr("id", *ratings)
+        return rows_of(factorize(examples, Objective(size=4, regularization=0.1), epochs=1).movies)
+
+    monkeypatch.setattr(factorization, "_solve_movies", note_tasks)
+    in_one_piece = movie_vectors(1)
+    for name in ("_USERS_AT_ONCE", "_EXAMPLES_AT_ONCE", "_EXAMPLES_PER_SUM"):
+        monkeypatch.setattr(factorization, name, 2 if name == "_USERS_AT_ONCE" else 7)
+    assert_same_rows(movie_vectors(6), in_one_piece)
+    assert tasks == [1, 6]
+
+
 @pytest.fixture(scope="module")
 def checks(request, spark, data_dirs):
     yield from checked_side_by_side(request, lambda analysis: rows_of(analysis(spark, data_dirs["empty"])))
@@ -95,6 +117,9 @@ def checks(request, spark, data_dirs):
         deployed.embedding_topn_approx,
         experiments.bandit_epsilon_greedy,
         experiments.shadow_latency_percentiles,
+        serving.serve_feedback_cycle,
+        serving.serve_requests_epsilon_greedy,
+        serving.train_and_serve,
         streams.publish_rating_events,
         streams.serve_live_traffic,
     ],

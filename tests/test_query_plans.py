@@ -4,6 +4,8 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tastegrid.jobs.serving import answer
 from tastegrid.models.base import History
@@ -14,13 +16,7 @@ from tastegrid.plans.inputs import deployed_svd
 from tastegrid.sources.tables import read_ratings, read_table, stream_table
 from tastegrid.streaming.runner import for_each_batch
 from tests.helpers import settings
-
-# With these, the guest's third of the small test tables counts as a hot key.
-TINY_SKEW_LIMITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100",
-}
+from tests.tables import GUEST
 
 
 def plan_of(frame):
@@ -42,10 +38,17 @@ def plan_of(frame):
         serving.cache_replay,
     ],
 )
-def test_no_cross_join_single_partition_or_python_by_the_row(spark, data_dirs, analysis):
-    plan = plan_of(analysis(spark, data_dirs["sample"])).partition("===== Subqueries")[0]
+def test_no_stage_has_a_cross_join_a_single_partition_or_python_by_the_row(spark, data_dirs, analysis, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    plans.append(plan_of(analysis(spark, data_dirs["sample"])))
     for node in ("CartesianProduct", "NestedLoopJoin", "SinglePartition", "BatchEvalPython"):
-        assert node not in plan
+        assert not any(node in plan.partition("===== Subqueries")[0] for plan in plans)
 
 
 def test_filters_and_column_choice_reach_the_scan(spark, data_dirs):
@@ -54,16 +57,20 @@ def test_filters_and_column_choice_reach_the_scan(spark, data_dirs):
 
 
 @pytest.mark.usefixtures("scattered")
-def test_joins_on_the_guest_account_are_split(spark, data_dirs):
+def test_joins_on_the_guest_account_are_split_without_adaptive_help(spark, data_dirs):
     folder = data_dirs["awkward"]
     requests = with_defaults(read_table(spark, folder, "rec_requests")).fillna({"model": "svd"}).repartition(4)
     ratings = read_ratings(spark, folder)
     copies = ratings.selectExpr("*", "monotonically_increasing_id() AS copy").repartition(4)
     svd, item_cf = deployed_svd(spark, folder), ItemCF.fit(History.stored(ratings)).stored()
-    with settings(spark, TINY_SKEW_LIMITS):
-        for joined in (answer(requests, {"svd": svd}), svd.predict(copies), item_cf.predict(copies)):
-            joined.collect()
-            assert "skew=true" in plan_of(joined)
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        for joined, rest_of_key in (
+            (answer(requests, {"svd": svd}), ["model", "exclude_seen"]),
+            (svd.predict(copies), ["movie_id"]),
+            (item_cf.predict(copies), ["movie_id"]),
+        ):
+            placed = joined.withColumn("task", F.spark_partition_id()).where(F.col("user_id") == GUEST)
+            assert max(row[-1] for row in placed.groupBy(*rest_of_key).agg(F.count_distinct("task")).collect()) >= 6
 
 
 def test_micro_batches_are_planned_adaptively(spark, data_dirs, tmp_path):

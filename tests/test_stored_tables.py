@@ -45,11 +45,18 @@ def test_upserts_and_deletes_survive_compaction(spark, tmp_path, monkeypatch):
 
 
 def test_a_log_knows_which_ids_are_new(spark, tmp_path):
-    log = StoredTable(spark, tmp_path, SCHEMA)
+    log = StoredTable(spark, tmp_path, SCHEMA, id_column="id")
     log.append(frame(spark, SCHEMA, [(1, "a"), (5, "b")]))
     log.append(frame(spark, SCHEMA, []))
     assert log.last_id("id") == 5
-    assert rows_of(log.unseen(frame(spark, SCHEMA, [(3, "late"), (5, "again")]), "id")) == [(3, "late")]
+    assert rows_of(log.unseen(frame(spark, SCHEMA, [(3, "late"), (5, "again")]))) == [(3, "late")]
+
+
+def test_a_log_opens_only_the_writes_that_may_hold_an_id(spark, tmp_path):
+    for first in (-10, 0, 10):
+        StoredTable(spark, tmp_path, id_column="id").append(spark.range(first, first + 10))
+    fresh = StoredTable(spark, tmp_path, id_column="id").unseen(spark.range(19, 21))
+    assert rows_of(fresh) == [(20,)] and {Path(file).parent.name for file in fresh.inputFiles()} == {"00000003-rows"}
 
 
 def test_only_versions_written_in_this_run_are_ever_removed(spark, tmp_path):

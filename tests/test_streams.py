@@ -1,5 +1,6 @@
 """Streaming jobs fed in instalments, killed in the middle of a batch and started again."""
 
+from collections import Counter
 from datetime import timedelta
 
 import pytest
@@ -8,21 +9,21 @@ from tastegrid.jobs.bandit_state import BanditState
 from tastegrid.jobs.cache import CacheSnapshot
 from tastegrid.jobs.feedback import FeedbackLedger
 from tastegrid.jobs.online import OnlineLearner
-from tastegrid.models.base import History
-from tastegrid.models.popularity import Popularity
 from tastegrid.operators.bandit import score_arms
 from tastegrid.plans import deployed_sql, streams_sql
-from tastegrid.plans.inputs import deployed_svd, deployed_vectors
+from tastegrid.plans.inputs import deployed_vectors
 from tastegrid.plans.streams import serve_live_traffic
-from tastegrid.sources.tables import read_ratings, read_table, stream_table
+from tastegrid.sources.tables import read_table, stream_table
 from tastegrid.sources.topics import FolderTopic
 from tastegrid.streaming import counters
 from tastegrid.streaming.feedback_loop import invalidate_on_feedback, loop_report, run_feedback_loop
 from tastegrid.streaming.live_service import LiveService
 from tastegrid.streaming.rating_topic import LandedMessages, learn_from_topic, publish_feedback
+from tastegrid.streaming.service_records import ServiceRecords
 from tests import simulation
 from tests.helpers import assert_matches_sql, assert_same_rows, rows_of, stopped_at
 from tests.tables import START, add_file, awkward_tables, frame
+from tests.test_serving import TWO_ARMS, two_models
 
 TABLES = awkward_tables()
 
@@ -136,63 +137,61 @@ def test_a_restart_restores_no_deleted_cache_entry(spark, folder, in_instalments
     assert_matches_sql(entries, streams_sql.SURVIVING_CACHE_ENTRIES, folder)
 
 
-def served_one_by_one(arms, popular, seen):
-    """``(request_id, model, status, cache_hit, movies)`` from handling every row in order of time."""
-    learner = simulation.Learner(TABLES["user_factors"], TABLES["movie_factors"])
-    bandit, cache = simulation.Bandit(arms), simulation.Cache()
-
-    def take_feedback(_, user, movie, rating, model, ts):
-        if simulation.is_accepted(user, movie, rating):
-            bandit.pull("svd" if model is None else model, ((rating >= 3) + (rating >= 4)) / 2)
-        if learner.step(user, movie, rating) is not None:
-            cache.forget(user)
-
-    def ordering(model, user):
-        if model == "popularity":
-            return popular
-        candidates = learner.movies if user in learner.users else []
-        return sorted(candidates, key=lambda movie: (-round(learner.predict(user, movie), 9), movie))
-
-    def respond(request_id, user, model, n, exclude_seen, use_cache, shadow, ts):
-        model = "svd" if shadow else model or bandit.choice()
-        n, hide = 10 if n is None else n, exclude_seen is not False
-        if not 1 <= n <= 50:
-            return request_id, model, "bad_n", False, None
-        if model not in ("svd", "popularity"):
-            return request_id, model, "unknown_model", False, None
-        movies = [movie for movie in ordering(model, user) if not (hide and (user, movie) in seen)][:n]
-        if not movies:
-            return request_id, model, "no_recommendations", False, None
-        consults_cache = use_cache is not False and not shadow
-        hit = consults_cache and cache.look_up(request_id, user, (model, n, hide), ts) != request_id
-        return request_id, model, "ok", hit, movies
-
-    timeline = [(row[-1], 0, row[0], take_feedback, row) for row in TABLES["feedback"]]
-    timeline += [(row[-1], 1, row[0], respond, row) for row in TABLES["rec_requests"]]
-    return list(filter(None, (handle(*row) for *_, handle, row in sorted(timeline))))
-
-
-def test_the_live_service_answers_as_if_it_handled_one_row_at_a_time(spark, folder, in_instalments, tmp_path):
-    ratings, arms = read_ratings(spark, folder), [("popularity", 0, 1, 0.0), ("svd", 1, 1, 1.0)]
-    popularity = Popularity.fit(History.stored(ratings))
-    models = {"popularity": popularity, "svd": deployed_svd(spark, folder)}
-    service = LiveService(spark, tmp_path, models, frame(spark, "model_arms", arms))
+def test_files_out_of_id_order_give_the_vectors_of_one_batch(spark, folder, tmp_path):
+    learner = OnlineLearner(spark, tmp_path, *deployed_vectors(spark, folder))
+    messages = stream_table(spark, folder, "rating_messages", files_per_batch=1)
+    query = learn_from_topic(messages, learner, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] == 1
+    vectors = learner.touched_users().selectExpr("user_id", "updates", "last_event_id AS last_message_id", "factors")
+    assert_matches_sql(vectors, streams_sql.VECTORS_AFTER_TOPIC, folder)
+
+
+def test_messages_that_have_arrived_but_not_landed_are_the_backlog(spark, tmp_path):
+    landed, messages = LandedMessages(spark, tmp_path), TABLES["rating_messages"]
+    add_file(tmp_path / "in", "rating_messages", [row for row in messages if row[0] >= 50])
+    landed.land(stream_table(spark, tmp_path / "in", "rating_messages"), f"{tmp_path}/checkpoint").awaitTermination()
+    add_file(tmp_path / "in", "rating_messages", [row for row in messages if row[0] <= 80])
+    assert landed.counters(read_table(spark, tmp_path / "in", "rating_messages")).first().backlog == 5
+
+
+def test_the_live_service_answers_and_reports_as_if_row_by_row(spark, folder, in_instalments, tmp_path):
+    models, lists = two_models(spark, folder)
+    service = LiveService(spark, tmp_path, models, frame(spark, "model_arms", TWO_ARMS))
+    records, backlogs = ServiceRecords(spark, tmp_path), []
 
     def by_time(name):
         middle = START + timedelta(hours=4, minutes=10)
         return [row for row in TABLES[name] if row[-1] < middle], [row for row in TABLES[name] if row[-1] >= middle]
 
-    in_instalments(service.run, ["rec_requests", "feedback"], "user_factors", by_time)
-    popular = [row.movie_id for row in popularity.ranking.orderBy("global_rank").collect()]
-    expected = served_one_by_one(arms, popular, set(rows_of(ratings.select("user_id", "movie_id"))))
-    assert any(hit for *_, hit, _ in expected)
-    responses = service.responses().select("request_id", "model", "status", "cache_hit", "movies")
-    assert_same_rows(rows_of(responses), expected)
-    computed = sum(status == "ok" and not hit for _, _, status, hit, _ in expected)
-    assert service.served.impressions.read().count() == computed
+    def note_backlog_and_run(*arguments):
+        backlogs.extend(row.backlog for row in records.status().collect())
+        return service.run(*arguments)
+
+    in_instalments(note_backlog_and_run, ["rec_requests", "feedback"], "user_factors", by_time)
+    expected = simulation.Service(lists, TWO_ARMS, ttl_seconds=3600)
+    timeline = [(row[-1], 0, row[0], expected.take_feedback, row) for row in TABLES["feedback"]]
+    timeline += [(row[-1], 1, row[0], expected.respond, row) for row in TABLES["rec_requests"]]
+    answers = list(filter(None, (handle(*row) for *_, handle, row in sorted(timeline))))
+    assert any(hit for *_, hit, _ in answers)
+    responses = records.responses().select("request_id", "model", "status", "cache_hit", "movies")
+    assert_same_rows(rows_of(responses), answers)
+
+    report = {row.model: row for row in records.report().collect()}
+    assert report.keys() == {"svd", "popularity", "all"} and records.report("svd").collect() == [report["svd"]]
+    counts = expected.counts + Counter((model, "entries") for _, model, _ in expected.cache)
+    counts.update({(model, "pulls"): pulls for model, (pulls, _) in expected.bandit.arms.items()})
+    counts["popularity", "comparisons"] = len(expected.overlaps)
+    for name, row in report.items():
+        for figure in ("impressions", "clicks", "pulls", "hits", "misses", "entries", "comparisons"):
+            assert row[figure] == sum(n for (model, of), n in counts.items() if of == figure and name in (model, "all"))
+    assert report["all"].avg_overlap == pytest.approx(sum(expected.overlaps) / len(expected.overlaps), abs=5e-4)
+    status = records.status().first()
+    assert backlogs[0] == status.backlog == 0 < backlogs[1] and status.produced == report["all"].clicks
+    assert (status.strategy, status.learning_rate, status.shadow_failures) == ("ucb", 0.01, 0) and status.best_model
 
 
 def test_all_six_models_serve_live_traffic(spark, data_dirs):
     responses = serve_live_traffic(spark, data_dirs["sample"])
     assert responses.count() == read_table(spark, data_dirs["sample"], "rec_requests").count()
-    assert responses.where("status = 'ok'").select("model").distinct().count() == 6
+    assert responses.where("status = 'ok' AND details LIKE '%explanation%'").select("model").distinct().count() == 6
