@@ -2,7 +2,8 @@
 
 Joining ratings with themselves would emit a row for every two raters of a blockbuster. Instead,
 vectors are hashed into blocks, and one task multiplies two blocks and keeps only each vector's best
-matches. A movie's vector grows with the user base, so it is also cut into shards of users; the
+matches. A vector is shuffled once per block, so blocks are as large as a task can hold, and are multiplied
+in pieces. A movie's vector grows with the user base, so it is also cut into shards of users; the
 tasks then emit per-shard sums, which Spark adds up. No task's input depends on a key's popularity.
 """
 
@@ -16,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.numbers import best_first
+from tastegrid.functions.numbers import COMPARISON_SCALE, best_first
 from tastegrid.functions.vectors import dot
 from tastegrid.operators.blocks import VECTORS_AT_ONCE, SparseBlock, find, slices, top_entries
 from tastegrid.operators.matrix import user_vectors
 from tastegrid.operators.partitioning import Blocked, dealt, every_number_below
 from tastegrid.operators.relational import hash_bucket, top_per_group
-from tastegrid.session import materialize_counted
+from tastegrid.session import materialize
 
 NEIGHBORS = 20
 
 VECTORS_PER_BLOCK = 4096
 CELLS_PER_TASK = 4_000_000
+_PIECES_PER_USER_BLOCK = 8
 _SMALLEST_USEFUL_BLOCK = 512
 
 MATCH_SCHEMA = "id bigint, neighbor_id bigint, similarity double"
@@ -39,23 +41,21 @@ def nearest_users(profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VEC
 
     Exactness makes the arithmetic quadratic in users; ``approximate_users`` is for larger bases.
     """
-    blocks = _block_count(profiles.sparkSession, profiles.count(), block_size)
-    tiles = _tiles(user_vectors(profiles).withColumn("shard", F.lit(0)), blocks, shards=1)
-    return rank_neighbors(_tile_matches(tiles, k), "user_id", k)
+    vectors = user_vectors(profiles)
+    tiles = _tiles(vectors.withColumn("shard", F.lit(0)), _user_blocks(vectors, block_size).blocks, shards=1)
+    return rank_neighbors(_tile_matches(tiles, k, block_size), "user_id", k)
 
 
 def nearest_users_of(
     chosen: DataFrame, profiles: DataFrame, k: int = NEIGHBORS, block_size: int = VECTORS_PER_BLOCK
 ) -> DataFrame:
     """:func:`nearest_users` for just the ``user_id`` values in ``chosen``; linear in users for a fixed choice."""
-    asking, askers = materialize_counted(user_vectors(profiles.join(chosen, "user_id", "left_semi")))
 
     def match(left: pa.Table, right: pa.Table) -> pa.Table:
-        return block_matches(SparseBlock.of(left), SparseBlock.of(right), k)
+        return _matches_in_pieces(left, right, k, block_size, both_ways=False)
 
-    spark = profiles.sparkSession
-    everyone = Blocked(user_vectors(profiles), ["id"], _block_count(spark, profiles.count(), block_size))
-    matches = Blocked(asking, ["id"], _block_count(spark, askers, block_size)).meet(everyone, match, MATCH_SCHEMA)
+    asking = _user_blocks(materialize(user_vectors(profiles.join(chosen, "user_id", "left_semi"))), block_size)
+    matches = asking.meet(_user_blocks(user_vectors(profiles), block_size), match, MATCH_SCHEMA)
     return rank_neighbors(matches, "user_id", k)
 
 
@@ -69,7 +69,7 @@ def nearest_movies(
     )
     vectors = pieces.selectExpr("id", "entries.user_id AS features", "entries.cell AS weights", "shard")
     tiles = _tiles(vectors, blocks, shards)
-    matches = _tile_matches(tiles, k) if shards == 1 else _summed_matches(tiles, vectors)
+    matches = _tile_matches(tiles, k, block_size) if shards == 1 else _summed_matches(tiles, vectors)
     return rank_neighbors(matches, "movie_id", k)
 
 
@@ -105,6 +105,27 @@ def block_matches(left: SparseBlock, right: SparseBlock, k: int, both_ways: bool
     return pa.concat_tables(matches).combine_chunks()
 
 
+def _matches_in_pieces(left: pa.Table, right: pa.Table, k: int, piece_size: int, both_ways: bool) -> pa.Table:
+    """:func:`block_matches` for blocks whose whole product would not fit in memory."""
+
+    def pieces(block: pa.Table) -> list[SparseBlock]:
+        return [SparseBlock.of(block[part]) for part in slices(max(1, len(block)), piece_size)]
+
+    lefts, found = pieces(left), []
+    rights = lefts if right is left else pieces(right)
+    for place, own in enumerate(lefts):
+        partners = rights[place:] if right is left else rights
+        found += [block_matches(own, other, k, both_ways and other is not own) for other in partners]
+        found = [_best_of_each(pa.concat_tables(found), k)] if len(found) > 1 else found
+    return found[0]
+
+
+def _best_of_each(matches: pa.Table, k: int) -> pa.Table:
+    ids, neighbors, similarities = (column.to_numpy() for column in matches.columns)
+    order = np.lexsort((neighbors, -np.rint(similarities * COMPARISON_SCALE), ids))
+    return matches.take(order[np.arange(len(ids)) - np.searchsorted(ids[order], ids[order]) < k]).combine_chunks()
+
+
 def _best_cosines(dots: np.ndarray, own: SparseBlock, other: SparseBlock, k: int) -> Iterator[pa.Table]:
     """Yields at least one table, which is empty for an empty block."""
     own_lengths, other_lengths = own.lengths(), other.lengths()
@@ -121,6 +142,13 @@ def _block_count(spark: SparkSession, vectors: int, block_size: int) -> int:
     return max(1, math.ceil(vectors / block_size), for_all_cores)
 
 
+def _user_blocks(vectors: DataFrame, piece_size: int) -> Blocked:
+    """As few blocks as keep two of them within a task's cells and still give every core a tile."""
+    users, cells = vectors.selectExpr("count(*)", "nvl(sum(size(features)), 0)").first()
+    by_users = _block_count(vectors.sparkSession, users, piece_size * _PIECES_PER_USER_BLOCK)
+    return Blocked(vectors, ["id"], max(by_users, math.ceil(2 * cells / CELLS_PER_TASK)))
+
+
 def _movie_grid(cells: DataFrame, block_size: int, cells_per_task: int) -> tuple[int, int]:
     """How many blocks of movies and shards of users keep a tile within ``cells_per_task``."""
     raters = cells.groupBy("movie_id").count()
@@ -144,19 +172,18 @@ def _tiles(vectors: DataFrame, blocks: int, shards: int) -> GroupedData:
     return dealt(copies, tile, shards * blocks * (blocks + 1) // 2)
 
 
-def _sides(tile: pa.Table) -> tuple[SparseBlock, SparseBlock]:
+def _sides(tile: pa.Table) -> tuple[pa.Table, pa.Table]:
     """The two blocks of a tile; the same object twice where a block meets itself."""
     own, partner = tile["own"].to_numpy(), tile["partner"].to_numpy()
-    left = SparseBlock.of(tile.filter(own <= partner))
-    return left, left if own[0] == partner[0] else SparseBlock.of(tile.filter(own > partner))
+    left = tile.filter(own <= partner)
+    return left, left if own[0] == partner[0] else tile.filter(own > partner)
 
 
-def _tile_matches(tiles: GroupedData, k: int) -> DataFrame:
+def _tile_matches(tiles: GroupedData, k: int, piece_size: int) -> DataFrame:
     """Candidates from tiles that hold whole vectors. They are cut already, so they go straight to the shuffle."""
 
     def match(tile: pa.Table) -> pa.Table:
-        left, right = _sides(tile)
-        return block_matches(left, right, k, both_ways=left is not right)
+        return _matches_in_pieces(*_sides(tile), k, piece_size, both_ways=True)
 
     return tiles.applyInArrow(match, MATCH_SCHEMA).repartition("id")
 
@@ -165,7 +192,9 @@ def _summed_matches(tiles: GroupedData, vectors: DataFrame) -> DataFrame:
     """Candidates from tiles that hold one shard of each vector."""
 
     def shard_dots(tile: pa.Table) -> pa.Table:
-        left, right = _sides(tile)
+        own, other = _sides(tile)
+        left = SparseBlock.of(own)
+        right = left if other is own else SparseBlock.of(other)
         dots = left.dot(right)
         rows, columns = np.nonzero(np.triu(dots, 1) if left is right else dots)
         return pa.table({"id": left.ids[rows], "neighbor_id": right.ids[columns], "dot": dots[rows, columns]})
