@@ -18,7 +18,7 @@ from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users, nearest_users_of
 from tastegrid.operators.partitioning import SideTable
-from tastegrid.operators.relational import never_broadcast, spread
+from tastegrid.operators.relational import spread
 from tastegrid.operators.skew import even_join
 from tastegrid.operators.voting import elect
 from tastegrid.session import materialize
@@ -133,9 +133,8 @@ class ItemCF(_Neighborhood):
         return winners.withColumnRenamed("feature", "movie_id")
 
     def _explain(self, lists: DataFrame, movies: DataFrame) -> DataFrame:
-        seeds = self.profiles.select("user_id", F.posexplode(favourites()["movie_id"]).alias("rank", "movie_id"))
-        label = F.coalesce("title", F.col("movie_id").cast("string"))
-        labels = seeds.join(movies, "movie_id", "left").groupBy("user_id").agg(in_rank_order(label).alias("labels"))
-        sources = F.array_distinct(F.transform("voters", lambda place: F.col("labels")[place]))
-        explanation = F.concat(F.lit(ITEM_EXPLANATION), F.array_join(F.slice(sources, 1, NAMED_SEEDS), ", "))
-        return lists.join(never_broadcast(labels), "user_id").withColumn("explanation", explanation)
+        votes, entry = lists.select("*", F.posexplode("voters").alias("place", "seed")), lists.drop("voters").columns
+        titled = even_join(votes, movies.selectExpr("movie_id AS seed", "title"), ["seed"], ["user_id"], "left")
+        labels = F.expr("sort_array(collect_list(struct(place, coalesce(title, string(seed)) AS label))).label")
+        named = F.array_join(F.slice(F.array_distinct(labels), 1, NAMED_SEEDS), ", ")
+        return titled.groupBy(*entry).agg(F.concat(F.lit(ITEM_EXPLANATION), named).alias("explanation"))

@@ -28,7 +28,7 @@ def elect(ballots: DataFrame, vectors: SideTable, keys: Sequence[str], n: int, d
     ``ballots`` has the ``keys``, the parallel arrays ``voter_ids`` and ``voter_weights``, and the features
     to ``skip`` (null for none). ``vectors`` are prepared as :class:`SparseRows`. A feature's score is
     the sum of both weights' products over the voters that have it, divided by those voters' weights or
-    by their number. ``voters`` lists their places on the ballot. Ties go to the lower feature.
+    by their number. ``voters`` lists their ids in ballot order. Ties go to the lower feature.
     """
     keys = list(keys)
 
@@ -64,16 +64,15 @@ def _winners(ballots: pa.Table, voters: SparseRows, n: int, divide_by_weights: b
     rows, columns, ranks = top_entries(scores, n)
     winner_of_cell = np.full(shape, -1, np.int32)
     winner_of_cell[rows, columns] = np.arange(len(rows))
-    backers = _places_by_winner(winner_of_cell.ravel()[cells], votes, ballot, len(rows))
+    backers = _voters_by_winner(winner_of_cell.ravel()[cells], votes, voter_ids, len(rows))
     return rows, ranks, votes.features[columns], scores[rows, columns], backers
 
 
-def _places_by_winner(winner_of_vote: np.ndarray, votes: Entries, ballot: np.ndarray, winners: int) -> pa.Array:
+def _voters_by_winner(winner_of_vote: np.ndarray, votes: Entries, voter_ids: np.ndarray, winners: int) -> pa.Array:
     winning = np.flatnonzero(winner_of_vote >= 0)
     winning = winning[np.argsort(winner_of_vote[winning], kind="stable")]
-    voter = votes.owners[winning]
     offsets = np.searchsorted(winner_of_vote[winning], np.arange(winners + 1)).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, voter - np.searchsorted(ballot, ballot[voter]))
+    return pa.ListArray.from_arrays(offsets, voter_ids[votes.owners[winning]])
 
 
 def _winner_rows(keys: pa.Table, columns: Sequence) -> pa.Table:
