@@ -63,7 +63,7 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not root:
             if context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-            root = tempfile.mkdtemp(prefix="tastegrid-")
+            root = Folder(spark, f"file:{tempfile.gettempdir()}").child_until_exit("tastegrid")
         if not active:
             context.setCheckpointDir(root)
     return root.rstrip("/")
