@@ -6,6 +6,9 @@ All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,7 @@ from tastegrid.llm.mixing import Mix
 from tastegrid.llm.pieces import Vocabulary
 from tastegrid.llm.queries import SOURCE_WEIGHTS, encoded_and_checked, read_corpus_table
 from tastegrid.llm.substring_dedup import SubstringDedup
+from tastegrid.session import build_session
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,6 +78,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline over a data folder and write the encoded documents as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn documents into a tokenised training mix.")
+    parser.add_argument("--data", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--out", required=True, help="new folder for the result")
+    args = parser.parse_args(argv)
+    run(build_session(), args.data).write.parquet(args.out)
+
+
 def _wrapped(docs: DataFrame, *inputs: str) -> DataFrame:
     """An operator's inputs beside the whole row as ``document``, where the operator's own columns cannot clash."""
     return docs.select(*inputs, F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

@@ -18,15 +18,15 @@ def after_each_stage(spark, docs):
 
 def test_planted_cases_go_and_clean_documents_stay(spark):
     clean = {id_: prose(id_, 200, "de" if id_ % 2 else "en") for id_ in range(10, 30)}
-    passage = prose(99, 60)
-    planted = {1: "404 ... 500", 2: f"Mine:{passage}", 3: f"{passage}; yours"}
+    passage, rests = prose(99, 60), {2: f"{prose(2, 100)}:", 3: f"; {prose(3, 100)}"}
+    planted = {1: "404 ... 500", 2: rests[2] + passage, 3: passage + rests[3]}
     texts = clean | planted | {40: clean[10], 41: edited(clean[12], 2, 0)}
     rows = [(id_, text, "de" if id_ % 2 else "en", "big" if id_ > 14 else "a") for id_, text in texts.items()]
     identified, distinct, cut, mixed, encoded = after_each_stage(spark, documents(spark, rows))
 
     assert {row.doc_id for row in identified} == {2, 3, 40, 41, *clean}
     assert {row.doc_id for row in distinct} == {2, 3, *clean}
-    assert {row.doc_id: row.text for row in cut} == clean | {2: "Mine:", 3: "; yours"}
+    assert {row.doc_id: row.text for row in cut} == clean | rests
     assert all(row.n_chars == len(row.text) for row in cut)
     words = Counter(row.source for row in mixed for _ in row.text.split())
     assert abs(words["a"] - words.total() * 5 / 7) <= 200 and set(mixed) <= set(cut)
@@ -45,7 +45,8 @@ def test_later_stages_take_null_and_repeated_rows_themselves(spark):
     assert [stage(spark, docs, "unused").count() for _, stage in corpus_pipeline.STAGES[1:]] == [3, 2, 2, 4]
 
 
-def test_run_encodes_the_supplied_documents(spark, data_dirs):
-    result = corpus_pipeline.run(spark, data_dirs["sample"]).collect()
+def test_the_command_encodes_the_supplied_documents(spark, data_dirs, tmp_path):
+    corpus_pipeline.main(["--data", data_dirs["sample"], "--out", f"{tmp_path}/encoded"])
+    result = spark.read.parquet(f"{tmp_path}/encoded").collect()
     assert result and all(row.round_trip and row.n_tokens == len(row.token_ids) > 0 for row in result)
     assert max(Counter(row.doc_id for row in result).values()) <= 3
