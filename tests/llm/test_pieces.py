@@ -1,5 +1,6 @@
 """SentencePiece encoding against exhaustive search, the SentencePiece library and the round trip."""
 
+import random
 import struct
 
 import numpy as np
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from tastegrid.llm import queries
 from tastegrid.llm.piece_codec import PieceCodec
-from tastegrid.llm.pieces import DEFAULT_MODEL, Vocabulary, tokenizer_file
+from tastegrid.llm.pieces import DEFAULT_MODEL, LONGEST_WORD, Vocabulary, tokenizer_file
 from tastegrid.llm.ragged import Ragged
 from tests.helpers import assert_same_rows, rows_of
 from tests.llm.corpus import prose, segmentations
@@ -48,6 +49,12 @@ def test_any_bytes_make_the_round_trip(vocabulary, blobs):
     assert codec.decode_block(codec.encode_block(Ragged.of_texts(blobs))).to_binary().tolist() == blobs
 
 
+def test_a_huge_word_is_segmented_in_parts_and_makes_the_round_trip(vocabulary):
+    codec, text = PieceCodec(vocabulary), Ragged.of_texts([bytes(random.Random(0).choices(b"acgt", k=200_000))])
+    assert vocabulary.words(text).distinct.lengths.max() == LONGEST_WORD
+    assert np.array_equal(codec.decode_block(codec.encode_block(text)).values, text.values)
+
+
 def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_library(tmp_path):
     pieces = sorted({*"▁theraniguoswly", *prose(0, 60).split(), *(f"▁{word}" for word in prose(1, 60).split())})
     (tmp_path / "model").write_bytes(unigram_model(pieces))
