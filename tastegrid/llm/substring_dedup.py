@@ -145,7 +145,8 @@ class SubstringDedup:
             chosen = np.concatenate([np.flatnonzero(inside), np.flatnonzero(inside & recurs)])
             rows = rows[chosen]
             place = {"doc": ids[rows], "content": contents[rows], "start": places[chosen] - texts.offsets[rows]}
-            yield place | {"key": keys[chosen], "windows": windows[chosen]}
+            # Being minima, anchors are all small numbers until they are mixed.
+            yield place | {"key": mix(keys[chosen]), "windows": windows[chosen]}
 
     @property
     def _window_record(self) -> np.dtype:

@@ -4,6 +4,7 @@ import hashlib
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -48,6 +49,12 @@ def test_suffix_array_and_common_prefixes(parts, limit):
     assert common_prefixes(data, np.array(order, int), limit).tolist() == expected
 
 
+def test_anchor_keys_fill_the_whole_hash_range():
+    batch = pa.record_batch({"doc": [1], "content": [0], "text": [prose(0, 50_000)]})
+    keys = np.concatenate([pieces["key"] for pieces in SubstringDedup()._pieces(batch)])
+    assert np.bincount((keys >> 61).astype(int), minlength=8).min() > len(keys) / 10
+
+
 def test_marks_equal_brute_force(spark):
     assert_marks_as_brute_force(SubstringDedup(), documents(spark, passages()), passages())
 
