@@ -49,7 +49,9 @@ class SubstringDedup:
     """
 
     window: int = 200
-    shard_bytes: int = 2**20
+    # Shards are small enough to be sorted within a processor's cache. An anchor is spread only when far larger.
+    shard_bytes: int = 2**17
+    anchor_bytes: int = 2**20
 
     def __post_init__(self) -> None:
         if self.window < 8:
@@ -92,7 +94,7 @@ class SubstringDedup:
 
         size = F.col("windows") + (self.window - 1)
         sized = with_key_totals(pieces, ["key"], ["doc", "start"], load=(F.sum, size))
-        parts = F.ceil(F.col("load") / self.shard_bytes)
+        parts = F.ceil(F.col("load") / self.anchor_bytes)
         route = F.xxhash64("key", hash_bucket(parts, "doc", "content", "start")).alias("route")
         routed = stored(sized.select("doc", "content", "start", "windows", route, (parts > 1).alias("spread")))
         total, spread = routed.agg(F.sum(size), F.sum(F.when(F.col("spread"), F.col("windows")))).first()

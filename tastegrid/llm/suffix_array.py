@@ -7,7 +7,7 @@ import numpy as np
 from tastegrid.llm.ragged import eight_bytes_at, run_starts
 
 _FIRST_DEPTH = 7
-_LANE_LENGTH = 64
+_LANE_LENGTH = 32
 
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
@@ -37,22 +37,23 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     """For each place in the suffix array, the bytes in common with the suffix before it, up to ``limit``.
 
     As in Kasai et al. (2001), suffixes are visited in text order and each starts from its predecessor's
-    length less one. The text is cut into lanes that advance together, comparing eight bytes at a time.
+    length less one. The text is cut into lanes that advance together.
     """
     size, loads = len(data), eight_bytes_at(data)
+    heads = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, limit + 1)), limit + 1)
     before = np.full(size, size)
     before[order[1:]] = order[:-1]
-    lengths = np.zeros(size, np.int64)
+    lengths, known = np.zeros(size, np.int64), np.zeros(size // _LANE_LENGTH + 1, np.int64)
     for step in range(min(_LANE_LENGTH, size)):
-        own, other = np.arange(step, size, _LANE_LENGTH), before[step::_LANE_LENGTH]
+        own, other = np.arange(step, size, _LANE_LENGTH), before[step::_LANE_LENGTH].copy()
         most = np.minimum(size - np.maximum(own, other), limit)
-        known = np.clip(lengths[own - 1] - 1, 0, most) if step else np.zeros_like(own)
-        growing = np.flatnonzero(known < most)
-        while len(growing):
-            so_far = known[growing]
-            unequal = loads[own[growing] + so_far] ^ loads[other[growing] + so_far]
-            so_far += np.bitwise_count(~unequal & (unequal - np.uint64(1))) >> 3
-            known[growing] = so_far
-            growing = growing[(unequal == 0) & (so_far < most[growing])]
-        lengths[step::_LANE_LENGTH] = np.minimum(known, most)
+        known = np.minimum(np.maximum(known[: len(own)] - 1, 0), most)
+        # Eight more bytes settle nearly all lanes; the rest are compared up to the limit at once.
+        unequal = loads[own + known] ^ loads[other + known]
+        known += np.bitwise_count(~unequal & (unequal - np.uint64(1))) >> 3
+        longer = np.flatnonzero((unequal == 0) & (known < most))
+        differs = heads[own[longer]] != heads[other[longer]]
+        differs[:, limit] = True
+        known[longer] = differs.argmax(axis=1)
+        lengths[step::_LANE_LENGTH] = known = np.minimum(known, most)
     return lengths[order]

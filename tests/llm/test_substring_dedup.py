@@ -63,7 +63,8 @@ def test_marks_equal_brute_force(spark):
 def test_frequent_anchors_are_merged_across_shards(spark, scattered, monkeypatch, window):
     monkeypatch.setattr(substring_dedup, "_MERGE_BUCKET_BYTES", 50_000)
     monkeypatch.setattr(substring_dedup, "_BYTES_AT_ONCE", 700)
-    assert_marks_as_brute_force(SubstringDedup(window, shard_bytes=500), documents(spark, passages()), passages())
+    dedup = SubstringDedup(window, shard_bytes=500, anchor_bytes=500)
+    assert_marks_as_brute_force(dedup, documents(spark, passages()), passages())
 
 
 def test_odd_rows(odd_docs, odd_rows):
