@@ -56,8 +56,7 @@ class LanguageIdentifier:
         languages, documents = tuple(row[0] for row in sizes), np.array([row[1] for row in sizes], float)
         counts = np.zeros((len(vocabulary), len(languages)))
         if languages:
-            drawn = top_per_group(draws, ["lang"], ["draw"], documents_per_language)
-            last_draws = F.broadcast(drawn.groupBy("lang").agg(F.max("draw").alias("last")))
+            last_draws = F.broadcast(_last_draws(draws, documents_per_language))
             sample = usable.join(last_draws, "lang").where("draw <= last").dropDuplicates(["lang", "draw"])
             language = F.array_position(F.lit(list(languages)), F.col("lang")) - 1
             words = sample.select(language.alias("language"), F.explode(F.split(_letters(), " ")).alias("word"))
@@ -101,6 +100,16 @@ class LanguageIdentifier:
         return np.hstack(columns)
 
 
+def _last_draws(draws: DataFrame, size: int) -> DataFrame:
+    """Per language, the ``last`` of its ``size`` lowest draws.
+
+    Draws are uniform, so those lie in a known low part of the range, and only that part is ranked.
+    """
+    shares = F.broadcast(draws.groupBy("lang").agg(((2 * size + 100) / F.count("*")).alias("share")))
+    low = draws.join(shares, "lang").where(F.col("draw") / 2.0**64 + 0.5 <= F.col("share"))
+    return top_per_group(low, ["lang"], ["draw"], size).groupBy("lang").agg(F.max("draw").alias("last"))
+
+
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
