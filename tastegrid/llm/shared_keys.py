@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -75,7 +76,9 @@ def with_shared_key(
         kept = records.take(order[shared[key_number]])
         return pa.table({name: kept[name].copy() for name in fields.names})
 
-    dealt = source.mapInArrow(deal, "bucket bigint, records binary")
+    # Routes depend on what shares a batch, so a task that is run again must see its rows in the same order.
+    in_fixed_order = source.sortWithinPartitions(F.xxhash64(*source.columns))
+    dealt = in_fixed_order.mapInArrow(deal, "bucket bigint, records binary")
     return dealt.groupBy("bucket").applyInArrow(keep_shared, schema)
 
 
