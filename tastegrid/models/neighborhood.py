@@ -18,7 +18,7 @@ from tastegrid.operators.blocks import SparseRows
 from tastegrid.operators.matrix import profile_cells, user_vectors
 from tastegrid.operators.neighbors import NEIGHBORS, nearest_movies, nearest_users, nearest_users_of
 from tastegrid.operators.partitioning import SideTable
-from tastegrid.operators.relational import spread
+from tastegrid.operators.relational import never_broadcast, spread
 from tastegrid.operators.skew import even_join
 from tastegrid.operators.voting import elect
 from tastegrid.session import materialize
@@ -62,7 +62,7 @@ class _Neighborhood(Recommender):
         swapped = ["neighbor_id" if name == self.side else name for name in pair]
         cells = profile_cells(self.profiles).withColumnRenamed(self.side, "neighbor_id")
         wanted = even_join(spread(pairs.select(*pair).distinct(), *pair), self.neighbors, [self.side], pair)
-        found = wanted.join(cells.hint("shuffle_hash"), swapped)
+        found = wanted.join(never_broadcast(cells), swapped)
         estimates = materialize(found.groupBy(*pair).agg(F.expr("sum(similarity * cell) / sum(similarity) AS _mean")))
         prediction = F.coalesce("_mean", F.lit(FALLBACK_RATING)).alias("prediction")
         return even_join(pairs, estimates, pair, pairs.columns, "left").select(*pairs.columns, prediction)
