@@ -22,7 +22,7 @@ from tastegrid.functions.vectors import random_vector
 from tastegrid.operators.blocks import expand_spans, from_matrix, list_values, slices, to_matrix
 from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix
 from tastegrid.operators.split import SEED
-from tastegrid.session import materialize
+from tastegrid.session import materialize, materialize_counted
 
 _USERS_AT_ONCE = 2048
 _CELLS_PER_BLOCK = 250_000
@@ -87,8 +87,7 @@ class Objective:
 
 def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors:
     """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``."""
-    movie_ids = materialize(examples.select(F.explode("features").alias("id")).groupBy("id").count())
-    catalogue, cells = movie_ids.agg(F.count("*"), F.sum("count")).first()
+    movie_ids, catalogue = materialize_counted(examples.select(F.explode("features").alias("id")).distinct())
     movies = movie_ids.select("id", random_vector("id", objective.size, SEED).alias("factors"))
     if not catalogue:
         return Factors(movies.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
