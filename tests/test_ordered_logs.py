@@ -103,4 +103,5 @@ def test_epsilon_greedy_explores_a_tenth_evenly_and_repeatably(spark, data_dirs)
 def test_an_unpulled_arm_gets_every_open_request(spark, strategy):
     arms = frame(spark, "model_arms", [("a", 0, 5, 5.0), ("c", 2, 0, 0.0), ("b", 1, 0, 0.0)])
     requests = frame(spark, "request_id bigint, model string", list(enumerate([None, "", " a"] * 30)))
-    assert Counter(model for _, model in rows_of(with_models(requests, arms, strategy))) == {"b": 60, " a": 30}
+    chosen = with_models(requests, arms, Policy(strategy))
+    assert Counter(row.model for row in chosen.collect()) == {"b": 60, " a": 30}
