@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tastegrid.llm.components import LINKS, connected_components, spanning_links, with_component
-from tastegrid.llm.frames import stored, text_bytes, text_or_empty, unused_name
+from tastegrid.llm.frames import distilled, stored, text_bytes, text_or_empty, unused_name
 from tastegrid.llm.partenum import PartEnum, Signatures
 from tastegrid.llm.ragged import Ragged, in_pieces, run_starts, shingle_hashes, word_hashes
 from tastegrid.llm.shared_keys import with_shared_key
@@ -59,6 +59,17 @@ class JaccardJoin:
         The last is the smallest ``doc_id`` reachable by links, and null only if there is none.
         An empty table gives an empty result.
         """
+        return distilled(docs.sparkSession, lambda: self._components(docs))
+
+    def representatives(self, docs: DataFrame) -> DataFrame:
+        """The rows whose ``doc_id`` is the smallest of a component or null, with all columns and without repeats."""
+        mark = unused_name(docs)
+        leaders = self.components(docs).where("doc_id = component_id").select("doc_id").distinct()
+        marked = docs.join(leaders.withColumn(mark, F.lit(True)), "doc_id", "left")
+        kept = marked.where(F.col(mark) | F.isnull("doc_id"))
+        return kept.to(docs.schema).dropDuplicates(["doc_id", "text"])
+
+    def _components(self, docs: DataFrame) -> DataFrame:
         screened = stored(self._screened(docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))))
         suspects = screened.where("digest IS NOT NULL")
         firsts = top_per_group(suspects, ["digest"], [F.asc_nulls_last("doc_id")], 1)
@@ -75,13 +86,6 @@ class JaccardJoin:
         alone = screened.where("digest IS NULL").withColumn("component_id", F.col("doc_id"))
         return linked.unionByName(alone).select("doc_id", "n_shingles", "component_id")
 
-    def representatives(self, docs: DataFrame) -> DataFrame:
-        """The rows whose ``doc_id`` is the smallest of a component or null, with all columns and without repeats."""
-        mark = unused_name(docs)
-        leaders = self.components(docs).where("doc_id = component_id").select("doc_id", F.lit(True).alias(mark))
-        kept = docs.join(stored(leaders.distinct()), "doc_id", "left").where(F.col(mark) | F.isnull("doc_id"))
-        return kept.to(docs.schema).dropDuplicates(["doc_id", "text"])
-
     def _sets(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
         for piece in in_pieces(batch["text"], _TEXT_AT_ONCE):
             words = word_hashes(Ragged.of_texts(batch["text"][piece]))

@@ -90,10 +90,11 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The drawn rows in stream order, once per draw, with ``position`` (from 1) and ``epoch`` added or replaced."""
+        # One plain key on both sides lets the join reuse the shuffle that removes repeated rows.
         name = unused_name(self.docs)
-        distinct = self.docs.withColumn(name, _identity()).dropDuplicates([name]).drop("position", "epoch")
-        draws = self.draws.select(F.col("identity").alias(name), "position", "epoch")
-        return distinct.join(draws, name).drop(name).orderBy("position")
+        distinct = self.docs.withColumn(name, _identity().cast("string")).dropDuplicates([name])
+        draws = self.draws.select(F.col("identity").cast("string").alias(name), "position", "epoch")
+        return distinct.drop("position", "epoch").join(draws, name).drop(name).orderBy("position")
 
 
 def _identity() -> Column:

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tastegrid.llm.frames import let, stored, text_bytes, text_or_empty, unused_name, with_fields
+from tastegrid.llm.frames import distilled, let, stored, text_bytes, text_or_empty, unused_name, with_fields
 from tastegrid.llm.ragged import GOLDEN, Ragged, eight_bytes_at, marked_runs, mix, run_starts
 from tastegrid.llm.shared_keys import packed, unpacked, with_shared_key
 from tastegrid.llm.suffix_array import common_prefixes, suffix_array
@@ -83,7 +83,8 @@ class SubstringDedup:
     def _with_spans(self, docs: DataFrame, name: str) -> DataFrame:
         doc, content = F.coalesce(F.col("doc_id").cast("long"), F.lit(0)), F.xxhash64(text_or_empty())
         texts = docs.select(doc.alias("doc"), content.alias("content"), text_or_empty().alias("text"))
-        found = stored(self._joined_runs(self._repeated_runs(texts)).select(F.struct("*").alias(name)))
+        spans = distilled(docs.sparkSession, lambda: self._joined_runs(self._repeated_runs(texts)))
+        found = spans.select(F.struct("*").alias(name))
         joined = docs.join(found, (doc == F.col(name)["doc"]) & (content == F.col(name)["content"]), "left")
         return joined.withColumn(name, F.coalesce(F.col(name)["spans"], F.array().cast(_SPANS)))
 
