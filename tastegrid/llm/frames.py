@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from tastegrid.llm.ragged import in_pieces
+from tastegrid.llm.ragged import PIECE_SIZE, in_pieces
 from tastegrid.session import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Turns some rows of a column into as many rows of several named columns.
 RowWork = Callable[[pa.Array], dict]
@@ -31,6 +32,15 @@ def stored(rows: DataFrame) -> DataFrame:
         settings.set(_SHUFFLE_CLEANUP, before)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have texts sent to Python a few megabytes at a time, unless the session sets a size of its own.
+
+    Several copies of a batch exist at once, all outside the JVM's heap, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(2 * PIECE_SIZE))
+
+
 def distilled(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
     """Store the result of ``build``, and remove the tables that it stored on the way."""
     outside = copy_context()
@@ -70,6 +80,7 @@ def with_computed(rows: DataFrame, source: Column, schema: str, start_task: Call
 
     ``start_task`` runs once per task and returns the function that does the work.
     """
+    use_small_batches(rows.sparkSession)
     record = StructType.fromDDL(schema)
     fields = list(to_arrow_type(record))
 

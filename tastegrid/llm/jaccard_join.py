@@ -31,7 +31,7 @@ from tastegrid.operators.relational import hash_bucket, never_broadcast, top_per
 from tastegrid.operators.skew import salted_join, with_key_totals
 
 _TEXT_AT_ONCE = 2**19
-_SHINGLES_AT_ONCE = 2**17
+_SET_BYTES_AT_ONCE = 2**20
 _TEXT_BYTES_PER_SIGNATURE = 8
 _BANDS = 64
 _PARTS = 3
@@ -125,7 +125,7 @@ class JaccardJoin:
 
     def _signed(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Signatures]]:
         scheme = PartEnum(self.percent, _PARTS, headroom=2.0)
-        for piece in in_pieces(batch["shingles"], _SHINGLES_AT_ONCE):
+        for piece in in_pieces(batch["shingles"], _SET_BYTES_AT_ONCE):
             sets = Ragged.of_lists(batch["shingles"][piece])
             yield batch[piece], scheme.signatures(Ragged(sets.values.view(np.uint64), sets.offsets))
 

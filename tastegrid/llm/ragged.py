@@ -93,9 +93,13 @@ class Ragged:
 
 
 def in_pieces(column: pa.Array, size: int = PIECE_SIZE) -> Iterator[slice]:
-    """Cut a text or list column, between rows, into slices of about ``size`` bytes or elements."""
-    measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
-    piece = np.cumsum(measure(column).fill_null(0).to_numpy(), dtype=np.int64) // size
+    """Cut a column of texts or of lists of numbers, between rows, into even slices of about ``size`` bytes."""
+    if pa.types.is_nested(column.type):
+        sizes = pc.list_value_length(column).fill_null(0).to_numpy() * column.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(column).fill_null(0).to_numpy()
+    total = int(sizes.sum(dtype=np.int64))
+    piece = np.cumsum(sizes, dtype=np.int64) * round(total / size) // (total + 1)
     return (slice(*ends) for ends in pairwise([*np.flatnonzero(run_starts(piece)).tolist(), len(column)]))
 
 

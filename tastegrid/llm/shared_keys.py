@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tastegrid.llm.frames import use_small_batches
 from tastegrid.llm.ragged import Ragged, mix, run_starts
 
 _BATCH_RECORDS = 500_000
@@ -52,6 +53,7 @@ def with_shared_key(
     A key that is frequent within a batch is known to be shared. One of its records goes to the key's
     bucket to say so and the others go elsewhere, so a key in every document does not swamp a task.
     """
+    use_small_batches(source.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     layout = np.dtype([*((field.name, field.type.to_pandas_dtype()) for field in fields), ("hot", bool)])
     buckets = max(source.sparkSession.sparkContext.defaultParallelism, math.ceil(expected_records / _BUCKET_RECORDS))
