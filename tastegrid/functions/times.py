@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 EPOCH_SECONDS_TYPE = "decimal(18,6)"
+MICROS_PER_SECOND = 1_000_000
 
 
 def epoch_seconds(ts: str) -> Column:
@@ -14,6 +15,11 @@ def epoch_seconds(ts: str) -> Column:
     return (F.col(ts) - F.expr(_EPOCH)).cast(EPOCH_SECONDS_TYPE)
 
 
+def epoch_micros(ts: str) -> Column:
+    """Microseconds since 1970 as a bigint."""
+    return (epoch_seconds(ts) * MICROS_PER_SECOND).cast("bigint")
+
+
 def from_epoch_seconds(seconds: Column) -> Column:
     """Inverse of :func:`epoch_seconds`."""
     return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds)

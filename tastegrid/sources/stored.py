@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tastegrid.functions.times import MICROS_PER_SECOND, epoch_micros
 from tastegrid.sources.folders import Folder, Version
 from tastegrid.sources.tables import empty_table
 
@@ -16,9 +17,9 @@ from tastegrid.sources.tables import empty_table
 MAX_PENDING_CHANGES = 16
 
 _FULL, _ROWS, _DELETED = "full", "rows", "deleted"
-_ID_RANGE = "_ids_"
-_ANY_ID = (-(2**63), 2**63 - 1)
-_NO_IDS = _ANY_ID[::-1]
+_ID_RANGE, _TIME_RANGE = "_ids_", "_times_"
+_ANY_VALUE = (-(2**63), 2**63 - 1)
+_NO_VALUES = _ANY_VALUE[::-1]
 
 
 class StoredTable:
@@ -27,7 +28,7 @@ class StoredTable:
     Every write is atomic and costs only the rows it is given. A write may carry a ``position``,
     the place in its input that it reaches. The table remembers it together with the data, which
     is how jobs pick up after a stop without applying anything twice. With a ``schema``, only its
-    columns are written and read. A log with an ``id_column`` notes the range of ids in each write.
+    columns are written and read. A log notes the range of its ``id_column`` and ``time_column`` in each write.
     """
 
     def __init__(
@@ -38,6 +39,7 @@ class StoredTable:
         key: Sequence[str] = (),
         file_format: str = "parquet",
         id_column: str | None = None,
+        time_column: str | None = None,
     ):
         self.spark = spark
         self.schema = schema
@@ -45,7 +47,8 @@ class StoredTable:
         self._format = file_format
         self._folder = Folder(spark, path)
         self._id_column = id_column
-        self._id_ranges: dict[str, tuple[int, ...]] = {}
+        self._time_column = time_column
+        self._ranges: dict[tuple[str, str], tuple[int, ...]] = {}
 
     def exists(self) -> bool:
         """Whether anything has been written."""
@@ -110,10 +113,12 @@ class StoredTable:
 
     def near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the id range of ``rows``. Writes outside it are not opened, however many."""
-        ids, versions = self._id_range_of(rows), self._current_versions()
-        if overlapping := [version for version in versions if self._holds_ids(version, *ids)]:
-            return self._load(overlapping).where(F.col(self._id_column).between(*ids))
-        return self._load(versions[-1:]).limit(0) if versions else self.read()
+        return self._between(_ID_RANGE, *self._range_of(rows, _ID_RANGE))
+
+    def recent(self, rows: DataFrame, seconds: int) -> DataFrame:
+        """The stored rows from ``seconds`` before the earliest of ``rows`` onward. Older writes are not opened."""
+        earliest, _ = self._range_of(rows, _TIME_RANGE)
+        return self._between(_TIME_RANGE, earliest - seconds * MICROS_PER_SECOND, max(_ANY_VALUE))
 
     def last_id(self, id_column: str) -> int | None:
         """The highest id of a log whose ids rise with every append; reads only its latest rows."""
@@ -132,19 +137,30 @@ class StoredTable:
             rows = rows.select(*StructType.fromDDL(self.schema).names)
         with self._folder.new_version(kind if position is None else f"{kind}-at{position}") as path:
             rows.write.format(self._format).option("ignoreNullFields", False).save(path)
-            if self._id_column:
-                lowest, highest = self._id_range_of(self.spark.read.load(path, self._format, rows.schema))
-                Folder(self.spark, path).touch(f"{_ID_RANGE}{lowest}_{highest}")
-
-    def _id_range_of(self, rows: DataFrame) -> tuple[int, int]:
-        lowest, highest = rows.agg(F.min(self._id_column), F.max(self._id_column)).first()
-        return _NO_IDS if lowest is None else (lowest, highest)
-
-    def _holds_ids(self, version: Version, lowest: int, highest: int) -> bool:
-        if version.path not in self._id_ranges:
-            notes = (name for name in Folder(self.spark, version.path).children() if name.startswith(_ID_RANGE))
-            self._id_ranges[version.path] = next((tuple(map(int, name.split("_")[2:])) for name in notes), _ANY_ID)
-        held = self._id_ranges[version.path]
+            for note in self._noted():
+                lowest, highest = self._range_of(self.spark.read.load(path, self._format, rows.schema), note)
+                Folder(self.spark, path).touch(f"{note}{lowest}_{highest}")
+
+    def _noted(self) -> dict[str, Column]:
+        ids = {_ID_RANGE: F.col(self._id_column)} if self._id_column else {}
+        return ids | ({_TIME_RANGE: epoch_micros(self._time_column)} if self._time_column else {})
+
+    def _range_of(self, rows: DataFrame, note: str) -> tuple[int, int]:
+        value = self._noted()[note]
+        lowest, highest = rows.agg(F.min(value), F.max(value)).first()
+        return _NO_VALUES if lowest is None else (lowest, highest)
+
+    def _between(self, note: str, lowest: int, highest: int) -> DataFrame:
+        versions = self._current_versions()
+        if overlapping := [version for version in versions if self._may_hold(version, note, lowest, highest)]:
+            return self._load(overlapping).where(self._noted()[note].between(lowest, highest))
+        return self._load(versions[-1:]).limit(0) if versions else self.read()
+
+    def _may_hold(self, version: Version, note: str, lowest: int, highest: int) -> bool:
+        if (key := (version.path, note)) not in self._ranges:
+            names = (name for name in Folder(self.spark, version.path).children() if name.startswith(note))
+            self._ranges[key] = next((tuple(map(int, name.split("_")[2:])) for name in names), _ANY_VALUE)
+        held = self._ranges[key]
         return held[0] <= highest and lowest <= held[1]
 
     def _load(self, versions: Sequence[Version]) -> DataFrame:

@@ -59,6 +59,23 @@ def test_a_log_opens_only_the_writes_that_may_hold_an_id(spark, tmp_path):
     assert rows_of(fresh) == [(20,)] and {Path(file).parent.name for file in fresh.inputFiles()} == {"00000003-rows"}
 
 
+def test_a_log_opens_only_the_writes_with_recent_rows(spark, tmp_path):
+    def at(*times):
+        return frame(spark, SCHEMA, list(enumerate(times))).selectExpr(
+            "value", "to_timestamp_ntz('2024-03-31 ' || value) AS ts"
+        )
+
+    log = StoredTable(spark, tmp_path, "value string, ts timestamp_ntz", time_column="ts")
+    assert log.recent(at("03:30:00"), 3600).isEmpty()
+    StoredTable(spark, tmp_path).append(at("03:00:00"))
+    for times in (["01:00:00", "02:29:59.999999"], ["00:10:00", "02:30:00"], ["09:00:00"], ["00:20:00"], []):
+        log.append(at(*times))
+    recent = log.recent(at("04:00:00", "03:30:00"), 3600)
+    assert sorted(row.value for row in recent.select("value").collect()) == ["02:30:00", "03:00:00", "09:00:00"]
+    assert {int(Path(file).parent.name[:8]) for file in recent.inputFiles()} == {1, 3, 4}
+    assert log.recent(at(), 3600).isEmpty()
+
+
 def test_only_versions_written_in_this_run_are_ever_removed(spark, tmp_path):
     rows = frame(spark, SCHEMA, [(1, "a")])
     (tmp_path / "notes.txt").write_text("not ours")
