@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tastegrid.functions.vectors import literal_array
 from tastegrid.operators.blocks import from_matrix, to_matrix
 from tastegrid.operators.relational import hash_bucket
 from tastegrid.session import shuffle_partitions
@@ -20,7 +21,8 @@ from tastegrid.session import shuffle_partitions
 BROADCAST_SETTING = "spark.tastegrid.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 128 * 2**20
 
-_MAX_WAVES = 16
+_WAVES = 16
+_MAX_BLOCKS_PER_TASK = 64
 _LONG_TASKS_PER_CORE = 4
 _MIN_LONG_TASKS = 256
 _ROWS_PER_STRIPE = 64
@@ -48,9 +50,10 @@ def dealt(rows: DataFrame, block: Column, blocks: int) -> GroupedData:
     """Group rows by a ``block`` number from 0, and deal the blocks over tasks in turn.
 
     Hashing a few large blocks would leave some tasks with two and others with none, and adaptive
-    execution would merge tasks whose input is small but whose work is not.
+    execution would merge tasks whose input is small but whose work is not. A task gets a bounded number of
+    blocks, so the work that goes down with an executor does not grow with the data.
     """
-    tasks = min(blocks, _MAX_WAVES * shuffle_partitions(rows.sparkSession))
+    tasks = max(min(blocks, _WAVES * shuffle_partitions(rows.sparkSession)), math.ceil(blocks / _MAX_BLOCKS_PER_TASK))
     placed = rows.withColumn("_block", block).withColumn("_task", F.expr(f"int(_block % {tasks})"))
     return placed.repartitionById(tasks, "_task").groupBy("_task", "_block")
 
@@ -75,6 +78,37 @@ class Blocked(NamedTuple):
         return left.cogroup(right).applyInArrow(compare, schema)
 
 
+class BlockedByGroup(NamedTuple):
+    """Rows with a ``_group`` number from 0. Each group is hashed on ``keys`` into its own number of ``blocks``."""
+
+    rows: DataFrame
+    keys: Sequence[str]
+    blocks: Sequence[int]
+
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], groups: int, rows_per_block: float) -> BlockedByGroup:
+        """Count the groups' rows, so that a crowded group gets many blocks and an empty one none."""
+        sizes = dict(rows.groupBy("_group").count().collect())
+        return cls(rows, keys, [math.ceil(sizes.get(group, 0) / rows_per_block) for group in range(groups)])
+
+    def meet(self, other: BlockedByGroup, compare: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+        """:meth:`Blocked.meet`, for blocks of the same group only."""
+
+        def of_group(values: Sequence[int]) -> Column:
+            return F.get(literal_array(values, "bigint"), "_group")
+
+        def copies(side: BlockedByGroup, partners: Column) -> DataFrame:
+            own = hash_bucket(of_group(side.blocks), *side.keys).alias("_own")
+            each_partner = F.explode(F.sequence(F.lit(0), partners - 1)).alias("_partner")
+            return side.rows.where(partners > 0).select("*", own, each_partner)
+
+        *tiles_before, tiles = np.cumsum([0, *np.multiply(self.blocks, other.blocks)]).tolist()
+        own, partner, first, width = F.col("_own"), F.col("_partner"), of_group(tiles_before), of_group(other.blocks)
+        left = dealt(copies(self, width), first + own * width + partner, max(1, tiles))
+        right = dealt(copies(other, of_group(self.blocks)), first + partner * width + own, max(1, tiles))
+        return left.cogroup(right).applyInArrow(compare, schema)
+
+
 @dataclass(frozen=True)
 class SideTable:
     """Rows with an ``id`` that tasks need to look things up in, and how to ``prepare`` them for that.

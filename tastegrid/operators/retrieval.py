@@ -3,24 +3,26 @@
 Scores exist only inside a task, a few hundred queries at a time; just the winners become rows.
 A corpus of checked size is broadcast and the queries stay where they are. A larger one is cut into
 shards that meet blocks of queries through a shuffle, and the shards' winners are merged.
+With shortlists, a block holds the queries of one centre and meets only the shards of that centre's list.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.functions.numbers import best_first
 from tastegrid.operators.blocks import find, list_values, slices, to_matrix, top_entries, unit_rows
-from tastegrid.operators.partitioning import Blocked, fits_broadcast
+from tastegrid.operators.partitioning import Blocked, BlockedByGroup, fits_broadcast
 from tastegrid.operators.relational import spread, top_per_group
-from tastegrid.session import materialize_counted
+from tastegrid.session import materialize, materialize_counted
 
 SHARD_BYTES = 64 * 2**20
 QUERIES_PER_BLOCK = 50_000
@@ -36,6 +38,33 @@ class Shortlists:
     centres: np.ndarray
     reach: float
 
+    def query_blocks(self, queries: DataFrame, keys: Sequence[str], block_size: int) -> BlockedByGroup:
+        """The queries, grouped by their nearest centre."""
+
+        @F.arrow_udf("int")
+        def nearest_centre(vectors: pa.Array) -> pa.Array:
+            return pa.array(self._cosines(vectors).argmax(axis=1), pa.int32())
+
+        placed = materialize(queries.withColumn("_group", nearest_centre("vector")))
+        return BlockedByGroup.of(placed, keys, len(self.centres), block_size)
+
+    def corpus_shards(self, corpus: DataFrame, shard_bytes: int) -> BlockedByGroup:
+        """The corpus vectors, once for every centre that lists them."""
+
+        @F.arrow_udf("array<int>")
+        def centres_in_reach(vectors: pa.Array) -> pa.Array:
+            listed = self._cosines(vectors) >= self.reach
+            offsets = np.cumsum([0, *listed.sum(axis=1)], dtype=np.int32)
+            return pa.ListArray.from_arrays(offsets, np.nonzero(listed)[1].astype(np.int32))
+
+        placed = materialize(corpus.withColumn("centres", centres_in_reach("vector")))
+        centres, width = self.centres.shape
+        copies = placed.select(*corpus.columns, F.explode("centres").alias("_group"))
+        return BlockedByGroup.of(copies, ["id"], centres, shard_bytes / (8 * (width + 1)))
+
+    def _cosines(self, vectors: pa.Array) -> np.ndarray:
+        return unit_rows(to_matrix(vectors)) @ self.centres.T
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -76,13 +105,19 @@ def best_matches(
 
         return queries.mapInArrow(search_broadcast, schema)
 
-    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search(block, _prepare_corpus(shard, scoring), keys, n, scoring)
+    whole_shard = replace(scoring, shortlists=None)
 
-    queries, query_count = materialize_counted(queries)
-    blocks = Blocked(queries, keys, max(1, math.ceil(query_count / queries_per_block)))
-    winners = blocks.meet(Blocked(corpus, ["id"], math.ceil(corpus_bytes / shard_bytes)), search_shard, schema)
-    return top_per_group(winners, keys, best_first("score", "match_id"), n)
+    def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
+        return _search(block, _prepare_corpus(shard, whole_shard), keys, n, whole_shard)
+
+    if scoring.shortlists:
+        blocks = scoring.shortlists.query_blocks(queries, keys, queries_per_block)
+        shards = scoring.shortlists.corpus_shards(corpus, shard_bytes)
+    else:
+        queries, query_count = materialize_counted(queries)
+        blocks = Blocked(queries, keys, max(1, math.ceil(query_count / queries_per_block)))
+        shards = Blocked(corpus, ["id"], math.ceil(corpus_bytes / shard_bytes))
+    return top_per_group(blocks.meet(shards, search_shard, schema), keys, best_first("score", "match_id"), n)
 
 
 def nearest_vectors(embeddings: DataFrame, k: int) -> DataFrame:
