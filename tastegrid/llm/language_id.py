@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.frames import stored, text_or_empty, with_computed
-from tastegrid.llm.pieces import Vocabulary
+from tastegrid.llm.long_runs import PART_BYTES, cut_on_best_path, summed_scores
+from tastegrid.llm.pieces import Vocabulary, by_length
 from tastegrid.llm.ragged import Ragged
 from tastegrid.operators.partitioning import summed_over_tasks
 from tastegrid.operators.relational import top_per_group
@@ -46,6 +47,7 @@ class LanguageIdentifier:
 
         Piece probabilities come from a repeatable sample of at most ``documents_per_language`` distinct whole
         texts per language, and the priors from all rows. Rows without a language or a letter are ignored.
+        A long unbroken run is learned from as several words, though it is scored as one.
         """
         usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
         usable = usable.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
@@ -91,11 +93,14 @@ class LanguageIdentifier:
     def log_likelihoods(self, texts: Ragged) -> np.ndarray:
         """A row per text and a column per language. Each distinct word is scored once."""
         words, columns = self.vocabulary.words(texts), []
+        is_long = words.distinct.lengths > PART_BYTES
+        short, long = np.flatnonzero(~is_long), np.flatnonzero(is_long)
         for first in range(0, len(self.languages), _LANGUAGES_AT_ONCE):
             table = np.ascontiguousarray(self.log_probabilities[:, first : first + _LANGUAGES_AT_ONCE])
             of_word = np.zeros((len(words.distinct), table.shape[1]))
-            for rows, block in words.by_length():
-                of_word[rows] = _forward(self.vocabulary.pieces_ending(block), table, block.shape)[-1]
+            for rows, block in by_length(words.distinct.take(short)):
+                of_word[short[rows]] = _forward(self.vocabulary.pieces_ending(block), table, block.shape)[-1]
+            of_word[long] = summed_scores(self.vocabulary, words.distinct.take(long), table)
             columns.append(Ragged(of_word.take(words.of_text.values, axis=0), words.of_text.offsets).reduce())
         return np.hstack(columns)
 
@@ -143,10 +148,11 @@ def _expected_counts(words: DataFrame, vocabulary: Vocabulary, log_probabilities
         texts, languages = Ragged.of_texts(batch["word"]), batch["language"].to_numpy()
         for language in np.unique(languages):
             own, table = np.flatnonzero(languages == language), log_probabilities[:, language].copy()
-            parts = vocabulary.words(texts.take(own))
-            uses = np.repeat(batch["count"].to_numpy()[own], parts.of_text.lengths)
-            weights = np.bincount(parts.of_text.values, uses)
-            for rows, block in parts.by_length():
+            runs = vocabulary.words(texts.take(own))
+            uses = np.bincount(runs.of_text.values, np.repeat(batch["count"].to_numpy()[own], runs.of_text.lengths))
+            parts = cut_on_best_path(vocabulary, runs.distinct)
+            weights = uses[np.searchsorted(runs.distinct.offsets, parts.offsets[:-1], "right") - 1]
+            for rows, block in by_length(parts):
                 lattice = list(vocabulary.pieces_ending(block))
                 prefixes = _forward(lattice, table, block.shape)
                 suffixes = np.full_like(prefixes, -np.inf)

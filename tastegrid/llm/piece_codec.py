@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.llm.frames import with_computed
-from tastegrid.llm.pieces import Vocabulary
+from tastegrid.llm.long_runs import cut_on_best_path
+from tastegrid.llm.pieces import Vocabulary, by_length
 from tastegrid.llm.ragged import Ragged
 
 
@@ -29,7 +30,8 @@ class PieceCodec:
     def encode(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``token_ids``: empty for an empty text, null for a null one.
 
-        Of equally good segmentations, the one with the longer last piece wins.
+        Of equally good segmentations, the one with the longer last piece wins; in a long unbroken run,
+        that holds between the earliest borders at which a best segmentation enters the run's parts.
         """
 
         def work(texts: pa.Array) -> dict:
@@ -54,9 +56,10 @@ class PieceCodec:
     def encode_block(self, texts: Ragged) -> Ragged:
         """The ids of each text. Each distinct word is segmented once."""
         words = self.vocabulary.words(texts)
-        ends = np.full(len(words.distinct.values), -1, np.int32)
-        for rows, block in words.by_length():
-            ends[words.distinct.offsets[rows] + np.arange(len(block))[:, None]] = self._best_paths(block)
+        parts = cut_on_best_path(self.vocabulary, words.distinct)
+        ends = np.full(len(parts.values), -1, np.int32)
+        for rows, block in by_length(parts):
+            ends[parts.offsets[rows] + np.arange(len(block))[:, None]] = self._best_paths(block)
         ids = Ragged(ends, words.distinct.offsets).where(ends >= 0).take(words.of_text.values)
         return Ragged(ids.values, ids.offsets[words.of_text.offsets])
 

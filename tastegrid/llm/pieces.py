@@ -10,10 +10,9 @@ from dataclasses import dataclass
 import numpy as np
 
 from tastegrid.llm.ragged import GOLDEN, Ragged, run_starts
-from tastegrid.operators.blocks import expand_spans, slices
+from tastegrid.operators.blocks import slices
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
-LONGEST_WORD = 512
 
 # Field numbers and enumeration values of the SentencePiece model file, a protocol buffer.
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
@@ -42,14 +41,15 @@ class Words:
     distinct: Ragged
     of_text: Ragged
 
-    def by_length(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Bounded groups of equally long distinct words: their row numbers, and their bytes with a word per column."""
-        lengths = self.distinct.lengths
-        order = np.argsort(lengths, kind="stable")
-        for same in np.split(order, np.flatnonzero(run_starts(lengths[order])))[1:]:
-            steps = np.arange(lengths[same[0]])[:, None]
-            for group in slices(len(same), _BYTES_AT_ONCE // len(steps)):
-                yield same[group], self.distinct.values[self.distinct.offsets[same[group]] + steps]
+
+def by_length(words: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Bounded groups of equally long words: their row numbers, and their bytes with a word per column."""
+    lengths = words.lengths
+    order = np.argsort(lengths, kind="stable")
+    for same in np.split(order, np.flatnonzero(run_starts(lengths[order])))[1:]:
+        steps = np.arange(lengths[same[0]])[:, None]
+        for group in slices(len(same), _BYTES_AT_ONCE // len(steps)):
+            yield same[group], words.values[words.offsets[same[group]] + steps]
 
 
 class Vocabulary:
@@ -99,11 +99,7 @@ class Vocabulary:
         return len(self.surfaces)
 
     def words(self, texts: Ragged) -> Words:
-        """Cut texts between any two bytes that no piece holds side by side, so that no segmentation is lost.
-
-        A run without such a place, like a gene sequence, is also cut every ``LONGEST_WORD`` bytes. No piece then
-        spans that cut, and the parts advance together instead of one byte at a time.
-        """
+        """Cut texts between any two bytes that no piece holds side by side, so that no segmentation is lost."""
         filled = texts.lengths > 0
         if self.adds_space:
             spaced = np.insert(texts.values, texts.offsets[:-1][filled], ord(" "))
@@ -112,9 +108,6 @@ class Vocabulary:
         border[1:-1] = ~self._inside_piece[_byte_pairs(texts.values)]
         border[texts.offsets] = True
         borders = np.flatnonzero(border)
-        long = np.flatnonzero(np.diff(borders) > LONGEST_WORD)
-        run, part = expand_spans(np.ones_like(long), (borders[long + 1] - borders[long] - 1) // LONGEST_WORD)
-        borders = np.insert(borders, long[run] + 1, borders[long[run]] + part * LONGEST_WORD)
         coded = Ragged(texts.values, borders).to_binary().dictionary_encode()
         of_text = Ragged(coded.indices.to_numpy(), np.searchsorted(borders, texts.offsets))
         return Words(Ragged.of_texts(coded.dictionary), of_text)

@@ -7,9 +7,11 @@ from functools import cache
 from itertools import combinations, groupby
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from tastegrid.llm.long_runs import PART_BYTES
 from tests.helpers import assert_same_rows, rows_of
 
 Document = namedtuple("Document", "doc_id text lang source", defaults=["en", "web"])
@@ -121,3 +123,20 @@ def assert_matches_sql(frame, sql, data_dir):
 
 def runs_python(frame):
     return re.search("Python|Pandas|Arrow", frame._jdf.queryExecution().executedPlan().toString())
+
+
+def unbroken_runs():
+    """Made-up texts with long words, which end before, at and after the border of a part."""
+    genes = "".join(random.Random(0).choices("acgt", k=3 * PART_BYTES))
+    sizes = [PART_BYTES * parts + extra for parts in (1, 2) for extra in (-2, -1, 0, 1, 5)]
+    periodic = ["-" * 1500, " " * 1300, "ство" * 300, f"before {'international' * 130} after"]
+    return [*("a" * size for size in sizes), *periodic, genes]
+
+
+def scanned_score(vocabulary, data, table, combine):
+    """The scores of all segmentations of the bytes combined, by a plain scan from left to right."""
+    ids, prefixes = _piece_ids(vocabulary), [np.zeros(table.shape[1:])]
+    for end in range(1, len(data) + 1):
+        starts = [start for start in range(max(0, end - vocabulary.longest), end) if data[start:end] in ids]
+        prefixes.append(combine.reduce([prefixes[start] + table[ids[data[start:end]]] for start in starts]))
+    return prefixes[-1]

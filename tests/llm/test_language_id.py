@@ -8,7 +8,7 @@ from tastegrid.llm import queries
 from tastegrid.llm.language_id import LanguageIdentifier
 from tastegrid.llm.ragged import Ragged
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import documents, prose, segmentations
+from tests.llm.corpus import documents, prose, scanned_score, segmentations, unbroken_runs
 
 
 @pytest.fixture(scope="module")
@@ -23,6 +23,13 @@ def test_likelihood_is_the_sum_over_all_segmentations(model, vocabulary, text):
     assert model.log_likelihoods(Ragged.of_texts([text.encode()]))[0] == pytest.approx(np.logaddexp.reduce(paths))
 
 
+def test_no_segmentation_of_an_unbroken_run_is_left_out(model, vocabulary):
+    texts = [text.encode() for text in unbroken_runs()]
+    expected = [scanned_score(vocabulary, b" " + text, model.log_probabilities, np.logaddexp) for text in texts]
+    np.testing.assert_allclose(model.log_likelihoods(Ragged.of_texts(texts)), expected, rtol=1e-11)
+    np.testing.assert_allclose(model.log_likelihoods(Ragged.of_texts(texts[-1:])), expected[-1:], rtol=1e-11)
+
+
 def test_a_training_step_weighs_all_segmentations(spark, vocabulary):
     fitted = LanguageIdentifier.fit(documents(spark, [(1, "There, there!")]), vocabulary, iterations=1)
     paths, counts = segmentations(vocabulary, b" there"), np.full(len(vocabulary), 0.01)

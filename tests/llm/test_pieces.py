@@ -10,11 +10,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tastegrid.llm import queries
+from tastegrid.llm.long_runs import PART_BYTES, cut_on_best_path
 from tastegrid.llm.piece_codec import PieceCodec
-from tastegrid.llm.pieces import DEFAULT_MODEL, LONGEST_WORD, Vocabulary, tokenizer_file
+from tastegrid.llm.pieces import DEFAULT_MODEL, Vocabulary, tokenizer_file
 from tastegrid.llm.ragged import Ragged
 from tests.helpers import assert_same_rows, rows_of
-from tests.llm.corpus import prose, segmentations
+from tests.llm.corpus import prose, scanned_score, segmentations, unbroken_runs
 
 
 def encode(vocabulary, texts):
@@ -51,10 +52,20 @@ def test_any_bytes_make_the_round_trip(vocabulary, blobs):
 
 def test_a_huge_word_is_segmented_in_parts_and_makes_the_round_trip(vocabulary):
     codec, text = PieceCodec(vocabulary), Ragged.of_texts([bytes(random.Random(0).choices(b"acgt", k=200_000))])
-    assert vocabulary.words(text).distinct.lengths.max() == LONGEST_WORD
+    assert cut_on_best_path(vocabulary, vocabulary.words(text).distinct).lengths.max() < PART_BYTES + vocabulary.longest
     assert np.array_equal(codec.decode_block(codec.encode_block(text)).values, text.values)
 
 
+def test_unbroken_runs_get_their_best_segmentation(vocabulary):
+    texts = unbroken_runs()
+    for text, ids in zip(texts, encode(vocabulary, texts)):
+        data = f" {text}".encode()
+        assert vocabulary.surfaces.take(np.array(ids)).values.tobytes() == data
+        best = scanned_score(vocabulary, data, vocabulary.scores, np.maximum)
+        assert vocabulary.scores[ids].sum() == pytest.approx(best, abs=1e-6)
+        assert encode(vocabulary, [text]) == [ids]
+
+
 def test_a_unigram_model_gives_the_ids_of_the_sentencepiece_library(tmp_path):
     pieces = sorted({*"▁theraniguoswly", *prose(0, 60).split(), *(f"▁{word}" for word in prose(1, 60).split())})
     (tmp_path / "model").write_bytes(unigram_model(pieces))
