@@ -55,7 +55,7 @@ def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the catalogue with a flag column per genre, and list the written flags by movie and genre."""
     data = ProcessedData(spark, scratch_path(spark, "processed"))
-    vocabulary = data.save_movies(read_table(spark, data_dir, "movies"))
+    vocabulary = data.save_flagged_movies(read_table(spark, data_dir, "movies"))
     return genre_flag_rows(data.movies.read(), vocabulary)
 
 

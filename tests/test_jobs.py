@@ -11,9 +11,11 @@ from tastegrid.jobs.feedback import FeedbackLedger
 from tastegrid.jobs.ingest import CurrentRatings
 from tastegrid.jobs.online import OnlineLearner, feedback_events
 from tastegrid.jobs.publishing import PublishedLists
+from tastegrid.jobs.training import ProcessedData
 from tastegrid.models.base import History
 from tastegrid.models.factors import SVD
 from tastegrid.models.registry import ModelFolder
+from tastegrid.operators.genres import MAX_GENRES, TooManyGenres
 from tastegrid.operators.online import stable_learning_rate
 from tastegrid.plans import deployed_sql, experiments_sql, preparation_sql, serving_sql, streams_sql
 from tastegrid.plans.inputs import deployed_vectors, supported_ratings
@@ -56,6 +58,17 @@ def test_feedback_is_counted_once_despite_a_stop_and_overlapping_reruns(spark, f
     assert ledger.events.read().count() == clicks.count() == outcomes.count() - ledger.quarantine.read().count()
 
 
+def test_a_catalogue_with_too_many_genres_does_not_stop_training(spark, table, tmp_path, caplog):
+    # Made-up damage: thousands of numbers where the genre names should be.
+    movies = table("movies").withColumn("genres", F.lit("|".join(map(str, range(MAX_GENRES + 1)))))
+    data = ProcessedData(spark, str(tmp_path))
+    assert data.prepare(table("ratings"), movies)["split"]["train"] > 0
+    assert_same_rows(rows_of(data.movies.read()), rows_of(movies))
+    assert "without genre flags" in caplog.text
+    with pytest.raises(TooManyGenres):
+        data.save_flagged_movies(movies)
+
+
 def test_the_bandit_resumes_anywhere_in_the_log(spark, folder, table, tmp_path):
     for last_click_id in (-100, -10, 200, 200, 10**6):
         state = BanditState(spark, tmp_path)
