@@ -139,6 +139,7 @@ class LearnedRatings(FactorModel):
         epochs: int = EPOCHS,
         regularization: float = 0.03,
         bias_prior_weight: float = 5.0,
+        tolerance: float | None = None,
     ) -> Self:
         """Fit each pair's mean rating around the overall mean, and express the result in stars.
 
@@ -147,7 +148,7 @@ class LearnedRatings(FactorModel):
         stars = F.zip_with("cells", "copies", lambda cell, copies: cell / copies)
         mean = history.profiles.select(F.explode(stars)).agg(F.avg(stars_to_unit(F.col("col")))).first()[0] or 0.0
         examples = user_vectors(history.profiles, F.transform(stars, lambda rating: stars_to_unit(rating) - mean))
-        users, movies = factorize(examples, Objective(size, regularization, bias_prior_weight), epochs)
+        users, movies = factorize(examples, Objective(size, regularization, bias_prior_weight), epochs, tolerance)
         bias = unit_to_stars(F.element_at("factors", -1) + mean).alias("bias")
         users = users.select("user_id", bias, F.array_append(F.slice("factors", 1, size - 1), 1.0).alias("factors"))
         return cls(history.profiles, users, movies.withColumn("factors", scaled("factors", RATING_SPAN)))
@@ -169,11 +170,12 @@ class TwoTower(FactorModel):
         epochs: int = EPOCHS,
         regularization: float = 0.08,
         unseen_weight: float = 0.15,
+        tolerance: float | None = None,
     ) -> Self:
         """Pull users towards what they rated, and weakly away from everything else."""
         examples = user_vectors(history.profiles, F.expr("array_repeat(1D, size(movie_ids))"))
         objective = Objective(size, regularization, unseen_weight=unseen_weight)
-        return cls.from_vectors(history, *factorize(examples, objective, epochs))
+        return cls.from_vectors(history, *factorize(examples, objective, epochs, tolerance))
 
     @classmethod
     def from_vectors(cls, history: History, users: DataFrame, movies: DataFrame) -> Self:

@@ -8,6 +8,7 @@ ALS would instead gather all raters of a blockbuster in one task, and allow no m
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.vectors import random_vector
+from tastegrid.functions.vectors import dot, random_vector
 from tastegrid.operators.blocks import expand_spans, from_matrix, list_values, slices, to_matrix
 from tastegrid.operators.partitioning import SideTable, Work, dealt, fits_broadcast, gram_matrix
 from tastegrid.operators.split import SEED
 from tastegrid.session import materialize, materialize_counted
 
+log = logging.getLogger(__name__)
+
 _USERS_AT_ONCE = 2048
 _CELLS_PER_BLOCK = 250_000
 _MOVIES_PER_STRIPE = 5000
@@ -85,8 +88,12 @@ class Objective:
         return np.linalg.solve(normal, moments[:, place[size, :size], None])[:, :, 0]
 
 
-def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors:
-    """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``."""
+def factorize(examples: DataFrame, objective: Objective, epochs: int, tolerance: float | None = None) -> Factors:
+    """Fit vectors to one row per user: its ``id``, movies as ``features`` and targets as ``weights``.
+
+    With a ``tolerance``, training ends once a pass moves the movie vectors by no more than that share of their
+    length, and warns if ``epochs`` passes are not enough for that.
+    """
     movie_ids, catalogue = materialize_counted(examples.select(F.explode("features").alias("id")).distinct())
     movies = movie_ids.select("id", random_vector("id", objective.size, SEED).alias("factors"))
     if not catalogue:
@@ -98,11 +105,24 @@ def factorize(examples: DataFrame, objective: Objective, epochs: int) -> Factors
         return _movie_side(fixed, catalogue, objective).apply(work, schema, examples, ["id"], "features")
 
     for _ in range(epochs):
-        movies = materialize(_solve_movies(one_pass(movies, _movie_moments, _SUMS_SCHEMA), objective, stripes))
+        before = movies
+        movies = materialize(_solve_movies(one_pass(before, _movie_moments, _SUMS_SCHEMA), objective, stripes))
+        if tolerance is not None and _has_settled(before, movies, tolerance):
+            break
+    else:
+        if tolerance is not None:
+            log.warning("the movie vectors still move by more than %g after %d epochs", tolerance, epochs)
     users = one_pass(movies, _user_vectors, _VECTOR_SCHEMA)
     return Factors(users.toDF("user_id", "factors"), movies.toDF("movie_id", "factors"))
 
 
+def _has_settled(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
+    both = after.join(before.withColumnRenamed("factors", "before"), "id")
+    steps = both.withColumn("step", F.zip_with("factors", "before", lambda new, old: new - old))
+    moved, length = steps.agg(F.sum(dot("step", "step")), F.sum(dot("factors", "factors"))).first()
+    return moved <= tolerance**2 * length
+
+
 class _FixedMovies(NamedTuple):
     """What a task needs to solve users: movie vectors in ascending order of id, and the Gram matrix of all."""
 

@@ -81,6 +81,19 @@ def test_a_movie_whose_raters_lie_in_many_tasks_still_fits_them(spark):
     assert np.abs(users @ movies.T - targets).max() < 0.1
 
 
+def test_training_ends_when_the_vectors_settle_and_warns_if_they_do_not(spark, caplog):
+    examples = spark.range(1, 9).selectExpr("id", "array(1L, 2L) AS features", "array(id * 1D, id * 2D) AS weights")
+
+    def movie_vectors(epochs, tolerance=None):
+        return rows_of(factorize(examples, Objective(size=1, regularization=1e-9), epochs, tolerance).movies)
+
+    # Targets of rank one are fitted by the first pass, which the second confirms.
+    assert_same_rows(movie_vectors(50, tolerance=1e-3), movie_vectors(2))
+    assert "still move" not in caplog.text
+    movie_vectors(1, tolerance=1e-3)
+    assert "still move" in caplog.text
+
+
 def test_sparse_ratings_are_learned_in_several_tasks_with_the_same_result(spark, monkeypatch):
     tasks, solve_movies = [], factorization._solve_movies
 
