@@ -16,20 +16,28 @@ from tastegrid.operators.split import SEED
 from tastegrid.session import materialize, run_concurrently
 
 AUDITED_QUERIES = 1024
+CENTRE_SAMPLE = 8192
 
-_CENTRE_SAMPLE = 8192
-_MAX_CENTRES = 128
 _CENTRE_ITERATIONS = 8
 
 
 def close_matches(
-    queries: DataFrame, corpus: DataFrame, keys: Sequence[str], n: int, recall: float = 0.9, seed: int = SEED
+    queries: DataFrame,
+    corpus: DataFrame,
+    keys: Sequence[str],
+    n: int,
+    recall: float = 0.9,
+    seed: int = SEED,
+    centre_sample: int = CENTRE_SAMPLE,
 ) -> DataFrame:
     """:func:`best_matches` by cosine, scoring each query only against its cluster's shortlist.
 
     Queries are clustered by direction, and a cluster's shortlist holds the corpus vectors near its
     centre. How near is measured, not guessed: far enough to cover ``recall`` of the exact matches
     of a sample. All vectors must have the same length.
+
+    The clusters are fitted on at most ``centre_sample`` queries, and number the square root of those.
+    More clusters make the shortlists shorter at the same recall.
     """
     queries = materialize(queries)
     directed = queries.where("exists(vector, x -> x != 0)")
@@ -40,7 +48,7 @@ def close_matches(
         return exact.join(corpus, F.expr("match_id = id")).select("query", "vector").toArrow()
 
     sample, pairs = run_concurrently(
-        queries.sparkSession, hash_sample(directed, keys, _CENTRE_SAMPLE, seed).select("vector").toArrow, exact_pairs
+        queries.sparkSession, hash_sample(directed, keys, centre_sample, seed).select("vector").toArrow, exact_pairs
     )
     shortlists = None
     if pairs.num_rows:
@@ -53,7 +61,7 @@ def close_matches(
 
 def _cluster_centres(directions: np.ndarray) -> np.ndarray:
     """Spherical k-means on a sample that is already in random order."""
-    centres = directions[: min(_MAX_CENTRES, int(np.sqrt(len(directions))))]
+    centres = directions[: int(np.sqrt(len(directions)))]
     for _ in range(_CENTRE_ITERATIONS):
         sums = centres.copy()
         np.add.at(sums, (directions @ centres.T).argmax(axis=1), directions)
