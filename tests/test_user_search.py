@@ -39,3 +39,17 @@ def test_several_sweeps_lose_no_neighbor(spark):
     vectors, scores = made_up_users(60)
     found = neighbors.nearest_users(profiles_of(spark, vectors), 3, block_size=1)
     assert_same_rows(rows_of(found), best_by_brute_force(range(60), range(60), scores, 3, above=0.0))
+
+
+def test_chosen_users_share_their_comparisons(spark, monkeypatch):
+    vectors, scores = made_up_users(45)
+    compared = spark.sparkContext.accumulator(0)
+
+    def counting(left, right, *options, both_ways):
+        compared.add(len(left) * len(right))
+        return tile_matches(left, right, *options, both_ways)
+
+    monkeypatch.setattr(neighbors, "tile_matches", counting)
+    found = neighbors.nearest_users_of(spark.range(40).toDF("user_id"), profiles_of(spark, vectors), 3, block_size=1)
+    assert_same_rows(rows_of(found), best_by_brute_force(range(40), range(45), scores[:40], 3, above=0.0))
+    assert 0 < compared.value < 0.75 * 40 * 45
