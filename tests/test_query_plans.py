@@ -82,3 +82,16 @@ def test_micro_batches_are_planned_adaptively(spark, data_dirs, tmp_path):
     feedback = stream_table(spark, data_dirs["awkward"], "feedback")
     for_each_batch(feedback, record_plan, str(tmp_path), every=None).awaitTermination()
     assert "AdaptiveSparkPlan" in plans[0]
+
+
+def test_item_based_predictions_make_no_row_per_neighbor(spark, data_dirs, monkeypatch):
+    ratings = read_ratings(spark, data_dirs["sample"])
+    model, plans, write = ItemCF.fit(History.stored(ratings)).stored(), [], DataFrameWriter.parquet
+
+    def note_plan_and_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
+    plans.append(plan_of(model.predict(ratings)))
+    assert not any("neighbor_id" in plan for plan in plans)
