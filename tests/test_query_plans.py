@@ -95,3 +95,7 @@ def test_item_based_predictions_make_no_row_per_neighbor(spark, data_dirs, monke
     monkeypatch.setattr(DataFrameWriter, "parquet", note_plan_and_write)
     plans.append(plan_of(model.predict(ratings)))
     assert not any("neighbor_id" in plan for plan in plans)
+
+
+def test_item_based_lists_are_explained_without_a_shuffle(spark, data_dirs):
+    assert "hashpartitioning" not in plan_of(neighborhoods.item_cf_topn(spark, data_dirs["sample"]))
