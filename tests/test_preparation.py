@@ -5,9 +5,10 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tastegrid.operators.negatives import sample_negatives
-from tastegrid.operators.split import split_exactly
+from tastegrid.operators.split import _counted_copies, split_exactly
 from tastegrid.operators.support import keep_supported
 from tastegrid.plans.dataset import dataset_kpis_approx
 from tastegrid.plans.preparation import matrix_density, negative_samples, split_exact_size
@@ -58,6 +59,13 @@ def test_exact_split_divides_copies_and_ignores_row_order(spark):
     assert test == held_out(rows[::-1], seed=1) != held_out(rows, seed=2)
 
 
+def test_exact_split_counts_a_bounded_number_of_rows_per_task(spark):
+    ratings = frame(spark, "ratings", [(1, 1, 5.0, None)] * 500 + [(user, 2, 3.0, 0) for user in range(4000)])
+    per_task = _counted_copies(ratings, 150).groupBy(F.spark_partition_id()).count()
+    assert max(size for _, size in rows_of(per_task)) < 200
+    assert_same_rows(rows_of(split_exactly(ratings, rows_per_task=150).test), rows_of(split_exactly(ratings).test))
+
+
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_negatives_are_unseen_and_uniform(spark, data_dirs, tables):
     pairs = rows_of(read_ratings(spark, data_dirs[tables]).select("user_id", "movie_id"))
