@@ -29,3 +29,9 @@ def test_predictions_make_no_row_per_cell(spark, model, monkeypatch):
     pairs = frame(spark, "user_id bigint, movie_id bigint", [row[:2] for row in expected])
     assert_same_rows(rows_of(model.predict(pairs)), expected)
     assert plans and not any("posexplode" in plan for plan in plans)
+
+
+def test_lists_are_tallied_from_packed_profiles(model):
+    lists = model.rank()
+    assert "pack(" in plan_of(lists)
+    assert_same_rows(rows_of(lists), [(1, 1, 11, 3.0, [2, 3]), (1, 2, 12, 1.5, [3])])
